@@ -1,0 +1,74 @@
+"""Cleaning raw articles, the silver and enriched layers, and what they leave out."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.functions import dates, language
+from broadsheet.operators import enrichment, silver
+from broadsheet.plans.layers import Layers
+from broadsheet.queries.common import AS_OF, read_raw, read_silver
+from broadsheet.schemas import DATE_PARTS, MEASURES
+from broadsheet.sources.inputs import read_table
+from broadsheet.workspace import new_workspace
+
+
+def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, author, category and content of every raw article as plain, normalised text."""
+    return silver.clean_fields(read_raw(spark, data_dir)).select("ingest_seq", *silver.TEXT_FIELDS)
+
+
+def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every raw article by script and cue words, or else the declared one."""
+    detected = language.detect_language(F.col("content"), F.col("language"))
+    return silver.clean_fields(read_raw(spark, data_dir), ["content"]).select("ingest_seq", detected.alias("language"))
+
+
+def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every publication date as ISO text where its format is known, and as it was written otherwise."""
+    written = F.col("published_at")
+    return read_table(spark, data_dir, "raw_articles").select(
+        "ingest_seq",
+        dates.normalize_date(written).alias("published_at"),
+        dates.site_date_as_iso(written).isNotNull().alias("is_parsed"),
+    )
+
+
+def publication_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every publication date as a timestamp and its calendar parts, all null where it can't be read."""
+    return enrichment.with_date_parts(normalize_dates(spark, data_dir)).select("ingest_seq", "published_ts", *DATE_PARTS)
+
+
+def silver_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver table, the first valid copy of each article in clean form, and return it."""
+    layers = Layers(spark, new_workspace(spark, "silver"))
+    layers.write_silver(read_raw(spark, data_dir), AS_OF)
+    return layers.silver.read().drop("processed_at")
+
+
+def enrich_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the enriched table and return each article's measures and date parts."""
+    layers = Layers(spark, new_workspace(spark, "enriched"))
+    layers.write_enriched(read_silver(spark, data_dir).withColumn("processed_at", F.lit(AS_OF)), AS_OF)
+    return layers.enriched.read().select("ingest_seq", "article_id", *MEASURES)
+
+
+def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the raw rows that silver drops; return each one's reason and the copy kept in its place."""
+    layers = Layers(spark, new_workspace(spark, "rejects"))
+    layers.write_rejects(read_raw(spark, data_dir))
+    return layers.rejects.read().select("ingest_seq", "article_id", "url", "reason", "kept_seq")
+
+
+def silver_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw row of each source: kept, rejected or dropped as a repeat."""
+    return silver.funnel_by_source(read_raw(spark, data_dir))
+
+
+def article_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles scraped more than once and how often their text changed, which deduplication hides."""
+    return silver.rescrapes(read_raw(spark, data_dir))
+
+
+def article_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw articles whose id is not the hash of their url."""
+    return silver.id_findings(read_table(spark, data_dir, "raw_articles"))

@@ -1,0 +1,96 @@
+"""The gold tables, the partitioned archive and its exported aggregates."""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.operators import gold, keywords
+from broadsheet.plans import archive
+from broadsheet.plans.layers import Layers
+from broadsheet.queries.common import AS_OF, read_raw, read_silver, read_with_keywords
+from broadsheet.sources.table import Table
+from broadsheet.workspace import materialize, new_workspace
+
+
+def _count_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return gold.count_tables(read_silver(spark, data_dir), [name])[name]
+
+
+def articles_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean articles per source, ranked."""
+    return _count_table(spark, data_dir, "articles_per_source")
+
+
+def articles_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean articles per day of publication, or of the scrape where no date is given, latest first."""
+    return _count_table(spark, data_dir, "articles_per_day")
+
+
+def articles_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean articles per editorial category, ranked."""
+    return _count_table(spark, data_dir, "articles_per_category")
+
+
+def articles_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean articles per publishing country, ranked."""
+    return _count_table(spark, data_dir, "articles_per_country")
+
+
+def language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and share of clean articles per detected language, ranked."""
+    return _count_table(spark, data_dir, "language_distribution")
+
+
+def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 keywords that are among the 20 leading ones of the most articles."""
+    return keywords.rank_keywords(keywords.keyword_frequencies(read_with_keywords(spark, data_dir)))
+
+
+def news_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest categories, each with its first three titles and the sources covering it."""
+    return gold.news_trends(materialize(read_silver(spark, data_dir).select("ingest_seq", "category", "source", "title")))
+
+
+def write_gold(spark: SparkSession, data_dir: str, folder: str) -> Layers:
+    """Write the seven gold tables straight from the raw articles, whose text is read once and never stored."""
+    attributes = ("source", "category", "country", "language", "published_at", "scraped_at")
+    articles = read_with_keywords(spark, data_dir).select("ingest_seq", "title", "keywords", *attributes)
+    layers = Layers(spark, folder)
+    layers.write_gold(materialize(articles), AS_OF)
+    return layers
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all seven gold tables and return the entity, count and position of each of their rows."""
+    layers = write_gold(spark, data_dir, new_workspace(spark, "gold"))
+    stored = [gold.as_entities(name, table.read()) for name, table in layers.gold.items()]
+    return reduce(DataFrame.unionByName, stored).select("gold_table", "entity", "item_count", "position")
+
+
+def _build_archive(spark: SparkSession, data_dir: str, folder: str) -> Table:
+    layers = Layers(spark, folder, silver_format="json")
+    layers.write_silver(read_raw(spark, data_dir), AS_OF)
+    return archive.build_archive(spark, layers.silver.path, folder, AS_OF)
+
+
+def partitioned_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn silver JSON into the archive partitioned by year, month and source, and return its measures."""
+    return _build_archive(spark, data_dir, new_workspace(spark, "archive")).read().select(
+        *("ingest_seq", "article_id", "source", "category", "language"),
+        *("word_count", "reading_time_min", "is_long_form"),
+        *("published_at_ts", "pub_year", "pub_month", "pub_day", "pub_weekday"),
+    )
+
+
+def sql_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the archive's aggregates by source, day, category and language, and return all their rows."""
+    folder = new_workspace(spark, "aggregates")
+    exports = archive.export_aggregates(spark, _build_archive(spark, data_dir, folder).path, f"{folder}/aggregates")
+    rows = [
+        table.read().withColumnRenamed(next(iter(table.schema)), "entity").withColumn("table_name", F.lit(name))
+        for name, table in exports.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).select(
+        "table_name", "entity", "article_count", "avg_word_count", "source_count", "percentage"
+    )

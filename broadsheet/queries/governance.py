@@ -1,0 +1,61 @@
+"""Runs, their lineage and the data catalog."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.operators import lineage, runs
+from broadsheet.queries.common import AS_OF, read_silver
+from broadsheet.session import run_together
+from broadsheet.sources.governance import Catalog, RunJournal
+from broadsheet.sources.inputs import read_table
+from broadsheet.workspace import new_workspace
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_records(read_table(spark, data_dir, "run_events"))
+
+
+def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all start, success and failure events to a run journal and return each run's record."""
+    journal = RunJournal(spark, new_workspace(spark, "journal"))
+    events = read_table(spark, data_dir, "run_events")
+    journal.apply(events)
+    counts = {name: F.col(name).cast(events.schema[name].dataType) for name in ("articles_in", "articles_out")}
+    return journal.runs.read().withColumns(counts)
+
+
+def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per day and schedule: their outcomes, duration and articles moved."""
+    return runs.daily_health(_runs(spark, data_dir))
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every successful full run reconciled with its lineage and its quality log."""
+    logs = [read_table(spark, data_dir, name) for name in ("lineage_events", "quality_log")]
+    return runs.audit(_runs(spark, data_dir), *logs)
+
+
+def run_lineage(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The steps of every run, or of one, with the change in record count from step to step."""
+    return lineage.run_steps(read_table(spark, data_dir, "lineage_events"), run_id)
+
+
+def lineage_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset traced back, across runs and replays, to its nearest origin."""
+    return lineage.origins(read_table(spark, data_dir, "lineage_events"))
+
+
+def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset downstream of a failed or low-quality run: what has to be rebuilt."""
+    events, quality_log = (read_table(spark, data_dir, name) for name in ("lineage_events", "quality_log"))
+    return lineage.impact(events, _runs(spark, data_dir), quality_log)
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed a catalog, set the bronze and silver record counts, seed it again as a later run would, and list it."""
+    catalog = Catalog(spark, new_workspace(spark, "catalog"))
+    raw, silver = read_table(spark, data_dir, "raw_articles"), read_silver(spark, data_dir)
+    raw_count, silver_count, _ = run_together(spark, raw.count, silver.count, lambda: catalog.seed(AS_OF))
+    catalog.update_counts({"bronze_articles": raw_count, "silver_articles": silver_count}, AS_OF)
+    catalog.seed(AS_OF)
+    return catalog.datasets().select("dataset_id", "layer", "tags", "record_count", "schema_json")

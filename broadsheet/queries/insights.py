@@ -1,0 +1,78 @@
+"""What the news is about and who publishes it: keywords, trends, profiles, estimates and learned labels."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from broadsheet.operators import classifiers, estimates, insights, keywords
+from broadsheet.queries.common import AS_OF, read_enriched, read_silver, read_stored, read_usable, read_with_keywords
+from broadsheet.sources.inputs import read_table
+
+# Classifiers learn from the batches before this time and are tested on the later ones.
+TEST_FROM = datetime(2026, 1, 10, tzinfo=UTC)
+
+
+def keyword_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyword of the clean articles, with its uses and the articles that use it."""
+    return keywords.vocabulary(read_silver(spark, data_dir))
+
+
+def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading keywords of every clean article."""
+    return keywords.keyword_rows(read_with_keywords(spark, data_dir, limit=10))
+
+
+def daily_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading keywords of each day in each language."""
+    return keywords.daily_top(read_with_keywords(spark, data_dir))
+
+
+def rising_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week, the 30 keywords that gained most articles over the week before."""
+    return keywords.weekly_risers(read_with_keywords(spark, data_dir))
+
+
+def recent_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's last seven days against the seven before."""
+    return insights.recent_category_trends(read_silver(spark, data_dir), AS_OF.date())
+
+
+def declared_language_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the language it declares against the language detected in its articles."""
+    return insights.declared_against_detected(read_silver(spark, data_dir))
+
+
+def publishing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which weekday and hour each country's articles are published, and how long they are."""
+    return insights.publishing_hours(read_enriched(spark, data_dir))
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's volume, authors, length, main category and median delay from publication to scrape."""
+    return insights.source_profile(read_enriched(spark, data_dir))
+
+
+def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct articles, sources and authors per category over the whole raw history."""
+    return estimates.category_reach(read_table(spark, data_dir, "raw_articles"))
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords that lead at least 1% of the articles, from a sketch of fixed size."""
+    return estimates.frequent_keywords(read_with_keywords(spark, data_dir))
+
+
+def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and upper quantiles of article length for each source in the warehouse."""
+    facts, sources, _ = read_stored(spark, data_dir)
+    return estimates.length_quantiles(facts, sources)
+
+
+def learned_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's language by a learned model, which unlike the cue words knows Spanish and German."""
+    return classifiers.learn_languages(read_usable(spark, data_dir), TEST_FROM)
+
+
+def learned_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested category for every article, above all the unclassified ones, learned from the others."""
+    return classifiers.learn_categories(read_usable(spark, data_dir), TEST_FROM)

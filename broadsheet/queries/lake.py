@@ -1,0 +1,85 @@
+"""Storing raw articles in the lake and reading stored files back."""
+
+from functools import partial, reduce
+from typing import get_args
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.plans.ingestion import Mode, backfill, ingest
+from broadsheet.queries.common import AS_OF, added_facts, existing_warehouse
+from broadsheet.session import run_together
+from broadsheet.sources import lake_objects
+from broadsheet.sources.inputs import read_table, read_text_table
+from broadsheet.sources.lake import RawLake
+from broadsheet.sources.topic import FolderTopic, decode
+from broadsheet.workspace import new_workspace
+
+
+def _content_chars() -> Column:
+    return F.sum(F.coalesce(F.length("content"), F.lit(0))).alias("content_chars")
+
+
+def landing_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw batches by hour of ingestion and return what each folder then holds."""
+    lake = RawLake(spark, new_workspace(spark, "landing"))
+    lake.land(read_table(spark, data_dir, "raw_articles"))
+    return lake.landing.read().groupBy(*lake.landing.partition_by).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("article_id").alias("distinct_ids"),
+        F.count_if(F.isnull("content")).alias("null_contents"),
+        _content_chars(),
+    )
+
+
+def bronze_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw history by source and day of ingestion and return what each folder then holds."""
+    lake = RawLake(spark, new_workspace(spark, "bronze"))
+    lake.store_bronze(read_table(spark, data_dir, "raw_articles"))
+    return lake.bronze.read().groupBy(*lake.bronze.partition_by).agg(
+        F.count("*").alias("row_count"), F.count_distinct("source").alias("source_spellings"), _content_chars()
+    )
+
+
+def ingest_both_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the raw articles in each of the three modes and count what each route then holds."""
+    raw = read_table(spark, data_dir, "raw_articles")
+
+    def ingest_and_count(mode: Mode) -> DataFrame:
+        root = new_workspace(spark, f"ingest-{mode}")
+        lake, topic = RawLake(spark, root), FolderTopic(spark, root)
+        ingest(raw, lake, topic, mode)
+        tally = (F.lit(mode), F.count("*"), F.count_distinct("article_id"))
+        routes = []
+        if lake.landing.exists():
+            routes.append(lake.landing.read().agg(*tally).toDF("mode", "landed_rows", "landed_ids"))
+        if topic.messages.exists():
+            routes.append(decode(topic.messages.read()).agg(*tally).toDF("mode", "published_messages", "published_ids"))
+        return _stack(routes)
+
+    counts = _stack(run_together(spark, *[partial(ingest_and_count, mode) for mode in get_args(Mode)]))
+    return counts.groupBy("mode").agg(*[F.max(name).alias(name) for name in counts.columns[1:]])
+
+
+def _stack(frames: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def bronze_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles of the lake's bronze files. Unreadable files are reported and skipped."""
+    objects = read_text_table(spark, data_dir, "lake_objects")
+    lake_objects.report_unreadable(objects, new_workspace(spark, "bronze-read"))
+    return lake_objects.read_records(objects).drop("written_at")
+
+
+def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every object under the bronze prefix with its partition values, size and number of articles."""
+    return lake_objects.inventory(read_table(spark, data_dir, "lake_objects"))
+
+
+def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the bronze history into the existing warehouse and return the facts that it was lacking."""
+    root = new_workspace(spark, "backfill")
+    warehouse = existing_warehouse(spark, data_dir, root)
+    backfill(read_text_table(spark, data_dir, "lake_objects"), warehouse, root, AS_OF)
+    return added_facts(warehouse)

@@ -1,0 +1,61 @@
+"""Quality of the raw and the cleaned articles, and the quality log of earlier runs."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.operators import quality
+from broadsheet.operators.quality_history import daily_failures, latest_entries
+from broadsheet.operators.silver import first_copies
+from broadsheet.plans.quality_report import QualityReport
+from broadsheet.queries.common import AS_OF, read_sites, read_usable
+from broadsheet.sources.governance import QualityLog
+from broadsheet.sources.inputs import read_table
+from broadsheet.workspace import new_workspace
+
+
+def _checked_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.with_checks(read_table(spark, data_dir, "raw_articles"), read_sites(spark, data_dir), F.lit(AS_OF))
+
+
+def _checked_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_copies(quality.with_checks(read_usable(spark, data_dir), read_sites(spark, data_dir), F.lit(AS_OF)))
+
+
+def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight checks on every raw article: null where one passes, else its message."""
+    return _checked_raw(spark, data_dir).select("ingest_seq", "checks.*")
+
+
+def quality_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every anomaly of the raw articles: repeats, and the failed checks of first copies."""
+    table = QualityReport(spark, new_workspace(spark, "anomalies")).anomalies
+    table.replace(quality.anomalies(_checked_raw(spark, data_dir)))
+    return table.read()
+
+
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that scores the raw articles overall and by dimension, with the failures of each check."""
+    return quality.summary(_checked_raw(spark, data_dir))
+
+
+def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the cleaned batch, write and log its report, and return the report's scores and preview."""
+    folder = new_workspace(spark, "quality")
+    job = QualityReport(spark, folder)
+    job.write(_checked_silver(spark, data_dir), QualityLog(spark, folder), "quality-report", AS_OF)
+    return job.report.read().drop("completeness_failures", "validity_failures", "checked_at")
+
+
+def quality_gate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of each source's clean articles per day of ingestion, with the check that fails most."""
+    return quality.gate_by_source(_checked_silver(spark, data_dir))
+
+
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most recent entries of the quality log."""
+    return latest_entries(read_table(spark, data_dir, "quality_log"))
+
+
+def quality_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per day and check, unpacked from the logged JSON reports."""
+    return daily_failures(read_table(spark, data_dir, "quality_log"))

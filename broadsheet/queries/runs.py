@@ -1,0 +1,106 @@
+"""Whole runs of the batch job, each reported from what it left in storage."""
+
+from contextlib import suppress
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.plans.batch_run import BatchRun
+from broadsheet.plans.hourly import HourlyBatches
+from broadsheet.queries.common import AS_OF, added_facts, existing_warehouse, read_raw, read_sites
+from broadsheet.queries.scraping import read_crawl
+from broadsheet.sources.table import Table
+from broadsheet.workspace import materialize, new_workspace
+
+
+class DrillFailure(RuntimeError):
+    """The failure that a restart drill causes on purpose."""
+
+
+def _stored_rows(tables: dict[str, list[Table]]) -> DataFrame:
+    """One `name` for each row that is stored in any of the tables listed under that name."""
+    rows = [table.read().select(F.lit(name).alias("name")) for name, group in tables.items() for table in group]
+    return reduce(DataFrame.union, rows)
+
+
+def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on the raw articles; return its lineage beside the stored rows and the run's record."""
+    run = BatchRun(read_raw(spark, data_dir), read_sites(spark, data_dir), new_workspace(spark, "run"), AS_OF)
+    run.attempt()
+    outputs = {
+        "ingestion": [run.lake.landing],
+        "bronze": [run.lake.bronze],
+        "silver": [run.layers.silver],
+        "transformation": [run.layers.enriched],
+        "gold": list(run.layers.gold.values()),
+        "warehouse": [run.warehouse.facts],
+    }
+    stored = _stored_rows(outputs).groupBy(F.col("name").alias("layer")).count()
+    return (
+        run.lineage.steps(run.run_id)
+        .join(stored, "layer", "left")
+        .join(run.journal.runs.read(), "run_id")
+        .join(run.quality_log.entries.read(), "run_id")
+        .select(
+            F.col("step").alias("position"),
+            "layer",
+            "operation",
+            "record_count",
+            F.when(F.col("layer").isin(*outputs), F.coalesce("count", F.lit(0))).alias("stored_rows"),
+            "status",
+            "articles_in",
+            "articles_out",
+            F.col("score").alias("quality_score"),
+        )
+    )
+
+
+def failed_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A restart drill: fail a run before gold, then between facts and snapshots, then let it finish.
+
+    Returns the run's recorded status and the stored rows after each of the three attempts.
+    """
+    raw, sites, root = read_raw(spark, data_dir), read_sites(spark, data_dir), new_workspace(spark, "restart")
+
+    def fail_at(failing_step: str | None, step: str) -> None:
+        if step == failing_step:
+            raise DrillFailure(f"restart drill: stopped before {step}")
+
+    states = []
+    for attempt, failing_step in enumerate(("gold", "snapshots", None), start=1):
+        run = BatchRun(raw, sites, root, AS_OF, on_step=partial(fail_at, failing_step))
+        with suppress(DrillFailure):
+            run.attempt()
+        watched = {
+            "bronze_rows": [run.lake.bronze],
+            "silver_rows": [run.layers.silver],
+            "fact_rows": [run.warehouse.facts],
+            "snapshot_rows": [run.warehouse.snapshots],
+            "quality_entries": [run.quality_log.entries],
+        }
+        counts = _stored_rows(watched).agg(*[F.count_if(F.col("name") == name).alias(name) for name in watched])
+        status = run.journal.runs.read().first().status
+        states.append(materialize(counts.select(F.lit(attempt).alias("attempt"), F.lit(status).alias("status"), "*")))
+    return reduce(DataFrame.union, states)
+
+
+def scrape_only_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run only the scraping stage on the fetched pages and return the raw batch that it saved."""
+    run = BatchRun(*read_crawl(spark, data_dir), new_workspace(spark, "scrape"), AS_OF)
+    run.attempt(scrape_only=True)
+    return run.scraped.read().drop("ingest_seq", "batch_at")
+
+
+def pages_to_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job from fetched HTML and return the facts that it loaded."""
+    run = BatchRun(*read_crawl(spark, data_dir), new_workspace(spark, "pages"), AS_OF)
+    run.attempt()
+    return added_facts(run.warehouse)
+
+
+def hourly_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process every hourly batch into the existing warehouse and return each one's counts and score."""
+    root = new_workspace(spark, "hourly")
+    existing_warehouse(spark, data_dir, root)
+    return HourlyBatches(spark, root).run(read_raw(spark, data_dir), read_sites(spark, data_dir))

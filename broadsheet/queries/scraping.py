@@ -1,0 +1,58 @@
+"""Articles and links in the fetched pages."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.operators import scraping
+from broadsheet.queries.common import read_sites
+from broadsheet.sources.inputs import read_text_table
+
+
+def read_crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fetched pages and the sites."""
+    return read_text_table(spark, data_dir, "fetched_pages"), read_sites(spark, data_dir)
+
+
+def _fields_of_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+    pages, sites = read_crawl(spark, data_dir)
+    return scraping.page_fields(pages, sites.where(F.col("layout") == layout)).select("page_id", *scraping.PAGE_FIELDS)
+
+
+def page_fields_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, author, date, category and text of every article page in the card layout."""
+    return _fields_of_layout(spark, data_dir, "card")
+
+
+def page_fields_crumb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fields for the layout whose category is the last breadcrumb."""
+    return _fields_of_layout(spark, data_dir, "crumb")
+
+
+def page_fields_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fields for the layout built of marked text blocks."""
+    return _fields_of_layout(spark, data_dir, "block")
+
+
+def page_fields_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fields for the layout whose category is a topic link."""
+    return _fields_of_layout(spark, data_dir, "topic")
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A raw article for every fetched article page that has a title and some text."""
+    return scraping.extract_articles(*read_crawl(spark, data_dir)).drop("crawl_id")
+
+
+def discover_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article links to follow on each listing page: absolute, distinct and ranked in page order."""
+    return scraping.discover_links(*read_crawl(spark, data_dir)).select("page_id", "link_rank", "source", "url")
+
+
+def unfetched_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discovered links that have never been fetched successfully."""
+    return scraping.unfetched_links(*read_crawl(spark, data_dir))
+
+
+def scrape_yield_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how many fetched pages became articles and which fields were missed."""
+    return scraping.yield_by_source(*read_crawl(spark, data_dir))

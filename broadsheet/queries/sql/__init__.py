@@ -1,0 +1,27 @@
+"""What the queries return, stated independently in DuckDB's SQL. The tests compare the two.
+
+Each file is named for what it computes, and may select from another by listing it in a `-- uses:` line.
+"""
+
+import re
+from importlib.resources import files
+
+
+def names() -> list[str]:
+    return sorted(path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """One runnable statement: the named file, with the files that it builds on as common table expressions."""
+    texts: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        text = (files(__name__) / f"{part}.sql").read_text(encoding="utf-8")
+        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+            for used in line.split(", "):
+                include(used)
+        texts.setdefault(part, text)
+
+    include(name)
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
+    return f"WITH {parts}\nSELECT * FROM {name}"

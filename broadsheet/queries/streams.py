@@ -1,0 +1,110 @@
+"""The streaming jobs, each run over a table as a stream to its end; the result is what the job stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.queries.common import added_facts, existing_warehouse, read_sites
+from broadsheet.schemas import ARTICLE, CLEAN_ARTICLE, MESSAGE_ORDER, MESSAGE_VALUE
+from broadsheet.sources.inputs import read_table, stream_table
+from broadsheet.sources.topic import FolderTopic, decode
+from broadsheet.streaming.consumer import Consumer, DeliveryStore
+from broadsheet.streaming.monitors import BronzeIntake, HourlyQuality, RouteReconciler
+from broadsheet.streaming.producer import publish_stream
+from broadsheet.streaming.silver import LiveCounts, LiveKeywords, SilverStream, warehouse_feed
+from broadsheet.workspace import new_workspace
+
+
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "topic_messages")
+
+
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every raw article as a keyed JSON message and return the messages, decoded."""
+    root = new_workspace(spark, "publish")
+    topic = FolderTopic(spark, root)
+    publish_stream(stream_table(spark, data_dir, "raw_articles"), topic, root)
+    return decode(topic.messages.read()).select("msg_key", *ARTICLE, "ingestion_mode", "ingested_at")
+
+
+def _consumed(consumer: Consumer, store: DeliveryStore) -> DataFrame:
+    """The handled and the quarantined messages together."""
+    valid = store.table.read().withColumn("is_valid", F.lit(True))
+    invalid = consumer.quarantine.table.read().withColumn("is_valid", F.lit(False))
+    return valid.unionByName(invalid, allowMissingColumns=True).select(
+        "topic_partition", "msg_offset", "sent_at", "msg_key", "is_valid", *MESSAGE_VALUE
+    )
+
+
+def stream_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic from its start and return every message once, decoded where it is valid."""
+    root = new_workspace(spark, "consume")
+    consumer, store = Consumer(spark, root), DeliveryStore(spark, f"{root}/articles")
+    consumer.consume(_topic(spark, data_dir), store)
+    return _consumed(consumer, store)
+
+
+def stream_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume half the topic, then the rest, then nothing, and return what is stored for each partition."""
+    root = new_workspace(spark, "resume")
+    consumer, store = Consumer(spark, root), DeliveryStore(spark, f"{root}/articles")
+    half = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_ORDER).distinct().count() // 2
+    for limit in (half, None, None):
+        consumer.consume(_topic(spark, data_dir), store, max_messages=limit)
+    return _consumed(consumer, store).groupBy("topic_partition").agg(
+        F.count("*").alias("messages"),
+        F.count_if("is_valid").alias("valid_messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+
+
+def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed a silver table from the topic and return it: the first valid message of each article, cleaned."""
+    silver = SilverStream(spark, new_workspace(spark, "live-silver"))
+    silver.run(_topic(spark, data_dir))
+    return silver.articles.read().select("topic_partition", "msg_offset", *CLEAN_ARTICLE)
+
+
+def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the counts per source, day, category, country and language current, and return the final ones."""
+    root = new_workspace(spark, "live-counts")
+    live = LiveCounts(spark, root)
+    SilverStream(spark, root).run(_topic(spark, data_dir), [live])
+    return live.counts.read()
+
+
+def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the 30 leading keywords current and return the final ranking."""
+    root = new_workspace(spark, "live-keywords")
+    live = LiveKeywords(spark, root)
+    SilverStream(spark, root).run(_topic(spark, data_dir), [live])
+    return live.ranking.read()
+
+
+def stream_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic's articles into the existing warehouse as they arrive and return the added facts."""
+    root = new_workspace(spark, "live-warehouse")
+    warehouse = existing_warehouse(spark, data_dir, root)
+    SilverStream(spark, root).run(_topic(spark, data_dir), [warehouse_feed(warehouse)])
+    return added_facts(warehouse)
+
+
+def stream_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic's messages per hour and flag the hours under 70."""
+    monitor = HourlyQuality(spark, new_workspace(spark, "live-quality"))
+    monitor.run(_topic(spark, data_dir), read_sites(spark, data_dir))
+    return monitor.scores.read()
+
+
+def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick up bronze files as they land and return the intake totals per source."""
+    intake = BronzeIntake(spark, new_workspace(spark, "intake"))
+    intake.run(stream_table(spark, data_dir, "lake_objects"))
+    return intake.totals.read()
+
+
+def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every article id, whether the streaming route, the batch route or both delivered it."""
+    reconciler = RouteReconciler(spark, new_workspace(spark, "reconcile"))
+    reconciler.run(_topic(spark, data_dir))
+    return reconciler.compare(read_table(spark, data_dir, "raw_articles"))

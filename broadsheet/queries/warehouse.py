@@ -1,0 +1,125 @@
+"""Loading the warehouse, and what analysts and the dashboard read from it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.operators import dashboard, star
+from broadsheet.plans.layers import read_gold_folder
+from broadsheet.queries.common import AS_OF, added_facts, existing_warehouse, read_enriched, read_silver, read_stored
+from broadsheet.queries.gold import write_gold
+from broadsheet.session import run_together
+from broadsheet.sources.inputs import read_table
+from broadsheet.sources.warehouse import ADOPTED, Warehouse
+from broadsheet.workspace import new_workspace
+
+QUARTERLY_READING_LOAD = """
+    WITH per_id AS (
+        SELECT date_id, source_id, category_id, count(*) AS facts, count_if(is_long_form) AS long_forms,
+               sum(word_count) AS words, sum(reading_time) AS minutes, count(reading_time) AS timed
+        FROM fact_articles
+        GROUP BY ALL
+    )
+    SELECT coalesce(year, 0) AS year, coalesce(quarter, 0) AS quarter,
+           coalesce(source_name, 'unknown') AS source_name,
+           coalesce(category_name, 'Non classé') AS category_name,
+           sum(facts) AS article_count, sum(long_forms) AS long_form_count,
+           coalesce(sum(words), 0) AS total_words, sum(minutes) / sum(timed) AS avg_reading_time
+    FROM per_id
+    LEFT JOIN dim_date USING (date_id)
+    LEFT JOIN dim_source USING (source_id)
+    LEFT JOIN dim_category USING (category_id)
+    GROUP BY ALL
+"""
+
+
+def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the enriched articles into an empty warehouse and return the facts with their dimension names."""
+    warehouse = Warehouse(spark, new_workspace(spark, "first-load"))
+    warehouse.load_articles(read_enriched(spark, data_dir), "first", F.lit(AS_OF))
+    return added_facts(warehouse)
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the batch into the existing warehouse and return all facts, with the added ones marked."""
+    warehouse = existing_warehouse(spark, data_dir, new_workspace(spark, "incremental-load"))
+    warehouse.load_articles(read_enriched(spark, data_dir), "incremental", F.lit(AS_OF))
+    return warehouse.star().named_facts().select(*star.NAMED_FACT, (F.col("load_id") != ADOPTED).alias("is_new"))
+
+
+def warehouse_ignored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that a load would ignore as already stored, and how they differ from the stored ones."""
+    return star.ignored_articles(read_enriched(spark, data_dir), read_table(spark, data_dir, "stored_facts"))
+
+
+def _merge_dimension(spark: SparkSession, data_dir: str, dimension: str, stored_table: str) -> DataFrame:
+    stored = read_table(spark, data_dir, stored_table)
+    warehouse = Warehouse(spark, new_workspace(spark, f"dim-{dimension}"))
+    warehouse.named_dimensions[dimension].append(stored)
+    offered = star.as_facts(read_enriched(spark, data_dir)).withColumn("loaded_at", F.lit(AS_OF))
+    key = f"{dimension}_id"
+    was_stored = stored.select(key, F.lit(False).alias("is_new"))
+    return warehouse.merge_names(dimension, offered).join(was_stored, key, "left").fillna({"is_new": True})
+
+
+def dim_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the batch's unseen sources to the source dimension and return all members, the new ones marked."""
+    return _merge_dimension(spark, data_dir, "source", "stored_sources")
+
+
+def dim_category_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the batch's unseen categories to their dimension and return all members, the new ones marked."""
+    return _merge_dimension(spark, data_dir, "category", "stored_categories")
+
+
+def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the date dimension for the days on which the batch's articles were published."""
+    warehouse = Warehouse(spark, new_workspace(spark, "dim-date"))
+    warehouse.merge_dates(read_silver(spark, data_dir), star.publication_day())
+    return warehouse.dates.read()
+
+
+def gold_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a run's gold folder to the warehouse's gold history and return the whole history."""
+    root = new_workspace(spark, "snapshots")
+    warehouse = Warehouse(spark, root)
+    layers, _ = run_together(
+        spark,
+        lambda: write_gold(spark, data_dir, root),
+        lambda: warehouse.snapshots.append(read_table(spark, data_dir, "gold_snapshots")),
+    )
+    warehouse.load_snapshots(read_gold_folder(spark, layers.gold_folder))
+    return warehouse.snapshots.read()
+
+
+def _stored_star(spark: SparkSession, data_dir: str) -> star.Star:
+    return star.Star.around(*read_stored(spark, data_dir))
+
+
+def view_daily_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse view of article count and mean length per publication day and source."""
+    return _stored_star(spark, data_dir).sql("TABLE v_articles_daily_by_source")
+
+
+def view_language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse view of the number and share of articles per language."""
+    return _stored_star(spark, data_dir).sql("TABLE v_language_distribution")
+
+
+def warehouse_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analyst's SQL over the star: volume and reading load per quarter, source and category."""
+    return _stored_star(spark, data_dir).sql(QUARTERLY_READING_LOAD)
+
+
+def warehouse_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many facts have no id, a valid one or an orphaned one, for each of the four dimensions."""
+    return _stored_star(spark, data_dir).integrity()
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the dashboard's source, keyword, category and timeline panels."""
+    return dashboard.panels(read_table(spark, data_dir, "gold_snapshots"))
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures."""
+    return dashboard.headline_figures(read_table(spark, data_dir, "gold_snapshots"))
