@@ -1,27 +1,30 @@
 """What the queries return, stated independently in DuckDB's SQL. The tests compare the two.
 
-Each file is named for what it computes, and may select from another by listing it in a `-- uses:` line.
+Each file is named for what it computes. Within one, `{{name}}` stands for another file's text, and
+`{{name(argument)}}` for a file of `rules/` applied to the argument, which that file calls `$input`.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+_INCLUDE = re.compile(r"\{\{(\w+)(?:\(([^{}]*)\))?\}\}")
 
 
 def names() -> list[str]:
-    return sorted(path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
+    """The queries that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
 def statement(name: str) -> str:
-    """One runnable statement: the named file, with the files that it builds on as common table expressions."""
-    texts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        text = (files(__name__) / f"{part}.sql").read_text(encoding="utf-8")
-        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for used in line.split(", "):
-                include(used)
-        texts.setdefault(part, text)
-
-    include(name)
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in texts.items())
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    """A query's statement with everything it builds on filled in."""
+
+    def included(match: re.Match) -> str:
+        part, argument = match.groups()
+        text = next(_FOLDER.rglob(f"{part}.sql")).read_text(encoding="utf-8")
+        return f"(\n{text.replace('$input', argument or '')})"
+
+    text, replaced = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8"), True
+    while replaced:
+        text, replaced = _INCLUDE.subn(included, text)
+    return text

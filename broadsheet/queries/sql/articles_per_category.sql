@@ -1,0 +1 @@
+SELECT * FROM {{ranked_counts(category)}}

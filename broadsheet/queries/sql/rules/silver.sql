@@ -1,0 +1 @@
+SELECT * FROM {{first_valid_copies(raw_articles)}}

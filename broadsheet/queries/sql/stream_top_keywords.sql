@@ -1,0 +1,2 @@
+WITH articles AS {{streamed_silver}}
+SELECT * FROM {{keyword_ranking(articles)}}

@@ -1,0 +1,2 @@
+WITH articles AS {{silver}}
+SELECT * FROM {{keyword_ranking(articles)}}
