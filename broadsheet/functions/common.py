@@ -1,7 +1,9 @@
 """Small expression helpers: defaults, rounding and sharing a subexpression."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,11 +34,15 @@ def round_exact(value: Column, decimals: int) -> Column:
     return F.replace(F.format_number(value, decimals), F.lit(",")).cast("double")
 
 
-def exact_percentage(part: Column, whole: Column) -> Column:
-    """100 * part / whole to two decimals, halves up, without floating-point error at the halves."""
-    return F.call_function("div", part * 20000 + whole, whole * 2) / 100
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, evaluating `value` once however many conditional branches of `body` use it."""
     return F.transform(F.array(value), body)[0]
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember what a function of column names builds, for as long as the Spark context lives.
+
+    Every node of an expression costs several calls into the JVM, which a stream would repeat per micro-batch.
+    """
+    remembered = lru_cache(lambda context, *names: build(*names))
+    return wraps(build)(lambda *names: remembered(SparkContext.getOrCreate(), *names))

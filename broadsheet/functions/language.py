@@ -7,8 +7,8 @@ from broadsheet.functions.common import empty_to_null, let, or_unknown
 from broadsheet.functions.text import WORD
 
 # Frequent words that give a language away.
-FRENCH_CUES = "le la les de du en est une que pour dans"
-ENGLISH_CUES = "the a an is was are for in of and to"
+FRENCH_CUES = "le la les de du en est une que pour dans".split()
+ENGLISH_CUES = "the a an is was are for in of and to".split()
 
 CUE_WINDOW_WORDS = 100
 MIN_TEXT_LENGTH = 30
@@ -17,7 +17,7 @@ ARABIC_SHARE = 0.2
 
 def detect_language(cleaned: Column, declared: Column) -> Column:
     """'ar', 'fr' or 'en' where the cleaned text shows it, else the declared language, else 'unknown'."""
-    shown = F.when(_has_arabic_share(cleaned), "ar").otherwise(_language_by_cues(cleaned))
+    shown = F.when(_has_arabic_share(cleaned), "ar").otherwise(let(_cue_marks(cleaned), _vote))
     detected = F.when(F.length(cleaned) >= MIN_TEXT_LENGTH, shown)
     return F.coalesce(detected, declared_language(declared))
 
@@ -28,23 +28,27 @@ def declared_language(declared: Column) -> Column:
 
 def _has_arabic_share(text: Column) -> Column:
     length = F.length(text)
-    arabic = length - F.length(F.regexp_replace(text, r"[\u0600-\u06ff]+", ""))
+    arabic = length - F.length(F.regexp_replace(text, r"[\x{0600}-\x{06ff}]+", ""))
     # An Arabic letter takes a second byte, so the size alone clears Latin text without a regex pass.
     extra_bytes = F.octet_length(text) - length
     return (extra_bytes / length > ARABIC_SHARE) & (arabic / length > ARABIC_SHARE)
 
 
-def _language_by_cues(text: Column) -> Column:
-    # The leading space makes the first piece empty whether or not the text starts with a word.
-    pieces = F.split(F.concat(F.lit(" "), F.lower(text)), f"[^{WORD}]+", CUE_WINDOW_WORDS + 2)
-    window = F.slice(pieces, 2, CUE_WINDOW_WORDS)
+def _cue_marks(text: Column) -> Column:
+    """A letter for each different French cue among the opening words, a space, and one for each English cue.
 
-    def vote(cues: Column) -> Column:
-        french = F.size(F.array_intersect(cues, _words(FRENCH_CUES)))
-        return F.when(french * 2 > F.size(cues), "fr").when(F.size(cues) > 0, "en")
+    One match walks over the words and captures a letter of every cue it meets, so that no array of words
+    has to be built.
+    """
+    cues = FRENCH_CUES + ENGLISH_CUES
+    any_cue = "|".join(f"{cue[:-1]}(?<{cue}>{cue[-1]})" for cue in cues)
+    too_long_for_a_cue = rf"\p{{L}}{{{max(map(len, cues)) + 1},}} "
+    any_word = f"[^{WORD}]*(?:(?:{any_cue})(?![{WORD}])|[{WORD}]+) ?"
+    pattern = f"(?s)^(?>{too_long_for_a_cue}|{any_word}){{0,{CUE_WINDOW_WORDS}}}.*"
+    marks = " ".join("".join(f"${{{cue}}}" for cue in listed) for listed in (FRENCH_CUES, ENGLISH_CUES))
+    return F.regexp_replace(F.lower(text), pattern, marks)
 
-    return let(F.array_intersect(window, _words(f"{FRENCH_CUES} {ENGLISH_CUES}")), vote)
 
-
-def _words(spaced: str) -> Column:
-    return F.split(F.lit(spaced), " ")
+def _vote(marks: Column) -> Column:
+    french, english = (F.length(F.substring_index(marks, " ", side)) for side in (1, -1))
+    return F.when(french > english, "fr").when(english > 0, "en")

@@ -1,10 +1,20 @@
-"""Splitting text into keywords."""
+"""Counting the keywords of a text inside its row, so that no job has to shuffle every word of the corpus.
 
+Spark has no function that counts the elements of an array, and building one from its higher-order functions
+takes about three times the CPU of these Arrow and NumPy calls, each of which handles a whole batch of rows.
+"""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from broadsheet.functions.common import let
-from broadsheet.functions.text import WORD
+# Executors get this module's code with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Stop words by language. Shorter ones need no listing, as a keyword has at least four letters.
 STOP_WORDS = {
@@ -15,26 +25,64 @@ STOP_WORDS = {
     ),
     "ar": "التي الذي",
 }
+BETWEEN_WORDS = r"[^\p{L}\p{N}_]+"
+KEYWORD = "^[a-zÀ-ÿء-ي]{4,}$"
 
-# A whole word of four or more Latin-1 or Arabic letters.
-_KEYWORD = rf"[^{WORD}]([a-z\u0621-\u064aÀ-ÖØ-öø-ÿ]{{4,}})(?![{WORD}])"
+_LOW_HALF = (1 << 32) - 1
 
 
-def keywords_of(text: Column, language: Column) -> Column:
-    """Every use of a keyword in the text, lower-cased and in order.
+def keyword_counts(text: Column, language: Column, limit: int | None = None) -> Column:
+    """A text's keywords, or its leading `limit`, with their occurrences: most used first, then first used.
 
-    Stop words of the text's language are left out; for a language without a list, those of all lists.
+    A keyword is a lower-cased word of four or more Latin-1 or Arabic letters that is no stop word of the
+    language. A language without a list of its own uses all lists.
     """
 
-    def without_stop_words(words: Column) -> Column:
-        kept = _without(words, " ".join(STOP_WORDS.values()))
-        for code, stop_words in STOP_WORDS.items():
-            kept = F.when(language == code, _without(words, stop_words)).otherwise(kept)
-        return kept
+    @F.arrow_udf("array<struct<keyword string, occurrences bigint>>")
+    def count_keywords(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        vocabulary, rows, words = _split_into_words(texts)
+        lists = pc.index_in(languages, pa.array(STOP_WORDS)).fill_null(len(STOP_WORDS)).to_numpy()
+        is_keyword = _keywords_by_list(vocabulary)[lists[rows], words]
+        rows, words, counts = _rank_words(rows[is_keyword], words[is_keyword], limit)
+        entries = pa.StructArray.from_arrays([vocabulary.take(words), counts], ["keyword", "occurrences"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), entries)
+
+    # Keeps the optimizer from copying the call into later filters, which would count each text twice.
+    return count_keywords.asNondeterministic()(text, language)
+
+
+def _split_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct lower-case words, and for every use in text order its row and its place in that list."""
+    # Cutting at spaces is cheap and the pieces repeat, so the Unicode rules run once per distinct piece.
+    pieces = pc.ascii_split_whitespace(texts)
+    distinct = pieces.flatten().dictionary_encode()
+    # Unicode lowers a dotted capital I to two characters, which Arrow leaves out.
+    lowered = pc.utf8_lower(pc.replace_substring(distinct.dictionary, "İ", "İ".lower()))
+    parts = pc.split_pattern_regex(lowered, BETWEEN_WORDS)
+    words = parts.flatten().dictionary_encode()
+    uses = pa.ListArray.from_arrays(parts.offsets, words.indices).take(distinct.indices)
+    rows = pc.list_parent_indices(pieces).take(pc.list_parent_indices(uses))
+    return words.dictionary, rows.to_numpy(), uses.flatten().to_numpy()
+
+
+def _keywords_by_list(vocabulary: pa.Array) -> np.ndarray:
+    """For each list of stop words, and last for all of them together, which words are keywords."""
+    has_shape = pc.match_substring_regex(vocabulary, KEYWORD)
+    lists = [*STOP_WORDS.values(), " ".join(STOP_WORDS.values())]
+    return np.stack([pc.and_not(has_shape, pc.is_in(vocabulary, pa.array(listed.split()))) for listed in lists])
 
-    spaced = F.concat(F.lit(" "), F.lower(text))
-    return let(F.regexp_extract_all(spaced, F.lit(_KEYWORD), 1), without_stop_words)
 
+def _rank_words(rows: np.ndarray, words: np.ndarray, limit: int | None) -> tuple[np.ndarray, ...]:
+    """Turn uses in text order into the row, word and count of each row's leading words, in rank order."""
+    # Sorted by word and then by place, the uses of a word in a row form a run that starts with its first use.
+    places = np.sort(words.astype(np.int64) << 32 | np.arange(len(words))) & _LOW_HALF
+    run_starts = np.flatnonzero(np.diff(words[places], prepend=-1) | np.diff(rows[places], prepend=-1))
+    counts = np.zeros(len(words), np.int64)
+    counts[places[run_starts]] = np.diff(run_starts, append=len(words))
 
-def _without(words: Column, stop_words: str) -> Column:
-    return F.filter(words, lambda word: ~word.isin(stop_words.split()))
+    first_uses = np.flatnonzero(counts)
+    ranked = first_uses[np.argsort((rows[first_uses] << 32) - counts[first_uses], kind="stable")]
+    if limit is not None:
+        # An entry is among its row's first `limit` if the one that many places earlier is of another row.
+        ranked = ranked[rows[ranked] != np.concatenate([np.full(limit, -1), rows[ranked]])[: len(ranked)]]
+    return rows[ranked], words[ranked], counts[ranked]

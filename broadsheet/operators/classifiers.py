@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.common import UNCLASSIFIED, UNKNOWN
-from broadsheet.operators.keywords import article_words
+from broadsheet.operators.keywords import with_keywords
 from broadsheet.operators.silver import first_copies
 from broadsheet.workspace import materialize
 
@@ -38,7 +38,9 @@ def learn_languages(usable: DataFrame, test_from: datetime) -> DataFrame:
 def learn_categories(usable: DataFrame, test_from: datetime) -> DataFrame:
     """Suggest a category for every article, among those that held 1% of the articles before `test_from`."""
     # Stop words of all languages are dropped, so that the features depend on the text alone.
-    articles = _featurize(usable.withColumn("language", F.lit(UNKNOWN)), article_words(), F.col("category"))
+    worded = with_keywords(usable.withColumn("language", F.lit(UNKNOWN)), limit=None)
+    every_use = F.expr("flatten(zip_with(keywords, occurrences, (word, uses) -> array_repeat(word, int(uses))))")
+    articles = _featurize(worded, every_use, F.col("category"))
     early = articles.where(F.col("batch_at") < test_from).groupBy("category").count()
     common = early.where(F.col("count") * 100 >= early.agg(F.sum("count")).scalar())
     # No more than a hundred categories can each hold 1%.
@@ -56,8 +58,8 @@ def _featurize(usable: DataFrame, terms: Column, label: Column) -> DataFrame:
 
 
 def _with_split(articles: DataFrame, test_from: datetime) -> DataFrame:
-    split = F.when(F.isnull("label"), "unlabelled").when(F.col("batch_at") < test_from, "train").otherwise("test")
-    return articles.withColumn("split", split)
+    by_time = F.when(F.col("batch_at") < test_from, "train").otherwise("test")
+    return articles.withColumn("split", F.when(F.isnull("label"), "unlabelled").otherwise(by_time))
 
 
 def _predict(articles: DataFrame, fallback: str) -> DataFrame:

@@ -22,7 +22,9 @@ def category_reach(raw: DataFrame) -> DataFrame:
 
     def distinct(name: str) -> Column:
         # The sketch ignores empty text, which the prefix turns into a value like any other.
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), name), HLL_REGISTER_BITS))
+        sketch = F.hll_sketch_agg(F.concat(F.lit("="), name), HLL_REGISTER_BITS)
+        # A sketch that was never merged estimates from the order of its rows; a union uses only the registers.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return (
         clean_fields(raw, ("category", "author"))

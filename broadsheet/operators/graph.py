@@ -3,12 +3,14 @@
 Lineage is mostly chains, and a search that advances one edge per pass would take as many passes as the
 longest chain has edges. So chains are first collapsed by pointer doubling, in logarithmically many passes,
 and the search then runs only between the junctions where paths meet.
+
+A hub is a hot key on one side of each join and a single row on the other, which Spark splits as a skewed join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_measured
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -19,12 +21,11 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     seeds = materialize(seeds.distinct())
     edges = materialize(edges.where("parent != node").distinct().join(seeds, "node", "left_anti"))
     parents = edges.groupBy("node").agg(F.min("parent").alias("anchor"), F.count("*").alias("parents"))
-
     chains = _collapse_chains(parents.where("parents = 1").drop("parents"))
-    above = chains.withColumnRenamed("node", "parent")
+
     shortcuts = (
-        edges.join(parents.where("parents > 1"), "node", "left_semi")
-        .join(above, "parent", "left")
+        edges.join(chains, "node", "left_anti")
+        .join(chains.withColumnRenamed("node", "parent"), "parent", "left")
         .groupBy("node", F.coalesce("anchor", "parent").alias("anchor"))
         .agg((F.min(F.coalesce("length", F.lit(0))) + 1).alias("length"))
     )
@@ -34,18 +35,18 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def _collapse_chains(links: DataFrame) -> DataFrame:
     """Anchor each node that has one parent to the head of its chain, `length` edges above it."""
-    links = materialize(links.withColumns({"length": F.lit(1).cast("bigint"), "settled": F.lit(False)}))
+    links = materialize(links.selectExpr("node", "anchor", "1L as length", "false as settled"))
     unsettled = None
     while True:
         above = links.toDF("anchor", "next_anchor", "next_length", "next_settled")
-        jumped = links.where("not settled").join(above, "anchor", "left").selectExpr(
+        jumped = links.join(above, "anchor", "left").selectExpr(
             "node",
             "coalesce(next_anchor, anchor) as anchor",
             "length + coalesce(next_length, 0) as length",
             "coalesce(next_settled, true) as settled",
         )
-        links = materialize(links.where("settled").unionByName(jumped).hint("rebalance", "node"))
-        before, unsettled = unsettled, links.where("not settled").count()
+        before = unsettled
+        links, (unsettled,) = materialize_measured(jumped, F.count_if(~F.col("settled")))
         # Each pass settles a node of every open chain. What remains hangs from a cycle that nothing enters.
         if unsettled in (0, before):
             return links.where("settled").drop("settled")
@@ -54,16 +55,18 @@ def _collapse_chains(links: DataFrame) -> DataFrame:
 def _extend(reached: DataFrame, paths: DataFrame) -> DataFrame:
     """Carry the seed and distance of each reached anchor down its paths."""
     extended = paths.join(reached.withColumnRenamed("node", "anchor"), "anchor")
-    return extended.select("node", "seed", (F.col("hops") + F.col("length")).alias("hops"))
+    return extended.selectExpr("node", "seed", "hops + length as hops")
 
 
 def _search(paths: DataFrame, seeds: DataFrame) -> DataFrame:
     """Relax weighted paths from the seeds until no node improves."""
     best = seeds.selectExpr("node", "node as seed", "0L as hops", "true as improved")
-    while not best.where("improved").isEmpty():
+    # False sorts first, so an offer that merely equals what is known is no improvement.
+    nearest = F.min(F.struct("hops", "seed", "improved")).alias("nearest")
+    while True:
         offers = _extend(best.where("improved"), paths).withColumn("improved", F.lit(True))
         known = best.withColumn("improved", F.lit(False))
-        # False sorts first, so an offer that merely equals what is known is no improvement.
-        nearest = F.min(F.struct("hops", "seed", "improved")).alias("nearest")
-        best = materialize(known.unionByName(offers).groupBy("node").agg(nearest).select("node", "nearest.*"))
-    return best.select("node", "seed", "hops")
+        relaxed = known.unionByName(offers).groupBy("node").agg(nearest).select("node", "nearest.*")
+        best, (improved,) = materialize_measured(relaxed, F.count_if("improved"))
+        if not improved:
+            return best.drop("improved")

@@ -1,4 +1,4 @@
-"""A lookup join for keys of which one may hold a large share of the rows."""
+"""Joins for two lopsided cases: one key that holds many of the rows, and few rows against a vast table."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
+# The hash of a key takes 8 bytes however long the key is, so this many are 32 MB.
+MAX_BROADCAST_HASHES = 4_000_000
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str) -> DataFrame:
@@ -19,3 +21,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_
     keyed = table.withColumn("_key", F.struct(*key)).drop(*key)
     copies = salted.select("_key", "_salt").distinct().join(keyed, "_key")
     return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt")
+
+
+def without_stored(rows: DataFrame, row_count: int, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in `stored`. `rows` is read twice; pass it materialized, with its count.
+
+    A plain anti join shuffles every stored key, however few rows are offered. While they are few enough, the
+    hashes of their keys are broadcast, and the scan keeps only the stored keys that may match.
+    """
+    candidates = stored.select(*key)
+    if row_count <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
+        candidates = candidates.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    return rows.join(candidates, list(key), "left_anti")

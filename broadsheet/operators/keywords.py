@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import calendar_day
-from broadsheet.functions.words import keywords_of
+from broadsheet.functions.words import keyword_counts
 from broadsheet.operators.ranking import top_rows
 
 # How many keywords an article contributes to rankings, and how long the rankings are.
@@ -15,68 +15,30 @@ TOP_KEYWORDS = 30
 TOP_DAILY_KEYWORDS = 10
 
 
-def article_words() -> Column:
-    """Every use of a keyword in a cleaned article's title and content."""
-    return keywords_of(F.concat_ws(" ", "title", "content"), F.col("language"))
+def with_keywords(articles: DataFrame, limit: int | None = LEADING_KEYWORDS) -> DataFrame:
+    """Add the leading `keywords` of each cleaned article's title and content, and their `occurrences`.
 
-
-def with_leading_keywords(articles: DataFrame, limit: int = LEADING_KEYWORDS) -> DataFrame:
-    """Add `keywords`, an article's most used ones with ties by first appearance, and their `occurrences`.
-
-    Counting happens inside the row, since exploding would shuffle every word of the corpus: the uses are
-    sorted, and each run of equal words is one keyword.
+    They rank by use, ties by first appearance. Without a limit all are listed.
     """
-    words, uses, bounds, ranks = map(F.col, ("_words", "_uses", "_bounds", "_ranks"))
-
-    def starts_run(index: Column) -> Column:
-        return ~F.get(uses, index)["word"].eqNullSafe(F.get(uses, index - 1)["word"])
-
-    # Minus the count in the high half of a bigint and the first place in the low half sort as one number.
-    def rank_of_run(start: Column, run: Column) -> Column:
-        return F.shiftleft((start - bounds[run + 1]).cast("bigint"), 32) + uses[start]["place"]
-
-    placed = F.transform(words, lambda word, place: F.struct(word.alias("word"), place.alias("place")))
-    starts = F.array_remove(bounds, F.size(uses))
-    return (
-        articles.withColumn("_words", article_words())
-        .withColumn("_uses", F.sort_array(placed))
-        .withColumn("_bounds", F.filter(F.sequence(F.lit(0), F.size(uses)), starts_run))
-        .withColumn("_ranks", F.slice(F.sort_array(F.transform(starts, rank_of_run)), 1, limit))
-        .withColumns(
-            {
-                "keywords": F.transform(ranks, lambda rank: words[rank.bitwiseAND(2**32 - 1)]),
-                "occurrences": F.transform(ranks, lambda rank: -F.shiftright(rank, 32)),
-            }
-        )
-        .drop("_words", "_uses", "_bounds", "_ranks")
-    )
+    counts = keyword_counts(F.concat_ws(" ", "title", "content"), F.col("language"), limit)
+    counted = articles.withColumn("_counts", counts)
+    return counted.selectExpr("* except (_counts)", "_counts.keyword as keywords", "_counts.occurrences")
 
 
 def keyword_rows(articles: DataFrame) -> DataFrame:
-    """One row per article and leading keyword."""
-    leading = F.posexplode(F.arrays_zip("keywords", "occurrences")).alias("place", "leading")
-    return articles.select("ingest_seq", leading).select(
-        "ingest_seq",
-        (F.col("place") + 1).alias("keyword_rank"),
-        F.col("leading.keywords").alias("keyword"),
-        "leading.occurrences",
+    """One row per article and keyword, with its rank in the article."""
+    entries = F.posexplode(F.arrays_zip("keywords", "occurrences")).alias("place", "entry")
+    return articles.select("ingest_seq", entries).selectExpr(
+        "ingest_seq", "place + 1 as keyword_rank", "entry.keywords as keyword", "entry.occurrences"
     )
 
 
 def vocabulary(articles: DataFrame) -> DataFrame:
-    """Every keyword with the number of its uses and of the articles that use it."""
-    # Each article lists its distinct words ahead of all uses, so one plain count yields both figures.
-    listed = (
-        articles.select(article_words().alias("words"))
-        .withColumn("once", F.array_distinct("words"))
-        .select(F.size("once").alias("different"), F.concat("once", "words").alias("listed"))
-        .select("different", F.posexplode_outer("listed").alias("place", "keyword"))
-    )
-    is_use = F.col("place") >= F.col("different")
+    """Every keyword of cleaned articles with the number of its uses and of the articles that use it."""
     return (
-        listed.where(F.isnotnull("keyword"))
+        keyword_rows(with_keywords(articles, limit=None))
         .groupBy("keyword")
-        .agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("article_count"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("article_count"))
     )
 
 
@@ -86,10 +48,12 @@ def keyword_frequencies(articles: DataFrame, within: Sequence[str] = ()) -> Data
     Articles without any keyword are counted under the null keyword.
     """
     leading = F.posexplode_outer("keywords").alias("place", "keyword")
+    # Two numeric aggregates stay in a hash table, where the minimum of a struct would sort every row.
+    first_seen = F.struct(F.min("ingest_seq").alias("ingest_seq"), F.min_by("place", "ingest_seq").alias("place"))
     return (
         articles.select(*within, "ingest_seq", leading)
         .groupBy(*within, "keyword")
-        .agg(F.count("*").alias("frequency"), F.min(F.struct("ingest_seq", "place")).alias("first_seen"))
+        .agg(F.count("*").alias("frequency"), first_seen.alias("first_seen"))
     )
 
 

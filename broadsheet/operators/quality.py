@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.common import UNKNOWN, is_missing, or_unknown, round_exact
+from broadsheet.functions.common import UNKNOWN, built_once, is_missing, or_unknown, round_exact
 from broadsheet.functions.dates import iso_reading
 from broadsheet.functions.text import SPACE, has_words, trim_space
 from broadsheet.operators.ranking import top_rows
@@ -26,7 +26,7 @@ GATE_SCORE = 70
 PREVIEW_ANOMALIES = 20
 
 
-def _messages(now: Column) -> dict[str, Column]:
+def _messages() -> dict[str, Column]:
     """Each check's message, or null where it passes."""
     title, content, url, source = (F.coalesce(name, F.lit("")) for name in ("title", "content", "url", "source"))
     published = F.col("published_at")
@@ -49,25 +49,30 @@ def _messages(now: Column) -> dict[str, Column]:
         "language": F.when(or_unknown("language").isin("", UNKNOWN), "MISSING_LANGUAGE"),
         "date_not_future": (
             F.when(~is_missing(published) & F.isnull("_published"), quoting("INVALID_DATE_FORMAT", published))
-            .when(F.col("_published") > now, quoting("FUTURE_DATE", published))
+            .when(F.col("_published") > F.col("_now"), quoting("FUTURE_DATE", published))
         ),
         "known_source": F.when(F.isnull("_is_known"), quoting("UNKNOWN_SOURCE", source)),
     }
 
 
+@built_once
+def _checks() -> Column:
+    return F.struct(*[message.alias(name) for name, message in _messages().items()])
+
+
 def with_checks(articles: DataFrame, sites: DataFrame, now: Column) -> DataFrame:
     """Add `checks`, a struct with each check's message, and `failed_checks`, with one bit for each.
 
     The bits are what aggregations shuffle. `articles` may be a stream.
     """
-    known = sites.where("is_known").select("source", F.col("is_known").alias("_is_known"))
-    checks = F.struct(*[message.alias(name) for name, message in _messages(now).items()])
+    known = sites.where("is_known").selectExpr("source", "is_known as _is_known")
     bits = " + ".join(f"if(checks.{name} is null, 0, {1 << bit})" for bit, name in enumerate(CHECKS))
     return (
         articles.join(known, "source", "left")
-        .withColumn("_published", iso_reading("published_at"))
-        .select(*articles.columns, checks.alias("checks"))
+        .withColumns({"_published": iso_reading("published_at"), "_now": now})
+        .withColumn("checks", _checks())
         .withColumn("failed_checks", F.expr(bits))
+        .drop("_is_known", "_published", "_now")
     )
 
 
@@ -80,7 +85,7 @@ def _failure_count(check: str) -> Column:
     return F.count_if(F.expr(f"getbit(failed_checks, {CHECKS.index(check)}) = 1"))
 
 
-def passed_count() -> Column:
+def _passed_count() -> Column:
     return F.count_if(F.col("failed_checks") == 0)
 
 
@@ -122,7 +127,7 @@ def summary(checked: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     counts = first_copies.groupBy(*within).agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("total"),
         F.count("*").alias("articles"),
-        passed_count().alias("passed"),
+        _passed_count().alias("passed"),
         *[_failure_count(name).alias(f"failed_{name}") for name in CHECKS],
     )
     total = F.col("total")
@@ -172,7 +177,7 @@ def gate_by_source(checked: DataFrame) -> DataFrame:
     """The score of each source on each day of ingestion, with the check that failed most."""
     counts = checked.groupBy(or_unknown("source").alias("source"), F.to_date("batch_at").alias("batch_day")).agg(
         F.count("*").alias("total"),
-        passed_count().alias("passed"),
+        _passed_count().alias("passed"),
         F.array(*map(_failure_count, CHECKS)).alias("failures"),
     )
     worst = F.lit(list(CHECKS))[F.array_position("failures", F.array_max("failures")) - 1]

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
+MAX_ROWS_IN_ONE_WINDOW = 100_000
+
 
 def top_rows(frame: DataFrame, limit: int, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows of each group, or of the whole frame, with their `position` from 1.
@@ -33,27 +35,29 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of `amount` over each row and the rows before it in its group, which must not be null.
 
-    A plain window would send a whole group through one task. Here the sorted rows are cut into slices of
-    even size, each slice sums on its own, and only the slices' totals are carried from one to the next.
+    A plain window sends a whole group through one task, so it serves only frames that prove to be small.
     """
-    # Range boundaries come from sampling, so the slices are fixed before they are read twice.
-    ranged = frame.repartitionByRange(*within, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    piece = [*within, "_slice"]
+    rows, count = materialize_counted(frame)
+    if count <= MAX_ROWS_IN_ONE_WINDOW:
+        return rows.withColumn(name, F.sum(amount).over(_rows_so_far(within, order)))
+    return _with_sliced_total(rows, name, amount, order, within)
 
-    slices_so_far = Window.partitionBy(*within).orderBy("_slice")
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(F.sum(amount).alias("_total"))
-        .select(*piece, (F.sum("_total").over(slices_so_far) - F.col("_total")).alias("_carried"))
-    )
-    rows_so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(amount).over(rows_so_far) + F.col("_carried")
-    return sliced.join(carried, piece).select(*frame.columns, total.alias(name))
 
-
-def with_position(
-    frame: DataFrame, order: Order, within: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
+def with_position(frame: DataFrame, order: Order, within: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number all rows of each group from 1, however large the group is. The number is a bigint."""
     return with_running_total(frame, name, F.lit(1), order, within)
+
+
+def _rows_so_far(within: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _with_sliced_total(rows: DataFrame, name: str, amount: Column, order: Order, within: Sequence[str]) -> DataFrame:
+    """Cut the sorted rows into slices of even size, sum within each and carry only their totals forward."""
+    # Range boundaries come from sampling, so the slices are fixed before they are read twice.
+    sliced = materialize(rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id()))
+    piece = [*within, "_slice"]
+    earlier_slices = F.sum("_total").over(_rows_so_far(within, ["_slice"])) - F.col("_total")
+    carried = sliced.groupBy(*piece).agg(F.sum(amount).alias("_total")).select(*piece, earlier_slices.alias("_carried"))
+    total = F.sum(amount).over(_rows_so_far(piece, order)) + F.col("_carried")
+    return sliced.join(carried, piece).select(*rows.columns, total.alias(name))

@@ -16,6 +16,8 @@ from broadsheet.workspace import materialize
 
 PAGE_FIELDS = ("title", "author", "published_at", "category", "content")
 MIN_CONTENT_LENGTH = 50
+# How many article links a crawl follows on a site, shared evenly among the site's listing pages.
+LINKS_PER_SITE = 20
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Layout:
     links: str = "a"
     link_rule: str = "true"
     links_are_relative: bool = False
-    links_per_page: int = 20
+    listing_pages: int = 1
 
 
 # The sites' selectors. A `link_rule` is a SQL condition on a link's `href` and its absolute `url`.
@@ -45,7 +47,7 @@ LAYOUTS = {
         content=("div.post-content p", "article p"),
         links="h3.card-title a",
         links_are_relative=True,
-        links_per_page=6,
+        listing_pages=3,
     ),
     "crumb": Layout(
         title=("h1", ".article-title"),
@@ -123,6 +125,7 @@ def page_fields(pages: DataFrame, sites: DataFrame) -> DataFrame:
     selectors = _per_layout(lambda layout: [css for field in PAGE_FIELDS for css in getattr(layout, field)])
     date = F.get(_first_matches("published_at"), 0)
     date_text = F.when(_per_layout(lambda layout: layout.reads_date_text), date["text"])
+    default_category = _per_layout(lambda layout: layout.default_category)
     return (
         usable_pages(pages, sites, "article")
         .withColumn("_matches", select_elements(F.col("html"), selectors, "datetime"))
@@ -131,7 +134,7 @@ def page_fields(pages: DataFrame, sites: DataFrame) -> DataFrame:
                 "title": _first_text("title"),
                 "author": _first_text("author"),
                 "published_at": F.coalesce(empty_to_null(date["datetime"]), empty_to_null(date_text)),
-                "category": F.coalesce(_first_text("category"), _per_layout(lambda layout: layout.default_category)),
+                "category": F.coalesce(_first_text("category"), default_category),
                 "content": empty_to_null(F.array_join(_first_matches("content")["text"], " ")),
             }
         )
@@ -139,17 +142,21 @@ def page_fields(pages: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def _is_article() -> Column:
+    return F.isnotnull("title") & (F.length("content") >= MIN_CONTENT_LENGTH)
+
+
 def extract_articles(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """A raw article, with its `page_id` and `crawl_id`, for every page that has a title and some text."""
     return (
         page_fields(pages, sites)
-        .where(F.isnotnull("title") & (F.length("content") >= MIN_CONTENT_LENGTH))
+        .where(_is_article())
         .withColumns({"article_id": F.md5("url"), "scraped_at": F.date_format("fetched_at", ISO_MICROSECONDS)})
         .select("page_id", "crawl_id", *ARTICLE)
     )
 
 
-def discover_links(pages: DataFrame, sites: DataFrame) -> DataFrame:
+def discover_links(pages: DataFrame, sites: DataFrame, links_per_site: int = LINKS_PER_SITE) -> DataFrame:
     """The distinct article urls to follow from each listing page, ranked in page order. No shuffle."""
 
     def locate(anchor: Column) -> Column:
@@ -158,11 +165,11 @@ def discover_links(pages: DataFrame, sites: DataFrame) -> DataFrame:
         return F.when(is_relative, F.concat("base_url", href)).otherwise(href)
 
     def kept_urls(layout: Layout) -> Column:
-        return F.expr(f"zip_with(anchors.href, urls, (href, url) -> if(href != '' and ({layout.link_rule}), url, null))")
+        is_kept = f"href != '' and ({layout.link_rule})"
+        return F.expr(f"array_compact(zip_with(anchors.href, urls, (href, url) -> if({is_kept}, url, null)))")
 
-    followed = F.slice(
-        F.array_distinct(F.array_compact(_per_layout(kept_urls))), 1, _per_layout(lambda layout: layout.links_per_page)
-    )
+    links_per_page = _per_layout(lambda layout: links_per_site // layout.listing_pages)
+    followed = F.slice(F.array_distinct(_per_layout(kept_urls)), 1, links_per_page)
     return (
         usable_pages(pages, sites, "listing")
         .withColumn("anchors", select_elements(F.col("html"), _per_layout(lambda layout: [layout.links]), "href")[0])
@@ -182,14 +189,13 @@ def follow_links(links: DataFrame, articles: DataFrame) -> DataFrame:
 
 def unfetched_links(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """The discovered urls that no crawl has fetched successfully: the next crawl's work."""
-    listed = discover_links(pages, sites).groupBy("url").agg(
+    links, fetches = discover_links(pages, sites), pages.where(F.col("page_kind") == "article")
+    listed = links.groupBy("url").agg(
         F.count("*").alias("times_listed"),
         F.min("fetched_at").alias("first_listed_at"),
         F.max("fetched_at").alias("last_listed_at"),
     )
-    tried = pages.where(F.col("page_kind") == "article").groupBy("url").agg(
-        F.count("*").alias("failed_fetches"), F.bool_or(_was_fetched()).alias("fetched")
-    )
+    tried = fetches.groupBy("url").agg(F.count("*").alias("failed_fetches"), F.bool_or(_was_fetched()).alias("fetched"))
     return (
         listed.join(tried, "url", "left")
         .fillna({"failed_fetches": 0, "fetched": False})
@@ -201,12 +207,12 @@ def unfetched_links(pages: DataFrame, sites: DataFrame) -> DataFrame:
 def yield_by_source(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site, how many article pages became articles and which fields its selectors missed."""
     fetched = pages.where(F.col("page_kind") == "article").groupBy("source").agg(F.count("*").alias("pages"))
-    is_article = F.isnotnull("title") & (F.length("content") >= MIN_CONTENT_LENGTH)
     missed = {"no_author": "author", "no_date": "published_at", "no_category": "category"}
-    parsed = page_fields(pages, sites).groupBy("source").agg(
+    fields = page_fields(pages, sites)
+    parsed = fields.groupBy("source").agg(
         F.count("*").alias("usable"),
-        F.count_if(is_article).alias("extracted"),
-        *[F.count_if(is_article & F.isnull(field)).alias(name) for name, field in missed.items()],
+        F.count_if(_is_article()).alias("extracted"),
+        *[F.count_if(_is_article() & F.isnull(field)).alias(name) for name, field in missed.items()],
     )
     counts = fetched.join(parsed, "source", "left").fillna(0)
     return counts.withColumn("yield_pct", 100 * F.col("extracted") / F.col("pages"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.common import UNCLASSIFIED, empty_to_null, is_missing, or_unknown
+from broadsheet.functions.common import UNCLASSIFIED, built_once, empty_to_null, is_missing, or_unknown
 from broadsheet.functions.dates import normalize_date
 from broadsheet.functions.language import declared_language, detect_language
 from broadsheet.functions.text import clean_text
@@ -24,10 +24,17 @@ MIN_TITLE_LENGTH = 5
 MIN_CONTENT_LENGTH = 100
 
 
+@built_once
+def _cleaned(name: str) -> Column:
+    return clean_text(F.col(name))
+
+
 def clean_fields(raw: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    return raw.withColumns({name: clean_text(F.col(name)) for name in fields})
+    """Replace each of the given columns by its plain, normalised text."""
+    return raw.withColumns({name: _cleaned(name) for name in fields})
 
 
+@built_once
 def reject_reason() -> Column:
     """Why an article with cleaned title and content is unusable, or null if it is fine."""
 
@@ -38,22 +45,25 @@ def reject_reason() -> Column:
     return no_title.when(shorter("content", MIN_CONTENT_LENGTH), "content_too_short")
 
 
+@built_once
+def _derived_columns() -> dict[str, Column]:
+    return {
+        "category": F.coalesce("category", F.lit(UNCLASSIFIED)),
+        "published_at": normalize_date(F.col("published_at")),
+        "language": detect_language(F.col("content"), F.col("language")),
+        "declared_language": declared_language(F.col("language")),
+        "content_length": F.length("content"),
+        "layer": F.lit("silver"),
+    }
+
+
+def _valid_copies(raw: DataFrame) -> DataFrame:
+    return clean_fields(raw).where(reject_reason().isNull())
+
+
 def usable_articles(raw: DataFrame) -> DataFrame:
     """Every valid copy in its silver form. Other columns pass through, and there is no shuffle."""
-    return (
-        clean_fields(raw)
-        .where(reject_reason().isNull())
-        .withColumns(
-            {
-                "category": F.coalesce("category", F.lit(UNCLASSIFIED)),
-                "published_at": normalize_date(F.col("published_at")),
-                "language": detect_language(F.col("content"), F.col("language")),
-                "declared_language": declared_language(F.col("language")),
-                "content_length": F.length("content"),
-                "layer": F.lit("silver"),
-            }
-        )
-    )
+    return _valid_copies(raw).withColumns(_derived_columns())
 
 
 def first_copies(articles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -61,8 +71,9 @@ def first_copies(articles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return first_rows(articles, [*within, "article_id"], ["ingest_seq"])
 
 
-def silver_articles(raw: DataFrame) -> DataFrame:
-    return first_copies(usable_articles(raw))
+def silver_articles(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """`first_copies(usable_articles(raw))` for callers that keep the text: repeats skip language detection."""
+    return first_copies(_valid_copies(raw), within).withColumns(_derived_columns())
 
 
 def _with_reason(raw: DataFrame) -> DataFrame:

@@ -157,13 +157,17 @@ class Star:
             "language_id": self.dim_language,
             "date_id": self.dim_date,
         }
+        rows = self.fact_articles.unpivot([], list(dimensions), "reference", "id")
+        rows = rows.selectExpr("*", "1 as facts", "false as is_member")
         # Members join the tally as rows without facts. So does one blank row per id column, which keeps
         # all four in the result when there are no facts.
-        rows = self.fact_articles.unpivot([], list(dimensions), "reference", "id").selectExpr("*", "1 as facts", "false as is_member")
+        blank = rows.sparkSession.range(0, 1, numPartitions=1)
         for key, dimension in dimensions.items():
-            rows = rows.union(dimension.select(F.lit(key), key, F.lit(0), F.lit(True)))
-        blanks = rows.sparkSession.range(1).select(F.explode(F.lit(list(dimensions))), F.lit(None), F.lit(0), F.lit(False))
-        ids = rows.union(blanks).groupBy("reference", "id").agg(F.sum("facts").alias("facts"), F.bool_or("is_member").alias("is_member"))
+            rows = rows.union(dimension.selectExpr(f"'{key}'", key, "0", "true"))
+            rows = rows.union(blank.selectExpr(f"'{key}'", "null", "0", "false"))
+        ids = rows.groupBy("reference", "id").agg(
+            F.sum("facts").alias("facts"), F.bool_or("is_member").alias("is_member")
+        )
         is_orphan = F.isnotnull("id") & ~F.col("is_member")
 
         def facts(condition: Column) -> Column:

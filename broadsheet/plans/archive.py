@@ -46,6 +46,8 @@ def export_aggregates(spark: SparkSession, articles_path: str, output_folder: st
     input_format = "parquet" if articles_path.rstrip("/").endswith(".parquet") else "json"
     prepare(spark).read.load(articles_path, input_format, ddl(ARCHIVE)).createOrReplaceTempView("articles")
     results = {name: spark.sql(text) for name, text in AGGREGATES.items()}
-    exports = {name: Table(spark, f"{output_folder}/{name}", dict(rows.dtypes), "json") for name, rows in results.items()}
+    exports = {
+        name: Table(spark, f"{output_folder}/{name}", dict(rows.dtypes), "json") for name, rows in results.items()
+    }
     run_together(spark, *[partial(exports[name].replace, rows) for name, rows in results.items()])
     return exports

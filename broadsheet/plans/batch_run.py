@@ -28,7 +28,6 @@ from broadsheet.sources.governance import Catalog, LineageLog, QualityLog, RunJo
 from broadsheet.sources.lake import RawLake
 from broadsheet.sources.table import Table
 from broadsheet.sources.warehouse import Warehouse
-from broadsheet.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +38,8 @@ RETRY_DELAY_SECONDS = 300
 
 @dataclass(frozen=True)
 class RunResult:
+    """The raw and the enriched articles of a run. One that only scrapes has no score."""
+
     articles_in: int
     articles_out: int
     quality_score: float | None
@@ -59,11 +60,12 @@ class BatchRun:
         run_at: datetime,
         run_id: str | None = None,
         schedule: str = "manual",
+        links_per_site: int = scraping.LINKS_PER_SITE,
         on_step: Callable[[str], None] = partial(log.info, "Starting %s"),
     ):
         self.spark = spark = prepare(batch.sparkSession)
         self.batch, self.sites, self.run_at = batch, sites, run_at
-        self.schedule, self.on_step = schedule, on_step
+        self.schedule, self.links_per_site, self.on_step = schedule, links_per_site, on_step
         self.run_id = run_id or f"run-{run_at.astimezone(UTC):%Y%m%dT%H%M%S}"
         self.from_pages = "html" in batch.columns
 
@@ -114,9 +116,10 @@ class BatchRun:
         self._stages(ingestion=self._land, bronze=self._store_bronze, silver=self._clean)
         self._stages(transformation=self._enrich)
         self._stages(gold=self._aggregate)
-        self._stages(warehouse=self._load)
-        self.on_step("quality")
-        score, _ = run_together(self.spark, self._report_quality, self._update_catalog)
+        run_together(self.spark, lambda: self._stages(warehouse=self._load), self._check_quality)
+        self.on_step("records")
+        publish_quality = partial(self.quality.publish, self.quality_log, self.run_id)
+        score, _ = run_together(self.spark, publish_quality, self._update_catalog)
         return RunResult(self._counts["scraping"], self._counts["transformation"], score)
 
     def _stages(self, **stages: Callable[[], Step]) -> None:
@@ -141,7 +144,7 @@ class BatchRun:
     def _scrape(self) -> Step:
         if not self.from_pages:
             return Step("scraping", WEB_ORIGIN, self._raw_ref, self.batch.count())
-        links = materialize(scraping.discover_links(self.batch, self.sites))
+        links = scraping.discover_links(self.batch, self.sites, self.links_per_site)
         arrivals = with_position(links, ["page_id", "link_rank"], name="ingest_seq")
         articles = scraping.follow_links(arrivals, scraping.extract_articles(self.batch, self.sites))
         count = self.scraped.replace(articles.withColumn("batch_at", F.lit(self.run_at)))
@@ -174,9 +177,10 @@ class BatchRun:
         count = self._counts["transformation"]
         return Step("warehouse", self.layers.gold_folder, self.warehouse.path, count, {"facts_added": report.added})
 
-    def _report_quality(self) -> float:
+    def _check_quality(self) -> None:
+        self.on_step("quality")
         checked = quality.with_checks(self.layers.enriched.read(), self.sites, F.lit(self.run_at))
-        return self.quality.write(checked, self.quality_log, self.run_id, self.run_at)
+        self.quality.write(checked, self.run_at)
 
     def _update_catalog(self) -> None:
         self.catalog.seed(self.run_at)

@@ -6,7 +6,7 @@ the same few Spark jobs as one batch, with the outcome of running them one by on
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,14 @@ from broadsheet import schemas
 from broadsheet.operators import gold, quality
 from broadsheet.operators.enrichment import enrich
 from broadsheet.operators.ranking import with_running_total
-from broadsheet.operators.silver import first_copies, usable_articles
+from broadsheet.operators.silver import silver_articles
 from broadsheet.plans.layers import compute_gold, gold_tables_in
 from broadsheet.session import prepare, run_together
 from broadsheet.sources.lake import RawLake
 from broadsheet.sources.table import Table
 from broadsheet.sources.topic import FolderTopic, Topic
 from broadsheet.sources.warehouse import Warehouse
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,10 @@ HOURLY_LOAD = "hourly"
 MAX_BROADCAST_BATCHES = 1_000_000
 
 
+def _moment(microseconds: int) -> datetime:
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=microseconds)
+
+
 @dataclass(frozen=True)
 class _Backlog:
     """The unfinished batches of one call. `resuming` says that an earlier call began some of them."""
@@ -67,9 +71,9 @@ class HourlyBatches:
         self.topic = topic or FolderTopic(spark, root)
         self.warehouse = Warehouse(spark, root)
 
-        folder, day = f"{root}/hourly", {"batch_day": "date"}
-        self.silver = Table(spark, f"{folder}/silver", schemas.SILVER | {"batch_at": "timestamp"} | day, partition_by=[*day])
-        self.enriched = replace(self.silver, path=f"{folder}/enriched", schema=schemas.ENRICHED | self.silver.schema)
+        folder, batch = f"{root}/hourly", {"batch_at": "timestamp", "batch_day": "date"}
+        self.silver = Table(spark, f"{folder}/silver", schemas.SILVER | batch, partition_by=["batch_day"])
+        self.enriched = Table(spark, f"{folder}/enriched", schemas.ENRICHED | batch, partition_by=["batch_day"])
         self.gold = gold_tables_in(spark, f"{folder}/gold")
         self.started = Table(spark, f"{folder}/started", {"batch_at": "timestamp"})
         self.outcomes = Table(spark, f"{folder}/outcomes", schemas.BATCH_OUTCOME)
@@ -94,17 +98,18 @@ class HourlyBatches:
 
     def _begin(self, raw: DataFrame) -> _Backlog | None:
         sizes = raw.groupBy("batch_at").agg(F.count("*").alias("raw_count"))
-        batches = materialize(sizes.join(self.outcomes.read(), "batch_at", "left_anti"))
-        count, first, last = batches.agg(F.count("*"), F.min("batch_at"), F.max("batch_at")).first()
+        unfinished = sizes.join(self.outcomes.read(), "batch_at", "left_anti")
+        span = [F.unix_micros(end("batch_at")) for end in (F.min, F.max)]
+        batches, (count, first, last) = materialize_measured(unfinished, F.count("*"), *span)
         if count == 0:
             return None
         resuming = self.started.insert_missing(batches, ["batch_at"]) < count
-        return _Backlog(batches, count, first, last, resuming)
+        return _Backlog(batches, count, _moment(first), _moment(last), resuming)
 
     def _refine(self, backlog: _Backlog, raw: DataFrame, sites: DataFrame) -> DataFrame:
         """Write silver, enriched and gold rows, load the warehouse and return each batch's quality summary."""
         stamps = {"processed_at": F.col("batch_at"), "batch_day": F.to_date("batch_at")}
-        kept = first_copies(usable_articles(raw), within=["batch_at"]).withColumns(stamps)
+        kept = silver_articles(raw, within=["batch_at"]).withColumns(stamps)
         by_day = replace(self.silver, gather=backlog.last - backlog.first > timedelta(days=1))
         silver = backlog.store(by_day, kept, "batch_at", "ingest_seq")
         measured = enrich(silver).withColumn("transformed_at", F.col("batch_at"))
@@ -139,9 +144,9 @@ class HourlyBatches:
             .agg(F.count("*").alias("new_facts"))
         )
         scored = scores.selectExpr("batch_at", "total as silver_count", "score as quality_score")
-        figures = materialize(backlog.batches.join(scored, "batch_at", "left").join(added, "batch_at", "left").fillna(0))
+        joined = backlog.batches.join(scored, "batch_at", "left").join(added, "batch_at", "left").fillna(0)
         is_low = F.col("quality_score") < quality.GATE_SCORE
-        new_facts, low = figures.agg(F.sum("new_facts"), F.count_if(is_low)).first()
+        figures, (new_facts, low) = materialize_measured(joined, F.sum("new_facts"), F.count_if(is_low))
 
         outcomes = with_running_total(figures, "added_so_far", F.col("new_facts"), ["batch_at"])
         total_facts = F.col("added_so_far") + (facts.count() - new_facts)

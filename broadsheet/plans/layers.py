@@ -42,18 +42,22 @@ class Layers:
         self.gold = gold_tables_in(spark, self.gold_folder)
 
     def write_silver(self, raw: DataFrame, at: datetime) -> SilverReport:
-        kept = self.silver.replace(silver_articles(raw).withColumn("processed_at", F.lit(at)))
-        report = SilverReport(raw.count(), kept)
+        """Store the first valid copy of each raw article in clean form."""
+        articles = silver_articles(raw).withColumn("processed_at", F.lit(at))
+        report = SilverReport(*run_together(self.spark, raw.count, lambda: self.silver.replace(articles)))
         log.info("Silver read %d rows, kept %d and dropped %d", report.read, report.kept, report.dropped)
         return report
 
     def write_rejects(self, raw: DataFrame) -> int:
+        """Quarantine the raw rows that silver leaves out, each with its reason."""
         return self.rejects.replace(dropped_articles(raw))
 
     def write_enriched(self, silver: DataFrame, at: datetime) -> int:
+        """Store silver articles with their measures and date parts."""
         return self.enriched.replace(enrich(silver).withColumn("transformed_at", F.lit(at)))
 
     def write_gold(self, articles: DataFrame, at: datetime) -> None:
+        """Store the seven gold tables of stored or materialized articles, stamped with `at`."""
         compute_gold(articles, lambda name, rows: self.gold[name].replace(rows.withColumn("computed_at", F.lit(at))))
 
 
@@ -74,7 +78,7 @@ def compute_gold(articles: DataFrame, store: Callable[[str, DataFrame], object],
         run_together(spark, *[partial(store, name, rows) for name, rows in tables.items()])
 
     def store_keywords() -> None:
-        leading = articles if "keywords" in articles.columns else keywords.with_leading_keywords(articles)
+        leading = articles if "keywords" in articles.columns else keywords.with_keywords(articles)
         store("top_keywords", keywords.rank_keywords(keywords.keyword_frequencies(leading, within), within))
 
     run_together(spark, store_counts, store_keywords, lambda: store("news_trends", gold.news_trends(articles, within)))

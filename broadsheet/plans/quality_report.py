@@ -17,17 +17,21 @@ log = logging.getLogger(__name__)
 
 
 class QualityReport:
+    """One batch's `anomalies` and its one-row `report`. Writing again replaces both."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.anomalies = Table(prepare(spark), f"{folder}/quality/anomalies", ANOMALY)
         self.report = Table(spark, f"{folder}/quality/report", QUALITY_REPORT, "json")
 
-    def write(self, checked: DataFrame, quality_log: QualityLog, run_id: str, at: datetime) -> float:
-        """Report on articles that went through `quality.with_checks` and return their score."""
+    def write(self, checked: DataFrame, at: datetime) -> None:
+        """Report on articles that went through `quality.with_checks`."""
         verdicts = materialize(checked.select("ingest_seq", "article_id", "url", "title", "checks", "failed_checks"))
         self.anomalies.replace(quality.anomalies(verdicts))
         report = quality.report(quality.summary(verdicts), self.anomalies.read())
         self.report.replace(report.withColumn("checked_at", F.lit(at)))
 
+    def publish(self, quality_log: QualityLog, run_id: str) -> float:
+        """Log the written report for a run and return its score. A low score warns but never fails."""
         stored = self.report.read()
         quality_log.log(run_id, stored)
         score, below_threshold = stored.select("score", "below_threshold").first()

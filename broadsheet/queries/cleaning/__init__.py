@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions import dates, language
 from broadsheet.operators import enrichment, silver
 from broadsheet.plans.layers import Layers
-from broadsheet.queries.common import AS_OF, read_raw, read_silver
+from broadsheet.queries.common import AS_OF, read_raw
 from broadsheet.schemas import DATE_PARTS, MEASURES
 from broadsheet.sources.inputs import read_table
 from broadsheet.workspace import new_workspace
@@ -35,7 +35,8 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every publication date as a timestamp and its calendar parts, all null where it can't be read."""
-    return enrichment.with_date_parts(normalize_dates(spark, data_dir)).select("ingest_seq", "published_ts", *DATE_PARTS)
+    dated = enrichment.with_date_parts(normalize_dates(spark, data_dir))
+    return dated.select("ingest_seq", "published_ts", *DATE_PARTS)
 
 
 def silver_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def silver_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched table and return each article's measures and date parts."""
     layers = Layers(spark, new_workspace(spark, "enriched"))
-    layers.write_enriched(read_silver(spark, data_dir).withColumn("processed_at", F.lit(AS_OF)), AS_OF)
+    articles = silver.silver_articles(read_raw(spark, data_dir))
+    layers.write_enriched(articles.withColumn("processed_at", F.lit(AS_OF)), AS_OF)
     return layers.enriched.read().select("ingest_seq", "article_id", *MEASURES)
 
 

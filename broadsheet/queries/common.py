@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators.enrichment import enrich
-from broadsheet.operators.keywords import LEADING_KEYWORDS, with_leading_keywords
+from broadsheet.operators.keywords import LEADING_KEYWORDS, with_keywords
 from broadsheet.operators.silver import first_copies, usable_articles
 from broadsheet.operators.star import NAMED_FACT
+from broadsheet.plans.layers import Layers
 from broadsheet.sources.inputs import read_table, read_text_table
 from broadsheet.sources.warehouse import ADOPTED, Warehouse
+from broadsheet.workspace import materialize
 
 # The time at which the queries look at the data. Jobs take theirs as an argument.
 AS_OF = datetime(2026, 1, 19, tzinfo=UTC)
@@ -29,6 +31,7 @@ def read_usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver articles, with all that is derived from a text worked out before the shuffle that drops it."""
     return first_copies(read_usable(spark, data_dir))
 
 
@@ -37,7 +40,16 @@ def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_with_keywords(spark: SparkSession, data_dir: str, limit: int = LEADING_KEYWORDS) -> DataFrame:
-    return first_copies(with_leading_keywords(read_usable(spark, data_dir), limit))
+    return first_copies(with_keywords(read_usable(spark, data_dir), limit))
+
+
+def write_gold(spark: SparkSession, data_dir: str, folder: str) -> Layers:
+    """Write the seven gold tables straight from the raw articles, whose text is read once and never stored."""
+    attributes = ("source", "category", "country", "language", "published_at", "scraped_at")
+    articles = read_with_keywords(spark, data_dir).select("ingest_seq", "title", "keywords", *attributes)
+    layers = Layers(spark, folder)
+    layers.write_gold(materialize(articles), AS_OF)
+    return layers
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -53,4 +65,5 @@ def existing_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehou
 
 
 def added_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts that loads have added to a warehouse, with the names of their dimension members."""
     return warehouse.star().named_facts().where(F.col("load_id") != ADOPTED).select(*NAMED_FACT)

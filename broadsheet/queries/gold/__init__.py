@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.operators import gold, keywords
 from broadsheet.plans import archive
 from broadsheet.plans.layers import Layers
-from broadsheet.queries.common import AS_OF, read_raw, read_silver, read_with_keywords
+from broadsheet.queries.common import AS_OF, read_raw, read_silver, read_with_keywords, write_gold
 from broadsheet.sources.table import Table
 from broadsheet.workspace import materialize, new_workspace
 
@@ -49,16 +49,8 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest categories, each with its first three titles and the sources covering it."""
-    return gold.news_trends(materialize(read_silver(spark, data_dir).select("ingest_seq", "category", "source", "title")))
-
-
-def write_gold(spark: SparkSession, data_dir: str, folder: str) -> Layers:
-    """Write the seven gold tables straight from the raw articles, whose text is read once and never stored."""
-    attributes = ("source", "category", "country", "language", "published_at", "scraped_at")
-    articles = read_with_keywords(spark, data_dir).select("ingest_seq", "title", "keywords", *attributes)
-    layers = Layers(spark, folder)
-    layers.write_gold(materialize(articles), AS_OF)
-    return layers
+    articles = read_silver(spark, data_dir).select("ingest_seq", "category", "source", "title")
+    return gold.news_trends(materialize(articles))
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +68,8 @@ def _build_archive(spark: SparkSession, data_dir: str, folder: str) -> Table:
 
 def partitioned_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn silver JSON into the archive partitioned by year, month and source, and return its measures."""
-    return _build_archive(spark, data_dir, new_workspace(spark, "archive")).read().select(
+    stored = _build_archive(spark, data_dir, new_workspace(spark, "archive")).read()
+    return stored.select(
         *("ingest_seq", "article_id", "source", "category", "language"),
         *("word_count", "reading_time_min", "is_long_form"),
         *("published_at_ts", "pub_year", "pub_month", "pub_day", "pub_weekday"),

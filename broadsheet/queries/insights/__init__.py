@@ -4,8 +4,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.operators import classifiers, estimates, insights, keywords
-from broadsheet.queries.common import AS_OF, read_enriched, read_silver, read_stored, read_usable, read_with_keywords
+from broadsheet.operators import classifiers, estimates, insights, keywords, topics
+from broadsheet.operators.silver import silver_articles
+from broadsheet.queries.common import (
+    AS_OF,
+    read_enriched,
+    read_raw,
+    read_silver,
+    read_stored,
+    read_usable,
+    read_with_keywords,
+)
 from broadsheet.sources.inputs import read_table
 
 # Classifiers learn from the batches before this time and are tested on the later ones.
@@ -14,7 +23,7 @@ TEST_FROM = datetime(2026, 1, 10, tzinfo=UTC)
 
 def keyword_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyword of the clean articles, with its uses and the articles that use it."""
-    return keywords.vocabulary(read_silver(spark, data_dir))
+    return keywords.vocabulary(silver_articles(read_raw(spark, data_dir)))
 
 
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +85,8 @@ def learned_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every article, above all the unclassified ones, learned from the others."""
     return classifiers.learn_categories(read_usable(spark, data_dir), TEST_FROM)
+
+
+def learned_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading subjects of the news, found by clustering the articles' keywords, and the size of each."""
+    return topics.discover_topics(read_with_keywords(spark, data_dir))

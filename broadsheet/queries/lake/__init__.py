@@ -24,7 +24,8 @@ def landing_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw batches by hour of ingestion and return what each folder then holds."""
     lake = RawLake(spark, new_workspace(spark, "landing"))
     lake.land(read_table(spark, data_dir, "raw_articles"))
-    return lake.landing.read().groupBy(*lake.landing.partition_by).agg(
+    folders = lake.landing.read().groupBy(*lake.landing.partition_by)
+    return folders.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("article_id").alias("distinct_ids"),
         F.count_if(F.isnull("content")).alias("null_contents"),
@@ -36,7 +37,8 @@ def bronze_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw history by source and day of ingestion and return what each folder then holds."""
     lake = RawLake(spark, new_workspace(spark, "bronze"))
     lake.store_bronze(read_table(spark, data_dir, "raw_articles"))
-    return lake.bronze.read().groupBy(*lake.bronze.partition_by).agg(
+    folders = lake.bronze.read().groupBy(*lake.bronze.partition_by)
+    return folders.agg(
         F.count("*").alias("row_count"), F.count_distinct("source").alias("source_spellings"), _content_chars()
     )
 
@@ -54,7 +56,8 @@ def ingest_both_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         if lake.landing.exists():
             routes.append(lake.landing.read().agg(*tally).toDF("mode", "landed_rows", "landed_ids"))
         if topic.messages.exists():
-            routes.append(decode(topic.messages.read()).agg(*tally).toDF("mode", "published_messages", "published_ids"))
+            published = decode(topic.messages.read())
+            routes.append(published.agg(*tally).toDF("mode", "published_messages", "published_ids"))
         return _stack(routes)
 
     counts = _stack(run_together(spark, *[partial(ingest_and_count, mode) for mode in get_args(Mode)]))
@@ -72,6 +75,11 @@ def bronze_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_objects.read_records(objects).drop("written_at")
 
 
+def bronze_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze files that reading skips, and what is wrong with each, so that they can be restored."""
+    return lake_objects.unreadable_files(read_table(spark, data_dir, "lake_objects"))
+
+
 def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object under the bronze prefix with its partition values, size and number of articles."""
     return lake_objects.inventory(read_table(spark, data_dir, "lake_objects"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.operators import quality
+from broadsheet.operators import intake, quality
 from broadsheet.operators.quality_history import daily_failures, latest_entries
 from broadsheet.operators.silver import first_copies
 from broadsheet.plans.quality_report import QualityReport
@@ -42,7 +42,8 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the cleaned batch, write and log its report, and return the report's scores and preview."""
     folder = new_workspace(spark, "quality")
     job = QualityReport(spark, folder)
-    job.write(_checked_silver(spark, data_dir), QualityLog(spark, folder), "quality-report", AS_OF)
+    job.write(_checked_silver(spark, data_dir), AS_OF)
+    job.publish(QualityLog(spark, folder), "quality-report")
     return job.report.read().drop("completeness_failures", "validity_failures", "checked_at")
 
 
@@ -59,3 +60,13 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per day and check, unpacked from the logged JSON reports."""
     return daily_failures(read_table(spark, data_dir, "quality_log"))
+
+
+def source_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of a day or more in which a source delivered nothing, which points to a broken scraper."""
+    return intake.silences(read_table(spark, data_dir, "raw_articles"))
+
+
+def unreadable_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the publication dates that no known format reads, with their frequency and an example."""
+    return intake.unreadable_date_shapes(read_table(spark, data_dir, "raw_articles"))

@@ -8,9 +8,10 @@ from broadsheet.schemas import ARTICLE, CLEAN_ARTICLE, MESSAGE_ORDER, MESSAGE_VA
 from broadsheet.sources.inputs import read_table, stream_table
 from broadsheet.sources.topic import FolderTopic, decode
 from broadsheet.streaming.consumer import Consumer, DeliveryStore
+from broadsheet.streaming.followers import LiveCounts, LiveKeywords, warehouse_feed
 from broadsheet.streaming.monitors import BronzeIntake, HourlyQuality, RouteReconciler
 from broadsheet.streaming.producer import publish_stream
-from broadsheet.streaming.silver import LiveCounts, LiveKeywords, SilverStream, warehouse_feed
+from broadsheet.streaming.silver import SilverStream
 from broadsheet.workspace import new_workspace
 
 
@@ -50,7 +51,8 @@ def stream_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     half = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_ORDER).distinct().count() // 2
     for limit in (half, None, None):
         consumer.consume(_topic(spark, data_dir), store, max_messages=limit)
-    return _consumed(consumer, store).groupBy("topic_partition").agg(
+    stored = _consumed(consumer, store)
+    return stored.groupBy("topic_partition").agg(
         F.count("*").alias("messages"),
         F.count_if("is_valid").alias("valid_messages"),
         F.min("msg_offset").alias("first_offset"),
@@ -70,7 +72,7 @@ def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "live-counts")
     live = LiveCounts(spark, root)
     SilverStream(spark, root).run(_topic(spark, data_dir), [live])
-    return live.counts.read()
+    return live.current.read()
 
 
 def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "live-keywords")
     live = LiveKeywords(spark, root)
     SilverStream(spark, root).run(_topic(spark, data_dir), [live])
-    return live.ranking.read()
+    return live.current.read()
 
 
 def stream_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators import dashboard, star
 from broadsheet.plans.layers import read_gold_folder
-from broadsheet.queries.common import AS_OF, added_facts, existing_warehouse, read_enriched, read_silver, read_stored
-from broadsheet.queries.gold import write_gold
+from broadsheet.queries.common import (
+    AS_OF,
+    added_facts,
+    existing_warehouse,
+    read_enriched,
+    read_silver,
+    read_stored,
+    write_gold,
+)
 from broadsheet.session import run_together
 from broadsheet.sources.inputs import read_table
 from broadsheet.sources.warehouse import ADOPTED, Warehouse
@@ -74,8 +81,7 @@ def dim_category_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the date dimension for the days on which the batch's articles were published."""
     warehouse = Warehouse(spark, new_workspace(spark, "dim-date"))
-    warehouse.merge_dates(read_silver(spark, data_dir), star.publication_day())
-    return warehouse.dates.read()
+    return warehouse.merge_dates(read_silver(spark, data_dir), star.publication_day())
 
 
 def gold_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

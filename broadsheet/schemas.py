@@ -77,6 +77,7 @@ LAKE_OBJECT = {"object_key": "string", "written_at": "timestamp", "body": "strin
 MESSAGE_ORDER = {"msg_offset": "bigint", "topic_partition": "int"}
 MESSAGE = {**MESSAGE_ORDER, "sent_at": "timestamp", **_texts("msg_key", "msg_value")}
 MESSAGE_VALUE = {**ARTICLE, **_texts("ingested_at", "ingestion_mode")}
+DECODED_MESSAGE = {**MESSAGE_ORDER, "sent_at": "timestamp", "msg_key": "string", **MESSAGE_VALUE}
 
 # Gold tables. The first column of each names the entity and the second counts it.
 

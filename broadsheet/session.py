@@ -21,10 +21,19 @@ PREFERRED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Make a session ready for the jobs. Every day, hour and folder name in this library is in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        # A stream opens one state store per shuffle partition, and 200 are far too many for one machine.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

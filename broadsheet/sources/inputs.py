@@ -7,8 +7,10 @@ from broadsheet.schemas import INPUT_TABLES, Schema, ddl
 from broadsheet.session import prepare
 from broadsheet.sources import files
 
-# Spark reads no less than this in one task, and charges as much again for opening a file.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# A task reads whole row groups, so a table with less than this per core may leave most cores without any.
+SMALL_TABLE_BYTES_PER_CORE = 8 << 20
+# What Spark charges for opening a file when it packs files into tasks.
+FILE_COST_BYTES = 4 << 20
 MICRO_BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -17,19 +19,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its fixed schema."""
     return prepare(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are about to be parsed or cleaned.
+    """An input table whose rows are about to be parsed or cleaned, and should keep every core busy."""
+    return _spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    One too small to give every core a split is dealt out to all cores. Larger ones are never shuffled.
-    """
-    table = read_table(spark, data_dir, name)
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_text_table` as a stream of the table's files."""
+    path = table_path(data_dir, name)
+    return _spread_if_small(stream_parquet(spark, path, INPUT_TABLES[name]), path)
+
+
+def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal a small table out to all cores by its first column. Larger ones are never shuffled."""
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    enough = cores * SMALLEST_SPLIT_BYTES
-    is_small = files.is_smaller_than(spark, table_path(data_dir, name), enough, SMALLEST_SPLIT_BYTES)
-    return table.repartition(cores, next(iter(INPUT_TABLES[name]))) if is_small else table
+    is_small = files.is_smaller_than(spark, path, cores * SMALL_TABLE_BYTES_PER_CORE, FILE_COST_BYTES)
+    return table.repartition(cores, table.columns[0]) if is_small else table
 
 
 def file_stream(spark: SparkSession, schema: Schema, max_files: int | None = None) -> DataStreamReader:
@@ -46,7 +56,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema, max_files: in
     # A file source wants a folder or a pattern, and this pattern matches a single file as well.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return file_stream(spark, schema, max_files).parquet(f"{parent}{slash}{{{name}}}")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])

@@ -56,7 +56,7 @@ def read_records(objects: DataFrame, prefix: str = BRONZE_PREFIX) -> DataFrame:
         with_records(objects, prefix)
         .select("object_key", "written_at", placed)
         .where(F.isnotnull("place"))
-        .select("object_key", "written_at", (F.col("place") + 1).alias("position"), *[f"record.{name}" for name in ARTICLE])
+        .selectExpr("object_key", "written_at", "place + 1 as position", *[f"record.{name}" for name in ARTICLE])
     )
 
 

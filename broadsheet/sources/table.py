@@ -1,7 +1,9 @@
 """A folder of Parquet or JSON files with a fixed schema, and the few ways in which jobs change one."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +17,11 @@ _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampFormat": f"{ISO_MICROSECONDS}XXX"},
 }
+# On a mounted disk Hadoop would put a hidden checksum file beside each data file, doubling the files to create.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -35,21 +42,22 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def is_committed(self) -> bool:
+        """Whether an `append` or `replace` has run to its end since the table was last replaced."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.literal_rows([{}]).limit(0)
-        stored = self.spark.read.load(self.path, self.format, ddl(self.schema))
-        return stored.select(*self.schema) if self.partition_by else stored
+        return self._read([self.path])
+
+    def read_partitions(self, values: Sequence[object]) -> DataFrame:
+        """The rows with these values of the first partition column, found without listing any other folder."""
+        return self._read([f"{self.path}/{self.partition_by[0]}={value}" for value in values], basePath=self.path)
 
     def literal_rows(self, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
         """A few rows in this table's schema, such as a log entry; columns that aren't given are null."""
-        given = [name for name in self.schema if any(row.get(name) is not None for row in rows)]
-        frame = self.spark.range(0, 1, numPartitions=1)
-        if given:
-            records = [F.struct(*[F.lit(row.get(name)).alias(name) for name in given]) for row in rows]
-            frame = frame.select(F.inline(F.array(*records)))
-        values = {name: f"`{name}`" if name in given else "null" for name in self.schema}
-        return frame.selectExpr(*[f"cast({values[n]} as {kind}) `{n}`" for n, kind in self.schema.items()])
+        text = json.dumps(list(rows), default=datetime.isoformat)
+        records = F.from_json(F.lit(text), f"array<struct<{ddl(self.schema)}>>", {"mode": "FAILFAST"})
+        return self.spark.range(0, 1, numPartitions=1).select(F.inline(records))
 
     def create(self) -> None:
         """Write the table without rows unless it exists."""
@@ -61,6 +69,8 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> int:
         """Append the rows whose key isn't stored yet. `among` narrows the stored rows worth comparing."""
+        if not self.exists():
+            return self.append(rows)
         stored = self.read() if among is None else self.read().where(among)
         return self.append(rows.join(stored.select(*key), list(key), "left_anti"))
 
@@ -71,17 +81,22 @@ class Table:
         """Replace the partitions that `rows` has rows for and leave the others alone."""
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
+    def _read(self, paths: Sequence[str], **options: str) -> DataFrame:
+        present = [path for path in paths if files.exists(self.spark, path)]
+        if not present:
+            return self.literal_rows([]).limit(0)
+        stored = self.spark.read.load(present, self.format, ddl(self.schema), **options)
+        return self._in_schema(stored) if self.partition_by else stored
+
+    def _in_schema(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*[f"cast(`{name}` as {kind}) `{name}`" for name, kind in self.schema.items()])
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
-        rows = rows.selectExpr(*[f"cast(`{name}` as {kind}) `{name}`" for name, kind in self.schema.items()])
+        rows = self._in_schema(rows)
         if self.gather:
             rows = rows.hint("rebalance", *self.partition_by)
+        options |= _FORMAT_OPTIONS[self.format] | _WITHOUT_CHECKSUM_FILES
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            self.path,
-            self.format,
-            mode,
-            list(self.partition_by) or None,
-            **_FORMAT_OPTIONS[self.format],
-            **options,
-        )
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.save(self.path, self.format, mode, list(self.partition_by) or None, **options)
         return written.get["rows"]

@@ -86,7 +86,8 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": max_messages,
         }
-        return prepare(self.spark).readStream.load(format="kafka", **options).selectExpr(
+        records = prepare(self.spark).readStream.load(format="kafka", **options)
+        return records.selectExpr(
             "offset as msg_offset",
             "partition as topic_partition",
             "timestamp as sent_at",

@@ -5,7 +5,7 @@ makes a load safe to repeat, whether it finished or not. One job at a time may w
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from broadsheet import schemas
 from broadsheet.operators import gold, star
+from broadsheet.operators.joins import without_stored
 from broadsheet.operators.silver import first_copies
 from broadsheet.session import prepare, run_together
 from broadsheet.sources.table import Table
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,8 @@ SNAPSHOT_TABLES = ("articles_per_source", "articles_per_day", "articles_per_cate
 
 @dataclass(frozen=True)
 class LoadReport:
+    """How many articles with an id a load was offered, and how many of them it added as facts."""
+
     offered: int
     added: int
 
@@ -68,56 +71,68 @@ class Warehouse:
     def merge_names(self, dimension: str, offered: DataFrame) -> DataFrame:
         """Add unseen names to the `source` or `category` dimension and return all its members."""
         table = self.named_dimensions[dimension]
-        table.append(star.new_members(offered, table.read(), dimension))
+        _add_members(table, star.new_members(offered, table.read(), dimension))
         return table.read()
 
-    def merge_dates(self, frame: DataFrame, day: Column) -> int:
-        return self.dates.insert_missing(star.date_members(frame, day), ["date_id"])
+    def merge_dates(self, frame: DataFrame, day: Column) -> DataFrame:
+        """Add the unseen ones of a frame's days to the date dimension and return all its members."""
+        unseen = star.date_members(frame, day).join(self.dates.read(), "date_id", "left_anti")
+        _add_members(self.dates, materialize(unseen))
+        return self.dates.read()
 
     def load_articles(self, enriched: DataFrame, load_id: str, loaded_at: Column) -> LoadReport:
         """Insert the first copy of every article whose id isn't stored. Stored facts never change."""
-        facts = self._resolve(enriched.withColumns({"load_id": F.lit(load_id), "loaded_at": loaded_at}))
-        report = LoadReport(
-            *run_together(self.spark, facts.count, lambda: self.facts.insert_missing(facts, ["article_id"]))
-        )
+        stamped = enriched.withColumns({"load_id": F.lit(load_id), "loaded_at": loaded_at})
+        offered, facts = self._new_facts(stamped, self.facts.read())
+        report = LoadReport(offered, self.facts.append(facts))
         log.info("Load %s offered %d facts and added %d", load_id, report.offered, report.added)
         return report
 
-    def redo_loads(self, enriched: DataFrame, load_ids: Sequence[str]) -> int:
+    def redo_loads(self, enriched: DataFrame, load_ids: Sequence[str]) -> LoadReport:
         """Make the given loads hold these articles, which carry their `load_id` and `loaded_at`.
 
         Articles that any other load has stored are ignored, as always.
         """
-        stored_by_others = self.facts.read().where(~F.col("load_id").isin(*load_ids))
-        return self.facts.replace_partitions(self._resolve(enriched).join(stored_by_others, "article_id", "left_anti"))
+        offered, facts = self._new_facts(enriched, self.facts.read().where(~F.col("load_id").isin(*load_ids)))
+        return LoadReport(offered, self.facts.replace_partitions(facts))
 
-    def load_snapshots(self, tables: Mapping[str, DataFrame]) -> int:
-        """Append stamped gold tables to the history, skipping stored rows and tables that it doesn't keep."""
-        kept = [gold.as_entities(name, table) for name, table in tables.items() if name in SNAPSHOT_TABLES]
-        if not kept:
+    def load_snapshots(self, tables: Mapping[str, DataFrame], kept: Collection[str] = SNAPSHOT_TABLES) -> int:
+        """Append the `kept` ones of some stamped gold tables to the history, skipping rows that it has."""
+        entities = [gold.as_entities(name, table) for name, table in tables.items() if name in kept]
+        if not entities:
             return 0
-        rows = reduce(DataFrame.unionByName, kept).hint("rebalance")
-        return self.snapshots.insert_missing(rows, ["gold_table", "entity", "computed_at"])
+        rows, count = materialize_counted(reduce(DataFrame.unionByName, entities).hint("rebalance"))
+        key = ["gold_table", "entity", "computed_at"]
+        return self.snapshots.append(without_stored(rows, count, self.snapshots.read(), key))
 
-    def _resolve(self, enriched: DataFrame) -> DataFrame:
-        """Store the dimension members that the articles need, and only then give the facts that use them."""
+    def _new_facts(self, enriched: DataFrame, stored: DataFrame) -> tuple[int, DataFrame]:
+        """Store the dimension members that the articles need; only then give the facts that `stored` lacks."""
         lookups = ("full_date", "source_name", "category_name", "language_id")
-        offered = materialize(
-            star.as_facts(enriched).select(*schemas.FACT_VALUES, *lookups, "ingest_seq", "loaded_at", "load_id")
-        )
+        narrow = star.as_facts(enriched).select(*schemas.FACT_VALUES, *lookups, "ingest_seq", "loaded_at", "load_id")
+        offered, (count,) = materialize_measured(narrow, F.count("article_id"))
         source_ids, category_ids, *_ = run_together(
             self.spark,
             lambda: self._ids_by_name("source", offered),
             lambda: self._ids_by_name("category", offered),
             lambda: self.merge_dates(offered, F.col("full_date")),
-            lambda: self.languages.insert_missing(star.language_members(self.spark), ["language_id"]),
+            self._seed_languages,
             self.snapshots.create,
         )
-        facts = offered.where(F.isnotnull("article_id")).join(source_ids, "source_name").join(category_ids, "category_name")
-        return first_copies(facts)
+        unseen = without_stored(offered.where(F.isnotnull("article_id")), count, stored, ["article_id"])
+        return count, first_copies(unseen).join(source_ids, "source_name").join(category_ids, "category_name")
+
+    def _seed_languages(self) -> None:
+        if not self.languages.is_committed():
+            self.languages.insert_missing(star.language_members(self.spark).coalesce(1), ["language_id"])
 
     def _ids_by_name(self, dimension: str, offered: DataFrame) -> DataFrame:
         # Spark broadcasts this lookup while it is small. Once it isn't, being materialized lets Spark split
         # the join's hot name over many tasks, which it can't do straight after an aggregation.
-        members = self.merge_names(dimension, offered)
-        return materialize(members.groupBy(f"{dimension}_name").agg(F.min(f"{dimension}_id").alias(f"{dimension}_id")))
+        name, key = f"{dimension}_name", f"{dimension}_id"
+        return materialize(self.merge_names(dimension, offered).groupBy(name).agg(F.min(key).alias(key)))
+
+
+def _add_members(dimension: Table, members: DataFrame) -> None:
+    """Append materialized members. Most loads bring none, and appending none would still leave a file."""
+    if not dimension.exists() or not members.isEmpty():
+        dimension.append(members)

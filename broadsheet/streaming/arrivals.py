@@ -5,10 +5,11 @@ numbers per key and never a text. The state is an aggregation, since `dropDuplic
 of a hot key to one task while an aggregation folds them before the shuffle.
 
 Each micro-batch has a `load_id` made from its start time, which Spark logs and reuses on a replay. Sinks
-store rows in one partition per load id, so a replayed micro-batch replaces its own output.
+store rows in one partition per load id, so a replayed micro-batch replaces its own output. Start times must
+rise, so don't restart a stream on a machine whose clock is behind its last micro-batch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +18,6 @@ from broadsheet.operators.ranking import first_rows
 from broadsheet.schemas import MESSAGE, MESSAGE_ORDER, Schema
 from broadsheet.sources.table import Table
 
-BatchHandler = Callable[[DataFrame, int], None]
-
-
-def run_stream(
-    stream: DataFrame, folder: str, handle: BatchHandler, every: str | None = None, mode: str = "update"
-) -> None:
-    """Handle all that has arrived since the progress saved in `folder`, and return.
-
-    With `every`, such as "1 minute", keep running and look for new input at that interval.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
-    writer.foreachBatch(handle).trigger(**trigger).start().awaitTermination()
-
 
 def _track(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per key, the stamps of the `_first` and the `_last` micro-batch that held it, and the first's `load_id`."""
@@ -50,12 +37,16 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 def earliest_messages(articles: DataFrame) -> DataFrame:
     """Name the earliest message of each article id, in the micro-batch that brings that message.
 
-    Partitions advance unevenly, so a later micro-batch may bring an earlier message, and the id is then
-    named again. Its `load_id` always stays that of the micro-batch that first saw the id.
+    Partitions advance unevenly, so a later micro-batch may bring an earlier message, which then `displaces`
+    the one named before. The `load_id` always stays that of the micro-batch that first saw the id.
     """
     seen = _track(articles, ["article_id"], F.min(F.struct(*MESSAGE_ORDER, "_stamp")).alias("earliest"))
-    place = [f"earliest.{name}" for name in MESSAGE_ORDER]
-    return seen.where("earliest._stamp = _last").select(*place, F.col("article_id").alias("chosen_for"), "load_id")
+    return seen.where("earliest._stamp = _last").selectExpr(
+        *[f"earliest.{name}" for name in MESSAGE_ORDER],
+        "article_id as chosen_for",
+        "_first != _last as displaces",
+        "load_id",
+    )
 
 
 class Inbox:
@@ -70,9 +61,12 @@ class Inbox:
         self._chosen_columns = chosen.columns
         self._table = Table(messages.sparkSession, f"{folder}/inbox", dict(self.stream.dtypes))
 
-    def receive(self, micro_batch: DataFrame) -> DataFrame:
-        """Take in a micro-batch of `stream` and return its rows of `chosen`."""
+    def receive(self, micro_batch: DataFrame) -> None:
+        """Take in a micro-batch of `stream` in place of the one before."""
         self._table.replace(micro_batch)
+
+    def chosen(self) -> DataFrame:
+        """The current micro-batch's rows of `chosen`."""
         return self._table.read().where(F.isnotnull("load_id")).select(*self._chosen_columns)
 
     def with_values(self, chosen: DataFrame) -> DataFrame:
@@ -82,4 +76,5 @@ class Inbox:
 
 
 def table_by_load(spark: SparkSession, path: str, schema: Schema) -> Table:
+    """A table with one partition per `load_id`."""
     return Table(spark, path, {**schema, "load_id": "string"}, partition_by=["load_id"])

@@ -1,34 +1,36 @@
-"""Consumer groups: every message of the topic is decoded and handled once per group."""
+"""Consumer groups: every message of the topic is decoded and handled once per group.
+
+Spark reads a stream in whole micro-batches. A run that reaches its message limit inside one notes how far it
+got and leaves the rest in the group's inbox, where the next run starts.
+"""
 
 from collections.abc import Callable
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators.ranking import with_position
-from broadsheet.schemas import MESSAGE, MESSAGE_ORDER, MESSAGE_VALUE
+from broadsheet.schemas import DECODED_MESSAGE, MESSAGE, MESSAGE_ORDER, Schema
 from broadsheet.session import prepare, run_together
 from broadsheet.sources.table import Table
 from broadsheet.sources.topic import decode
-from broadsheet.streaming.arrivals import Inbox, first_deliveries, run_stream
+from broadsheet.streaming.arrivals import Inbox, first_deliveries
+from broadsheet.streaming.runner import run_stream
 
 ArticleHandler = Callable[[DataFrame, str], object]
 
-
-class MessageLimitReached(Exception):
-    """Ends a run without committing its micro-batch, so that the next run gets the rest of it."""
+_BOOKMARK = dict.fromkeys(("micro_batch", "handled", "size"), "bigint")
 
 
 class DeliveryStore:
     """A handler that stores what it is given, once, however often a delivery is repeated."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: dict[str, str] | None = None):
-        decoded = {name: kind for name, kind in (MESSAGE | MESSAGE_VALUE).items() if name != "msg_value"}
-        self.table = Table(spark, path, {**(schema or decoded), "delivery": "string"}, partition_by=["delivery"])
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema = DECODED_MESSAGE):
+        self._schema = schema
+        self.table = Table(spark, folder, {**schema, "delivery": "string"}, partition_by=["delivery"])
 
     def __call__(self, rows: DataFrame, delivery: str) -> int:
-        return self.table.replace_partitions(rows.withColumn("delivery", F.lit(delivery)))
+        return Table(self.table.spark, f"{self.table.path}/delivery={delivery}", self._schema).replace(rows)
 
 
 class Consumer:
@@ -38,7 +40,7 @@ class Consumer:
         self.spark = prepare(spark)
         self.folder = f"{root}/streams/consumers/{group}"
         self.quarantine = DeliveryStore(spark, f"{self.folder}/quarantine", MESSAGE)
-        self._stops = Table(spark, f"{self.folder}/stops", {"micro_batch": "bigint", "handled": "bigint"})
+        self._bookmarks = Table(spark, f"{self.folder}/bookmarks", _BOOKMARK)
 
     def consume(
         self, messages: DataFrame, handler: ArticleHandler, max_messages: int | None = None, every: str | None = None
@@ -47,44 +49,55 @@ class Consumer:
 
         The handler gets the decoded articles and the name of the delivery. After a crash it may get a
         delivery again under the same name, and should then replace what it kept of it, as `DeliveryStore` does.
-        With `max_messages` the run stops after exactly that many, even in the middle of a micro-batch.
+        With `max_messages` the run stops after exactly that many.
         """
         inbox = Inbox(messages, first_deliveries(messages.select(*MESSAGE_ORDER)), self.folder)
-        consumed, stopped = 0, False
+        marked_batch, marked_place, marked_size = self._last_bookmark()
+        consumed = 0
 
-        def handle(micro_batch: DataFrame, number: int) -> None:
-            nonlocal consumed, stopped
-            fresh = inbox.receive(micro_batch)
-            size, start = fresh.count(), self._handled_before(number)
+        def drain(number: int) -> None:
+            nonlocal consumed, marked_place
+            size = inbox.chosen().count()
+            start = marked_place if number == marked_batch else 0
             end = size if max_messages is None else min(size, start + max_messages - consumed)
-            if start > 0 or end < size:
-                fresh = with_position(fresh, list(MESSAGE_ORDER)).where(F.col("position").between(start + 1, end))
-            if end > start:
-                self._deliver(inbox.with_values(fresh).select(*MESSAGE), handler, f"{number}-{start}")
-                consumed += end - start
-            if end < size:
-                self._stops.append(self._stops.literal_rows([{"micro_batch": number, "handled": end}]))
-                stopped = True
-                raise MessageLimitReached(f"stopped after {consumed} messages, as asked")
+            if end == start:
+                return
+            wanted = inbox.chosen() if end - start == size else _places(inbox.chosen(), start, end)
+            self._deliver(inbox.with_values(wanted).select(*MESSAGE), handler, f"{number}-{start}")
+            consumed += end - start
+            if end - start < size:
+                bookmark = {"micro_batch": number, "handled": end, "size": size}
+                self._bookmarks.append(self._bookmarks.literal_rows([bookmark]))
+                marked_place = end
 
-        try:
-            run_stream(inbox.stream, self.folder, handle, every)
-        except StreamingQueryException:
-            if not stopped:
-                raise
+        def handle(micro_batch: DataFrame, number: int) -> None:
+            inbox.receive(micro_batch)
+            drain(number)
+
+        if marked_place < marked_size:
+            drain(marked_batch)
+        if consumed != max_messages:
+            run_stream(inbox.stream, self.folder, handle, every, until=lambda: consumed == max_messages)
         return consumed
 
-    def _handled_before(self, micro_batch: int) -> int:
-        stops = self._stops.read().where(F.col("micro_batch") == micro_batch)
-        return stops.agg(F.max("handled")).first()[0] or 0
+    def _last_bookmark(self) -> tuple[int, int, int]:
+        """The last micro-batch that was handled in parts, how many of its messages are done, and its size."""
+        if not self._bookmarks.exists():
+            return 0, 0, 0
+        return self._bookmarks.read().agg(F.max(F.struct(*_BOOKMARK))).first()[0] or (0, 0, 0)
 
     def _deliver(self, messages: DataFrame, handler: ArticleHandler, delivery: str) -> None:
         decoded = decode(messages).withColumn("msg_value", F.when(~F.col("is_valid"), F.col("msg_value"))).persist()
         try:
             run_together(
                 self.spark,
-                lambda: handler(decoded.where("is_valid").drop("msg_value", "is_valid"), delivery),
+                lambda: handler(decoded.where("is_valid").select(*DECODED_MESSAGE), delivery),
                 lambda: self.quarantine(decoded.where("not is_valid"), delivery),
             )
         finally:
             decoded.unpersist()
+
+
+def _places(messages: DataFrame, start: int, end: int) -> DataFrame:
+    """The messages after the first `start` and up to the first `end`, by offset and then partition."""
+    return with_position(messages, list(MESSAGE_ORDER)).where(F.col("position").between(start + 1, end))

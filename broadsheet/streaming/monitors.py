@@ -2,10 +2,9 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.common import or_unknown
 from broadsheet.operators import quality
 from broadsheet.operators.silver import clean_fields, reject_reason
 from broadsheet.schemas import MESSAGE_ORDER
@@ -13,7 +12,9 @@ from broadsheet.session import prepare
 from broadsheet.sources import lake_objects
 from broadsheet.sources.table import Table
 from broadsheet.sources.topic import decode
-from broadsheet.streaming.arrivals import first_deliveries, run_stream, table_by_load
+from broadsheet.streaming.arrivals import first_deliveries, table_by_load
+from broadsheet.streaming.runner import run_stream
+from broadsheet.streaming.totals import RunningTotals
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ class HourlyQuality:
     def __init__(self, spark: SparkSession, root: str):
         self.folder = f"{root}/streams/hourly_quality"
         counts = {"hour_start": "timestamp", **dict.fromkeys(self._COUNTS, "bigint")}
-        self._per_load = table_by_load(prepare(spark), f"{self.folder}/per_load", counts)
+        self._totals = RunningTotals(prepare(spark), self.folder, counts, self._sum_by_hour)
         self.scores = Table(spark, f"{self.folder}/current", counts | {"score": "double", "below_threshold": "boolean"})
 
     def run(self, messages: DataFrame, sites: DataFrame, every: str | None = None) -> None:
@@ -35,17 +36,16 @@ class HourlyQuality:
         verdicts = first_deliveries(checked.select(*MESSAGE_ORDER, hour, "is_valid", "failed_checks"))
         run_stream(verdicts, self.folder, self._update, every)
 
-    def _update(self, verdicts: DataFrame, _: int) -> None:
-        self._per_load.replace_partitions(
-            verdicts.groupBy("load_id", "hour_start").agg(
-                F.count("*").alias("messages"),
-                F.count_if(~F.col("is_valid")).alias("undecodable"),
-                quality.passed_count().alias("passed"),
-            )
+    def _sum_by_hour(self, tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
+
+    def _update(self, verdicts: DataFrame, micro_batch: int) -> None:
+        tallies = verdicts.selectExpr(
+            "hour_start", "1L as messages", "bigint(not is_valid) as undecodable", "bigint(failed_checks = 0) as passed"
         )
-        totals = self._per_load.read().groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
-        self.scores.replace(quality.with_gate(totals, "messages"))
-        low, latest = self.scores.read().where("below_threshold").agg(F.count("*"), F.max("hour_start").cast("string")).first()
+        self.scores.replace(quality.with_gate(self._totals.add(tallies, micro_batch), "messages"))
+        low_hours = self.scores.read().where("below_threshold")
+        low, latest = low_hours.agg(F.count("*"), F.max("hour_start").cast("string")).first()
         if low:
             log.warning("%d hours score under %d, the latest at %s UTC", low, quality.GATE_SCORE, latest)
 
@@ -77,7 +77,7 @@ class RouteReconciler:
             .when(F.col("batch_copies") == 0, "stream_only")
             .otherwise("both")
         )
-        return (
+        routes = (
             batched.unionByName(self._per_load.read(), allowMissingColumns=True)
             .groupBy("article_id")
             .agg(
@@ -86,7 +86,9 @@ class RouteReconciler:
                 F.min("batch_at").alias("first_batch_at"),
                 F.min("first_sent_at").alias("first_sent_at"),
             )
-            .select("article_id", "batch_copies", "stream_copies", presence.alias("presence"), "first_batch_at", "first_sent_at")
+        )
+        return routes.select(
+            "article_id", "batch_copies", "stream_copies", presence.alias("presence"), "first_batch_at", "first_sent_at"
         )
 
 
@@ -100,21 +102,25 @@ class BronzeIntake:
         self.totals = Table(prepare(spark), f"{self.folder}/current", schema)
 
     def run(self, objects: DataFrame, every: str | None = None) -> None:
-        def as_record(record: Column) -> Column:
-            return F.struct(or_unknown(record["source"]), record["title"], record["content"], F.lit(True))
-
-        def as_file_mark(source: Column) -> Column:
-            return F.struct(source, F.lit(None), F.lit(None), F.lit(False))
-
-        # A stream can't count distinct files, so each file adds one mark for every source that it holds.
-        entry = "array<struct<source string, title string, content string, is_record boolean>>"
-        sources = F.array_distinct(F.transform("records", lambda record: or_unknown(record["source"])))
-        entries = F.concat(F.transform("records", as_record).cast(entry), F.transform(sources, as_file_mark).cast(entry))
-        rows = lake_objects.with_records(objects).select("written_at", F.inline(entries))
-        totals = clean_fields(rows, ("title", "content")).groupBy("source").agg(
-            F.count_if(~F.col("is_record")).alias("files"),
-            F.count_if("is_record").alias("records"),
-            F.count_if(reject_reason().isNull()).alias("usable"),
-            F.max("written_at").alias("last_written_at"),
+        """Count the files of a stream of lake objects, such as `lake_objects.stream_folder` gives."""
+        # A stream can't count distinct files, so each file's records are followed by one mark per source in it.
+        entries = """
+            inline_outer(concat(
+                transform(records,
+                          r -> struct(nvl(r.source, 'unknown') as source, r.title, r.content, false as is_mark)),
+                transform(array_distinct(transform(records, r -> nvl(r.source, 'unknown'))),
+                          name -> struct(name as source, null as title, null as content, true as is_mark))
+            ))
+        """
+        rows = lake_objects.with_records(objects).selectExpr("written_at", entries).where("is_mark is not null")
+        totals = (
+            clean_fields(rows, ("title", "content"))
+            .groupBy("source")
+            .agg(
+                F.count_if("is_mark").alias("files"),
+                F.count_if(~F.col("is_mark")).alias("records"),
+                F.count_if(reject_reason().isNull()).alias("usable"),
+                F.max("written_at").alias("last_written_at"),
+            )
         )
         run_stream(totals, self.folder, lambda current, _: self.totals.replace(current), every, mode="complete")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from broadsheet.sources import files
 from broadsheet.sources.topic import Topic
-from broadsheet.streaming.arrivals import run_stream
+from broadsheet.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 

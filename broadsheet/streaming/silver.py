@@ -1,95 +1,77 @@
-"""The silver table fed from the topic, and the tables that follow it as it changes.
+"""The silver table fed from the topic. One stream decodes, cleans and deduplicates for all its followers.
 
-One stream decodes, cleans and deduplicates for all of them. When an earlier message displaces a stored
-article, only the partition of that article's load is rewritten, and each follower redoes only that load.
+An article is stored with the load that first saw its id. When an earlier message arrives late and displaces
+it, only that load's partition is rewritten, and each follower redoes only that load.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.operators import gold, keywords
-from broadsheet.operators.enrichment import enrich
 from broadsheet.operators.silver import usable_articles
-from broadsheet.schemas import CLEAN_ARTICLE, MESSAGE_ORDER, ddl
+from broadsheet.schemas import CLEAN_ARTICLE, MESSAGE_ORDER
 from broadsheet.session import prepare, run_together
-from broadsheet.sources.table import Table
 from broadsheet.sources.topic import decode
-from broadsheet.sources.warehouse import Warehouse
-from broadsheet.streaming.arrivals import Inbox, earliest_messages, run_stream, table_by_load
+from broadsheet.streaming.arrivals import Inbox, earliest_messages, table_by_load
+from broadsheet.streaming.runner import run_stream
+from broadsheet.streaming.totals import SavedRows
 
-# Gets all current silver rows of the loads that a micro-batch changed, and the ids of those loads.
-Follower = Callable[[DataFrame, Sequence[str]], object]
+
+@dataclass(frozen=True)
+class SilverUpdate:
+    """What a micro-batch did: `articles` are all current rows of the `loads` that it added or changed."""
+
+    micro_batch: int
+    loads: Sequence[str]
+    changes_earlier_loads: bool
+    articles: DataFrame
+
+
+Follower = Callable[[SilverUpdate], object]
 
 
 class SilverStream:
+    """Keeps one row per article id in `articles`, from its first valid message by offset and then partition."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.folder = f"{root}/streams/silver"
         schema = {**MESSAGE_ORDER, **CLEAN_ARTICLE, "processed_at": "timestamp"}
         self.articles = table_by_load(spark, f"{self.folder}/articles", schema)
+        self._staying = SavedRows(spark, f"{self.folder}/staying", self.articles.schema)
 
     def run(self, messages: DataFrame, followers: Sequence[Follower] = (), every: str | None = None) -> None:
-        """Keep one row per article id, from its first valid message by offset and then partition."""
+        """Take in the messages that have arrived. Followers see only the updates of runs they are part of."""
         inbox = Inbox(messages, earliest_messages(usable_articles(decode(messages))), self.folder)
 
-        def handle(micro_batch: DataFrame, _: int) -> None:
-            chosen = inbox.receive(micro_batch)
-            loads = [row.load_id for row in chosen.select("load_id").distinct().collect()]
-            if not loads:
-                return
-            winners = usable_articles(decode(inbox.with_values(chosen))).withColumn("processed_at", F.current_timestamp())
-            displaced = F.col("article_id").eqNullSafe(F.col("chosen_for"))
-            staying = self._articles_of(loads).join(chosen.select("chosen_for"), displaced, "left_anti")
-            self.articles.replace_partitions(staying.unionByName(winners.select(*staying.columns)))
-
-            changed = self._articles_of(loads).withColumn("ingest_seq", F.struct(*MESSAGE_ORDER))
-            run_together(self.spark, *[partial(follow, changed, loads) for follow in followers])
+        def handle(micro_batch: DataFrame, number: int) -> None:
+            inbox.receive(micro_batch)
+            chosen = inbox.chosen()
+            if update := self._store(chosen, usable_articles(decode(inbox.with_values(chosen))), number):
+                run_together(self.spark, *[partial(follow, update) for follow in followers])
 
         run_stream(inbox.stream, self.folder, handle, every)
 
-    def _articles_of(self, loads: Sequence[str]) -> DataFrame:
-        return self.articles.read().where(F.col("load_id").isin(*loads))
-
-
-class LiveCounts:
-    """Follows silver with the gold counts per source, day, category, country and language."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        schema = {"gold_table": "string", "entity": "string", "article_count": "bigint"}
-        self._per_load = table_by_load(spark, f"{root}/streams/gold_counts/per_load", schema)
-        self.counts = Table(spark, f"{root}/streams/gold_counts/current", schema)
-
-    def __call__(self, changed: DataFrame, loads: Sequence[str]) -> None:
-        self._per_load.replace_partitions(gold.entity_counts(changed, within=["load_id"]))
-        totals = self._per_load.read().groupBy("gold_table", "entity").agg(F.sum("article_count").alias("article_count"))
-        self.counts.replace(totals)
-
-
-class LiveKeywords:
-    """Follows silver with the ranking of leading keywords."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        counted = {"keyword": "string", "frequency": "bigint"}
-        first_seen = f"struct<ingest_seq struct<{ddl(MESSAGE_ORDER)}>, place int>"
-        self._per_load = table_by_load(spark, f"{root}/streams/keywords/per_load", counted | {"first_seen": first_seen})
-        self.ranking = Table(spark, f"{root}/streams/keywords/current", counted | {"position": "int"})
-
-    def __call__(self, changed: DataFrame, loads: Sequence[str]) -> None:
-        leading = keywords.with_leading_keywords(changed)
-        self._per_load.replace_partitions(keywords.keyword_frequencies(leading, within=["load_id"]))
-        totals = self._per_load.read().groupBy("keyword").agg(
-            F.sum("frequency").alias("frequency"), F.min("first_seen").alias("first_seen")
-        )
-        self.ranking.replace(keywords.rank_keywords(totals))
-
-
-def warehouse_feed(warehouse: Warehouse) -> Follower:
-    """Follows silver by loading its articles as facts, apart from those that any other load has stored."""
-
-    def load(changed: DataFrame, loads: Sequence[str]) -> None:
-        warehouse.redo_loads(enrich(changed).withColumn("loaded_at", F.col("processed_at")), loads)
-
-    return load
+    def _store(self, chosen: DataFrame, winners: DataFrame, micro_batch: int) -> SilverUpdate | None:
+        # There is at most one load for each micro-batch so far.
+        is_earlier = dict(chosen.select("load_id", "displaces").distinct().collect())
+        if not is_earlier:
+            return None
+        loads, earlier_loads = list(is_earlier), [load for load in is_earlier if is_earlier[load]]
+        rows = winners.withColumn("processed_at", F.current_timestamp()).select(*self.articles.schema)
+        if earlier_loads:
+            rows = rows.unionByName(self._rows_that_stay(earlier_loads, chosen, micro_batch))
+        self.articles.replace_partitions(rows)
+        articles = self.articles.read_partitions(loads).withColumn("ingest_seq", F.struct(*MESSAGE_ORDER))
+        return SilverUpdate(micro_batch, loads, bool(earlier_loads), articles)
+
+    def _rows_that_stay(self, loads: Sequence[str], chosen: DataFrame, micro_batch: int) -> DataFrame:
+        """The loads' undisplaced rows, saved first because a crash amid the rewrite may leave a load empty."""
+        if self._staying.saved_by() == micro_batch and self._staying.table.is_committed():
+            return self._staying.read()
+        displaced = F.col("article_id").eqNullSafe(F.col("chosen_for"))
+        staying = self.articles.read_partitions(loads).join(chosen.select("chosen_for"), displaced, "left_anti")
+        return self._staying.save(staying, micro_batch)

@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -13,8 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="broadsheet-"))
     return spark.sparkContext.getCheckpointDir()
@@ -31,3 +34,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list[Any]]:
+    """`materialize`, along with the values of aggregates that are taken in the same pass."""
+    seen = Observation()
+    named = [measure.alias(str(place)) for place, measure in enumerate(measures)]
+    stored = materialize(frame.observe(seen, *named))
+    values = seen.get
+    return stored, [values[str(place)] for place in range(len(measures))]
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, along with the number of rows."""
+    stored, (count,) = materialize_measured(frame, F.count("*"))
+    return stored, count

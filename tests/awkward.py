@@ -88,7 +88,8 @@ def tables(seed=1):
 
     def object_key(number):
         folders = ["source=A_B/year=2025/month=09/day=1", "year=2025/month=x/day=12345/hour=00", "source=/xyear=1"]
-        return f"{pick(['bronze'] * 5 + ['Bronze', 'bronze_x'])}/{pick(folders)}/{number}{pick(['.json'] * 5 + ['.tmp'])}"
+        prefix, ending = pick(["bronze"] * 5 + ["Bronze", "bronze_x"]), pick([".json"] * 5 + [".tmp"])
+        return f"{prefix}/{pick(folders)}/{number}{ending}"
 
     def report():
         maps = [{}, [], 3, None, {"title": 2, "Title": 1}, {"url": "2", "date": 2.0, "a.b": -1, "": 0, "x": None}]
@@ -118,7 +119,10 @@ def tables(seed=1):
             {"source_id": number, "source_name": name, "created_at": maybe(NOW)}
             for number, name in [(2, "Herald"), (5, "unknown"), (6, "Retired"), (9, "Herald")]
         ],
-        "stored_categories": [{"category_id": 3, "category_name": "Sport"}, {"category_id": 7, "category_name": " Éco"}],
+        "stored_categories": [
+            {"category_id": 3, "category_name": "Sport"},
+            {"category_id": 7, "category_name": " Éco"},
+        ],
         "stored_facts": [
             {
                 "article_id": f"id{number}",

@@ -1,23 +1,14 @@
 """Every query that SQL can state must agree with DuckDB: on sample data, on awkward rows and on none."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from broadsheet import queries
-from broadsheet.queries import sql
+from broadsheet.queries import statements
+from broadsheet.queries.index import all_queries
 from tests.helpers import assert_same_rows, run_duckdb
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
-
-
-def query_named(name):
-    return next(getattr(module, name) for module in MODULES if hasattr(module, name))
-
 
-@pytest.mark.parametrize("name", sql.names())
+@pytest.mark.parametrize("name", statements.names())
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 def test_query_agrees_with_its_sql(spark, request, data, name):
     data_dir = request.getfixturevalue(data)
-    assert_same_rows(query_named(name)(spark, data_dir), run_duckdb(data_dir, sql.statement(name)))
+    assert_same_rows(all_queries()[name](spark, data_dir), run_duckdb(data_dir, statements.statement(name)))
