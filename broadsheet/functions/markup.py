@@ -1,4 +1,4 @@
-"""Finding elements in a page of HTML: the one step that Spark's built-in functions can't express.
+"""Finding elements in a page of HTML, whose nesting Spark's built-in functions can't follow.
 
 Which selectors a site uses, which match wins and what becomes of it is all decided in Spark, by
 `broadsheet.operators.scraping`.
@@ -9,6 +9,7 @@ import sys
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,99 +34,125 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SELECTOR_STEP = re.compile(r"(\w+)?(?:\.([\w-]+))?(?:\[([\w-]+)='([^']*)'\])?(:last-child)?")
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character number with more digits than `int` accepts is as invalid as any other beyond Unicode.
+        return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
 @dataclass(slots=True)
-class _Element:
-    """An element spans the tokens from `start` to `end`, and so the texts that lie between them."""
+class Element:
+    """An element spans the page's tags from number `start` to `end`, and the text that lies between them."""
 
     tag: str
     written_attributes: str
+    parent: "Element | None"
     start: int
     end: int
-    is_last_child: bool = True
-    last_child: "_Element | None" = None
+    last_child_start: int = -1
 
     def attribute(self, name: str) -> str | None:
         if name in self.written_attributes.lower():
             for written_name, *quoted in _ATTRIBUTE.findall(self.written_attributes):
                 if written_name.lower() == name:
-                    return unescape("".join(quoted))
+                    return _decoded("".join(quoted))
         return None
 
 
-def _read_page(html: str) -> tuple[list[_Element], list[str]]:
-    """The page's elements in order and its text nodes. An unclosed element ends with its parent."""
-    pieces = _MARKUP.split(html)
-    texts = pieces[4::4]
-    elements, path, open_tags = [], [_Element("", "", 0, 0)], defaultdict(int)
-    for token, (name, attributes) in enumerate(zip(pieces[2::4], pieces[3::4])):
+class Page:
+    """The elements and text of a page, however broken. An unclosed element ends with its parent."""
+
+    def __init__(self, html: str):
+        pieces = _MARKUP.split(html)
+        nodes = [(_decoded(node) if "&" in node else node).strip() for node in pieces[4::4]]
+        self._text = "".join(nodes)
+        self._text_before_tag = list(accumulate(map(len, nodes), initial=0))
+        self._elements = _nest(pieces[2::4], pieces[3::4])
+
+    def text(self, element: Element) -> str:
+        """Its text nodes, decoded and trimmed, joined without separator. Comments, scripts and styles have none."""
+        return self._text[self._text_before_tag[element.start] : self._text_before_tag[element.end]]
+
+    def select(self, selector: str) -> list[Element]:
+        """The matches of a CSS selector in page order.
+
+        A selector is a chain of descendants, each `tag.class[name='value']:last-child` with all parts optional.
+        """
+        ancestors, _, step = selector.rpartition(" ")
+        tag, css_class, attribute, value, last_child = _SELECTOR_STEP.fullmatch(step).groups()
+        found = [e for e in self._elements if e.tag == tag] if tag else self._elements
+        if css_class:
+            likely = [e for e in found if css_class in e.written_attributes or "&" in e.written_attributes]
+            found = [e for e in likely if css_class in (e.attribute("class") or "").split()]
+        if attribute:
+            found = [e for e in found if e.attribute(attribute) == value]
+        if last_child:
+            found = [e for e in found if e.parent.last_child_start == e.start]
+        if ancestors and found:
+            inside, reached = set(), 0
+            for outer in self.select(ancestors):
+                inside.update(range(max(outer.start + 1, reached), outer.end))
+                reached = max(reached, outer.end)
+            found = [e for e in found if e.start in inside]
+        return found
+
+
+def _nest(names: list[str | None], attributes: list[str | None]) -> list[Element]:
+    """The elements that a page's tags make. A comment, script or style has no name, and an end tag starts with '/'."""
+    elements, open_tags = [], defaultdict(int)
+    current = Element("", "", None, 0, 0)
+    for number, (name, written) in enumerate(zip(names, attributes)):
         if name is None:
             continue
         tag = name.lower().lstrip("/")
         if name[0] != "/":
-            element, parent = _Element(tag, attributes, token, len(texts)), path[-1]
-            if parent.last_child:
-                parent.last_child.is_last_child = False
-            parent.last_child = element
-            elements.append(element)
-            if tag in VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
-                element.end = token
-            else:
-                path.append(element)
+            is_empty = tag in VOID_TAGS or written[-2:] in ("/", " /", '"/', "'/")
+            elements.append(Element(tag, written, current, number, number if is_empty else len(names)))
+            current.last_child_start = number
+            if not is_empty:
+                current = elements[-1]
                 open_tags[tag] += 1
-        elif open_tags[tag]:
-            while True:
-                closed = path.pop()
-                closed.end = token
-                open_tags[closed.tag] -= 1
-                if closed.tag == tag:
-                    break
-    return elements, texts
-
-
-def _matching(elements: list[_Element], selector: str) -> list[_Element]:
-    ancestors, _, step = selector.rpartition(" ")
-    tag, css_class, attribute, value, last_child = _SELECTOR_STEP.fullmatch(step).groups()
-    found = [e for e in elements if e.tag == tag] if tag else [e for e in elements if e.written_attributes]
-    if css_class:
-        found = [e for e in found if css_class in (e.attribute("class") or "").split()]
-    if attribute:
-        found = [e for e in found if e.attribute(attribute) == value]
-    if last_child:
-        found = [e for e in found if e.is_last_child]
-    if ancestors and found:
-        inside, reached = set(), 0
-        for outer in _matching(elements, ancestors):
-            inside.update(range(max(outer.start + 1, reached), outer.end))
-            reached = max(reached, outer.end)
-        found = [e for e in found if e.start in inside]
-    return found
-
-
-def select(html: str, selectors: list[str], attribute: str) -> list[list[tuple[str, str | None]]]:
-    """For each CSS selector, the text and the given attribute of its matches, in page order.
-
-    A selector is a chain of descendants, each of the form `tag.class[name='value']:last-child` with all
-    parts optional. An element's text is its text nodes, decoded and trimmed, joined without separator;
-    comments, scripts and styles hold none.
-    """
-    elements, texts = _read_page(html)
-    return [
-        [
-            ("".join([unescape(text).strip() for text in texts[e.start : e.end]]), e.attribute(attribute))
-            for e in _matching(elements, selector)
-        ]
-        for selector in selectors
-    ]
+        elif still_open := open_tags[tag]:
+            while open_tags[tag] == still_open:
+                open_tags[current.tag] -= 1
+                current.end = number
+                current = current.parent
+    return elements
+
+
+def find_texts(html: Column, first_of: Column, all_of: Column) -> Column:
+    """Two maps by selector, which leave out the selectors that match nothing.
 
+    `first` has the text and `datetime` of the first match of each selector in the array `first_of`, and `all`
+    has the texts of all matches of each in `all_of`.
+    """
+    first_type = pa.map_(pa.string(), pa.struct({"text": pa.string(), "datetime": pa.string()}))
+    found_type = pa.struct({"first": first_type, "all": pa.map_(pa.string(), pa.list_(pa.string()))})
 
-def select_elements(html: Column, selectors: Column, attribute: str) -> Column:
-    """`select` over a column of pages, each with its own array of selectors."""
-    matches = pa.list_(pa.list_(pa.struct([("text", pa.string()), (attribute, pa.string())])))
+    def find(page: Page, first_of: list[str], all_of: list[str]) -> tuple[list, list]:
+        return (
+            [(css, (page.text(e), e.attribute("datetime"))) for css in first_of for e in page.select(css)[:1]],
+            [(css, texts) for css in all_of if (texts := [page.text(e) for e in page.select(css)])],
+        )
 
-    @F.arrow_udf(f"array<array<struct<text string, `{attribute}` string>>>")
-    def select_in_pages(pages: pa.Array, wanted: pa.Array) -> pa.Array:
-        rows = zip(pages.to_pylist(), wanted.to_pylist())
-        return pa.array([select(page, page_selectors, attribute) for page, page_selectors in rows], matches)
+    @F.arrow_udf("first map<string, struct<text string, datetime string>>, all map<string, array<string>>")
+    def find_texts_in_pages(pages: pa.Array, first_of: pa.Array, all_of: pa.Array) -> pa.Array:
+        found = map(find, map(Page, pages.to_pylist()), first_of.to_pylist(), all_of.to_pylist())
+        return pa.array(list(found), found_type)
 
     # Keeps the optimizer from copying the call into later filters, which would parse each page twice.
-    return select_in_pages.asNondeterministic()(html, selectors)
+    return find_texts_in_pages.asNondeterministic()(html, first_of, all_of)
+
+
+def find_links(html: Column, selector: Column) -> Column:
+    """The non-empty `href` values of a selector's matches, in page order."""
+
+    @F.arrow_udf("array<string>")
+    def find_links_in_pages(pages: pa.Array, selectors: pa.Array) -> pa.Array:
+        matches = map(Page.select, map(Page, pages.to_pylist()), selectors.to_pylist())
+        hrefs = [[href for e in elements if (href := e.attribute("href"))] for elements in matches]
+        return pa.array(hrefs, pa.list_(pa.string()))
+
+    return find_links_in_pages.asNondeterministic()(html, selector)

@@ -18,7 +18,8 @@ def decode_object(text: Column, members: Schema) -> Column:
     """A struct with the given members, or null unless the whole text is one JSON object."""
 
     def unwrap(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == _seal(text)), parsed[0])
+        intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == _seal(text))
+        return F.when(intact, _unsealed(parsed[0]))
 
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
     return let(F.from_json(sealed, f"array<{_record_type(members)}>", _STRICT), unwrap)
@@ -29,7 +30,7 @@ def decode_objects(text: Column, members: Schema) -> Column:
 
     def unwrap(parsed: Column) -> Column:
         intact = (F.size(parsed) == 2) & (F.get(F.get(parsed, 1), 0)["_seal"] == _seal(text))
-        return F.when(intact & F.forall(F.get(parsed, 0), Column.isNotNull), parsed[0])
+        return F.when(intact & F.forall(F.get(parsed, 0), Column.isNotNull), F.transform(parsed[0], _unsealed))
 
     sealed = F.concat(F.lit("["), text, F.lit(',[{"_seal":"'), _seal(text), F.lit('"}]]'))
     return let(F.from_json(sealed, f"array<array<{_record_type(members)}>>", _STRICT), unwrap)
@@ -41,3 +42,7 @@ def _record_type(members: Schema) -> str:
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
+
+
+def _unsealed(record: Column) -> Column:
+    return record.dropFields("_seal")

@@ -1,14 +1,13 @@
 """From fetched HTML to raw articles: links on listing pages, fields on article pages, and crawl reports."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.common import empty_to_null
+from broadsheet.functions.common import built_once, empty_to_null
 from broadsheet.functions.dates import ISO_MICROSECONDS
-from broadsheet.functions.markup import select_elements
+from broadsheet.functions.markup import find_links, find_texts
 from broadsheet.operators.joins import salted_lookup
 from broadsheet.operators.ranking import first_rows
 from broadsheet.schemas import ARTICLE
@@ -80,12 +79,15 @@ LAYOUTS = {
 }
 
 
-def _per_layout(setting: Callable[[Layout], object]) -> Column:
-    """The value or expression that `setting` gives for each row's layout."""
-    chosen = F.when(F.lit(False), None)
-    for name, layout in LAYOUTS.items():
-        chosen = chosen.when(F.col("layout") == name, F.lit(setting(layout)))
-    return chosen
+def _by_layout(choices: dict[str, Column]) -> Column:
+    return F.coalesce(*[F.when(F.expr(f"layout = '{name}'"), choice) for name, choice in choices.items()])
+
+
+@built_once
+def _setting(name: str) -> Column:
+    """One field of `Layout`, for each row's own layout."""
+    settings = {layout: getattr(LAYOUTS[layout], name) for layout in LAYOUTS}
+    return _by_layout({layout: F.lit(list(v) if isinstance(v, tuple) else v) for layout, v in settings.items()})
 
 
 def _was_fetched() -> Column:
@@ -98,47 +100,35 @@ def usable_pages(pages: DataFrame, sites: DataFrame, kind: str) -> DataFrame:
     return fetched.join(sites.where(F.col("layout").isin(*LAYOUTS)), "source")
 
 
-def _matches_of(field: str) -> Column:
-    """The matches of each of a field's selectors, cut from those of all fields."""
-
-    def span(layout: Layout) -> list[int]:
-        earlier = PAGE_FIELDS[: PAGE_FIELDS.index(field)]
-        return [1 + sum(len(getattr(layout, name)) for name in earlier), len(getattr(layout, field))]
-
-    start_and_count = _per_layout(span)
-    return F.slice("_matches", start_and_count[0], start_and_count[1])
-
+def _matches(field: str, found: str) -> Column:
+    """What a map by selector holds for those of a field's selectors that match, the preferred one first."""
+    return F.array_compact(F.transform(_setting(field), lambda selector: F.col(found)[selector]))
 
-def _first_text(field: str) -> Column:
-    """The text of the first selector whose first match has any."""
-    texts = F.transform(_matches_of(field), lambda matches: F.get(matches, 0)["text"])
-    return F.get(F.filter(texts, lambda text: text != ""), 0)
 
+@built_once
+def _fields() -> dict[str, Column]:
+    def first_text(field: str) -> Column:
+        return F.get(F.array_remove(_matches(field, "_found.first")["text"], ""), 0)
 
-def _first_matches(field: str) -> Column:
-    """All matches of the first selector that has any."""
-    return F.get(F.filter(_matches_of(field), lambda matches: F.size(matches) > 0), 0)
+    date = F.get(_matches("published_at", "_found.first"), 0)
+    date_text = F.when(_setting("reads_date_text"), date["text"])
+    return {
+        "title": first_text("title"),
+        "author": first_text("author"),
+        "published_at": F.coalesce(empty_to_null(date["datetime"]), empty_to_null(date_text)),
+        "category": F.coalesce(first_text("category"), _setting("default_category")),
+        "content": empty_to_null(F.array_join(F.get(_matches("content", "_found.all"), 0), " ")),
+    }
 
 
 def page_fields(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Every usable article page with the fields read from it; a field that is missing or empty is null."""
-    selectors = _per_layout(lambda layout: [css for field in PAGE_FIELDS for css in getattr(layout, field)])
-    date = F.get(_first_matches("published_at"), 0)
-    date_text = F.when(_per_layout(lambda layout: layout.reads_date_text), date["text"])
-    default_category = _per_layout(lambda layout: layout.default_category)
+    single_valued = F.array_distinct(F.concat(*[_setting(field) for field in PAGE_FIELDS if field != "content"]))
     return (
         usable_pages(pages, sites, "article")
-        .withColumn("_matches", select_elements(F.col("html"), selectors, "datetime"))
-        .withColumns(
-            {
-                "title": _first_text("title"),
-                "author": _first_text("author"),
-                "published_at": F.coalesce(empty_to_null(date["datetime"]), empty_to_null(date_text)),
-                "category": F.coalesce(_first_text("category"), default_category),
-                "content": empty_to_null(F.array_join(_first_matches("content")["text"], " ")),
-            }
-        )
-        .drop("_matches", "html")
+        .withColumn("_found", find_texts(F.col("html"), first_of=single_valued, all_of=_setting("content")))
+        .withColumns(_fields())
+        .drop("_found", "html")
     )
 
 
@@ -159,21 +149,19 @@ def extract_articles(pages: DataFrame, sites: DataFrame) -> DataFrame:
 def discover_links(pages: DataFrame, sites: DataFrame, links_per_site: int = LINKS_PER_SITE) -> DataFrame:
     """The distinct article urls to follow from each listing page, ranked in page order. No shuffle."""
 
-    def locate(anchor: Column) -> Column:
-        href = anchor["href"]
-        is_relative = _per_layout(lambda layout: layout.links_are_relative) | ~href.startswith("http")
+    def locate(href: Column) -> Column:
+        is_relative = _setting("links_are_relative") | ~href.startswith("http")
         return F.when(is_relative, F.concat("base_url", href)).otherwise(href)
 
     def kept_urls(layout: Layout) -> Column:
-        is_kept = f"href != '' and ({layout.link_rule})"
-        return F.expr(f"array_compact(zip_with(anchors.href, urls, (href, url) -> if({is_kept}, url, null)))")
+        return F.expr(f"array_compact(zip_with(hrefs, urls, (href, url) -> if({layout.link_rule}, url, null)))")
 
-    links_per_page = _per_layout(lambda layout: links_per_site // layout.listing_pages)
-    followed = F.slice(F.array_distinct(_per_layout(kept_urls)), 1, links_per_page)
+    kept = F.array_distinct(_by_layout({name: kept_urls(layout) for name, layout in LAYOUTS.items()}))
+    followed = F.slice(kept, 1, F.floor(links_per_site / _setting("listing_pages")).cast("int"))
     return (
         usable_pages(pages, sites, "listing")
-        .withColumn("anchors", select_elements(F.col("html"), _per_layout(lambda layout: [layout.links]), "href")[0])
-        .withColumn("urls", F.transform("anchors", locate))
+        .withColumn("hrefs", find_links(F.col("html"), _setting("links")))
+        .withColumn("urls", F.transform("hrefs", locate))
         .select("page_id", "crawl_id", "source", "fetched_at", F.posexplode(followed).alias("link_rank", "url"))
         .withColumn("link_rank", F.col("link_rank") + 1)
     )

@@ -85,10 +85,11 @@ def compute_gold(articles: DataFrame, store: Callable[[str, DataFrame], object],
 
 
 def read_gold_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The gold tables found in a folder, each named by its Parquet folder or its `.json` file of lines."""
+    """The gold tables in a folder, each named by its Parquet folder or by its `.json` file of one array."""
     found = {}
-    for entry in files.names_in(spark, folder):
+    for entry in files.names_in(prepare(spark), folder):
         name, _, ending = entry.partition(".")
         if name in schemas.GOLD and ending in ("", "parquet", "json"):
-            found[name] = Table(spark, f"{folder}/{entry}", schemas.GOLD[name], ending or "parquet").read()
+            schema = schemas.ddl(schemas.GOLD[name])
+            found[name] = spark.read.load(f"{folder}/{entry}", ending or "parquet", schema, multiLine=True)
     return found

@@ -5,6 +5,9 @@ WITH maps AS (
     WHERE checked_at IS NOT NULL
 )
 SELECT day, dimension, entry.key AS check_name, sum(entry.value::BIGINT)::BIGINT AS failures, count(*) AS reports
-FROM (SELECT *, unnest(map_entries(try_cast(counts AS MAP(VARCHAR, JSON)))) AS entry FROM maps WHERE json_type(counts) = 'OBJECT')
+FROM (
+    SELECT *, unnest(map_entries(try_cast(counts AS MAP(VARCHAR, JSON)))) AS entry
+    FROM maps WHERE json_type(counts) = 'OBJECT'
+)
 WHERE json_type(entry.value) IN ('BIGINT', 'UBIGINT')
 GROUP BY ALL

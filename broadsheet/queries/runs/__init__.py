@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.plans.batch_run import BatchRun
 from broadsheet.plans.hourly import HourlyBatches
-from broadsheet.queries.common import AS_OF, added_facts, existing_warehouse, read_raw, read_sites
-from broadsheet.queries.scraping import read_crawl
+from broadsheet.queries.common import AS_OF, added_facts, existing_warehouse, read_crawl, read_raw, read_sites
 from broadsheet.sources.table import Table
 from broadsheet.workspace import materialize, new_workspace
 

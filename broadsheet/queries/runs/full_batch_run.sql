@@ -5,7 +5,8 @@ WITH counts AS (
 )
 SELECT unnest(range(1, 8)) AS position,
        unnest(['scraping', 'ingestion', 'bronze', 'silver', 'transformation', 'gold', 'warehouse']) AS layer,
-       unnest(['web_scrape', 'batch_store', 'store_raw', 'clean_transform', 'enrich', 'aggregate', 'load']) AS operation,
+       unnest(['web_scrape', 'batch_store', 'store_raw', 'clean_transform', 'enrich', 'aggregate', 'load'])
+           AS operation,
        unnest([raw, raw, raw, kept, kept, kept, kept]) AS record_count,
        unnest([NULL, raw, raw, kept, kept, gold, facts]) AS stored_rows,
        'success' AS status, raw AS articles_in, kept AS articles_out, score AS quality_score

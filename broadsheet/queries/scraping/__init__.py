@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import scraping
-from broadsheet.queries.common import read_sites
-from broadsheet.sources.inputs import read_text_table
-
-
-def read_crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The fetched pages and the sites."""
-    return read_text_table(spark, data_dir, "fetched_pages"), read_sites(spark, data_dir)
+from broadsheet.queries.common import read_crawl
 
 
 def _fields_of_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:

@@ -8,5 +8,6 @@ WITH ids AS (
 )
 SELECT reference, count(ids.reference) - count(id) AS null_count, count(id) FILTER (valid) AS matched_count,
        count(id) FILTER (NOT valid) AS orphan_count, count(DISTINCT id) FILTER (NOT valid) AS orphan_values
-FROM (SELECT unnest(['source_id', 'category_id', 'language_id', 'date_id']) AS reference) LEFT JOIN ids USING (reference)
+FROM (SELECT unnest(['source_id', 'category_id', 'language_id', 'date_id']) AS reference)
+LEFT JOIN ids USING (reference)
 GROUP BY reference

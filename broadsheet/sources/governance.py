@@ -59,6 +59,8 @@ class Step:
 
 
 class LineageLog:
+    """One event for each finished stage of a run, from the dataset it read to the one it wrote."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.events = Table(prepare(spark), f"{root}/governance/lineage_events", schemas.LINEAGE_EVENT)
 
@@ -88,6 +90,8 @@ class LineageLog:
 
 
 class QualityLog:
+    """The quality summary of each run, with the details as JSON."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.entries = Table(prepare(spark), f"{root}/governance/quality_log", schemas.QUALITY_LOG)
 
@@ -192,3 +196,15 @@ class Catalog:
 
     def dataset(self, dataset_id: str) -> Row | None:
         return self.entries.read().where(F.col("dataset_id") == dataset_id).first()
+
+
+def register_views(spark: SparkSession, root: str) -> None:
+    """Make the governance tables available to SQL by name."""
+    tables = {
+        "pipeline_runs": RunJournal(spark, root).runs,
+        "lineage_events": LineageLog(spark, root).events,
+        "quality_log": QualityLog(spark, root).entries,
+        "data_catalog": Catalog(spark, root).entries,
+    }
+    for name, table in tables.items():
+        table.read().createOrReplaceTempView(name)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from broadsheet.session import prepare
+from broadsheet.workspace import SHARED_FOLDER_SETTING
 from tests import awkward
 from tests.helpers import write_tables
 
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("spark-warehouse")))
         .getOrCreate()
     )
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     return prepare(session)
 

@@ -1,15 +1,21 @@
 """Building small tables and comparing results."""
 
 import hashlib
+import io
+import json
+import random
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from broadsheet.schemas import INPUT_TABLES
+from broadsheet.queries import statements
+from broadsheet.schemas import ARTICLE, INPUT_TABLES
 
 NOW = datetime(2026, 1, 19, tzinfo=UTC)
 STORY = "The council of the harbour town is meeting to discuss the budget for a bridge. " * 3
@@ -104,3 +110,57 @@ def run_duckdb(data_dir, statement):
         for name in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement)).to_pylist()
+
+
+def evaluate(spark, function, inputs, kind="string"):
+    """What a function of one Column gives for each input, in order."""
+    table = pa.table({"place": range(len(inputs)), "input": pa.array(inputs, _ARROW_TYPES[kind])})
+    result = spark.createDataFrame(table).select("place", function(F.col("input")).alias("output"))
+    return [row["output"] for row in sorted(rows_of(result), key=lambda row: row["place"])]
+
+
+def random_texts(pieces, count, longest, seed=1):
+    """Texts glued together from up to `longest` of the pieces."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices(pieces, k=draw.randrange(longest + 1))) for _ in range(count)]
+
+
+def expected_rows(data_dir, name):
+    """The rows of a query by its SQL statement."""
+    return run_duckdb(data_dir, statements.statement(name))
+
+
+def input_rows(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def write_lake_file(folder, key, body):
+    """Store a list of articles as an indented JSON array, or any text as it is."""
+    if isinstance(body, list):
+        body = json.dumps([{name: row[name] for name in ARTICLE} for row in body], indent=2, ensure_ascii=False)
+    (folder / key).parent.mkdir(parents=True, exist_ok=True)
+    (folder / key).write_text(body, encoding="utf-8")
+
+
+class Crash(Exception):
+    """A failure that a test causes on purpose."""
+
+
+def crash_once(monkeypatch, owner, method, before):
+    """Make a method crash in place of the first call whose arguments `before` accepts."""
+    original = getattr(owner, method)
+
+    def crashing(*arguments):
+        if before(*arguments):
+            monkeypatch.setattr(owner, method, original)
+            raise Crash
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, method, crashing)

@@ -1,14 +1,30 @@
 """Every query that SQL can state must agree with DuckDB: on sample data, on awkward rows and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from broadsheet.queries import statements
 from broadsheet.queries.index import all_queries
-from tests.helpers import assert_same_rows, run_duckdb
+from tests.helpers import assert_same_rows, expected_rows, rows_of
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, run several at a time: on tables this small, one alone leaves the cores idle."""
+
+    def run(name, data_dir):
+        return rows_of(all_queries()[name](spark.newSession(), data_dir))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["data"]): pool.submit(run, case["name"], folders[case["data"]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", statements.names())
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
-def test_query_agrees_with_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(all_queries()[name](spark, data_dir), run_duckdb(data_dir, statements.statement(name)))
+def test_query_agrees_with_its_sql(results, request, data, name):
+    expected = expected_rows(request.getfixturevalue(data), name)
+    assert_same_rows(results[name, data].result(), expected)
