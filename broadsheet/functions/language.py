@@ -44,9 +44,10 @@ def _cue_marks(text: Column) -> Column:
     any_cue = "|".join(f"{cue[:-1]}(?<{cue}>{cue[-1]})" for cue in cues)
     too_long_for_a_cue = rf"\p{{L}}{{{max(map(len, cues)) + 1},}} "
     any_word = f"[^{WORD}]*(?:(?:{any_cue})(?![{WORD}])|[{WORD}]+) ?"
-    pattern = f"(?s)^(?>{too_long_for_a_cue}|{any_word}){{0,{CUE_WINDOW_WORDS}}}.*"
+    pattern = f"(?is)^(?>{too_long_for_a_cue}|{any_word}){{0,{CUE_WINDOW_WORDS}}}.*"
     marks = " ".join("".join(f"${{{cue}}}" for cue in listed) for listed in (FRENCH_CUES, ENGLISH_CUES))
-    return F.regexp_replace(F.lower(text), pattern, marks)
+    # The cues are ASCII, so ignoring case does for lower-casing, except that a dotted I lowers to two characters.
+    return F.regexp_replace(F.when(text.contains("İ"), F.lower(text)).otherwise(text), pattern, marks)
 
 
 def _vote(marks: Column) -> Column:

@@ -41,7 +41,7 @@ def keyword_counts(text: Column, language: Column, limit: int | None = None) ->
     @F.arrow_udf("array<struct<keyword string, occurrences bigint>>")
     def count_keywords(texts: pa.Array, languages: pa.Array) -> pa.Array:
         vocabulary, rows, words = _split_into_words(texts)
-        lists = pc.index_in(languages, pa.array(STOP_WORDS)).fill_null(len(STOP_WORDS)).to_numpy()
+        lists = pc.index_in(languages, pa.array(list(STOP_WORDS))).fill_null(len(STOP_WORDS)).to_numpy()
         is_keyword = _keywords_by_list(vocabulary)[lists[rows], words]
         rows, words, counts = _rank_words(rows[is_keyword], words[is_keyword], limit)
         entries = pa.StructArray.from_arrays([vocabulary.take(words), counts], ["keyword", "occurrences"])

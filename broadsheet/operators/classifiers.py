@@ -26,8 +26,8 @@ SMOOTHING = 0.05
 def learn_languages(usable: DataFrame, test_from: datetime) -> DataFrame:
     """Label every article's language with a model trained on the declared ones before `test_from`."""
     # Whole words catch function words; their endings still tell the language of words never seen.
-    sample = F.lower(F.substring("content", 1, LANGUAGE_SAMPLE_LENGTH))
-    words, endings = (F.regexp_extract_all(sample, F.lit(p), 0) for p in (r"\p{L}+", r"\p{L}{3}(?!\p{L})"))
+    words = F.split(F.lower(F.substring("content", 1, LANGUAGE_SAMPLE_LENGTH)), " ")
+    endings = F.transform(words, lambda word: F.right(word, F.lit(3)))
     label = F.when(F.col("declared_language").isin(*LANGUAGE_LABELS), F.col("declared_language"))
 
     articles = _featurize(usable, F.concat(words, endings), label.alias("label"))

@@ -19,6 +19,7 @@ COUNT_TABLES = (
     "articles_per_country",
     "language_distribution",
 )
+LIST_COLUMNS = ("sample_titles", "sources")
 TREND_CATEGORIES = 10
 TREND_TITLES = 3
 
@@ -105,6 +106,15 @@ def as_entities(name: str, table: DataFrame) -> DataFrame:
         F.col(count_column(name)).alias("item_count"),
         "position",
         "computed_at",
-        json_list("sample_titles"),
-        json_list("sources"),
+        *map(json_list, LIST_COLUMNS),
+    )
+
+
+def history_of(name: str, snapshots: DataFrame) -> DataFrame:
+    """All snapshots of one gold table, with the entity and the count under that table's own column names."""
+    return snapshots.where(F.col("gold_table") == name).select(
+        F.col("entity").alias("date" if name == "articles_per_day" else entity_column(name)),
+        F.col("item_count").alias(count_column(name)),
+        *[column for column in LIST_COLUMNS if column in GOLD[name]],
+        "computed_at",
     )

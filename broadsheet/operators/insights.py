@@ -75,13 +75,14 @@ def source_profile(enriched: DataFrame) -> DataFrame:
 
 
 def exact_median(frame: DataFrame, group: str, value: str) -> DataFrame:
-    """The median of each group's non-null values. `frame` is read twice.
+    """The median of each group's non-null values.
 
-    Spark's `median` holds all of a group's values in one task's memory; this walks a sorted histogram.
+    Spark's `median` holds all of a group's values in one task's memory. This walks a sorted histogram with a
+    balance that starts at minus the group's size and gains two for each value, and so turns at the middle.
     """
-    present = frame.where(F.isnotnull(value))
-    histogram = with_running_total(present.groupBy(group, value).count(), "upto", F.col("count"), [value], [group])
-    sizes = present.groupBy(group).agg(F.count("*").alias("size"))
-    lower = F.min(F.when(F.col("upto") * 2 >= F.col("size"), F.col(value)))
-    upper = F.min(F.when(F.col("upto") * 2 > F.col("size"), F.col(value)))
-    return histogram.join(sizes, group).groupBy(group).agg(((lower + upper) / 2).alias("median"))
+    # The row with the group's size has a null value, which sorts first.
+    histogram = frame.where(F.isnotnull(value)).groupingSets([[group, value], [group]], group, value).count()
+    step = F.col("count") * F.when(F.isnull(value), -1).otherwise(2)
+    lower, upper = (F.min(F.when(F.col("balance") >= least, F.col(value))) for least in (0, 1))
+    walked = with_running_total(histogram, "balance", step, [value], [group])
+    return walked.groupBy(group).agg(((lower + upper) / 2).alias("median"))

@@ -1,4 +1,4 @@
-"""Joins for two lopsided cases: one key that holds many of the rows, and few rows against a vast table."""
+"""Lopsided joins: a small lookup table, one key that holds many of the rows, few rows against a vast table."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
-# The hash of a key takes 8 bytes however long the key is, so this many are 32 MB.
-MAX_BROADCAST_HASHES = 4_000_000
+MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_ROWS = 100_000
+# The hash of a key takes 8 bytes however long the key is.
+MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 8
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it measures small enough; a larger one is joined by shuffle.
+
+    Left to itself, Spark shuffles the other side whenever it has no statistics, as for rows made in Python.
+    """
+    sizes = table.selectExpr("octet_length(to_json(struct(*))) as bytes").take(MAX_BROADCAST_ROWS + 1)
+    is_small = len(sizes) <= MAX_BROADCAST_ROWS and sum(row.bytes for row in sizes) <= MAX_BROADCAST_BYTES
+    return F.broadcast(table) if is_small else table
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str) -> DataFrame:
@@ -23,14 +35,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_
     return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt")
 
 
-def without_stored(rows: DataFrame, row_count: int, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in `stored`. `rows` is read twice; pass it materialized, with its count.
+def narrowed_to(table: DataFrame, rows: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame:
+    """A part of `table` that holds every key of `rows`, which must be materialized and come with its count.
 
-    A plain anti join shuffles every stored key, however few rows are offered. While they are few enough, the
-    hashes of their keys are broadcast, and the scan keeps only the stored keys that may match.
+    A plain join shuffles the whole table, however few the rows are. While they are few enough, the hashes of
+    their keys are broadcast, and the scan keeps only what may match.
     """
-    candidates = stored.select(*key)
-    if row_count <= MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
-        candidates = candidates.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
-    return rows.join(candidates, list(key), "left_anti")
+    if row_count > MAX_BROADCAST_HASHES:
+        return table
+    hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
+    return table.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+
+
+def without_stored(rows: DataFrame, row_count: int, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The materialized `rows` whose key is not in `stored`."""
+    return rows.join(narrowed_to(stored.select(*key), rows, row_count, key), list(key), "left_anti")

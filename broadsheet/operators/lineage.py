@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from broadsheet.operators.graph import nearest_seeds
 from broadsheet.operators.quality import GATE_SCORE
 from broadsheet.operators.ranking import with_position
+from broadsheet.workspace import materialize
 
 
 def run_steps(events: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -40,7 +41,9 @@ def impact(events: DataFrame, runs: DataFrame, quality_log: DataFrame) -> DataFr
     failed = runs.where(F.col("status") == "failed").select("run_id")
     poor = quality_log.where(F.col("score") < GATE_SCORE).select("run_id")
     outputs = events.selectExpr("run_id", "output_ref as node").dropna()
-    seeds = outputs.join(failed.union(poor.distinct()), "run_id", "left_semi").select("node")
+    # Spark can split a hot run's events over many tasks only if the other side isn't fresh from an aggregation.
+    suspects = materialize(failed.union(poor).distinct())
+    seeds = outputs.join(suspects, "run_id", "left_semi").select("node")
     return nearest_seeds(_edges(events), seeds).selectExpr(
         "node as dataset_ref", "seed as seed_ref", "int(hops) as hops"
     )

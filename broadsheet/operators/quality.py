@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.common import UNKNOWN, built_once, is_missing, or_unknown, round_exact
 from broadsheet.functions.dates import iso_reading
 from broadsheet.functions.text import SPACE, has_words, trim_space
+from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.operators.ranking import top_rows
 from broadsheet.schemas import QUALITY_SCORES
 
@@ -65,7 +66,7 @@ def with_checks(articles: DataFrame, sites: DataFrame, now: Column) -> DataFrame
 
     The bits are what aggregations shuffle. `articles` may be a stream.
     """
-    known = sites.where("is_known").selectExpr("source", "is_known as _is_known")
+    known = broadcast_if_small(sites.where("is_known").selectExpr("source", "is_known as _is_known"))
     bits = " + ".join(f"if(checks.{name} is null, 0, {1 << bit})" for bit, name in enumerate(CHECKS))
     return (
         articles.join(known, "source", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.common import built_once, empty_to_null
 from broadsheet.functions.dates import ISO_MICROSECONDS
 from broadsheet.functions.markup import find_links, find_texts
-from broadsheet.operators.joins import salted_lookup
+from broadsheet.operators.joins import broadcast_if_small, salted_lookup
 from broadsheet.operators.ranking import first_rows
 from broadsheet.schemas import ARTICLE
 from broadsheet.workspace import materialize
@@ -97,7 +97,7 @@ def _was_fetched() -> Column:
 def usable_pages(pages: DataFrame, sites: DataFrame, kind: str) -> DataFrame:
     """The successfully fetched pages of one kind whose site has a known layout, with the site's columns."""
     fetched = pages.where((F.col("page_kind") == kind) & _was_fetched())
-    return fetched.join(sites.where(F.col("layout").isin(*LAYOUTS)), "source")
+    return fetched.join(broadcast_if_small(sites.where(F.col("layout").isin(*LAYOUTS))), "source")
 
 
 def _matches(field: str, found: str) -> Column:

@@ -15,9 +15,9 @@ from broadsheet.functions.common import UNCLASSIFIED, built_once, empty_to_null,
 from broadsheet.functions.dates import normalize_date
 from broadsheet.functions.language import declared_language, detect_language
 from broadsheet.functions.text import clean_text
-from broadsheet.operators.joins import salted_lookup
+from broadsheet.operators.joins import narrowed_to, salted_lookup
 from broadsheet.operators.ranking import first_rows
-from broadsheet.workspace import materialize
+from broadsheet.workspace import materialize, materialize_counted
 
 TEXT_FIELDS = ("title", "author", "category", "content")
 MIN_TITLE_LENGTH = 5
@@ -85,12 +85,12 @@ def dropped_articles(raw: DataFrame) -> DataFrame:
     verdicts = materialize(_with_reason(raw).select("ingest_seq", "article_id", "reason"))
     valid = verdicts.where(F.isnull("reason"))
     kept = valid.groupBy("article_id").agg(F.min("ingest_seq").alias("kept_seq"))
-    dropped = (
+    dropped, count = materialize_counted(
         salted_lookup(verdicts, kept, ["article_id"], spread_by="ingest_seq", how="left")
         .where(~F.col("ingest_seq").eqNullSafe(F.col("kept_seq")))
         .select("ingest_seq", F.coalesce("reason", F.lit("duplicate")).alias("reason"), "kept_seq")
     )
-    return raw.join(dropped, "ingest_seq")
+    return narrowed_to(raw, dropped, count, ["ingest_seq"]).join(dropped, "ingest_seq")
 
 
 def funnel_by_source(raw: DataFrame) -> DataFrame:

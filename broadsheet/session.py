@@ -13,6 +13,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Text costs far more CPU than its bytes suggest; keep small shuffles spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # A Python worker needs several times its batch of text in memory, and smaller batches are no slower.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
     # Streams remember every article id they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -54,8 +54,10 @@ class Warehouse:
         return star.Star(*[table.read() for table in tables])
 
     def sql(self, text: str, **parameters: object) -> DataFrame:
-        """Run SQL over the star's tables and views and over `gold_snapshots`."""
-        self.snapshots.read().createOrReplaceTempView("gold_snapshots")
+        """Run SQL over the star's tables and views, and over each gold table's history as `gold_<table>`."""
+        snapshots = self.snapshots.read()
+        for name in schemas.GOLD:
+            gold.history_of(name, snapshots).createOrReplaceTempView(f"gold_{name}")
         return self.star().sql(text, **parameters)
 
     def adopt(self, facts: DataFrame, sources: DataFrame, categories: DataFrame) -> None:

@@ -31,6 +31,7 @@ class HourlyQuality:
         self.scores = Table(spark, f"{self.folder}/current", counts | {"score": "double", "below_threshold": "boolean"})
 
     def run(self, messages: DataFrame, sites: DataFrame, every: str | None = None) -> None:
+        """Bring `scores` up to date. Each message is checked once, with its own sending time as now."""
         checked = quality.with_checks(decode(messages), sites, now=F.col("sent_at"))
         hour = F.date_trunc("hour", "sent_at").alias("hour_start")
         verdicts = first_deliveries(checked.select(*MESSAGE_ORDER, hour, "is_valid", "failed_checks"))
@@ -59,6 +60,8 @@ class RouteReconciler:
         self._per_load = table_by_load(prepare(spark), f"{self.folder}/per_load", schema)
 
     def run(self, messages: DataFrame, every: str | None = None) -> None:
+        """Count each message that has arrived once, under the article id in its value."""
+
         def tally(deliveries: DataFrame, _: int) -> None:
             self._per_load.replace_partitions(
                 deliveries.where(F.isnotnull("article_id"))

@@ -5,15 +5,17 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from broadsheet.plans.ingestion import backfill, ingest
 from broadsheet.schemas import RAW_ARTICLE
 from broadsheet.sources import lake_objects
 from broadsheet.sources.inputs import read_table
 from broadsheet.sources.lake import RawLake
-from broadsheet.sources.topic import FolderTopic
+from broadsheet.sources.topic import FolderTopic, KafkaTopic, decode
 from broadsheet.sources.warehouse import LoadReport, Warehouse
-from tests.helpers import NOW, article, assert_same_rows, frame, values, write_lake_file
+from tests.helpers import NOW, article, assert_same_rows, frame, rows_of, values, write_lake_file
 
 
 def test_raw_articles_come_back_exactly_as_they_were_stored(spark, root, awkward_data):
@@ -80,3 +82,26 @@ def test_a_backfill_reports_damage_and_a_second_one_adds_nothing(spark, root, la
     assert backfill(objects, warehouse, root, NOW) == LoadReport(offered=2, added=2)
     assert "Skipping 2 unreadable files" in caplog.text
     assert backfill(objects, warehouse, root, NOW) == LoadReport(offered=2, added=0)
+
+
+def test_kafka_records_carry_articles_there_and_back(spark, monkeypatch):
+    # There is no broker here: what the connector is handed for writing is handed back as what it read.
+    seen = {}
+
+    def save(writer, **options):
+        seen.update(written=options, records=rows_of(writer._df))
+
+    def load(_, **options):
+        seen.update(read=options)
+        return spark.createDataFrame(seen["records"]).selectExpr(
+            "binary(key) as key", "binary(value) as value", "2 as partition", "7L as offset", "now() as timestamp"
+        )
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    topic = KafkaTopic(spark, "broker.example:9092")
+    assert topic.publish(frame(spark, "raw_articles", [article(1, article_id="a", title="Café 📰")])) == 1
+    columns = ("topic_partition", "msg_offset", "msg_key", "title")
+    assert values(decode(topic.stream()), *columns) == [(2, 7, "a", "Café 📰")]
+    assert seen["written"]["topic"] == seen["read"]["subscribe"]
+    assert (seen["written"]["kafka.acks"], seen["read"]["startingOffsets"]) == ("all", "earliest")

@@ -2,11 +2,13 @@
 
 import random
 from itertools import accumulate
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators import joins, ranking
+from broadsheet.operators.insights import exact_median
 from tests.helpers import plan_of, values
 
 
@@ -64,3 +66,20 @@ def test_stored_keys_are_left_out_and_only_few_keys_are_broadcast(spark, setting
     missing = joins.without_stored(spark.range(9, 12), row_count, spark.range(10).union(spark.range(10)), ["id"])
     assert values(missing, "id") == [10, 11]
     assert ("Broadcast" in plan_of(missing)) == (row_count == 3)
+
+
+@pytest.mark.parametrize(("rows", "width", "is_broadcast"), [(10, 10, True), (11, 1, False), (2, 600, False)])
+def test_a_lookup_table_is_broadcast_only_within_both_limits(spark, settings, monkeypatch, rows, width, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    table = joins.broadcast_if_small(spark.range(rows).withColumn("name", F.lit("x" * width)))
+    assert ("Broadcast" in plan_of(spark.range(100).join(table, "id"))) == is_broadcast
+
+
+def test_exact_medians(spark, either_path):
+    draw = random.Random(1)
+    groups = {size: draw.choices(range(-40, 40), k=size) for size in (1, 2, 3, 4, 400, 401)}
+    rows = [(size, value) for size, group in groups.items() for value in [*group, None]] + [(0, None)]
+    medians = exact_median(spark.createDataFrame(rows, "size int, value bigint"), "size", "value")
+    assert values(medians, "size", "median") == [(size, median(group)) for size, group in groups.items()]

@@ -72,6 +72,9 @@ def test_gold_history_grows_once_per_snapshot(spark, root):
     assert warehouse.load_snapshots(tables) == 0
     assert set(values(warehouse.snapshots.read(), "gold_table")) == set(SNAPSHOT_TABLES)
     assert warehouse.load_snapshots(tables, kept=GOLD) == 2
+    days = warehouse.sql("TABLE gold_articles_per_day")
+    assert values(days, "date", "article_count", "computed_at") == [("2026-01-10", 1, NOW)]
+    assert values(warehouse.sql("TABLE gold_news_trends"), "category", "sources") == [("Politics", '["Herald"]')]
 
 
 def test_gold_tables_may_be_json_files(spark, tmp_path):
