@@ -41,9 +41,12 @@ def ingest(spark: SparkSession, given: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, given: Namespace) -> None:
-    """Replay a lake of bronze JSON files and load the articles that the warehouse lacks."""
-    objects = lake_objects.read_folder(spark, given.lake)
-    print(ingestion.backfill(objects, Warehouse(spark, given.root), given.root, given.at))
+    """Replay the bronze history and load the articles that the warehouse lacks."""
+    warehouse = Warehouse(spark, given.root)
+    if given.lake:
+        print(ingestion.backfill(lake_objects.read_folder(spark, given.lake), warehouse, given.root, given.at))
+    else:
+        print(ingestion.replay_bronze(RawLake(spark, given.root), warehouse, given.at))
 
 
 def stream(spark: SparkSession, given: Namespace) -> None:
@@ -76,7 +79,6 @@ def utc_time(text: str) -> datetime:
 _ARGUMENTS = {
     "data": {"help": "folder of input tables"},
     "root": {"help": "folder that holds the lake, the warehouse and the logs"},
-    "lake": {"help": "folder with a bronze/ tree of JSON arrays"},
     "statement": {"help": "Spark SQL text"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "--at": {"type": utc_time, "default": "now", "help": "the job's time; repeat a failed run's to resume it"},
@@ -85,6 +87,7 @@ _ARGUMENTS = {
     "--retries": {"type": int, "default": batch_run.RETRIES, "help": "further attempts after a failure"},
     "--first": {"type": utc_time, "help": "earliest batch time"},
     "--last": {"type": utc_time, "help": "latest batch time"},
+    "--lake": {"metavar": "FOLDER", "help": "replay this folder's bronze/ tree of JSON arrays and not the root's"},
     "--mode": {"choices": get_args(ingestion.Mode), "default": "both"},
     "--kafka": {"metavar": "SERVERS", "help": "keep the topic on Kafka and not in a folder under the root"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for messages this often, such as '1 minute'"},
@@ -95,7 +98,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str
     run: ("data", "root", "--at", "--pages", "--scrape-only", "--retries"),
     hourly: ("data", "root", "--first", "--last", "--kafka", "--save", "--show"),
     ingest: ("data", "root", "--mode", "--kafka"),
-    backfill: ("lake", "root", "--at"),
+    backfill: ("root", "--lake", "--at"),
     stream: ("root", "--every", "--kafka"),
     sql: ("root", "statement", "--save", "--show"),
     query: ("name", "data", "--save", "--show"),

@@ -31,6 +31,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# In an attribute, '&section=2' is a parameter and doesn't start with the entity '&sect'.
+_BEFORE_URL_PARAMETER = re.compile(r"&(?=\w+=)", re.ASCII)
 _SELECTOR_STEP = re.compile(r"(\w+)?(?:\.([\w-]+))?(?:\[([\w-]+)='([^']*)'\])?(:last-child)?")
 
 
@@ -57,7 +59,7 @@ class Element:
         if name in self.written_attributes.lower():
             for written_name, *quoted in _ATTRIBUTE.findall(self.written_attributes):
                 if written_name.lower() == name:
-                    return _decoded("".join(quoted))
+                    return _decoded(_BEFORE_URL_PARAMETER.sub("&amp;", "".join(quoted)))
         return None
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from broadsheet.functions.common import let
 from broadsheet.schemas import Schema, ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser would also refuse any string of over 20 million characters.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def decode_object(text: Column, members: Schema) -> Column:

@@ -40,11 +40,21 @@ def ingest(raw: DataFrame, lake: RawLake, topic: Topic, mode: Mode = "both") ->
 
 
 def backfill(objects: DataFrame, warehouse: Warehouse, report_folder: str, at: datetime) -> LoadReport:
-    """Replay stored bronze files, oldest first, and load the articles that the warehouse lacks."""
-    raw = lake_objects.read_records(objects).withColumn("ingest_seq", F.struct("written_at", "object_key", "position"))
+    """Replay bronze files of one JSON array each, oldest first, and load the articles that the warehouse lacks."""
+    records = lake_objects.read_records(objects)
     report, _ = run_together(
         objects.sparkSession,
-        lambda: warehouse.load_articles(first_copies(enrich(usable_articles(raw))), BACKFILL, F.lit(at)),
+        lambda: _replay(records, ["written_at", "object_key", "position"], warehouse, at),
         lambda: lake_objects.report_unreadable(objects, report_folder),
     )
     return report
+
+
+def replay_bronze(lake: RawLake, warehouse: Warehouse, at: datetime) -> LoadReport:
+    """`backfill` from the bronze area that this library's own runs have written."""
+    return _replay(lake.bronze.read(), ["batch_at", "ingest_seq"], warehouse, at)
+
+
+def _replay(records: DataFrame, order: list[str], warehouse: Warehouse, at: datetime) -> LoadReport:
+    raw = records.withColumn("ingest_seq", F.struct(*order))
+    return warehouse.load_articles(first_copies(enrich(usable_articles(raw))), BACKFILL, F.lit(at))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from broadsheet.plans.ingestion import backfill, ingest
+from broadsheet.plans.ingestion import backfill, ingest, replay_bronze
 from broadsheet.schemas import RAW_ARTICLE
 from broadsheet.sources import lake_objects
 from broadsheet.sources.inputs import read_table
@@ -84,6 +84,14 @@ def test_a_backfill_reports_damage_and_a_second_one_adds_nothing(spark, root, la
     assert backfill(objects, warehouse, root, NOW) == LoadReport(offered=2, added=0)
 
 
+def test_stored_bronze_is_replayed_oldest_batch_first(spark, root):
+    lake, warehouse = RawLake(spark, root), Warehouse(spark, root)
+    versions = [article(1, article_id="same", batch_at=NOW), article(2, article_id="same")]
+    lake.store_bronze(frame(spark, "raw_articles", versions))
+    assert replay_bronze(lake, warehouse, NOW) == LoadReport(offered=1, added=1)
+    assert values(warehouse.facts.read(), "title") == ["Story 2"]
+
+
 def test_kafka_records_carry_articles_there_and_back(spark, monkeypatch):
     # There is no broker here: what the connector is handed for writing is handed back as what it read.
     seen = {}

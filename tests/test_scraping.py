@@ -159,6 +159,11 @@ def test_huge_damage_neither_fails_nor_stalls(damage):
     assert "".join(map(page.text, page.select("article p"))) == "Lead"
 
 
+def test_url_parameters_are_not_taken_for_entities():
+    [link] = Page('<a href="/caf&eacute;?a=1&amp;b=2&section=3&copy=4">').select("a")
+    assert link.attribute("href") == "/café?a=1&b=2&section=3&copy=4"
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_page_fields(spark, crawl, layout):
     expected = [fields_of(page) for page in usable(crawl, "article") if page["layout"] == layout]

@@ -1,5 +1,7 @@
 """All-or-nothing JSON decoding. The damaged values are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from broadsheet.functions.strict_json import decode_object, decode_objects
 from tests.helpers import evaluate
 
@@ -24,3 +26,8 @@ def test_an_array_of_objects_is_decoded_whole_or_not_at_all(spark):
     damaged = [whole[:end] for end in range(len(whole))] + [None, "{}", "[{}, 1]", "[null]", "[[]]", "[{}],[{}]"]
     decoded = evaluate(spark, lambda text: decode_objects(text, MEMBERS), [whole, "[]", *damaged])
     assert decoded == [[{"title": "x"}, {"title": None}], [], *[None] * len(damaged)]
+
+
+def test_no_text_is_too_long_to_decode(spark):
+    value = F.to_json(F.struct(F.repeat(F.col("id").cast("string"), 21_000_000).alias("title")))
+    assert spark.range(1).select(F.length(decode_object(value, MEMBERS)["title"])).first()[0] == 21_000_000
