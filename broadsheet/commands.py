@@ -72,6 +72,7 @@ def _topic(spark: SparkSession, given: Namespace) -> Topic:
 
 
 def utc_time(text: str) -> datetime:
+    """An ISO time, taken as UTC unless it has an offset, or 'now'."""
     moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 

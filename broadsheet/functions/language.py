@@ -23,6 +23,7 @@ def detect_language(cleaned: Column, declared: Column) -> Column:
 
 
 def declared_language(declared: Column) -> Column:
+    """The language as the site gave it, or 'unknown' if it gave none."""
     return or_unknown(empty_to_null(declared))
 
 

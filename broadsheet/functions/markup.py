@@ -56,6 +56,7 @@ class Element:
     last_child_start: int = -1
 
     def attribute(self, name: str) -> str | None:
+        """The decoded value of an attribute, named in lower case, or None if the element lacks it."""
         if name in self.written_attributes.lower():
             for written_name, *quoted in _ATTRIBUTE.findall(self.written_attributes):
                 if written_name.lower() == name:

@@ -32,10 +32,12 @@ def _entity(table: str) -> Column:
 
 
 def entity_column(table: str) -> str:
+    """The column that names what a gold table's row is about."""
     return list(GOLD[table])[0]
 
 
 def count_column(table: str) -> str:
+    """The column that holds a gold table's count."""
     return list(GOLD[table])[1]
 
 

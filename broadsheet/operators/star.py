@@ -43,6 +43,7 @@ VIEWS = {
 
 
 def language_members(spark: SparkSession) -> DataFrame:
+    """The rows of the language dimension."""
     rows = ", ".join(f"({number}, '{code}', '{name}')" for number, (code, name) in enumerate(LANGUAGES.items(), 1))
     return spark.sql(f"VALUES {rows} AS languages (language_id, language_code, language_name)")
 

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SilverReport:
+    """How many raw rows the silver job read, and how many it kept."""
+
     read: int
     kept: int
 
@@ -62,6 +64,7 @@ class Layers:
 
 
 def gold_tables_in(spark: SparkSession, folder: str) -> dict[str, Table]:
+    """The seven gold tables under a folder, by name."""
     return {name: Table(spark, f"{folder}/{name}", schema) for name, schema in schemas.GOLD.items()}
 
 

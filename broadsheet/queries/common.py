@@ -32,6 +32,7 @@ def read_crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def read_usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid copy of the raw articles in clean form, repeats included."""
     return usable_articles(read_raw(spark, data_dir))
 
 
@@ -41,10 +42,12 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver articles with their measures and date parts."""
     return first_copies(enrich(read_usable(spark, data_dir)))
 
 
 def read_with_keywords(spark: SparkSession, data_dir: str, limit: int = LEADING_KEYWORDS) -> DataFrame:
+    """The silver articles with their leading keywords."""
     return first_copies(with_keywords(read_usable(spark, data_dir), limit))
 
 

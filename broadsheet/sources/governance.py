@@ -31,15 +31,18 @@ class RunJournal:
         self.runs.replace(run_records(self.events.read()))
 
     def knows(self, run_id: str) -> bool:
+        """Whether the run has been attempted before."""
         return not self.events.read().where(F.col("run_id") == run_id).isEmpty()
 
     def start(self, run_id: str, dag_id: str) -> None:
+        """Register a run under its schedule's name. Starting it again leaves its record as it is."""
         self._record(run_id, "running", dag_id=dag_id)
 
     def succeed(self, run_id: str, articles_in: int, articles_out: int, notes: str) -> None:
         self._record(run_id, "success", articles_in=articles_in, articles_out=articles_out, notes=notes)
 
     def fail(self, run_id: str, error: BaseException) -> None:
+        """Mark a run failed, with the start of the error as its notes."""
         self._record(run_id, "failed", notes=str(error)[:MAX_ERROR_LENGTH])
 
     def _record(self, run_id: str, status: str, **values: object) -> None:
@@ -81,6 +84,7 @@ class LineageLog:
         self.events.append(self.events.literal_rows(events))
 
     def steps(self, run_id: str | None = None) -> DataFrame:
+        """The steps of one run, or of all, in order."""
         return run_steps(self.events.read(), run_id)
 
     def finished_stages(self, run_id: str) -> dict[str, int]:
@@ -112,6 +116,7 @@ class QualityLog:
         self.entries.insert_missing(entry, ["log_id"], among=F.col("run_id") == run_id)
 
     def history(self, limit: int = 10) -> DataFrame:
+        """The most recent entries, newest first."""
         return latest_entries(self.entries.read(), limit)
 
 
@@ -192,9 +197,11 @@ class Catalog:
         self.entries.replace(materialize(entries))
 
     def datasets(self) -> DataFrame:
+        """All entries, by layer and name."""
         return self.entries.read().orderBy("layer", "name")
 
     def dataset(self, dataset_id: str) -> Row | None:
+        """One entry, or None for an unknown id."""
         return self.entries.read().where(F.col("dataset_id") == dataset_id).first()
 
 

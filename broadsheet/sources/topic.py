@@ -60,6 +60,7 @@ class FolderTopic:
         return self.messages.append(messages)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
+        """The messages from the first on, with at most `max_files` files in a micro-batch."""
         return stream_parquet(self.messages.spark, self.messages.path, MESSAGE, max_files)
 
 
@@ -80,6 +81,7 @@ class KafkaTopic:
         return sent.get["rows"]
 
     def stream(self, max_messages: int = 10_000_000) -> DataFrame:
+        """The messages from the earliest on, with at most `max_messages` in a micro-batch."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,

@@ -50,6 +50,7 @@ class Warehouse:
         self.named_dimensions = {"source": self.sources, "category": self.categories}
 
     def star(self) -> star.Star:
+        """The facts and dimensions as they are stored now."""
         tables = (self.facts, self.sources, self.categories, self.dates, self.languages)
         return star.Star(*[table.read() for table in tables])
 

@@ -24,6 +24,7 @@ class SavedRows:
         return next((int(value) for name, _, value in folders if name == "micro_batch"), NEVER)
 
     def save(self, rows: DataFrame, micro_batch: int) -> DataFrame:
+        """Store the rows and return them as read back."""
         self.table.replace(rows.withColumn("micro_batch", F.lit(micro_batch)))
         return self.read()
 
