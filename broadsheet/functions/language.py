@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.common import empty_to_null, let, or_unknown
 from broadsheet.functions.text import WORD
 
-# Frequent words that give a language away.
+# Frequent words that give a language away. Each must be plain ASCII and stand in one list only.
 FRENCH_CUES = "le la les de du en est une que pour dans".split()
 ENGLISH_CUES = "the a an is was are for in of and to".split()
 

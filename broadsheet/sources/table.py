@@ -1,6 +1,7 @@
 """A folder of Parquet or JSON files with a fixed schema, and the few ways in which jobs change one."""
 
 import json
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -96,6 +97,8 @@ class Table:
         if self.gather:
             rows = rows.hint("rebalance", *self.partition_by)
         options |= _FORMAT_OPTIONS[self.format] | _WITHOUT_CHECKSUM_FILES
+        # Writes share one staging folder by default, so this one would also commit what a killed job left there.
+        options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.save(self.path, self.format, mode, list(self.partition_by) or None, **options)
