@@ -14,7 +14,19 @@ from broadsheet.plans.hourly import HourlyBatches
 from broadsheet.sources.governance import LineageLog
 from broadsheet.sources.table import Table
 from broadsheet.sources.warehouse import Warehouse
-from tests.helpers import NOW, Crash, article, assert_same_rows, crash_once, frame, rows_of, site, values, write_tables
+from tests.helpers import (
+    NOW,
+    Crash,
+    article,
+    assert_same_rows,
+    crash_once,
+    frame,
+    rows_of,
+    site,
+    values,
+    write_lake_file,
+    write_tables,
+)
 
 BATCH = [article(1), article(2, source="Blog"), article(3, article_id=article(1)["article_id"])]
 HOURS = [NOW + timedelta(hours=hours) for hours in (0, 1, 30)]
@@ -131,3 +143,13 @@ def test_commands_take_articles_from_the_topic_to_sql(spark, root, tmp_path, cap
     with pytest.raises(AnalysisException, match="already exists"):
         main(["query", "normalize_dates", data_dir, "--save", saved])
     assert values(spark.read.parquet(saved), "position", "source") == [(1, "Herald"), (2, "Blog")]
+
+
+def test_commands_run_a_range_of_hours_and_replay_lakes(spark, root, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, raw_articles=HOURLY, news_sites=[site()])
+    write_lake_file(tmp_path / "lake", "bronze/old.json", [article(7)])
+    main(["hourly", data_dir, root, "--last", HOURS[0].isoformat()])
+    main(["backfill", root])
+    assert "LoadReport(offered=1, added=0)" in capsys.readouterr().out
+    main(["backfill", root, "--lake", str(tmp_path / "lake")])
+    assert values(Warehouse(spark, root).facts.read(), "title") == ["Story 7", "Story 9"]
