@@ -25,16 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose rows are about to be parsed or cleaned, and should keep every core busy."""
-    return _spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_text_table` as a stream of the table's files."""
     path = table_path(data_dir, name)
-    return _spread_if_small(stream_parquet(spark, path, INPUT_TABLES[name]), path)
+    return spread_if_small(stream_parquet(spark, path, INPUT_TABLES[name]), path)
 
 
-def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
     """Deal a small table out to all cores by its first column. Larger ones are never shuffled."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
