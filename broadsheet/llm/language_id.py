@@ -5,6 +5,8 @@ follow-the-regularised-leader on a bounded sample, where the L1 penalty leaves m
 temperature is then set on examples that training didn't see. Prediction is one pass without a shuffle.
 """
 
+import re
+import zlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +24,8 @@ from broadsheet.llm.sampling import class_sizes, collect_examples, draw
 
 UNDETERMINED = "und"
 FEATURE_BITS = 18
-TRAINING = Ftrl(rate=2.0, smoothing=0.1, l1=0.01, l2=0.001, epochs=2)
+TRAINING = Ftrl(rate=1.0, smoothing=0.1, l1=0.003, l2=0.001, epochs=3)
+EXCERPT_WORDS = (1, 2, 4, 8)
 _LETTER = r"\p{L}"
 
 
@@ -49,7 +52,8 @@ def fit_language_model(docs: DataFrame, max_examples: int = 4000, training: Ftrl
     """Learn from `text` and `lang`. Rows with a null or `und` language or without a letter teach nothing.
 
     The weights are fitted on at most `max_examples` distinct texts, shared evenly between the languages so that
-    rare ones are learned too. Allow some hundreds per language.
+    rare ones are learned too. Allow some hundreds per language. Each is shown whole, and once more as an excerpt
+    of a few words, without which the model would be needlessly unsure of all short texts.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), whole_text().alias("text"))
     labelled = labelled.where(F.col("label") != UNDETERMINED)
@@ -58,14 +62,20 @@ def fit_language_model(docs: DataFrame, max_examples: int = 4000, training: Ftrl
     rarity = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
 
     sample = draw(labelled.where(F.col("text").rlike(_LETTER)), sizes, max(max_examples // max(len(sizes), 1), 1))
-    schema = {"columns": "array<int>", "values": "array<float>"}
-    examples = collect_examples(sample, lambda texts: _tf_idf(texts, rarity).to_arrow(), schema, ["label"])
+
+    def describe(texts: pa.Array) -> list[pa.Array]:
+        excerpts = pa.array(map(_excerpt, texts.to_pylist()))
+        return [*_tf_idf(texts, rarity).to_arrow(), *_tf_idf(excerpts, rarity).to_arrow()]
+
+    row = {"columns": "array<int>", "values": "array<float>"}
+    examples = collect_examples(sample, describe, row | {f"excerpt_{name}": row[name] for name in row}, ["label"])
     if not len(examples):
         return LanguageModel([], rarity)
 
     languages, classes = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    features = SparseRows.from_arrow(examples["columns"], examples["values"])
-    taught, unseen = calibration_split(classes)
+    taught, unseen = (np.concatenate([rows, rows + len(classes)]) for rows in calibration_split(classes))
+    both = [pa.chunked_array(examples[name].chunks + examples[f"excerpt_{name}"].chunks) for name in row]
+    features, classes = SparseRows.from_arrow(*both), np.tile(classes, 2)
     classifier = training.fit(features.take(taught), np.eye(len(languages))[classes[taught]], np.ones(len(taught)))
     temperature = fit_temperature(classifier.logits(features.take(unseen)), classes[unseen], np.ones(len(unseen)))
     return LanguageModel(languages.tolist(), rarity, classifier, temperature)
@@ -96,6 +106,14 @@ def keep_identified(
     return identified.where(is_wanted & (F.col("score") >= min_score)).select(*DOCUMENT)
 
 
+def _excerpt(text: str) -> str:
+    """A few consecutive words, whose number and place a hash of the text picks."""
+    words = re.findall(r"[^\x00-\x40\x5b-\x60\x7b-\x7f]+", text)
+    place, choice = divmod(zlib.crc32(text.encode()), len(EXCERPT_WORDS))
+    start = place % len(words)
+    return " ".join(words[start : start + EXCERPT_WORDS[choice]])
+
+
 def _count_documents(frequencies: np.ndarray, texts: pa.Array) -> None:
     np.add.at(frequencies, ngram_counts(texts, FEATURE_BITS).columns, 1)
 

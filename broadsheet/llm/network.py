@@ -36,12 +36,16 @@ class Network:
         return np.einsum("rh,hc->rc", _with_ones(np.maximum(hidden, 0)), self.output_layer)
 
 
-def fit_network(inputs: np.ndarray, classes: np.ndarray, importance: np.ndarray) -> Network:
-    """Minimise the weighted log loss, repeatably. With no examples both classes stay equally likely."""
+def fit_network(inputs: np.ndarray, classes: np.ndarray, importance: np.ndarray, emphasis: np.ndarray) -> Network:
+    """Minimise the weighted log loss, repeatably. With no examples both classes stay equally likely.
+
+    `emphasis` is the standard deviation that each input is scaled to.
+    """
     seen = inputs.astype(np.float64) if len(inputs) else np.zeros((1, inputs.shape[1]))
     width = inputs.shape[1] + 1
     layers = [np.random.default_rng(0).normal(0, width**-0.5, (width, HIDDEN_UNITS)), np.zeros((HIDDEN_UNITS + 1, 2))]
-    network = Network(seen.min(axis=0), seen.max(axis=0), seen.mean(axis=0), seen.std(axis=0) + 1e-6, *layers)
+    scale = (seen.std(axis=0) + 1e-6) / emphasis
+    network = Network(seen.min(axis=0), seen.max(axis=0), seen.mean(axis=0), scale, *layers)
 
     inputs, targets = network.standardised(inputs), np.eye(2)[classes]
     moments = [np.zeros((2, *layer.shape)) for layer in layers]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from broadsheet.llm.batches import flat_lists, map_texts, summed_counts
 from broadsheet.llm.documents import whole_text
-from broadsheet.llm.features import hashed_words, word_counts
+from broadsheet.llm.features import hashed_words
 from broadsheet.llm.linear import calibration_split, fit_temperature, softmax
 from broadsheet.llm.network import Network, fit_network
 from broadsheet.llm.sampling import binary_labels, class_sizes, collect_examples, draw, restoring_weights, with_texts
@@ -27,7 +27,11 @@ WORD_BITS = 15
 DIMENSIONS = 64
 # The entries of an index vector that aren't 0.
 INDEX_ENTRIES = (1, -1, 1, -1)
-POOLED_SIZE = DIMENSIONS + 2
+# Pooling compares each word with those this far ahead; a stutter may have a comma after every word.
+NEIGHBOURS = (1, 2)
+# The many dimensions of the mean are played down, so that their noise doesn't drown the few other inputs.
+EMPHASIS = np.array([0.25] * DIMENSIONS + [1.0] * (len(NEIGHBOURS) + 2))
+WORDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -53,13 +57,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     sample = with_texts(draw(labelled, sizes, max_examples // 2), docs, "doc_id")
 
     def pooled_lists(texts: pa.Array) -> list[pa.Array]:
-        return [pa.FixedSizeListArray.from_arrays(pool(texts, vectors).ravel(), POOLED_SIZE)]
+        return [pa.FixedSizeListArray.from_arrays(pool(texts, vectors).ravel(), len(EMPHASIS))]
 
     examples = collect_examples(sample, pooled_lists, {"pooled": "array<float>"}, ["label"])
-    inputs, classes = flat_lists(examples["pooled"])[0].reshape(-1, POOLED_SIZE), examples["label"].to_numpy()
+    inputs, classes = flat_lists(examples["pooled"])[0].reshape(-1, len(EMPHASIS)), examples["label"].to_numpy()
     importance = restoring_weights(classes, sizes)
     taught, unseen = calibration_split(classes)
-    network = fit_network(inputs[taught], classes[taught], importance[taught])
+    network = fit_network(inputs[taught], classes[taught], importance[taught], EMPHASIS)
     temperature = fit_temperature(network.logits(inputs[unseen]), classes[unseen], importance[unseen])
     return QualityModel(vectors, network, temperature)
 
@@ -88,19 +92,29 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """For each text the mean of its word vectors, how closely they gather round it, and how many they are."""
-    counts = word_counts(*hashed_words(texts), len(texts), WORD_BITS)
-    sums = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for row, (begin, end) in enumerate(pairwise(counts.offsets.tolist())):
-        sums[row] = counts.values[begin:end] @ vectors.take(counts.columns[begin:end], axis=0)
-    lengths = counts.sums(counts.values)
-    means = sums / np.maximum(lengths, 1)[:, None]
-    return np.column_stack([means, np.linalg.norm(means, axis=1), np.log1p(lengths)]).astype(np.float32)
+    """For each text its word vectors' mean, that mean's length, how alike neighbours are, and how many there are."""
+    rows, words = _words(texts)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    sums, likeness = np.zeros((len(texts), DIMENSIONS)), np.zeros((len(texts), len(NEIGHBOURS)))
+    for row, (first, end) in enumerate(pairwise(offsets.tolist())):
+        for begin in range(first, end, WORDS_AT_ONCE):
+            run = vectors.take(words[begin : min(begin + WORDS_AT_ONCE + max(NEIGHBOURS), end)], axis=0)
+            sums[row] += run[:WORDS_AT_ONCE].sum(axis=0)
+            likeness[row] += [np.vdot(run[:-gap][:WORDS_AT_ONCE], run[gap:][:WORDS_AT_ONCE]) for gap in NEIGHBOURS]
+    lengths = np.maximum(np.diff(offsets), 1)[:, None]
+    means = sums / lengths
+    pooled = [means, np.linalg.norm(means, axis=1), likeness / lengths, np.log(lengths)]
+    return np.column_stack(pooled).astype(np.float32)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row of every word in text order, and the number of its vector."""
+    rows, hashes = hashed_words(texts)
+    return rows, (hashes >> (64 - WORD_BITS)).view(np.int64)
 
 
 def _add_contexts(places: np.ndarray, sums: np.ndarray, texts: pa.Array) -> None:
-    rows, hashes = hashed_words(texts)
-    words = (hashes >> (64 - WORD_BITS)).astype(np.int64)
+    rows, words = _words(texts)
     in_one_text = rows[:-1] == rows[1:]
     left, right = words[:-1][in_one_text], words[1:][in_one_text]
     for starts, neighbours in ((left * DIMENSIONS, right), (right * DIMENSIONS, left)):

@@ -25,25 +25,51 @@ from broadsheet.operators.joins import salted_lookup
 from broadsheet.workspace import materialize
 
 TRAINING = Ftrl(rate=1.0, smoothing=0.1, l1=0.02, l2=0.01, epochs=5)
-# What a term must show to enter a mined lexicon, and to be offered to the classifier.
+# What a term must show to enter a mined lexicon, to be offered to the classifier, and to count there as certain.
 FOR_LEXICON = {"min_evidence": 6.0, "min_lift": 15.0}
 FOR_CLASSIFIER = {"min_evidence": 5.0, "min_lift": 10.0}
+FOR_CERTAINTY = {"min_evidence": 7.0, "min_lift": 15.0}
+# Single terms are played down against the joint count of the certain ones, which says no more beyond its limit.
+TERM_EMPHASIS, MAX_JOINT_COUNT = 0.3, 2.0
 # Examples of one class whose SimHashes differ in no more bits than this count as one.
 SAME_EXAMPLE_BITS = 12
 # Compiling the patterns is paid for once per slice.
 SLICE_BYTES = 1 << 20
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted, hashed terms that the classifier may weigh, and the `certain` ones among them."""
+
+    terms: np.ndarray
+    certain: np.ndarray
+
+    def features(self, counts: SparseRows, is_hostile: np.ndarray) -> SparseRows:
+        """Counts over the root of the text's length, so that chance hits don't add up in long texts.
+
+        Two last columns serve insults too rare to earn a weight: the joint count, and whether any pattern occurs.
+        """
+        scale = 1 / np.sqrt(1 + counts.sums(counts.values) / 100)
+        known = counts.within(self.terms)
+        certain = known.within(self.certain)
+        shared = np.column_stack([np.minimum(certain.sums(certain.values) * scale, MAX_JOINT_COUNT), is_hostile])
+        ends = np.repeat(known.offsets[1:], 2)
+        columns = np.insert(known.columns, ends, np.tile((1 << TERM_BITS) + np.arange(2), len(known)))
+        values = np.insert(TERM_EMPHASIS * known.values * known.spread(scale), ends, shared.ravel())
+        return SparseRows(known.offsets + 2 * np.arange(len(known.offsets)), columns, values)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Only the `classifier` scores. The `label_model` tells what was learned about each of the `VOTERS`."""
+    """The `classifier` scores. The `label_model` only tells what was learned about each of the `VOTERS`."""
 
+    vocabulary: Vocabulary
     classifier: LinearModel
     label_model: LabelModel
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """The probability that each text is toxic."""
-        features = _features(term_counts(texts), _is_hostile(texts), self.classifier.columns)
+        features = self.vocabulary.features(term_counts(texts), _is_hostile(texts))
         return [softmax(self.classifier.logits(features))[:, 1]]
 
 
@@ -76,7 +102,7 @@ def fit_toxicity_model(
     soft = materialize(soft.withColumn("label", (F.col("toxic") >= 0.5).cast("int")))
     sizes = class_sizes(soft)
     sample = with_texts(draw(soft, sizes, max_examples // 2), docs, "row_key")
-    return ToxicityModel(_fit_classifier(sample, sizes), label_model)
+    return ToxicityModel(*_fit_classifier(sample, sizes), label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -93,12 +119,13 @@ def _fit_to_patterns(counted: DataFrame) -> LabelModel:
     return fit_label_model(unpack_votes(patterns.to_numpy()), counts.to_numpy(), known, FAVOURS)
 
 
-def _fit_classifier(sample: DataFrame, sizes: dict) -> LinearModel:
+def _fit_classifier(sample: DataFrame, sizes: dict) -> tuple[Vocabulary, LinearModel]:
     terms, examples = _distinct_examples(sample, ["label", "toxic"])
     toxic = examples["toxic"].to_numpy()
-    features = _features(terms, examples["is_hostile"].to_numpy(), telling_terms(terms, toxic, **FOR_CLASSIFIER))
+    vocabulary = Vocabulary(telling_terms(terms, toxic, **FOR_CLASSIFIER), telling_terms(terms, toxic, **FOR_CERTAINTY))
+    features = vocabulary.features(terms, examples["is_hostile"].to_numpy())
     importance = restoring_weights(examples["label"].to_numpy(), sizes)
-    return TRAINING.fit(features, np.column_stack([1 - toxic, toxic]), importance)
+    return vocabulary, TRAINING.fit(features, np.column_stack([1 - toxic, toxic]), importance)
 
 
 def _distinct_examples(sample: DataFrame, carry: Sequence[str]) -> tuple[SparseRows, pa.Table]:
@@ -120,15 +147,3 @@ def _distinct_examples(sample: DataFrame, carry: Sequence[str]) -> tuple[SparseR
 
 def _is_hostile(texts: pa.Array) -> np.ndarray:
     return has_any(texts, HOSTILE.values())
-
-
-def _features(terms: SparseRows, is_hostile: np.ndarray, vocabulary: np.ndarray) -> SparseRows:
-    """Counts over the root of the text's length, so that chance hits don't add up in long texts.
-
-    A last column says whether any hostile pattern occurs, and stands in for insults too rare to have a weight.
-    """
-    known = terms.within(vocabulary)
-    values = known.values * known.spread(1 / np.sqrt(1 + terms.sums(terms.values) / 100))
-    ends = known.offsets[1:]
-    columns, values = np.insert(known.columns, ends, 1 << TERM_BITS), np.insert(values, ends, is_hostile)
-    return SparseRows(known.offsets + np.arange(len(known.offsets)), columns, values)
