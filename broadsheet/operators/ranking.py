@@ -33,7 +33,7 @@ def first_rows(frame: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
 def with_running_total(
     frame: DataFrame, name: str, amount: Column, order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of `amount` over each row and the rows before it in its group, which must not be null.
+    """Add the sum of `amount` over each row and the rows before it in its group. Null is a group like any other.
 
     A plain window sends a whole group through one task, so it serves only frames that prove to be small.
     """
@@ -58,6 +58,8 @@ def _with_sliced_total(rows: DataFrame, name: str, amount: Column, order: Order,
     sliced = materialize(rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*within, "_slice"]
     earlier_slices = F.sum("_total").over(_rows_so_far(within, ["_slice"])) - F.col("_total")
-    carried = sliced.groupBy(*piece).agg(F.sum(amount).alias("_total")).select(*piece, earlier_slices.alias("_carried"))
-    total = F.sum(amount).over(_rows_so_far(piece, order)) + F.col("_carried")
-    return sliced.join(carried, piece).select(*rows.columns, total.alias(name))
+    # Structs are equal even where their fields are null, so rows of a null group find their slice too.
+    key = F.struct(*piece).alias("_slice")
+    carried = sliced.groupBy(*piece).agg(F.sum(amount).alias("_total")).select(key, earlier_slices.alias("_carried"))
+    total = F.sum(amount).over(_rows_so_far(["_slice"], order)) + F.col("_carried")
+    return sliced.select(*rows.columns, key).join(carried, "_slice").select(*rows.columns, total.alias(name))

@@ -1,6 +1,7 @@
 """The building blocks that must give the same rows on their path for small data and on that for large."""
 
 import random
+from functools import partial
 from itertools import accumulate
 from statistics import median
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators import joins, ranking
 from broadsheet.operators.insights import exact_median
-from tests.helpers import plan_of, values
+from broadsheet.queries.index import all_queries
+from broadsheet.session import run_together
+from tests.helpers import assert_same_rows, expected_rows, plan_of, values
 
 
 @pytest.fixture(params=["one_window", "slices"])
@@ -38,6 +41,27 @@ def test_positions_follow_descending_and_null_orders(spark, either_path):
     assert values(numbered, "position", "id") == list(enumerate(order, start=1))
 
 
+def test_null_groups_keep_their_rows(spark, either_path):
+    numbered = ranking.with_position(spark.range(200).selectExpr("id", "nullif(id % 2, 0) as key"), ["id"], ["key"])
+    assert values(numbered, "id", "key", "position") == [(id_, id_ % 2 or None, id_ // 2 + 1) for id_ in range(200)]
+
+
+@pytest.mark.parametrize("count", [ranking.MAX_ROWS_IN_ONE_WINDOW, ranking.MAX_ROWS_IN_ONE_WINDOW + 1])
+def test_null_groups_survive_on_both_sides_of_the_limit(spark, count):
+    numbered = ranking.with_position(spark.range(count).selectExpr("id", "nullif(id % 2, 0) as key"), ["id"], ["key"])
+    assert numbered.where("position = id div 2 + 1").count() == count
+
+
+def test_the_queries_that_number_rows_agree_with_sql_on_the_large_path(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_WINDOW", 0)
+    names = ("gold_refresh", "dim_source_merge", "recent_category_trends", "run_lineage", "stream_stop_and_resume")
+
+    def compare(name):
+        assert_same_rows(all_queries()[name](spark.newSession(), awkward_data), expected_rows(awkward_data, name))
+
+    run_together(spark, *[partial(compare, name) for name in names])
+
+
 def test_a_large_frame_is_never_numbered_in_one_task(spark):
     count = ranking.MAX_ROWS_IN_ONE_WINDOW + 1
     numbered = ranking.with_position(spark.range(count), ["id"])
