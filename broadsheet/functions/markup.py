@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Executors get this module's code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,14 +70,18 @@ class Page:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        nodes = [(_decoded(node) if "&" in node else node).strip() for node in pieces[4::4]]
-        self._text = "".join(nodes)
+        nodes = [(_decoded(node) if "&" in node else node).strip().encode() for node in pieces[4::4]]
+        self.all_text = b"".join(nodes)
         self._text_before_tag = list(accumulate(map(len, nodes), initial=0))
         self._elements = _nest(pieces[2::4], pieces[3::4])
 
+    def span(self, element: Element) -> tuple[int, int]:
+        """Where its text begins and ends in the bytes of `all_text`."""
+        return self._text_before_tag[element.start], self._text_before_tag[element.end]
+
     def text(self, element: Element) -> str:
         """Its text nodes, decoded and trimmed, joined without separator. Comments, scripts and styles have none."""
-        return self._text[self._text_before_tag[element.start] : self._text_before_tag[element.end]]
+        return self.all_text[slice(*self.span(element))].decode()
 
     def select(self, selector: str) -> list[Element]:
         """The matches of a CSS selector in page order.
@@ -126,21 +131,21 @@ def _nest(names: list[str | None], attributes: list[str | None]) -> list[Element
 
 
 def find_texts(html: Column, first_of: Column, all_of: Column) -> Column:
-    """Two maps by selector, which leave out the selectors that match nothing.
+    """What a page holds for two arrays of selectors.
 
-    `first` has the text and `datetime` of the first match of each selector in the array `first_of`, and `all`
-    has the texts of all matches of each in `all_of`.
+    `first` maps each selector of `first_of` that matches to the text and `datetime` of its first match. `spans`
+    locates, in the bytes of `text`, all matches of the first selector of `all_of` that has any. Nested matches
+    repeat each other's text, so only their places are sure to be no larger than the page.
     """
     first_type = pa.map_(pa.string(), pa.struct({"text": pa.string(), "datetime": pa.string()}))
-    found_type = pa.struct({"first": first_type, "all": pa.map_(pa.string(), pa.list_(pa.string()))})
+    span_type = pa.struct({"begin": pa.int32(), "end": pa.int32()})
+    found_type = pa.struct({"first": first_type, "text": pa.binary(), "spans": pa.list_(span_type)})
 
-    def find(page: Page, first_of: list[str], all_of: list[str]) -> tuple[list, list]:
-        return (
-            [(css, (page.text(e), e.attribute("datetime"))) for css in first_of for e in page.select(css)[:1]],
-            [(css, texts) for css in all_of if (texts := [page.text(e) for e in page.select(css)])],
-        )
+    def find(page: Page, first_of: list[str], all_of: list[str]) -> tuple[list, bytes, list]:
+        firsts = [(css, (page.text(e), e.attribute("datetime"))) for css in first_of for e in page.select(css)[:1]]
+        return firsts, page.all_text, list(map(page.span, next(filter(None, map(page.select, all_of)), [])))
 
-    @F.arrow_udf("first map<string, struct<text string, datetime string>>, all map<string, array<string>>")
+    @F.arrow_udf(from_arrow_type(found_type))
     def find_texts_in_pages(pages: pa.Array, first_of: pa.Array, all_of: pa.Array) -> pa.Array:
         found = map(find, map(Page, pages.to_pylist()), first_of.to_pylist(), all_of.to_pylist())
         return pa.array(list(found), found_type)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.common import built_once, empty_to_null
+from broadsheet.functions.common import built_once, empty_to_null, let
 from broadsheet.functions.dates import ISO_MICROSECONDS
 from broadsheet.functions.markup import find_links, find_texts
 from broadsheet.operators.joins import broadcast_if_small, salted_lookup
@@ -15,6 +15,8 @@ from broadsheet.workspace import materialize
 
 PAGE_FIELDS = ("title", "author", "published_at", "category", "content")
 MIN_CONTENT_LENGTH = 50
+# Unclosed paragraphs nest and repeat each other's text. A page that would grow by more than this is broken.
+MAX_CONTENT_GROWTH_BYTES = 64 << 20
 # How many article links a crawl follows on a site, shared evenly among the site's listing pages.
 LINKS_PER_SITE = 20
 
@@ -105,6 +107,12 @@ def _matches(field: str, found: str) -> Column:
     return F.array_compact(F.transform(_setting(field), lambda selector: F.col(found)[selector]))
 
 
+def _is_oversized() -> Column:
+    """Whether the content is too large to hold, which its spans tell before any of it is built."""
+    size = F.aggregate("_found.spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.begin + 1)
+    return size - F.length("_found.text") > MAX_CONTENT_GROWTH_BYTES
+
+
 @built_once
 def _fields() -> dict[str, Column]:
     def first_text(field: str) -> Column:
@@ -112,17 +120,22 @@ def _fields() -> dict[str, Column]:
 
     date = F.get(_matches("published_at", "_found.first"), 0)
     date_text = F.when(_setting("reads_date_text"), date["text"])
+    paragraphs = F.transform("_found.spans", lambda at: F.substr("_found.text", at.begin + 1, at.end - at.begin))
     return {
         "title": first_text("title"),
         "author": first_text("author"),
         "published_at": F.coalesce(empty_to_null(date["datetime"]), empty_to_null(date_text)),
         "category": F.coalesce(first_text("category"), _setting("default_category")),
-        "content": empty_to_null(F.array_join(F.get(_matches("content", "_found.all"), 0), " ")),
+        "content": F.when(~_is_oversized(), let(F.array_join(paragraphs.cast("array<string>"), " "), empty_to_null)),
+        "is_oversized": _is_oversized(),
     }
 
 
 def page_fields(pages: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every usable article page with the fields read from it; a field that is missing or empty is null."""
+    """Every usable article page with the fields read from it; a field that is missing or empty is null.
+
+    So is the content of a page that `is_oversized`. No text is ever cut short.
+    """
     single_valued = F.array_distinct(F.concat(*[_setting(field) for field in PAGE_FIELDS if field != "content"]))
     return (
         usable_pages(pages, sites, "article")
@@ -146,6 +159,13 @@ def extract_articles(pages: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def rejected_pages(pages: DataFrame, sites: DataFrame) -> DataFrame:
+    """The usable article pages that give no article, each with the `reason`."""
+    reason = F.when(F.col("is_oversized"), "content_too_large").when(F.isnull("title"), "no_title")
+    rejected = page_fields(pages, sites).where(~F.coalesce(_is_article(), F.lit(False)))
+    return rejected.select("page_id", "source", "url", reason.otherwise("content_too_short").alias("reason"))
+
+
 def discover_links(pages: DataFrame, sites: DataFrame, links_per_site: int = LINKS_PER_SITE) -> DataFrame:
     """The distinct article urls to follow from each listing page, ranked in page order. No shuffle."""
 

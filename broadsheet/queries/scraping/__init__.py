@@ -37,6 +37,11 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return scraping.extract_articles(*read_crawl(spark, data_dir)).drop("crawl_id")
 
 
+def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched article pages that give no article, and whether they lack a title, lack text or are broken."""
+    return scraping.rejected_pages(*read_crawl(spark, data_dir))
+
+
 def discover_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article links to follow on each listing page: absolute, distinct and ranked in page order."""
     return scraping.discover_links(*read_crawl(spark, data_dir)).select("page_id", "link_rank", "source", "url")

@@ -226,3 +226,21 @@ def test_a_site_shares_its_links_among_its_listing_pages(spark):
     sites = frame(spark, "news_sites", [site("card", layout="card"), site("crumb", layout="crumb")])
     links = operators.discover_links(pages, sites, links_per_site=15)
     assert values(links.groupBy("source").count(), "source", "count") == [("card", 5), ("crumb", 15)]
+
+
+def test_a_broken_page_spoils_only_itself(spark, tmp_path):
+    good, unclosed = "x" * 99, "<article>" + "<p>one two three four five six seven eight nine ten" * 20_000
+    bodies = [f"<div class='post-content'><p>{good}</p></div>{unclosed}", unclosed, "<article><p>é</p>", unclosed[:111]]
+    fetch = {"crawl_id": 1, "source": "Herald", "page_kind": "article", "fetched_at": NOW, "http_status": 200}
+    pages = [fetch | {"page_id": n, "url": str(n), "html": f"<h1>Title</h1>{body}"} for n, body in enumerate(bodies)]
+    data = write_tables(tmp_path, fetched_pages=pages, news_sites=[site(layout="card")])
+    line = "one two three four five six seven eight nine ten"
+    articles = values(scraping.extract_articles(spark, data), "page_id", "content")
+    assert articles == [(0, good), (3, f"{line}{line} {line}")]
+    rejected = values(scraping.rejected_pages(spark, data), "page_id", "reason")
+    assert rejected == [(1, "content_too_large"), (2, "content_too_short")]
+
+
+def test_every_usable_page_is_extracted_or_rejected(spark, crawl):
+    judged = [values(query(spark, crawl), "page_id") for query in (scraping.extract_articles, scraping.rejected_pages)]
+    assert sorted(judged[0] + judged[1]) == sorted(page["page_id"] for page in usable(crawl, "article"))
