@@ -1,61 +1,85 @@
 """Discovering the subjects of the news, whatever category the editors filed them under.
 
-Articles are clustered by the direction of their keyword vectors (spherical k-means over TF-IDF). Hashing the
-keywords bounds the model's size; the keywords that describe a topic are then counted from its articles.
+Each language's articles are clustered by the direction of their keyword vectors (spherical k-means), and clusters
+that turn out alike are merged. A keyword weighs more the rarer it is and the more evenly it spreads over categories,
+so that the jargon of a section makes no topic. Starting centres are picked by a hash of the keywords and all later
+ones come from counts, so the result doesn't depend on partitioning. Only the centres, of bounded size, are collected.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.sql import DataFrame, Window
+import math
+import sys
+from collections import defaultdict
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.common import or_unknown
 from broadsheet.operators.ranking import top_rows
-from broadsheet.workspace import materialize, materialize_measured
+from broadsheet.workspace import materialize
+
+# Executors get this module's code with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOPICS = 20
 TOPIC_KEYWORDS = 10
-HASHED_KEYWORDS = 1 << 14
-PASSES = 12
-SEED = 1
+# The largest languages are clustered each by itself, and all others together.
+LANGUAGES, OTHER_LANGUAGES = 20, "other"
+CENTRE_KEYWORDS = 200
+CANDIDATES_PER_TOPIC = 10
+# The cosines from which an article is too like a starting centre to be another, and two centres are one topic.
+ALIKE_AT_START, ALIKE = 0.15, 0.5
+MIN_SPREAD = 0.1
+PASSES = 8
 NO_CLUSTER = -1
 
+# A unit vector of keyword weights.
+Centre = dict[str, float]
+
 
 def with_clusters(articles: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Add the `cluster` of each article with leading `keywords`; `NO_CLUSTER` if it has none."""
-    has_keywords = F.size("keywords") > 0
-    articles, (clusterable,) = materialize_measured(articles, F.count_if(has_keywords))
-    unplaced = articles.where(~has_keywords).withColumn("cluster", F.lit(NO_CLUSTER))
-    if not clusterable:
-        return unplaced
-
-    hashing = HashingTF(numFeatures=HASHED_KEYWORDS, binary=True, inputCol="keywords", outputCol="present")
-    hashed = hashing.transform(articles.where(has_keywords))
-    # A keyword that every article has must keep some weight, since a vector of zeros has no direction.
-    weights = IDF(inputCol="present").fit(hashed).idf + 1e-3
-    weighted = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features").transform(hashed)
-    k_means = KMeans(k=topics, distanceMeasure="cosine", maxIter=PASSES, seed=SEED, predictionCol="cluster")
-    return k_means.fit(weighted).transform(weighted).select(*unplaced.columns).union(unplaced)
+    """Add each article's `cluster` within its `language`; `NO_CLUSTER` if no topic has any of its `keywords`."""
+    articles = materialize(articles.withColumn("language", or_unknown("language")))
+    largest = articles.groupBy("language").count().orderBy(F.desc("count"), "language").take(LANGUAGES)
+    is_large = F.col("language").isin([row.language for row in largest])
+    articles = articles.withColumn("language", F.when(is_large, F.col("language")).otherwise(OTHER_LANGUAGES))
+    weights = materialize(_keyword_weights(articles))
+
+    distinct = articles.select("language", "keywords").distinct()
+    candidates = top_rows(distinct, CANDIDATES_PER_TOPIC * topics, [F.xxhash64("keywords"), "keywords"], ["language"])
+    centres = _centres(candidates.withColumnRenamed("position", "cluster"), weights, topics, ALIKE_AT_START)
+    for _ in range(PASSES):
+        before, centres = centres, _centres(articles.withColumn("cluster", _nearest(centres)), weights, topics, ALIKE)
+        if centres == before:
+            break
+    return articles.withColumn("cluster", _nearest(centres))
 
 
 def discover_topics(articles: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """One row per topic, largest first, with its most telling keywords and the categories that it spans.
+    """Up to `topics` rows per language, largest first, with the most telling keywords and the categories spanned.
 
-    Every article counts once. Those without any keyword form one more topic, which lists none.
+    Every article counts once. Those of a language that fit no topic form one more, which lists no keywords.
     """
-    clustered = materialize(with_clusters(articles.select("category", "keywords"), topics))
+    clustered = materialize(with_clusters(articles.select("language", "category", "keywords"), topics))
     sizes = (
-        clustered.groupBy("cluster", "category")
+        clustered.groupBy("language", "cluster", "category")
         .count()
-        .groupBy("cluster")
+        .groupBy("language", "cluster")
         .agg(
             F.sum("count").alias("article_count"),
             F.count("*").alias("category_count"),
             F.min_by("category", F.struct(-F.col("count"), "category")).alias("main_category"),
         )
     )
-    described = sizes.join(_telling_keywords(clustered), "cluster", "left")
-    return top_rows(described, topics + 1, [F.desc("article_count"), "keywords"]).select(
+    described = sizes.join(_telling_keywords(clustered), ["language", "cluster"], "left")
+    order = [F.desc("article_count"), "language", "cluster"]
+    return top_rows(described, (LANGUAGES + 1) * (topics + 1), order).select(
         F.col("position").alias("topic"),
+        "language",
         F.coalesce("keywords", F.array()).alias("keywords"),
         "article_count",
         "category_count",
@@ -63,14 +87,74 @@ def discover_topics(articles: DataFrame, topics: int = TOPICS) -> DataFrame:
     )
 
 
+def _keyword_uses(articles: DataFrame, by: str) -> DataFrame:
+    uses = articles.select("language", by, F.explode("keywords").alias("keyword"))
+    return uses.groupBy("language", by, "keyword").count()
+
+
+def _keyword_weights(articles: DataFrame) -> DataFrame:
+    """The `weight` of each keyword that links two or more articles of a language."""
+    sizes = articles.groupBy("language").count().collect()
+    size = F.create_map(*[F.lit(value) for row in sizes for value in row]).cast("map<string, double>")
+    count = F.col("count").cast("decimal(18, 0)")
+    uses = _keyword_uses(articles, "category").groupBy("language", "keyword")
+    totals = uses.agg(F.sum("count").alias("uses"), F.sum(count * count).cast("double").alias("squares"))
+    # The chance that two of the keyword's articles are of different categories.
+    spread = 1 - F.col("squares") / F.col("uses") / F.col("uses")
+    weight = F.log1p(size[F.col("language")] / F.col("uses")) * (MIN_SPREAD + spread)
+    return totals.where("uses > 1").select("language", "keyword", weight.alias("weight"))
+
+
+def _centres(clustered: DataFrame, weights: DataFrame, topics: int, alike: float) -> dict[str, list[Centre]]:
+    """The centres of each language's first clusters, leaving out any that is `alike` to an earlier one."""
+    uses = _keyword_uses(clustered, "cluster").where(F.col("cluster") != NO_CLUSTER)
+    sums = uses.join(weights, ["language", "keyword"]).withColumn("weight", F.col("count") * F.col("weight"))
+    leading = top_rows(sums, CENTRE_KEYWORDS, [F.desc("weight"), "keyword"], ["language", "cluster"])
+    vectors = defaultdict(lambda: defaultdict(dict))
+    for row in sorted(leading.select("language", "cluster", "keyword", "weight").collect()):
+        vectors[row.language][row.cluster][row.keyword] = row.weight
+    return {language: _unlike(clusters.values(), alike)[:topics] for language, clusters in vectors.items()}
+
+
+def _unlike(vectors: Iterable[dict[str, float]], alike: float) -> list[Centre]:
+    kept = []
+    for vector in vectors:
+        length = math.hypot(*vector.values())
+        centre = {keyword: weight / length for keyword, weight in vector.items()}
+        if all(sum(weight * other.get(keyword, 0) for keyword, weight in centre.items()) < alike for other in kept):
+            kept.append(centre)
+    return kept
+
+
+def _nearest(centres: dict[str, list[Centre]]) -> Column:
+    """The number of the centre that gives a row's `keywords` the most weight."""
+
+    @F.arrow_udf("bigint")
+    def nearest_centre(languages: pa.Array, keywords: pa.Array) -> pa.Array:
+        nearest = np.full(len(keywords), NO_CLUSTER)
+        for language, own in centres.items():
+            vocabulary = sorted(set().union(*own))
+            table = np.array([[centre.get(keyword, 0) for centre in own] for keyword in [*vocabulary, None]])
+            is_spoken = pc.equal(languages, language)
+            lists = keywords.filter(is_spoken)
+            places = pc.index_in(lists.flatten(), pa.array(vocabulary)).fill_null(len(vocabulary))
+            scores = np.zeros((len(lists), len(own)))
+            np.add.at(scores, pc.list_parent_indices(lists).to_numpy(), table[places.to_numpy()])
+            nearest[np.asarray(is_spoken)] = np.where(scores.any(axis=1), scores.argmax(axis=1), NO_CLUSTER)
+        return pa.array(nearest)
+
+    # Keeps the optimizer from copying the call into later filters.
+    return nearest_centre.asNondeterministic()("language", "keywords")
+
+
 def _telling_keywords(clustered: DataFrame) -> DataFrame:
     """The keywords that lead many of a cluster's articles and few of any other's."""
-    uses = clustered.select("cluster", F.explode("keywords").alias("keyword")).groupBy("cluster", "keyword").count()
     # A keyword has one row per cluster at most, which bounds this window.
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("keyword"))
-    scored = uses.withColumn("score", F.col("count") * share * share)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("language", "keyword"))
+    scored = _keyword_uses(clustered, "cluster").withColumn("score", F.col("count") * share * share)
+    placed = scored.where(F.col("cluster") != NO_CLUSTER)
     return (
-        top_rows(scored, TOPIC_KEYWORDS, [F.desc("score"), "keyword"], ["cluster"])
-        .groupBy("cluster")
+        top_rows(placed, TOPIC_KEYWORDS, [F.desc("score"), "keyword"], ["language", "cluster"])
+        .groupBy("language", "cluster")
         .agg(F.sort_array(F.collect_list(F.struct("position", "keyword")))["keyword"].alias("keywords"))
     )

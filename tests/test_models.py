@@ -13,6 +13,7 @@ from tests.helpers import NOW, STORY, article, assert_same_rows, expected_rows,
 GERMAN = "Der Rat der Stadt berät heute über den Haushalt und die neue Brücke am Hafen. " * 2
 MATCH = "Striker scores twice while keeper saves penalty during final match before cheering crowd. " * 2
 LATE = NOW + timedelta(days=1)
+KEYWORDED = "language string, category string, keywords array<string>"
 
 
 def usable(spark, rows):
@@ -79,20 +80,32 @@ def test_with_one_class_or_none(spark):
     assert values(both, "predicted_category") == ["Politics", "Politics"]
 
 
-def test_planted_topics_are_found_across_categories(spark):
+def test_planted_subjects_are_found_across_categories_however_the_rows_are_partitioned(spark, settings):
     draw = random.Random(1)
-    sizes = {"flood": 120, "strike": 80, "election": 60}
+
+    def some(count, language, theme):
+        return draw.sample([f"{theme} {language} {number}" for number in range(15)], count)
+
+    sizes = {("en", "flood"): 150, ("fr", "flood"): 130, ("en", "strike"): 110, ("fr", "vote"): 90, ("en", "vote"): 70}
     rows = [
-        (draw.choice(["Local", "World"]), ["said", *draw.sample([f"{subject} {n}" for n in range(12)], 8)])
-        for subject, size in sizes.items()
-        for _ in range(size)
+        (language, category, [*some(8, language, subject), *some(8, language, category), *some(4, language, "filler")])
+        for (language, subject), size in sizes.items()
+        for category in draw.choices(["Local", "World", "Business"], k=size)
     ]
-    articles = spark.createDataFrame([*rows, ("Local", [])], "category string, keywords array<string>")
-    found = values(topics.discover_topics(articles, topics=3), "topic", "keywords", "article_count", "category_count")
-    subjects = [({word.split()[0] for word in words}, count, spread) for _, words, count, spread in found]
-    assert subjects == [({"flood"}, 120, 2), ({"strike"}, 80, 2), ({"election"}, 60, 2), (set(), 1, 1)]
+    articles = spark.createDataFrame([*rows, ("fr", "Local", [])], KEYWORDED)
+
+    def discovered(partitions):
+        settings({"spark.sql.shuffle.partitions": str(partitions)})
+        return sorted(topics.discover_topics(articles.repartition(partitions)).collect())
+
+    found = discovered(3)
+    themes = [(row.language, {word.split()[0] for word in row.keywords}, row.article_count) for row in found]
+    assert themes == [*((language, {subject}, size) for (language, subject), size in sizes.items()), ("fr", set(), 1)]
+    assert [row.category_count for row in found] == [3, 3, 3, 3, 3, 1]
+    assert discovered(8) == found
 
 
-def test_equal_articles_make_one_topic(spark):
-    articles = spark.createDataFrame([("Local", ["bridge"])] * 5, "category string, keywords array<string>")
+def test_equal_articles_make_one_topic_and_none_make_none(spark):
+    articles = spark.createDataFrame([(None, "Local", ["bridge"])] * 5, KEYWORDED)
     assert values(topics.discover_topics(articles), "keywords", "article_count") == [(["bridge"], 5)]
+    assert topics.discover_topics(articles.limit(0)).isEmpty()
