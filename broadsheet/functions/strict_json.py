@@ -3,8 +3,13 @@
 `from_json` alone is forgiving: it takes single quotes and ignores whatever follows the first value. Here
 a text is decoded as the first of exactly two array elements. The second is a seal that the text can't
 imitate, since it holds the text's own hash, and the parser reaches it only if the text is one whole value.
+
+The parser would also respell fractional numbers, `12.50` as `12.5`. In the few texts that have any, they pass
+through it as strings that start with the seal, and get their own spelling back afterwards.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,37 +18,56 @@ from broadsheet.schemas import Schema, ddl
 
 # By default the parser would also refuse any string of over 20 million characters.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_RESPELLED_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+|-0)(?=\s*+[,\]}])"
+_VALUE_START = r"[:,\[]\s*+"
+# Goes on from the last match, over whole strings, to the next such number.
+_UP_TO_NUMBER = rf"""\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_VALUE_START}{_RESPELLED_NUMBER})[^"])*+{_VALUE_START})"""
 
 
 def decode_object(text: Column, members: Schema) -> Column:
     """A struct with the given members, or null unless the whole text is one JSON object."""
 
-    def unwrap(parsed: Column) -> Column:
+    def unwrap(parsed: Column, unsealed: Callable[[Column], Column]) -> Column:
         intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == _seal(text))
-        return F.when(intact, _unsealed(parsed[0]))
+        return F.when(intact, unsealed(parsed[0]))
 
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
-    return let(F.from_json(sealed, f"array<{_record_type(members)}>", _STRICT), unwrap)
+    return _decode(text, members, 0, unwrap)
 
 
 def decode_objects(text: Column, members: Schema) -> Column:
     """An array of structs with the given members, or null unless the whole text is an array of objects."""
 
-    def unwrap(parsed: Column) -> Column:
+    def unwrap(parsed: Column, unsealed: Callable[[Column], Column]) -> Column:
         intact = (F.size(parsed) == 2) & (F.get(F.get(parsed, 1), 0)["_seal"] == _seal(text))
-        return F.when(intact & F.forall(F.get(parsed, 0), Column.isNotNull), F.transform(parsed[0], _unsealed))
+        return F.when(intact & F.forall(F.get(parsed, 0), Column.isNotNull), F.transform(parsed[0], unsealed))
+
+    return _decode(text, members, 1, unwrap)
+
+
+def _decode(text: Column, members: Schema, depth: int, unwrap: Callable[..., Column]) -> Column:
+    """Parse a text whose records lie within `depth` arrays together with its seal, and `unwrap` the two."""
+    seal = _seal(text)
+    tail = F.concat(F.lit("," + "[" * depth + '{"_seal":"'), seal, F.lit('"}' + "]" * (depth + 1)))
+    parsed_type = "array<" * (depth + 1) + f"struct<{ddl(members)}, _seal string>" + ">" * (depth + 1)
+    quoted = F.regexp_replace(text, f"{_UP_TO_NUMBER}({_RESPELLED_NUMBER})", F.format_string('$1"#%s#$2"', seal))
+    marked_number = F.format_string('^#%1$s#|"#%1$s#([^"]*)"', seal)
 
-    sealed = F.concat(F.lit("["), text, F.lit(',[{"_seal":"'), _seal(text), F.lit('"}]]'))
-    return let(F.from_json(sealed, f"array<array<{_record_type(members)}>>", _STRICT), unwrap)
+    def parse(has_number: Column) -> Column:
+        def unsealed(record: Column) -> Column:
+            restored = [F.regexp_replace(record[name], marked_number, "$1").alias(name) for name in members]
+            return F.when(has_number, F.struct(*restored)).otherwise(_without_seal(record))
 
+        sealed = F.concat(F.lit("["), F.when(has_number, quoted).otherwise(text), tail)
+        reading = unsealed if keeps_spelling else _without_seal
+        return let(F.from_json(sealed, parsed_type, _STRICT), lambda parsed: unwrap(parsed, reading))
 
-def _record_type(members: Schema) -> str:
-    return f"struct<{ddl(members)}, _seal string>"
+    keeps_spelling = set(members.values()) == {"string"}
+    return let(text.rlike(_VALUE_START + _RESPELLED_NUMBER) & F.lit(keeps_spelling), parse)
 
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _unsealed(record: Column) -> Column:
+def _without_seal(record: Column) -> Column:
     return record.dropFields("_seal")

@@ -31,3 +31,16 @@ def test_an_array_of_objects_is_decoded_whole_or_not_at_all(spark):
 def test_no_text_is_too_long_to_decode(spark):
     value = F.to_json(F.struct(F.repeat(F.col("id").cast("string"), 21_000_000).alias("title")))
     assert spark.range(1).select(F.length(decode_object(value, MEMBERS)["title"])).first()[0] == 21_000_000
+
+
+def test_numbers_keep_their_spelling(spark):
+    written = ["12.50", "20260105.103000", "0.12345678901234567890123", "1e400", "-0", "-1E2", '[1.0,"2.5]",{"a":3e0}]']
+    texts = [f'{{"note": "a \\": 1.5,", "title" : {value} }}' for value in written]
+    assert [record["title"] for record in evaluate(spark, lambda text: decode_object(text, MEMBERS), texts)] == written
+    [records] = evaluate(spark, lambda text: decode_objects(text, MEMBERS), [f"[{', '.join(texts)}]"])
+    assert [record["title"] for record in records] == written
+
+
+def test_numbers_mend_no_damage_and_alter_no_string(spark):
+    texts = ['{"title": "at: 1.50,", "n": 1.5}', '{"title": 01.5}', '{"title": 1.}', '{"n": 1.5, 2.5: 1}', '{"n": 1.5,']
+    assert evaluate(spark, lambda text: decode_object(text, MEMBERS), texts) == [{"title": "at: 1.50,"}, *[None] * 4]
