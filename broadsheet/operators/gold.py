@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.common import empty_to_null, or_unknown, round_exact
 from broadsheet.operators.ranking import top_rows, with_position
 from broadsheet.schemas import GOLD
+from broadsheet.workspace import materialize
 
 COUNT_TABLES = (
     "articles_per_source",
@@ -77,17 +78,16 @@ def count_tables(
 def news_trends(articles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The busiest categories with their first titles and their sources. `articles` is read twice."""
     group = [*within, "category"]
-    categories = (
-        articles.groupBy(*group, empty_to_null("source").alias("source"))
-        .agg(F.count("*").alias("article_count"), F.min("ingest_seq").alias("first_seen"))
-        .groupBy(*group)
-        .agg(
-            F.sum("article_count").alias("article_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.sort_array(F.collect_list("source")).alias("sources"),
-        )
+    first_seen = F.min("ingest_seq").alias("ingest_seq")
+    by_source = articles.groupBy(*group, empty_to_null("source").alias("source"))
+    per_source = materialize(by_source.agg(F.count("*").alias("articles"), first_seen))
+    categories = per_source.groupBy(*group).agg(F.sum("articles").alias("article_count"), first_seen)
+    busiest = (
+        top_rows(categories, TREND_CATEGORIES, [F.desc("article_count"), "ingest_seq"], within)
+        .join(per_source.select(*group, "source"), group)
+        .groupBy(*group, "article_count", "position")
+        .agg(F.sort_array(F.collect_list("source")).alias("sources"))
     )
-    busiest = top_rows(categories, TREND_CATEGORIES, [F.desc("article_count"), "first_seen"], within)
     titles = (
         top_rows(articles.select(*group, "ingest_seq", "title"), TREND_TITLES, ["ingest_seq"], group)
         .groupBy(*group)

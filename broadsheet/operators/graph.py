@@ -10,7 +10,11 @@ A hub is a hot key on one side of each join and a single row on the other, which
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.workspace import materialize, materialize_measured
+from broadsheet.operators.joins import narrowed_to
+from broadsheet.workspace import materialize, materialize_counted, materialize_measured
+
+# The frontiers are folded into one table this often, so that the plan doesn't grow with the search.
+FRONTIERS_PER_CHECKPOINT = 16
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -59,14 +63,24 @@ def _extend(reached: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def _search(paths: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Relax weighted paths from the seeds until no node improves."""
-    best = seeds.selectExpr("node", "node as seed", "0L as hops", "true as improved")
-    # False sorts first, so an offer that merely equals what is known is no improvement.
-    nearest = F.min(F.struct("hops", "seed", "improved")).alias("nearest")
-    while True:
-        offers = _extend(best.where("improved"), paths).withColumn("improved", F.lit(True))
-        known = best.withColumn("improved", F.lit(False))
-        relaxed = known.unionByName(offers).groupBy("node").agg(nearest).select("node", "nearest.*")
-        best, (improved,) = materialize_measured(relaxed, F.count_if("improved"))
-        if not improved:
-            return best.drop("improved")
+    """Relax weighted paths from the seeds until no node improves.
+
+    A pass shuffles and stores only its frontier. The paths and the nodes reached so far are merely scanned for it.
+    """
+    frontier, size = materialize_counted(seeds.selectExpr("node", "node as seed", "0L as hops"))
+    reached, passes = frontier, 0
+    while size:
+        onward = narrowed_to(paths, frontier.selectExpr("node as anchor"), size, ["anchor"])
+        offers, size = materialize_counted(_nearest(_extend(frontier, onward)))
+        known = narrowed_to(reached, offers, size, ["node"]).selectExpr("node as known", "(hops, seed) as distance")
+        is_no_better = F.expr("node = known and (hops, seed) >= distance")
+        frontier, size = materialize_counted(offers.join(known, is_no_better, "left_anti"))
+        reached, passes = reached.unionByName(frontier), passes + 1
+        if passes % FRONTIERS_PER_CHECKPOINT == 0:
+            reached = materialize(_nearest(reached))
+    return _nearest(reached)
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    nearest = F.min(F.struct("hops", "seed")).alias("nearest")
+    return offers.groupBy("node").agg(nearest).select("node", "nearest.seed", "nearest.hops")
