@@ -9,14 +9,16 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.plans import batch_run, ingestion
+from broadsheet.plans.compaction import BronzeArchive
 from broadsheet.plans.hourly import HourlyBatches
 from broadsheet.queries.index import all_queries
+from broadsheet.session import STARTUP_SETTINGS
 from broadsheet.sources import governance, lake_objects
 from broadsheet.sources.inputs import read_table, read_text_table
 from broadsheet.sources.lake import RawLake
 from broadsheet.sources.topic import FolderTopic, KafkaTopic, Topic
 from broadsheet.sources.warehouse import Warehouse
-from broadsheet.streaming.followers import LiveCounts, LiveKeywords, warehouse_feed
+from broadsheet.streaming.followers import LiveCounts, LiveKeywords, WarehouseFeed
 from broadsheet.streaming.silver import SilverStream
 
 
@@ -49,10 +51,28 @@ def backfill(spark: SparkSession, given: Namespace) -> None:
         print(ingestion.replay_bronze(RawLake(spark, given.root), warehouse, given.at))
 
 
+def fill_languages(spark: SparkSession, given: Namespace) -> None:
+    """Fill the languages that the warehouse's facts lack from the bronze history."""
+    objects = lake_objects.read_folder(spark, given.lake or given.root)
+    print(f"Filled {ingestion.backfill_languages(objects, Warehouse(spark, given.root), given.root)} facts")
+
+
+def inventory(spark: SparkSession, given: Namespace) -> DataFrame:
+    """List the bronze files with their partition values, sizes and numbers of articles."""
+    return lake_objects.inventory(lake_objects.read_folder(spark, given.root, given.prefix), given.prefix)
+
+
+def compact(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Merge the bronze files that are new into the archive by source and month."""
+    archive = BronzeArchive(spark, given.root)
+    archive.compact(lake_objects.read_folder(spark, given.lake or given.root, given.prefix))
+    return archive.summary()
+
+
 def stream(spark: SparkSession, given: Namespace) -> None:
     """Feed silver, the live counts and keywords, and the warehouse from the topic."""
     root = given.root
-    followers = [LiveCounts(spark, root), LiveKeywords(spark, root), warehouse_feed(Warehouse(spark, root))]
+    followers = [LiveCounts(spark, root), LiveKeywords(spark, root), WarehouseFeed(Warehouse(spark, root))]
     SilverStream(spark, root).run(_topic(spark, given).stream(), followers, given.every)
 
 
@@ -88,7 +108,8 @@ _ARGUMENTS = {
     "--retries": {"type": int, "default": batch_run.RETRIES, "help": "further attempts after a failure"},
     "--first": {"type": utc_time, "help": "earliest batch time"},
     "--last": {"type": utc_time, "help": "latest batch time"},
-    "--lake": {"metavar": "FOLDER", "help": "replay this folder's bronze/ tree of JSON arrays and not the root's"},
+    "--lake": {"metavar": "FOLDER", "help": "read this folder's bronze/ tree and not the root's"},
+    "--prefix": {"default": lake_objects.BRONZE_PREFIX, "help": "touch only the files whose keys start so"},
     "--mode": {"choices": get_args(ingestion.Mode), "default": "both"},
     "--kafka": {"metavar": "SERVERS", "help": "keep the topic on Kafka and not in a folder under the root"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for messages this often, such as '1 minute'"},
@@ -100,6 +121,9 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], tuple[str
     hourly: ("data", "root", "--first", "--last", "--kafka", "--save", "--show"),
     ingest: ("data", "root", "--mode", "--kafka"),
     backfill: ("root", "--lake", "--at"),
+    fill_languages: ("root", "--lake"),
+    inventory: ("root", "--prefix", "--save", "--show"),
+    compact: ("root", "--lake", "--prefix", "--save", "--show"),
     stream: ("root", "--every", "--kafka"),
     sql: ("root", "statement", "--save", "--show"),
     query: ("name", "data", "--save", "--show"),
@@ -121,7 +145,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("broadsheet").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("broadsheet").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName("broadsheet").config(map=STARTUP_SETTINGS).getOrCreate()
     result = given.command(spark, given)
     if result is None:
         return

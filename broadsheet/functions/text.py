@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from broadsheet.functions.common import empty_to_null
+from broadsheet.functions.common import empty_to_null, let
 
 # Bodies of regex character classes. Java's \s and \w know only ASCII.
 SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
@@ -39,10 +39,15 @@ def compose_unicode(text: Column) -> Column:
     """Unicode NFC, with null as empty text.
 
     Spark has no such function but ships ICU, and calling that spares all text a trip to Python. The
-    optimizer never copies such a call, so a filter on cleaned text doesn't clean it a second time.
+    optimizer never copies such a call, so a filter on cleaned text doesn't clean it a second time. Nor does it
+    move a filter past one: rows that aren't wanted must be filtered out before they are cleaned.
     """
-    normalizer = F.lit("com.ibm.icu.text.Normalizer")
-    return F.java_method(normalizer, F.lit("compose"), F.coalesce(text, F.lit("")), F.lit(False))
+
+    def composed(value: Column) -> Column:
+        by_icu = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), value, F.lit(False))
+        return F.when(F.octet_length(value) == F.length(value), value).otherwise(by_icu)
+
+    return let(F.coalesce(text, F.lit("")), composed)
 
 
 def squeeze_space(text: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.common import or_unknown
+from broadsheet.operators.joins import salted_lookup
 
 # The stages of a full run in order, as the layer and the operation that each logs.
 STAGES = {
@@ -55,6 +56,18 @@ def run_records(events: DataFrame) -> DataFrame:
     )
 
 
+def event_counts(events: DataFrame) -> DataFrame:
+    """Per run, how many events took effect, its first start and the ends after it, and how many didn't."""
+    order = F.struct("event_at", "event_seq")
+    starts = events.where(F.col("status") == "running").groupBy("run_id").agg(F.min(order).alias("start"))
+    is_later_end = F.col("status").isin("success", "failed") & (order > F.col("start"))
+    applied = F.count_if((order == F.col("start")) | is_later_end)
+    with_start = salted_lookup(events, starts, ["run_id"], spread_by="event_seq", how="left")
+    return with_start.groupBy("run_id").agg(
+        applied.alias("applied_events"), (F.count("*") - applied).alias("unapplied_events")
+    )
+
+
 def daily_health(runs: DataFrame) -> DataFrame:
     """Outcomes per day and schedule, with the duration and volume of the successful runs."""
     status = F.col("status")

@@ -61,9 +61,13 @@ def _valid_copies(raw: DataFrame) -> DataFrame:
     return clean_fields(raw).where(reject_reason().isNull())
 
 
-def usable_articles(raw: DataFrame) -> DataFrame:
-    """Every valid copy in its silver form. Other columns pass through, and there is no shuffle."""
-    return _valid_copies(raw).withColumns(_derived_columns())
+def usable_articles(raw: DataFrame, only: Column | str = "true") -> DataFrame:
+    """Every valid copy in its silver form. Other columns pass through, and there is no shuffle.
+
+    `only` is a condition on the raw columns. Unlike a filter on the result it reaches the scan, so that the
+    other rows are never cleaned.
+    """
+    return _valid_copies(raw.where(only)).withColumns(_derived_columns())
 
 
 def first_copies(articles: DataFrame, within: Sequence[str] = ()) -> DataFrame:

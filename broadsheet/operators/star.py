@@ -72,9 +72,14 @@ def dates_of_facts(facts: DataFrame) -> DataFrame:
     return date_members(facts.select("date_id").distinct(), id_to_date(F.col("date_id")))
 
 
+def language_id() -> Column:
+    """The id of a cleaned article's `language`; that of 'unknown' for any that the dimension lacks."""
+    listed = F.nullif(F.array_position(F.lit(list(LANGUAGES)), F.col("language")), F.lit(0))
+    return F.coalesce(listed, F.lit(len(LANGUAGES)))
+
+
 def as_facts(enriched: DataFrame) -> DataFrame:
     """Give enriched articles the columns of facts, with names where source and category ids will be."""
-    listed = F.nullif(F.array_position(F.lit(list(LANGUAGES)), F.col("language")), F.lit(0))
     return enriched.withColumn("full_date", publication_day()).withColumns(
         {
             "reading_time": F.col("reading_time_min"),
@@ -83,7 +88,7 @@ def as_facts(enriched: DataFrame) -> DataFrame:
             "date_id": date_to_id(F.col("full_date")),
             "source_name": or_unknown("source"),
             "category_name": F.col("category"),
-            "language_id": F.coalesce(listed, F.lit(len(LANGUAGES))),
+            "language_id": language_id(),
         }
     )
 
@@ -105,6 +110,21 @@ def new_members(offered: DataFrame, stored: DataFrame, dimension: str) -> DataFr
     return stored.limit(0).unionByName(members, allowMissingColumns=True)
 
 
+def with_dangling_ids(facts: DataFrame, sources: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add `dangling_ids`: by column, those of a fact's ids that lead nowhere yet but that a new member may get."""
+    entries = []
+    for key, members in (("source_id", sources), ("category_id", categories)):
+        highest = members.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+        entries.append(F.when(F.col(key) > highest, F.struct(F.lit(key).alias("key"), F.col(key).alias("id"))))
+    return facts.withColumn("dangling_ids", F.map_from_entries(F.array_compact(F.array(*entries))))
+
+
+def without_dangling_ids(facts: DataFrame) -> DataFrame:
+    """Null in place of each dangling id, so that no join credits an old article to an unrelated new member."""
+    keys = ("source_id", "category_id")
+    return facts.withColumns({key: F.when(F.col("dangling_ids")[key].isNull(), F.col(key)) for key in keys})
+
+
 def ignored_articles(enriched: DataFrame, facts: DataFrame) -> DataFrame:
     """The articles whose id is stored already, with how title and length differ from the stored fact."""
     incoming = enriched.selectExpr("article_id", "title as incoming_title", "bigint(word_count) as incoming_words")
@@ -158,24 +178,26 @@ class Star:
             "language_id": self.dim_language,
             "date_id": self.dim_date,
         }
-        rows = self.fact_articles.unpivot([], list(dimensions), "reference", "id")
-        rows = rows.selectExpr("*", "1 as facts", "false as is_member")
+        marks = [name for name in self.fact_articles.columns if name == "dangling_ids"]
+        dangling = "dangling_ids[reference]" if marks else "null"
+        rows = self.fact_articles.unpivot(marks, list(dimensions), "reference", "id")
+        rows = rows.selectExpr("reference", "id", f"bigint({dangling}) as dangling", "1 as facts", "false as is_member")
         # Members join the tally as rows without facts. So does one blank row per id column, which keeps
         # all four in the result when there are no facts.
         blank = rows.sparkSession.range(0, 1, numPartitions=1)
         for key, dimension in dimensions.items():
-            rows = rows.union(dimension.selectExpr(f"'{key}'", key, "0", "true"))
-            rows = rows.union(blank.selectExpr(f"'{key}'", "null", "0", "false"))
-        ids = rows.groupBy("reference", "id").agg(
+            rows = rows.union(dimension.selectExpr(f"'{key}'", key, "null", "0", "true"))
+            rows = rows.union(blank.selectExpr(f"'{key}'", "null", "null", "0", "false"))
+        ids = rows.groupBy("reference", "id", "dangling").agg(
             F.sum("facts").alias("facts"), F.bool_or("is_member").alias("is_member")
         )
-        is_orphan = F.isnotnull("id") & ~F.col("is_member")
+        is_orphan = F.coalesce("id", "dangling").isNotNull() & ~F.col("is_member")
 
         def facts(condition: Column) -> Column:
             return F.sum(F.when(condition, F.col("facts")).otherwise(0))
 
         return ids.groupBy("reference").agg(
-            facts(F.isnull("id")).alias("null_count"),
+            facts(F.isnull("id") & ~is_orphan).alias("null_count"),
             facts(F.col("is_member")).alias("matched_count"),
             facts(is_orphan).alias("orphan_count"),
             F.count_if(is_orphan).alias("orphan_values"),

@@ -3,14 +3,16 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.folders import fit_for_folder
 from broadsheet.operators.enrichment import enrich_for_archive
 from broadsheet.schemas import ARCHIVE, SILVER, ddl
 from broadsheet.session import prepare, run_together
 from broadsheet.sources.table import Table
 
+_STORED = {**ARCHIVE, "full_source": "string"}
 AGGREGATES = {
     "articles_per_source": """
         SELECT source, count(*) AS article_count, avg(word_count) AS avg_word_count
@@ -32,19 +34,33 @@ AGGREGATES = {
 }
 
 
-def build_archive(spark: SparkSession, silver_path: str, output_folder: str, at: datetime) -> Table:
+class Archive(Table):
+    """Where `source` can't be a folder's name, the folder has a digest and the rows have it as `full_source`."""
+
+    def read(self) -> DataFrame:
+        return _with_full_source(super().read())
+
+
+def build_archive(spark: SparkSession, silver_path: str, output_folder: str, at: datetime) -> Archive:
     """Read silver JSON, add the archive's measures and replace `articles.parquet` in the output folder."""
     silver = prepare(spark).read.json(silver_path, ddl(SILVER))
     folders = ["pub_year", "pub_month", "source"]
-    archive = Table(spark, f"{output_folder}/articles.parquet", ARCHIVE, partition_by=folders, gather=True)
-    archive.replace(enrich_for_archive(silver).withColumn("transformed_at", F.lit(at)))
+    archive = Archive(spark, f"{output_folder}/articles.parquet", _STORED, partition_by=folders, gather=True)
+    source, folder = F.col("source"), fit_for_folder(F.col("source"))
+    stored = {"transformed_at": F.lit(at), "source": folder, "full_source": F.when(folder != source, source)}
+    archive.replace(enrich_for_archive(silver).withColumns(stored))
     return archive
 
 
+def _with_full_source(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("source", F.coalesce("full_source", "source")).drop("full_source")
+
+
 def export_aggregates(spark: SparkSession, articles_path: str, output_folder: str) -> dict[str, Table]:
     """Export each SQL aggregate as a JSON folder. The input is Parquet if its path says so, else JSON."""
     input_format = "parquet" if articles_path.rstrip("/").endswith(".parquet") else "json"
-    prepare(spark).read.load(articles_path, input_format, ddl(ARCHIVE)).createOrReplaceTempView("articles")
+    stored = prepare(spark).read.load(articles_path, input_format, ddl(_STORED))
+    _with_full_source(stored).createOrReplaceTempView("articles")
     results = {name: spark.sql(text) for name, text in AGGREGATES.items()}
     exports = {
         name: Table(spark, f"{output_folder}/{name}", dict(rows.dtypes), "json") for name, rows in results.items()

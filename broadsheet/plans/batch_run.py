@@ -24,7 +24,8 @@ from broadsheet.plans.layers import Layers, read_gold_folder
 from broadsheet.plans.quality_report import QualityReport
 from broadsheet.schemas import RAW_ARTICLE, SCRAPED
 from broadsheet.session import prepare, run_together
-from broadsheet.sources.governance import Catalog, LineageLog, QualityLog, RunJournal, Step
+from broadsheet.sources.governance import Catalog, LineageLog, QualityLog, Step
+from broadsheet.sources.journal import RunJournal
 from broadsheet.sources.lake import RawLake
 from broadsheet.sources.table import Table
 from broadsheet.sources.warehouse import Warehouse

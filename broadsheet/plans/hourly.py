@@ -8,7 +8,7 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
@@ -26,7 +26,7 @@ from broadsheet.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-HOURLY_LOAD = "hourly"
+HOURLY_LOAD = "hourly-"
 # A batch time takes 8 bytes, and a century has fewer hours than this.
 MAX_BROADCAST_BATCHES = 1_000_000
 
@@ -35,6 +35,11 @@ def _moment(microseconds: int) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=microseconds)
 
 
+def _load_id(batch_at: Column) -> Column:
+    """The batches of a day share a load, so that reading some batches' facts skips all other days."""
+    return F.concat(F.lit(HOURLY_LOAD), F.date_format(batch_at, "yyyy-MM-dd"))
+
+
 @dataclass(frozen=True)
 class _Backlog:
     """The unfinished batches of one call. `resuming` says that an earlier call began some of them."""
@@ -120,7 +125,7 @@ class HourlyBatches:
         scores, *_ = run_together(
             self.spark,
             lambda: materialize(quality.summary(checked, within=["batch_at"])),
-            lambda: self.warehouse.load_articles(oldest_batch_first, HOURLY_LOAD, F.col("batch_at")),
+            lambda: self.warehouse.load_articles(oldest_batch_first, _load_id(F.col("batch_at")), F.col("batch_at")),
             lambda: self._snapshot_gold(backlog, enriched),
         )
         return scores
@@ -137,19 +142,22 @@ class HourlyBatches:
 
     def _finish(self, backlog: _Backlog, scores: DataFrame) -> None:
         """Record the outcomes, which marks the batches finished. New facts are counted as they are stored."""
-        facts = self.warehouse.facts.read()
+        facts, load = self.warehouse.facts.read(), F.col("load_id")
+        of_these_days = load.between(_load_id(F.lit(backlog.first)), _load_id(F.lit(backlog.last)))
         added = (
-            backlog.rows_of(facts.where(F.col("load_id") == HOURLY_LOAD), "loaded_at")
+            backlog.rows_of(facts.where(of_these_days), "loaded_at")
             .groupBy(F.col("loaded_at").alias("batch_at"))
             .agg(F.count("*").alias("new_facts"))
         )
         scored = scores.selectExpr("batch_at", "total as silver_count", "score as quality_score")
         joined = backlog.batches.join(scored, "batch_at", "left").join(added, "batch_at", "left").fillna(0)
         is_low = F.col("quality_score") < quality.GATE_SCORE
-        figures, (new_facts, low) = materialize_measured(joined, F.sum("new_facts"), F.count_if(is_low))
+        figures, (low,) = materialize_measured(joined, F.count_if(is_low))
 
         outcomes = with_running_total(figures, "added_so_far", F.col("new_facts"), ["batch_at"])
-        total_facts = F.col("added_so_far") + (facts.count() - new_facts)
+        # What finished batches added is carried forward from their outcomes and not counted again.
+        carried = self.outcomes.read().agg(F.sum("new_facts")).first()[0] or 0
+        total_facts = F.col("added_so_far") + carried + facts.where(~load.startswith(HOURLY_LOAD)).count()
         self.outcomes.append(outcomes.withColumns({"total_facts": total_facts, "below_threshold": is_low}))
         if low:
             log.warning("%d batches scored under %d; see %s", low, quality.GATE_SCORE, self.outcomes.path)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.enrichment import enrich
+from broadsheet.operators.joins import narrowed_to
 from broadsheet.operators.silver import first_copies, usable_articles
 from broadsheet.session import run_together
 from broadsheet.sources import lake_objects
 from broadsheet.sources.lake import RawLake
 from broadsheet.sources.topic import Topic
 from broadsheet.sources.warehouse import LoadReport, Warehouse
+from broadsheet.workspace import materialize_counted
 
 Mode = Literal["batch", "streaming", "both"]
 BACKFILL = "backfill"
@@ -40,21 +42,26 @@ def ingest(raw: DataFrame, lake: RawLake, topic: Topic, mode: Mode = "both") ->
 
 
 def backfill(objects: DataFrame, warehouse: Warehouse, report_folder: str, at: datetime) -> LoadReport:
-    """Replay bronze files of one JSON array each, oldest first, and load the articles that the warehouse lacks."""
-    records = lake_objects.read_records(objects)
-    report, _ = run_together(
-        objects.sparkSession,
-        lambda: _replay(records, ["written_at", "object_key", "position"], warehouse, at),
-        lambda: lake_objects.report_unreadable(objects, report_folder),
-    )
-    return report
+    """Replay bronze files, oldest first, and load the articles that the warehouse lacks."""
+    return _replay(_history(objects, report_folder), warehouse, at)
+
+
+def backfill_languages(objects: DataFrame, warehouse: Warehouse, report_folder: str) -> int:
+    """Give each fact without a language that of its first valid copy in the bronze files; return how many got one."""
+    lacking, count = materialize_counted(warehouse.facts.read().where(F.isnull("language_id")).select("article_id"))
+    copies = narrowed_to(_history(objects, report_folder), lacking, count, ["article_id"])
+    return warehouse.fill_languages(first_copies(usable_articles(copies)))
 
 
 def replay_bronze(lake: RawLake, warehouse: Warehouse, at: datetime) -> LoadReport:
-    """`backfill` from the bronze area that this library's own runs have written."""
-    return _replay(lake.bronze.read(), ["batch_at", "ingest_seq"], warehouse, at)
+    """`backfill` from the bronze area that this library's own runs have written, in the order of their batches."""
+    return _replay(lake.bronze.read().withColumn("ingest_seq", F.struct("batch_at", "ingest_seq")), warehouse, at)
+
+
+def _history(objects: DataFrame, report_folder: str) -> DataFrame:
+    records = lake_objects.record_rows(lake_objects.parse_and_report(objects, report_folder))
+    return records.withColumn("ingest_seq", F.struct("written_at", "object_key", "position"))
 
 
-def _replay(records: DataFrame, order: list[str], warehouse: Warehouse, at: datetime) -> LoadReport:
-    raw = records.withColumn("ingest_seq", F.struct(*order))
+def _replay(raw: DataFrame, warehouse: Warehouse, at: datetime) -> LoadReport:
     return warehouse.load_articles(first_copies(enrich(usable_articles(raw))), BACKFILL, F.lit(at))

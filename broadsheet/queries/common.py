@@ -11,6 +11,7 @@ from broadsheet.operators.silver import first_copies, usable_articles
 from broadsheet.operators.star import NAMED_FACT
 from broadsheet.plans.layers import Layers
 from broadsheet.sources.inputs import read_table, read_text_table
+from broadsheet.sources.journal import RunJournal
 from broadsheet.sources.warehouse import ADOPTED, Warehouse
 from broadsheet.workspace import materialize
 
@@ -75,3 +76,8 @@ def existing_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehou
 def added_facts(warehouse: Warehouse) -> DataFrame:
     """The facts that loads have added to a warehouse, with the names of their dimension members."""
     return warehouse.star().named_facts().where(F.col("load_id") != ADOPTED).select(*NAMED_FACT)
+
+
+def reported_runs(journal: RunJournal) -> DataFrame:
+    """A journal's records, with article counts of 32 bits like those of the events in a data folder."""
+    return journal.runs.read().withColumns({name: F.col(name).cast("int") for name in ("articles_in", "articles_out")})

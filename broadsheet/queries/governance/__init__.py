@@ -1,13 +1,13 @@
 """Runs, their lineage and the data catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from broadsheet.operators import lineage, runs
-from broadsheet.queries.common import AS_OF, read_silver
+from broadsheet.queries.common import AS_OF, read_silver, reported_runs
 from broadsheet.session import run_together
-from broadsheet.sources.governance import Catalog, RunJournal
+from broadsheet.sources.governance import Catalog
 from broadsheet.sources.inputs import read_table
+from broadsheet.sources.journal import RunJournal
 from broadsheet.workspace import new_workspace
 
 
@@ -18,10 +18,8 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all start, success and failure events to a run journal and return each run's record."""
     journal = RunJournal(spark, new_workspace(spark, "journal"))
-    events = read_table(spark, data_dir, "run_events")
-    journal.apply(events)
-    counts = {name: F.col(name).cast(events.schema[name].dataType) for name in ("articles_in", "articles_out")}
-    return journal.runs.read().withColumns(counts)
+    journal.apply(read_table(spark, data_dir, "run_events"))
+    return reported_runs(journal)
 
 
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

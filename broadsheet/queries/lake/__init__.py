@@ -1,11 +1,13 @@
 """Storing raw articles in the lake and reading stored files back."""
 
+from datetime import UTC, datetime
 from functools import partial, reduce
 from typing import get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.plans.compaction import BronzeArchive
 from broadsheet.plans.ingestion import Mode, backfill, ingest
 from broadsheet.queries.common import AS_OF, added_facts, existing_warehouse
 from broadsheet.session import run_together
@@ -13,7 +15,10 @@ from broadsheet.sources import lake_objects
 from broadsheet.sources.inputs import read_table, read_text_table
 from broadsheet.sources.lake import RawLake
 from broadsheet.sources.topic import FolderTopic, decode
-from broadsheet.workspace import new_workspace
+from broadsheet.workspace import materialize, new_workspace
+
+# At midday, so that both loads of the round trip write into the same folders.
+SECOND_LOAD_FROM = datetime(2026, 1, 1, 12, tzinfo=UTC)
 
 
 def _content_chars() -> Column:
@@ -37,7 +42,7 @@ def bronze_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw history by source and day of ingestion and return what each folder then holds."""
     lake = RawLake(spark, new_workspace(spark, "bronze"))
     lake.store_bronze(read_table(spark, data_dir, "raw_articles"))
-    folders = lake.bronze.read().groupBy(*lake.bronze.partition_by)
+    folders = lake.read_bronze().groupBy(*lake.bronze.partition_by)
     return folders.agg(
         F.count("*").alias("row_count"), F.count_distinct("source").alias("source_spellings"), _content_chars()
     )
@@ -71,8 +76,26 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
 def bronze_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of the lake's bronze files. Unreadable files are reported and skipped."""
     objects = read_text_table(spark, data_dir, "lake_objects")
-    lake_objects.report_unreadable(objects, new_workspace(spark, "bronze-read"))
-    return lake_objects.read_records(objects).drop("written_at")
+    parsed = lake_objects.parse_and_report(objects, new_workspace(spark, "bronze-read"))
+    return lake_objects.record_rows(parsed).drop("written_at")
+
+
+def bronze_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw articles as bronze in two loads, then list and read the files like any others of the lake."""
+    raw, lake = read_table(spark, data_dir, "raw_articles"), RawLake(spark, new_workspace(spark, "round-trip"))
+    is_early = F.col("batch_at") < SECOND_LOAD_FROM
+    for load in (is_early, ~is_early):
+        lake.store_bronze(raw.where(load))
+    objects = materialize(lake_objects.read_folder(spark, lake.root))
+    folders = lake_objects.inventory(objects).select("object_key", *lake.bronze.partition_by)
+    return folders.join(lake_objects.read_records(objects).drop("written_at", "position"), "object_key")
+
+
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the lake's small files into an archive by source and month, and return what each group then holds."""
+    archive = BronzeArchive(spark, new_workspace(spark, "compaction"))
+    archive.compact(read_text_table(spark, data_dir, "lake_objects"))
+    return archive.summary()
 
 
 def bronze_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:

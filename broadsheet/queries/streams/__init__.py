@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.queries.common import added_facts, existing_warehouse, read_sites
+from broadsheet.operators.runs import event_counts
+from broadsheet.queries.common import added_facts, existing_warehouse, read_sites, reported_runs
 from broadsheet.schemas import ARTICLE, CLEAN_ARTICLE, MESSAGE_ORDER, MESSAGE_VALUE
 from broadsheet.sources.inputs import read_table, stream_table
+from broadsheet.sources.journal import RunJournal
 from broadsheet.sources.topic import FolderTopic, decode
 from broadsheet.streaming.consumer import Consumer, DeliveryStore
-from broadsheet.streaming.followers import LiveCounts, LiveKeywords, warehouse_feed
-from broadsheet.streaming.monitors import BronzeIntake, HourlyQuality, RouteReconciler
+from broadsheet.streaming.followers import LiveCounts, LiveKeywords, WarehouseFeed
+from broadsheet.streaming.monitors import BronzeIntake, HourlyQuality, RouteReconciler, keep_journal
 from broadsheet.streaming.producer import publish_stream
 from broadsheet.streaming.silver import SilverStream
 from broadsheet.workspace import new_workspace
@@ -87,7 +89,7 @@ def stream_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic's articles into the existing warehouse as they arrive and return the added facts."""
     root = new_workspace(spark, "live-warehouse")
     warehouse = existing_warehouse(spark, data_dir, root)
-    SilverStream(spark, root).run(_topic(spark, data_dir), [warehouse_feed(warehouse)])
+    SilverStream(spark, root).run(_topic(spark, data_dir), [WarehouseFeed(warehouse)])
     return added_facts(warehouse)
 
 
@@ -110,3 +112,13 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     reconciler = RouteReconciler(spark, new_workspace(spark, "reconcile"))
     reconciler.run(_topic(spark, data_dir))
     return reconciler.compare(read_table(spark, data_dir, "raw_articles"))
+
+
+def stream_run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the run journal current as events arrive, and return each run with how many of its events took effect."""
+    journal = RunJournal(spark, new_workspace(spark, "live-journal"))
+    keep_journal(stream_table(spark, data_dir, "run_events"), journal)
+    runs = reported_runs(journal)
+    every_run = event_counts(journal.events.read()).join(runs, "run_id", "left")
+    is_registered = F.isnotnull("status").alias("is_registered")
+    return every_run.select("run_id", is_registered, *runs.columns[1:], "applied_events", "unapplied_events")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import dashboard, star
+from broadsheet.plans.ingestion import backfill_languages
 from broadsheet.plans.layers import read_gold_folder
 from broadsheet.queries.common import (
     AS_OF,
@@ -15,7 +16,7 @@ from broadsheet.queries.common import (
     write_gold,
 )
 from broadsheet.session import run_together
-from broadsheet.sources.inputs import read_table
+from broadsheet.sources.inputs import read_table, read_text_table
 from broadsheet.sources.warehouse import ADOPTED, Warehouse
 from broadsheet.workspace import new_workspace
 
@@ -53,6 +54,17 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star().named_facts().select(*star.NAMED_FACT, (F.col("load_id") != ADOPTED).alias("is_new"))
 
 
+def warehouse_language_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the stored facts' missing languages from the bronze history, and return what became of each fact."""
+    root = new_workspace(spark, "language-backfill")
+    warehouse = existing_warehouse(spark, data_dir, root)
+    backfill_languages(read_text_table(spark, data_dir, "lake_objects"), warehouse, root)
+    before = read_table(spark, data_dir, "stored_facts").selectExpr("article_id", "language_id as stored_id")
+    outcome = F.when(F.isnotnull("stored_id"), "kept").when(F.isnull("language_id"), "no_text").otherwise("filled")
+    facts = warehouse.facts.read().join(before, "article_id")
+    return facts.select("article_id", "title", "language_id", "loaded_at", outcome.alias("outcome"))
+
+
 def warehouse_ignored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that a load would ignore as already stored, and how they differ from the stored ones."""
     return star.ignored_articles(read_enriched(spark, data_dir), read_table(spark, data_dir, "stored_facts"))
@@ -91,10 +103,10 @@ def gold_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     layers, _ = run_together(
         spark,
         lambda: write_gold(spark, data_dir, root),
-        lambda: warehouse.snapshots.append(read_table(spark, data_dir, "gold_snapshots")),
+        lambda: warehouse.adopt_snapshots(read_table(spark, data_dir, "gold_snapshots")),
     )
     warehouse.load_snapshots(read_gold_folder(spark, layers.gold_folder))
-    return warehouse.snapshots.read()
+    return warehouse.snapshots.read().drop("computed_day")
 
 
 def _stored_star(spark: SparkSession, data_dir: str) -> star.Star:

@@ -15,12 +15,17 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # A Python worker needs several times its batch of text in memory, and smaller batches are no slower.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
+    # JSON with a repeated key is still JSON, and by default Spark would drop the whole value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember every article id they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# These can be set only before Spark starts. Without the second, an endless stream's checkpoints pile up for ever.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+MAX_STEPS_AT_ONCE = 32
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -46,6 +51,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If steps fail, the others still finish and the first error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

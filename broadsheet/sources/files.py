@@ -1,4 +1,7 @@
-"""Questions about paths, answered by whichever Hadoop file system holds them."""
+"""Questions about paths, answered by whichever Hadoop file system holds them, and bookmarks kept there."""
+
+from contextlib import closing
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +46,24 @@ def is_smaller_than(spark: SparkSession, path: str, size: int, file_cost: int) -
             elif length := entry.getLen():
                 size -= length + file_cost
     return size > 0
+
+
+@dataclass(frozen=True)
+class Bookmark:
+    """One number in a file of its own. It reads as None unless it was written to the end."""
+
+    spark: SparkSession
+    path: str
+
+    def get(self) -> int | None:
+        file_system, located = _locate(self.spark, self.path)
+        if not file_system.exists(located) or not file_system.getFileStatus(located).getLen():
+            return None
+        with closing(file_system.open(located)) as stream:
+            return stream.readLong()
+
+    def set(self, number: int | None) -> None:
+        file_system, located = _locate(self.spark, self.path)
+        with closing(file_system.create(located, True)) as stream:
+            if number is not None:
+                stream.writeLong(number)

@@ -1,7 +1,6 @@
-"""The governance tables: run journal, lineage, quality log and data catalog."""
+"""The governance tables beside the run journal: lineage, quality log and data catalog."""
 
 import json
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -12,44 +11,13 @@ from pyspark.sql import functions as F
 from broadsheet import schemas
 from broadsheet.operators.lineage import run_steps
 from broadsheet.operators.quality_history import latest_entries
-from broadsheet.operators.runs import MAX_ERROR_LENGTH, STAGES, run_records
+from broadsheet.operators.runs import STAGES
 from broadsheet.session import prepare
+from broadsheet.sources.journal import RunJournal
 from broadsheet.sources.table import Table
 from broadsheet.workspace import materialize
 
 
-class RunJournal:
-    """Events are only appended; `runs` holds one record per run and can always be rebuilt from them."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.events = Table(prepare(spark), f"{root}/governance/run_events", schemas.RUN_EVENT)
-        self.runs = Table(spark, f"{root}/governance/pipeline_runs", schemas.RUN)
-
-    def apply(self, events: DataFrame) -> None:
-        """Add events, in any order, and bring the stored records up to date."""
-        self.events.append(events)
-        self.runs.replace(run_records(self.events.read()))
-
-    def knows(self, run_id: str) -> bool:
-        """Whether the run has been attempted before."""
-        return not self.events.read().where(F.col("run_id") == run_id).isEmpty()
-
-    def start(self, run_id: str, dag_id: str) -> None:
-        """Register a run under its schedule's name. Starting it again leaves its record as it is."""
-        self._record(run_id, "running", dag_id=dag_id)
-
-    def succeed(self, run_id: str, articles_in: int, articles_out: int, notes: str) -> None:
-        self._record(run_id, "success", articles_in=articles_in, articles_out=articles_out, notes=notes)
-
-    def fail(self, run_id: str, error: BaseException) -> None:
-        """Mark a run failed, with the start of the error as its notes."""
-        self._record(run_id, "failed", notes=str(error)[:MAX_ERROR_LENGTH])
-
-    def _record(self, run_id: str, status: str, **values: object) -> None:
-        event = {"event_seq": time.time_ns(), "run_id": run_id, "event_at": datetime.now(UTC), "status": status}
-        self.apply(self.events.literal_rows([event | values]))
-
-
 @dataclass(frozen=True)
 class Step:
     """What one stage of a run read and wrote."""

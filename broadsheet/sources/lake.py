@@ -1,15 +1,14 @@
 """The raw lake that jobs write: batches as they arrived, in JSON lines, by hour and by source and day."""
 
 import logging
-from urllib.parse import unquote
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.common import empty_to_null, or_unknown
+from broadsheet.functions.folders import escaped, fit_for_folder, source_folder
 from broadsheet.schemas import RAW_ARTICLE, Schema
 from broadsheet.session import prepare
-from broadsheet.sources import files
 from broadsheet.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -21,7 +20,7 @@ class RawLake:
     """Both areas only ever grow. Pass `resume` after a write that may have stored part of the batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = prepare(spark)
+        self.spark, self.root = prepare(spark), root
         self.landing = self._area(f"{root}/landing", {**_DAY, "hour": "int"})
         self.bronze = self._area(f"{root}/bronze", {"source_folder": "string", **_DAY})
 
@@ -29,16 +28,22 @@ class RawLake:
         return Table(self.spark, path, {**RAW_ARTICLE, **folders}, "json", list(folders), gather=True)
 
     def land(self, raw: DataFrame, resume: bool = False) -> str:
-        """Store raw articles under the hour of their batch and return the landing path."""
-        self._store(self.landing, raw.withColumn("hour", F.hour("batch_at")), resume)
+        """Store raw articles under the hour of their batch and return the landing path. One hour needs no shuffle."""
+        hour = F.date_trunc("hour", "batch_at")
+        area = replace(self.landing, gather=bool(raw.agg(F.min(hour) != F.max(hour)).first()[0]))
+        self._store(area, raw.withColumn("hour", F.hour("batch_at")), resume)
         return self.landing.path
 
-    def store_bronze(self, raw: DataFrame, resume: bool = False) -> dict[str, str]:
-        """Store raw articles under their source and the day of their batch; return each source's path."""
-        folder = or_unknown(empty_to_null(F.translate("source", " ", "_")))
-        self._store(self.bronze, raw.withColumn("source_folder", folder), resume)
-        names = files.names_in(self.spark, self.bronze.path)
-        return {unquote(name.partition("=")[2]): f"{self.bronze.path}/{name}" for name in names if "=" in name}
+    def store_bronze(self, raw: DataFrame, resume: bool = False) -> DataFrame:
+        """Store raw articles under their source and the day of their batch; return their sources' paths."""
+        folder = source_folder(F.col("source"))
+        self._store(self.bronze, raw.withColumn("source_folder", fit_for_folder(folder)), resume)
+        path = F.concat(F.lit(f"{self.bronze.path}/source_folder="), escaped(fit_for_folder(F.col("source_folder"))))
+        return raw.select(folder.alias("source_folder")).distinct().withColumn("path", path)
+
+    def read_bronze(self) -> DataFrame:
+        """The stored articles with their folders' values, in full even where a folder's name is a digest."""
+        return self.bronze.read().withColumn("source_folder", source_folder(F.col("source")))
 
     def _store(self, area: Table, raw: DataFrame, resume: bool) -> None:
         rows = raw.withColumns({"year": F.year("batch_at"), "month": F.month("batch_at"), "day": F.day("batch_at")})

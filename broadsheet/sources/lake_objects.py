@@ -1,105 +1,127 @@
-"""Bronze files that hold one JSON array of articles each, as rows of `object_key`, `written_at` and `body`."""
+"""The files of the bronze lake as rows of `object_key`, `written_at` and `body`, and the articles in them.
+
+A file holds one JSON array of articles. Those that `RawLake` wrote, which are known by their keys, hold one article
+per line. Either kind is read whole or not at all.
+"""
 
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.common import let
+from broadsheet.functions.folders import DIGEST_MARK, source_folder, unescaped
 from broadsheet.functions.strict_json import decode_objects
-from broadsheet.schemas import ARTICLE
-from broadsheet.session import prepare
+from broadsheet.schemas import ARTICLE, Schema
 from broadsheet.sources import files
 from broadsheet.sources.inputs import file_stream
+from broadsheet.sources.listing import list_files, with_bodies
 from broadsheet.sources.table import Table
+from broadsheet.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 BRONZE_PREFIX = "bronze/"
 UNREADABLE_FILE = {"object_key": "string", "written_at": "timestamp", "size_bytes": "bigint", "problem": "string"}
 _WHOLE_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_OWN_KEY = r"^bronze/source_folder=([^/]+)/year=\d+/month=\d+/day=\d+/part-\d+-[0-9a-f-]{36}\.c\d+\.json\z"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files at any depth of a folder as objects, keyed by their path inside it."""
-    found = prepare(spark).read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _as_objects(found, folder)
+def read_folder(spark: SparkSession, folder: str, prefix: str = BRONZE_PREFIX) -> DataFrame:
+    """Every file of a folder whose key, the path inside it, starts with the prefix. No other is touched."""
+    return with_bodies(list_files(spark, folder, prefix), folder)
 
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_folder` as a stream of the files that land in it."""
-    found = file_stream(spark, _WHOLE_FILE).load(folder, "binaryFile", recursiveFileLookup=True)
-    return _as_objects(found, folder)
+def read_object(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """The file with exactly this key; no rows if there is none."""
+    return with_bodies(list_files(spark, folder, key).where(F.col("object_key") == key), folder)
 
 
-def _as_objects(found: DataFrame, folder: str) -> DataFrame:
-    root = files.qualified(found.sparkSession, folder)
+def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that land under `bronze/`, as a stream. Spark leaves out names that start with `_` or `.`."""
+    found = file_stream(spark, _WHOLE_FILE).load(f"{folder}/{BRONZE_PREFIX}", "binaryFile", recursiveFileLookup=True)
     return found.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+        F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2)).alias("object_key"),
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
-def with_records(objects: DataFrame, prefix: str = BRONZE_PREFIX) -> DataFrame:
-    """The JSON files under a key prefix with their `records`, which is null for an unreadable file."""
-    key = F.col("object_key")
-    return objects.where(key.startswith(prefix) & key.endswith(".json")).withColumn(
-        "records", decode_objects(F.col("body"), ARTICLE)
+def with_records(objects: DataFrame, prefix: str = BRONZE_PREFIX, members: Schema = ARTICLE) -> DataFrame:
+    """The JSON files under a key prefix with their `records` in place of the body, or else with their `problem`."""
+    key, body = F.col("object_key"), F.col("body")
+    problem = (
+        F.when(F.isnotnull("records"), None)
+        .when(body.isNull(), "missing")
+        .when(~body.rlike(r"\S"), "empty")
+        .when(~body.rlike(r"^\s*\[") & ~key.rlike(_OWN_KEY), "not_an_array")
+        .otherwise("malformed")
     )
+    parsed = objects.where(key.startswith(prefix) & key.endswith(".json")).withColumn("records", _records(members))
+    return parsed.select("object_key", "written_at", _size(), "records", problem.alias("problem"))
 
 
-def read_records(objects: DataFrame, prefix: str = BRONZE_PREFIX) -> DataFrame:
-    """One row per article of each readable file, with its `position` there. A damaged file gives none."""
+def record_rows(parsed: DataFrame) -> DataFrame:
+    """One row per article of each file `with_records`, with its `position` there. A damaged file gives none."""
     # After a plain explode Spark would add a filter of its own, which parses every file a second time.
     placed = F.posexplode_outer("records").alias("place", "record")
     return (
-        with_records(objects, prefix)
-        .select("object_key", "written_at", placed)
+        parsed.select("object_key", "written_at", placed)
         .where(F.isnotnull("place"))
         .selectExpr("object_key", "written_at", "place + 1 as position", *[f"record.{name}" for name in ARTICLE])
     )
 
 
-def _article_count() -> Column:
-    records = decode_objects(F.col("body"), {"article_id": "string"})
-    return F.array_size(records)
+def read_records(objects: DataFrame, prefix: str = BRONZE_PREFIX) -> DataFrame:
+    """The `record_rows` of the files under a key prefix."""
+    return record_rows(with_records(objects, prefix))
 
 
 def unreadable_files(objects: DataFrame, prefix: str = BRONZE_PREFIX) -> DataFrame:
     """The files that `read_records` skips, and what is wrong with each."""
-    body = F.col("body")
-    problem = (
-        F.when(body.isNull(), "missing")
-        .when(~body.rlike(r"\S"), "empty")
-        .when(~body.rlike(r"^\s*\["), "not_an_array")
-        .otherwise("malformed")
-    )
-    size = F.octet_length(body).cast("bigint")
-    unreadable = with_records(objects, prefix).where(_article_count().isNull())
-    return unreadable.select("object_key", "written_at", size.alias("size_bytes"), problem.alias("problem"))
+    judged = with_records(objects, prefix, {"article_id": "string"})
+    # Unlike a filter, this isn't copied below the parse.
+    return judged.withColumn("problem", F.explode(F.array_compact(F.array("problem")))).select(*UNREADABLE_FILE)
 
 
-def report_unreadable(objects: DataFrame, folder: str, prefix: str = BRONZE_PREFIX) -> Table:
-    """Write the list of unreadable files and warn if there are any."""
+def parse_and_report(objects: DataFrame, folder: str, prefix: str = BRONZE_PREFIX) -> DataFrame:
+    """The files `with_records`, parsed once. The unreadable ones are listed in the folder, with a warning."""
+    parsed = materialize(with_records(objects, prefix))
     table = Table(objects.sparkSession, f"{folder}/unreadable_files", UNREADABLE_FILE, gather=True)
-    if count := table.replace(unreadable_files(objects, prefix)):
+    if count := table.replace(parsed.where(F.isnotnull("problem"))):
         log.warning("Skipping %d unreadable files, listed in %s", count, table.path)
-    return table
+    return parsed
+
+
+def folder_values(first_source: Column) -> dict[str, Column]:
+    """The partition values in `object_key`. Where a name is only a digest, a record's source tells the value."""
+
+    def segment(pattern: str) -> Column:
+        return F.get(F.regexp_extract_all("object_key", F.lit(pattern)), 0)
+
+    def number(name: str) -> Column:
+        return F.regexp_extract(segment(f"(?:^|/){name}=([^/]*)"), r"^\d{1,4}\z", 0).try_cast("int")
+
+    own = segment(_OWN_KEY)
+    spelled_out = F.when(own.startswith(DIGEST_MARK) & first_source.isNotNull(), source_folder(first_source))
+    source = F.coalesce(spelled_out, unescaped(own), segment("(?:^|/)source=([^/]*)"))
+    return {"source_folder": source} | {name: number(name) for name in ("year", "month", "day", "hour")}
 
 
 def inventory(objects: DataFrame, prefix: str = BRONZE_PREFIX) -> DataFrame:
     """Every object under a key prefix with its partition values, its size and how many articles it holds."""
+    parsed = objects.where(F.col("object_key").startswith(prefix)).withColumn("records", _records({"source": "string"}))
+    folders = [value.alias(name) for name, value in folder_values(F.get("records.source", 0)).items()]
+    return parsed.select("object_key", *folders, _size(), F.array_size("records").alias("article_count"))
 
-    def segment(name: str) -> Column:
-        return F.get(F.regexp_extract_all("object_key", F.lit(f"(?:^|/){name}=([^/]*)")), 0)
 
-    def number(name: str) -> Column:
-        return F.regexp_extract(segment(name), r"^\d{1,4}\z", 0).try_cast("int").alias(name)
-
-    return objects.where(F.col("object_key").startswith(prefix)).select(
-        "object_key",
-        segment("source").alias("source_folder"),
-        *map(number, ("year", "month", "day", "hour")),
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        _article_count().alias("article_count"),
-    )
+def _size() -> Column:
+    return F.octet_length("body").cast("bigint").alias("size_bytes")
+
+
+def _records(members: Schema) -> Column:
+    body = F.col("body")
+    # A line break within a value is always escaped, so those in the body part the records.
+    as_array = F.concat(F.lit("["), F.replace(F.btrim(body, F.lit("\n")), F.lit("\n"), F.lit(",")), F.lit("]"))
+    has_lines = F.col("object_key").rlike(_OWN_KEY) & body.startswith("{")
+    return let(F.when(has_lines, as_array).otherwise(body), lambda text: decode_objects(text, members))

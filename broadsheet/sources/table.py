@@ -103,3 +103,41 @@ class Table:
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.save(self.path, self.format, mode, list(self.partition_by) or None, **options)
         return written.get["rows"]
+
+
+class RewritableTable(Table):
+    """A partitioned table in which partitions can be rewritten from their own rows, all or nothing.
+
+    The new rows are first stored beside the table, and a bookmark then makes them count. From that moment `read`
+    takes those partitions from there until they are in place. Call `finish_rewrite` before any other write.
+    """
+
+    @property
+    def _staged(self) -> Table:
+        return Table(self.spark, f"{self.path}.rewrite/rows", self.schema, self.format)
+
+    @property
+    def _staged_rows(self) -> files.Bookmark:
+        return files.Bookmark(self.spark, f"{self.path}.rewrite/pending")
+
+    def read(self) -> DataFrame:
+        stored = super().read()
+        if not self._staged_rows.get():
+            return stored
+        staged, partition = self._staged.read(), F.struct(*self.partition_by)
+        rewritten = staged.select(partition.alias("_partition")).distinct()
+        return stored.join(rewritten, partition == F.col("_partition"), "left_anti").unionByName(staged)
+
+    def rewrite_partitions(self, rows: DataFrame) -> int:
+        """`replace_partitions` for rows that may come from those very partitions."""
+        count = self._staged.replace(rows)
+        self._staged_rows.set(count)
+        self.finish_rewrite()
+        return count
+
+    def finish_rewrite(self) -> None:
+        """Put the rows of an interrupted rewrite in place, if there was one."""
+        if self._staged_rows.get():
+            self.replace_partitions(self._staged.read())
+            self._staged_rows.set(None)
+            self._staged.replace(self.literal_rows([]))

@@ -7,23 +7,30 @@ makes a load safe to repeat, whether it finished or not. One job at a time may w
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet import schemas
+from broadsheet.functions.dates import date_to_id, id_to_date
 from broadsheet.operators import gold, star
-from broadsheet.operators.joins import without_stored
+from broadsheet.operators.joins import broadcast_if_small, without_stored
 from broadsheet.operators.silver import first_copies
 from broadsheet.session import prepare, run_together
-from broadsheet.sources.table import Table
+from broadsheet.sources.table import RewritableTable, Table
 from broadsheet.workspace import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
 ADOPTED = "adopted"
 SNAPSHOT_TABLES = ("articles_per_source", "articles_per_day", "articles_per_category", "top_keywords", "news_trends")
+# Facts without a date, or with one this far from their scrape, share a month of their own. Otherwise each load's
+# few stray dates would leave tiny files in dozens of months.
+MAX_DAYS_FROM_SCRAPE = 31
+STRAY_MONTH = 0
+_SNAPSHOT_KEY = ["gold_table", "entity", "computed_at"]
 
 
 @dataclass(frozen=True)
@@ -35,24 +42,40 @@ class LoadReport:
 
 
 class Warehouse:
-    """Facts lie in one partition per `load_id`, so a load can be told apart, and redone, on its own."""
+    """Facts lie in partitions by `load_id`, so a load can be redone on its own, and by `pub_month` (YYYYMM).
+
+    The gold history lies in partitions by `computed_day`, which is null for a history that was adopted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.path = f"{root}/warehouse"
-        fact_schema = {**schemas.FACT, "load_id": "string"}
-        self.facts = Table(spark, f"{self.path}/fact_articles", fact_schema, partition_by=["load_id"])
+        fact = {**schemas.FACT, "dangling_ids": "map<string, bigint>", "load_id": "string", "pub_month": "int"}
+        self.facts = RewritableTable(spark, f"{self.path}/fact_articles", fact, partition_by=["load_id", "pub_month"])
         self.sources = Table(spark, f"{self.path}/dim_source", schemas.DIM_SOURCE)
         self.categories = Table(spark, f"{self.path}/dim_category", schemas.DIM_CATEGORY)
         self.dates = Table(spark, f"{self.path}/dim_date", schemas.DIM_DATE)
         self.languages = Table(spark, f"{self.path}/dim_language", schemas.DIM_LANGUAGE)
-        self.snapshots = Table(spark, f"{self.path}/gold_snapshots", schemas.GOLD_SNAPSHOT)
+        snapshot = {**schemas.GOLD_SNAPSHOT, "computed_day": "date"}
+        self.snapshots = Table(spark, f"{self.path}/gold_snapshots", snapshot, partition_by=["computed_day"])
         self.named_dimensions = {"source": self.sources, "category": self.categories}
 
     def star(self) -> star.Star:
         """The facts and dimensions as they are stored now."""
-        tables = (self.facts, self.sources, self.categories, self.dates, self.languages)
-        return star.Star(*[table.read() for table in tables])
+        dimensions = (self.sources, self.categories, self.dates, self.languages)
+        return star.Star(star.without_dangling_ids(self.facts.read()), *[table.read() for table in dimensions])
+
+    def facts_published(self, first: date, last: date) -> DataFrame:
+        """The facts of the articles published from one day to another, read from those months alone."""
+        first_id, last_id = date_to_id(F.lit(first)), date_to_id(F.lit(last))
+        month = F.col("pub_month")
+        in_months = month.between(_month_of(first_id), _month_of(last_id)) | (month == STRAY_MONTH)
+        return self.star().fact_articles.where(in_months & F.col("date_id").between(first_id, last_id))
+
+    def snapshots_of_days(self, first: date, last: date) -> DataFrame:
+        """The gold history computed from one day to another, read from those days alone."""
+        on_days = F.col("computed_day").between(first, last) | F.isnull("computed_day")
+        return self.snapshots.read().where(on_days & F.to_date("computed_at").between(first, last))
 
     def sql(self, text: str, **parameters: object) -> DataFrame:
         """Run SQL over the star's tables and views, and over each gold table's history as `gold_<table>`."""
@@ -63,14 +86,20 @@ class Warehouse:
 
     def adopt(self, facts: DataFrame, sources: DataFrame, categories: DataFrame) -> None:
         """Take over the tables of an existing warehouse as they are, ids included."""
+        self.facts.finish_rewrite()
+        marked = star.with_dangling_ids(facts, sources, categories).withColumn("load_id", F.lit(ADOPTED))
         run_together(
             self.spark,
-            lambda: self.facts.insert_missing(facts.withColumn("load_id", F.lit(ADOPTED)), ["article_id"]),
+            lambda: self.facts.insert_missing(_with_month(marked), ["article_id"]),
             lambda: self.sources.insert_missing(sources, ["source_id"]),
             lambda: self.categories.insert_missing(categories, ["category_id"]),
             lambda: self.dates.insert_missing(star.dates_of_facts(facts), ["date_id"]),
         )
 
+    def adopt_snapshots(self, snapshots: DataFrame) -> None:
+        """Take over an existing gold history as it is."""
+        self.snapshots.insert_missing(snapshots.withColumn("computed_day", F.lit(None)), _SNAPSHOT_KEY)
+
     def merge_names(self, dimension: str, offered: DataFrame) -> DataFrame:
         """Add unseen names to the `source` or `category` dimension and return all its members."""
         table = self.named_dimensions[dimension]
@@ -83,8 +112,9 @@ class Warehouse:
         _add_members(self.dates, materialize(unseen))
         return self.dates.read()
 
-    def load_articles(self, enriched: DataFrame, load_id: str, loaded_at: Column) -> LoadReport:
+    def load_articles(self, enriched: DataFrame, load_id: Column | str, loaded_at: Column) -> LoadReport:
         """Insert the first copy of every article whose id isn't stored. Stored facts never change."""
+        self.facts.finish_rewrite()
         stamped = enriched.withColumns({"load_id": F.lit(load_id), "loaded_at": loaded_at})
         offered, facts = self._new_facts(stamped, self.facts.read())
         report = LoadReport(offered, self.facts.append(facts))
@@ -96,17 +126,47 @@ class Warehouse:
 
         Articles that any other load has stored are ignored, as always.
         """
+        self.facts.finish_rewrite()
         offered, facts = self._new_facts(enriched, self.facts.read().where(~F.col("load_id").isin(*load_ids)))
-        return LoadReport(offered, self.facts.replace_partitions(facts))
+        if self.facts.read_partitions(load_ids).isEmpty():
+            return LoadReport(offered, self.facts.append(facts))
+
+        # A load is replaced with all its months, since a fact may have left one of them empty.
+        facts = materialize(facts)
+        columns = {name: kind for name, kind in self.facts.schema.items() if name != "load_id"}
+
+        def replace(load_id: str) -> int:
+            load = Table(self.spark, f"{self.facts.path}/load_id={load_id}", columns, partition_by=["pub_month"])
+            return load.replace(facts.where(F.col("load_id") == load_id))
+
+        return LoadReport(offered, sum(run_together(self.spark, *[partial(replace, load) for load in load_ids])))
+
+    def fill_languages(self, articles: DataFrame) -> int:
+        """Give the facts without a language that of their cleaned article, and return how many got one.
+
+        Only partitions with such facts are rewritten, and an interruption leaves every fact readable, once.
+        """
+        self.facts.finish_rewrite()
+        facts, folders = self.facts.read(), list(self.facts.partition_by)
+        found = articles.select("article_id", star.language_id().alias("found_id"))
+        lacking = facts.where(F.isnull("language_id")).select("article_id", *folders)
+        fills, count = materialize_counted(lacking.join(found, "article_id"))
+        self._seed_languages()
+        if count:
+            touched = facts.join(broadcast_if_small(fills.select(*folders).distinct()), folders, "left_semi")
+            filled = touched.join(fills.drop(*folders), "article_id", "left")
+            self.facts.rewrite_partitions(filled.withColumn("language_id", F.coalesce("language_id", "found_id")))
+        return count
 
     def load_snapshots(self, tables: Mapping[str, DataFrame], kept: Collection[str] = SNAPSHOT_TABLES) -> int:
         """Append the `kept` ones of some stamped gold tables to the history, skipping rows that it has."""
         entities = [gold.as_entities(name, table) for name, table in tables.items() if name in kept]
         if not entities:
             return 0
-        rows, count = materialize_counted(reduce(DataFrame.unionByName, entities).hint("rebalance"))
-        key = ["gold_table", "entity", "computed_at"]
-        return self.snapshots.append(without_stored(rows, count, self.snapshots.read(), key))
+        rows = reduce(DataFrame.unionByName, entities).withColumn("computed_day", F.to_date("computed_at"))
+        measures = F.count("*"), F.min("computed_day"), F.max("computed_day")
+        rows, (count, *days) = materialize_measured(rows.hint("rebalance"), *measures)
+        return self.snapshots.append(without_stored(rows, count, self.snapshots_of_days(*days), _SNAPSHOT_KEY))
 
     def _new_facts(self, enriched: DataFrame, stored: DataFrame) -> tuple[int, DataFrame]:
         """Store the dimension members that the articles need; only then give the facts that `stored` lacks."""
@@ -122,7 +182,8 @@ class Warehouse:
             self.snapshots.create,
         )
         unseen = without_stored(offered.where(F.isnotnull("article_id")), count, stored, ["article_id"])
-        return count, first_copies(unseen).join(source_ids, "source_name").join(category_ids, "category_name")
+        facts = first_copies(unseen).join(source_ids, "source_name").join(category_ids, "category_name")
+        return count, _with_month(facts).withColumn("dangling_ids", F.lit(None))
 
     def _seed_languages(self) -> None:
         if not self.languages.is_committed():
@@ -135,6 +196,15 @@ class Warehouse:
         return materialize(self.merge_names(dimension, offered).groupBy(name).agg(F.min(key).alias(key)))
 
 
+def _month_of(date_id: Column) -> Column:
+    return (date_id / 100).cast("int")
+
+
+def _with_month(facts: DataFrame) -> DataFrame:
+    is_timely = F.abs(F.date_diff("scraped_at", id_to_date(F.col("date_id")))) <= MAX_DAYS_FROM_SCRAPE
+    return facts.withColumn("pub_month", F.when(is_timely, _month_of(F.col("date_id"))).otherwise(STRAY_MONTH))
+
+
 def _add_members(dimension: Table, members: DataFrame) -> None:
     """Append materialized members. Most loads bring none, and appending none would still leave a file."""
     if not dimension.exists() or not members.isEmpty():

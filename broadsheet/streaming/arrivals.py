@@ -34,18 +34,19 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return _track(stream, stream.columns).where("_first = _last").select(*stream.columns, "load_id")
 
 
-def earliest_messages(articles: DataFrame) -> DataFrame:
-    """Name the earliest message of each article id, in the micro-batch that brings that message.
+def earliest_messages(articles: DataFrame, buckets: int) -> DataFrame:
+    """Name the earliest message of each article id, with its `intake`, in the micro-batch that brings that message.
 
     Partitions advance unevenly, so a later micro-batch may bring an earlier message, which then `displaces`
-    the one named before. The `load_id` always stays that of the micro-batch that first saw the id.
+    the one named before. The `load_id` always stays that of the micro-batch that first saw the id, followed by
+    the id's bucket.
     """
-    seen = _track(articles, ["article_id"], F.min(F.struct(*MESSAGE_ORDER, "_stamp")).alias("earliest"))
+    seen = _track(articles, ["article_id"], F.min(F.struct(*MESSAGE_ORDER, "_stamp", "intake")).alias("earliest"))
     return seen.where("earliest._stamp = _last").selectExpr(
-        *[f"earliest.{name}" for name in MESSAGE_ORDER],
+        *[f"earliest.{name}" for name in (*MESSAGE_ORDER, "intake")],
         "article_id as chosen_for",
         "_first != _last as displaces",
-        "load_id",
+        f"concat(load_id, '-', pmod(xxhash64(article_id), {buckets})) as load_id",
     )
 
 

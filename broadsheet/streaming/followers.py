@@ -1,6 +1,6 @@
 """Tables that follow the streamed silver table: gold counts, the keyword ranking and the warehouse."""
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,42 +10,46 @@ from broadsheet.operators.enrichment import enrich
 from broadsheet.schemas import MESSAGE_ORDER, Schema, ddl
 from broadsheet.sources.table import Table
 from broadsheet.sources.warehouse import Warehouse
-from broadsheet.streaming.arrivals import table_by_load
 from broadsheet.streaming.silver import Follower, SilverUpdate
 from broadsheet.streaming.totals import RunningTotals
 
 
-class LiveAggregate(ABC):
-    """An aggregate of all streamed articles, kept up to date in the table `current`.
-
-    A new load's tally is added to the running totals. Each load's tally is also stored, so that the rare
-    change to an earlier load sums the tallies again without reading any other load's articles.
-    """
+class LiveAggregate(Follower):
+    """An aggregate of all streamed articles in the table `current`. Added ones count for it, displaced ones against."""
 
     def __init__(self, spark: SparkSession, folder: str, tally_schema: Schema, schema: Schema):
+        super().__init__(spark, folder)
         self.current = Table(spark, f"{folder}/current", schema)
-        self._per_load = table_by_load(spark, f"{folder}/per_load", tally_schema)
         self._totals = RunningTotals(spark, folder, tally_schema, self.combine)
 
     @abstractmethod
-    def tally(self, articles: DataFrame) -> DataFrame:
-        """The figures of each `load_id`; every load must give at least one row."""
+    def tally(self, articles: DataFrame, sign: int) -> DataFrame:
+        """The figures of articles that come, with the sign 1, or that go, with -1."""
 
     @abstractmethod
     def combine(self, tallies: DataFrame) -> DataFrame:
         """Fold tallies, or totals, into totals."""
 
+    @abstractmethod
     def present(self, totals: DataFrame) -> DataFrame:
         """The rows of `current`."""
-        return totals
-
-    def __call__(self, update: SilverUpdate) -> None:
-        self._per_load.replace_partitions(self.tally(update.articles))
-        if update.changes_earlier_loads:
-            totals = self._totals.restart(self._per_load.read(), update.micro_batch)
-        else:
-            totals = self._totals.add(self._per_load.read_partitions(update.loads), update.micro_batch)
+
+    def can_present(self, totals: DataFrame) -> bool:
+        """Whether totals from which articles were taken away still decide the rows of `current`."""
+        return True
+
+    def apply(self, update: SilverUpdate, micro_batch: int) -> bool:
+        tallies = self.tally(update.added, 1)
+        if update.removed:
+            tallies = tallies.unionByName(self.tally(update.removed, -1))
+        totals = self._totals.add(tallies, micro_batch)
+        if update.removed and not self.can_present(totals):
+            return False
         self.current.replace(self.present(totals))
+        return True
+
+    def rebuild(self, articles: DataFrame, micro_batch: int) -> None:
+        self.current.replace(self.present(self._totals.restart(self.tally(articles, 1), micro_batch)))
 
 
 class LiveCounts(LiveAggregate):
@@ -55,23 +59,34 @@ class LiveCounts(LiveAggregate):
         schema = {"gold_table": "string", "entity": "string", "article_count": "bigint"}
         super().__init__(spark, f"{root}/streams/gold_counts", schema, schema)
 
-    def tally(self, articles: DataFrame) -> DataFrame:
-        return gold.entity_counts(articles, within=["load_id"])
+    def tally(self, articles: DataFrame, sign: int) -> DataFrame:
+        return gold.entity_counts(articles).withColumn("article_count", sign * F.col("article_count"))
 
     def combine(self, tallies: DataFrame) -> DataFrame:
         return tallies.groupBy("gold_table", "entity").agg(F.sum("article_count").alias("article_count"))
 
+    def present(self, totals: DataFrame) -> DataFrame:
+        return totals.where("article_count > 0")
+
 
 class LiveKeywords(LiveAggregate):
-    """The ranking of leading keywords, from exact counts of all of them."""
+    """The ranking of leading keywords, from exact counts of all of them.
+
+    Ties go to the keyword seen first. If the article where that was is displaced, its place no longer `stands`
+    and is only a lower bound. In the rare case that this leaves a tie in the ranking open, all is counted anew.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         counted = {"keyword": "string", "frequency": "bigint"}
-        first_seen = {"first_seen": f"struct<ingest_seq struct<{ddl(MESSAGE_ORDER)}>, place int>"}
+        first_seen = {"first_seen": f"struct<ingest_seq struct<{ddl(MESSAGE_ORDER)}>, place int, stands boolean>"}
         super().__init__(spark, f"{root}/streams/keywords", counted | first_seen, counted | {"position": "int"})
 
-    def tally(self, articles: DataFrame) -> DataFrame:
-        return keywords.keyword_frequencies(keywords.with_keywords(articles), within=["load_id"])
+    def tally(self, articles: DataFrame, sign: int) -> DataFrame:
+        signed = {
+            "frequency": sign * F.col("frequency"),
+            "first_seen": F.col("first_seen").withField("stands", F.lit(sign > 0)),
+        }
+        return keywords.keyword_frequencies(keywords.with_keywords(articles)).withColumns(signed)
 
     def combine(self, tallies: DataFrame) -> DataFrame:
         return tallies.groupBy("keyword").agg(
@@ -79,13 +94,30 @@ class LiveKeywords(LiveAggregate):
         )
 
     def present(self, totals: DataFrame) -> DataFrame:
-        return keywords.rank_keywords(totals)
+        return keywords.rank_keywords(totals.where("frequency > 0"))
+
+    def can_present(self, totals: DataFrame) -> bool:
+        used = totals.where("frequency > 0 and keyword is not null")
+        leading = used.orderBy(F.desc("frequency"), "first_seen").take(keywords.TOP_KEYWORDS + 1)
+        frequencies = [row.frequency for row in leading]
+        return all(row.first_seen.stands or frequencies.count(row.frequency) == 1 for row in leading)
 
 
-def warehouse_feed(warehouse: Warehouse) -> Follower:
+class WarehouseFeed(Follower):
     """Loads the streamed articles as facts, apart from those that any other load has stored."""
 
-    def load(update: SilverUpdate) -> None:
-        warehouse.redo_loads(enrich(update.articles).withColumn("loaded_at", F.col("processed_at")), update.loads)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, f"{warehouse.path}/stream_feed")
+        self.warehouse = warehouse
+
+    def apply(self, update: SilverUpdate, micro_batch: int) -> bool:
+        self.warehouse.redo_loads(_as_loaded(update.articles), update.loads)
+        return True
+
+    def rebuild(self, articles: DataFrame, micro_batch: int) -> None:
+        if loads := articles.agg(F.collect_set("load_id")).first()[0]:
+            self.warehouse.redo_loads(_as_loaded(articles), loads)
+
 
-    return load
+def _as_loaded(articles: DataFrame) -> DataFrame:
+    return enrich(articles).withColumn("loaded_at", F.col("processed_at"))

@@ -1,4 +1,4 @@
-"""Streams that watch the intake: hourly quality, delivery by both routes, and arriving bronze files."""
+"""Streams that watch the intake: hourly quality, delivery by both routes, arriving bronze files and run events."""
 
 import logging
 
@@ -10,6 +10,7 @@ from broadsheet.operators.silver import clean_fields, reject_reason
 from broadsheet.schemas import MESSAGE_ORDER
 from broadsheet.session import prepare
 from broadsheet.sources import lake_objects
+from broadsheet.sources.journal import RunJournal
 from broadsheet.sources.table import Table
 from broadsheet.sources.topic import decode
 from broadsheet.streaming.arrivals import first_deliveries, table_by_load
@@ -127,3 +128,8 @@ class BronzeIntake:
             )
         )
         run_stream(totals, self.folder, lambda current, _: self.totals.replace(current), every, mode="complete")
+
+
+def keep_journal(events: DataFrame, journal: RunJournal, every: str | None = None) -> None:
+    """Apply a stream of run events to a journal. A micro-batch that is replayed after a crash adds none twice."""
+    run_stream(events, f"{journal.folder}/event_stream", lambda arrived, _: journal.apply(arrived), every, "append")

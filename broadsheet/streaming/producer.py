@@ -14,14 +14,15 @@ log = logging.getLogger(__name__)
 def publish_stream(raw: DataFrame, topic: Topic, root: str, every: str | None = None) -> int:
     """Publish every row that no earlier call has published, and return how many that were."""
     folder = f"{root}/streams/producer"
-    published = 0
-    # Only the first micro-batch after a restart can be one that was partly sent before.
-    may_be_replay = files.exists(raw.sparkSession, folder)
-
-    def send(rows: DataFrame, _: int) -> None:
-        nonlocal published, may_be_replay
-        published += topic.publish(rows, resume=may_be_replay)
-        may_be_replay = False
+    published, begun = 0, files.Bookmark(raw.sparkSession, f"{folder}/begun")
+
+    def send(rows: DataFrame, number: int) -> None:
+        nonlocal published
+        # Only a micro-batch that was begun before can be partly in the topic, and needs comparing with it.
+        is_replay = begun.get() == number
+        if not is_replay:
+            begun.set(number)
+        published += topic.publish(rows, resume=is_replay)
         log.info("Published %d messages so far", published)
 
     run_stream(raw, folder, send, every, mode="append")

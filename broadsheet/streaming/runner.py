@@ -1,11 +1,12 @@
 """Running a stream through a handler of micro-batches, with its progress saved between runs."""
 
 import threading
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -13,6 +14,20 @@ POLL_SECONDS = 0.1
 STOP_WAIT_MILLISECONDS = 600_000
 
 
+@contextmanager
+def running(
+    stream: DataFrame, folder: str, handle: BatchHandler, every: str | None = None, mode: str = "update"
+) -> Iterator[StreamingQuery]:
+    """Start a stream from the progress saved in `folder`, and stop it on leaving."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
+    query = writer.foreachBatch(handle).trigger(**trigger).start()
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def run_stream(
     stream: DataFrame,
     folder: str,
@@ -20,11 +35,13 @@ def run_stream(
     every: str | None = None,
     mode: str = "update",
     until: Callable[[], bool] = lambda: False,
+    fed_by: StreamingQuery | None = None,
 ) -> None:
     """Handle all that has arrived since the progress saved in `folder`, and return.
 
     With `every`, such as "1 minute", keep running and look for new input at that interval. In either case the
-    run ends early if `until` holds after a micro-batch.
+    run ends early if `until` holds after a micro-batch. A stream that it is `fed_by` gets to finish first, or with
+    `every` runs alongside; its failure ends the run too.
     """
     stop_wanted = threading.Event()
 
@@ -36,11 +53,9 @@ def run_stream(
             with suppress(Py4JJavaError):
                 stream.sparkSession._jvm.java.lang.Thread.sleep(STOP_WAIT_MILLISECONDS)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
-    query = writer.foreachBatch(handle_and_check).trigger(**trigger).start()
-    try:
+    if fed_by and not every:
+        fed_by.awaitTermination()
+    with running(stream, folder, handle_and_check, every, mode) as query:
         while not (query.awaitTermination(POLL_SECONDS) or stop_wanted.is_set()):
-            pass
-    finally:
-        query.stop()
+            if fed_by and (failure := fed_by.exception()):
+                raise failure

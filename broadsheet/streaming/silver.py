@@ -1,9 +1,12 @@
-"""The silver table fed from the topic. One stream decodes, cleans and deduplicates for all its followers.
+"""The silver table fed from the topic, for itself and all its followers.
 
-An article is stored with the load that first saw its id. When an earlier message arrives late and displaces
-it, only that load's partition is rewritten, and each follower redoes only that load.
+One stream reads, decodes and cleans each message once, and stores the usable ones. A second reads only their ids,
+keeps the earliest message of each in its state, and moves the winners into silver. An article lies in a load: one
+hash bucket of the micro-batch that first saw its id. When an earlier message arrives late and displaces it, only
+that load is rewritten, and the followers are told the difference.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,67 +14,131 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.operators.ranking import first_rows
 from broadsheet.operators.silver import usable_articles
-from broadsheet.schemas import CLEAN_ARTICLE, MESSAGE_ORDER
+from broadsheet.schemas import CLEAN_ARTICLE, MESSAGE_ORDER, ddl
 from broadsheet.session import prepare, run_together
+from broadsheet.sources.files import Bookmark
+from broadsheet.sources.inputs import file_stream
+from broadsheet.sources.table import Table
 from broadsheet.sources.topic import decode
-from broadsheet.streaming.arrivals import Inbox, earliest_messages, table_by_load
-from broadsheet.streaming.runner import run_stream
+from broadsheet.streaming.arrivals import earliest_messages, table_by_load
+from broadsheet.streaming.runner import run_stream, running
 from broadsheet.streaming.totals import SavedRows
+from broadsheet.workspace import materialize_measured
+
+BUCKETS = 8
+_CLEANED = {**MESSAGE_ORDER, **CLEAN_ARTICLE, "intake": "bigint"}
 
 
 @dataclass(frozen=True)
 class SilverUpdate:
-    """What a micro-batch did: `articles` are all current rows of the `loads` that it added or changed."""
+    """What a micro-batch did: the rows it `added`, those they displaced, and all `articles` now in their `loads`."""
 
-    micro_batch: int
     loads: Sequence[str]
-    changes_earlier_loads: bool
     articles: DataFrame
+    added: DataFrame
+    removed: DataFrame | None
+
+
+class Follower(ABC):
+    """Something derived from streamed silver. One that has missed a micro-batch is rebuilt from all articles."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._followed = Bookmark(spark, f"{folder}/followed")
+
+    @abstractmethod
+    def apply(self, update: SilverUpdate, micro_batch: int) -> bool:
+        """Take in an update, again if it is replayed, and say whether that sufficed to be exact."""
+
+    @abstractmethod
+    def rebuild(self, articles: DataFrame, micro_batch: int) -> None:
+        """Start over from all articles, as they are after this micro-batch."""
 
+    def follow(self, micro_batch: int, update: SilverUpdate | None, articles: Callable[[], DataFrame]) -> None:
+        """Get past a micro-batch, whose update is None if it changed nothing."""
+        is_next = self._followed.get() == (micro_batch - 1 if micro_batch else None)
+        if is_next and (update is None or self.apply(update, micro_batch)):
+            self._followed.set(micro_batch)
+        self.catch_up(micro_batch, articles)
 
-Follower = Callable[[SilverUpdate], object]
+    def catch_up(self, micro_batch: int, articles: Callable[[], DataFrame]) -> None:
+        """Rebuild unless this micro-batch was followed."""
+        if self._followed.get() != micro_batch:
+            self.rebuild(articles(), micro_batch)
+            self._followed.set(micro_batch)
 
 
 class SilverStream:
-    """Keeps one row per article id in `articles`, from its first valid message by offset and then partition."""
+    """Keeps one row per article id in `articles`, from its first valid message by offset and then partition.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = prepare(spark)
+    Choose `buckets` so that a micro-batch's share in one is small enough to rewrite, and never change it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.spark, self.buckets = prepare(spark), buckets
         self.folder = f"{root}/streams/silver"
         schema = {**MESSAGE_ORDER, **CLEAN_ARTICLE, "processed_at": "timestamp"}
         self.articles = table_by_load(spark, f"{self.folder}/articles", schema)
-        self._staying = SavedRows(spark, f"{self.folder}/staying", self.articles.schema)
+        self._before_rewrite = SavedRows(spark, f"{self.folder}/before_rewrite", self.articles.schema)
+        self._finished = Bookmark(spark, f"{self.folder}/finished")
 
     def run(self, messages: DataFrame, followers: Sequence[Follower] = (), every: str | None = None) -> None:
-        """Take in the messages that have arrived. Followers see only the updates of runs they are part of."""
-        inbox = Inbox(messages, earliest_messages(usable_articles(decode(messages))), self.folder)
-
-        def handle(micro_batch: DataFrame, number: int) -> None:
-            inbox.receive(micro_batch)
-            chosen = inbox.chosen()
-            if update := self._store(chosen, usable_articles(decode(inbox.with_values(chosen))), number):
-                run_together(self.spark, *[partial(follow, update) for follow in followers])
-
-        run_stream(inbox.stream, self.folder, handle, every)
-
-    def _store(self, chosen: DataFrame, winners: DataFrame, micro_batch: int) -> SilverUpdate | None:
-        # There is at most one load for each micro-batch so far.
-        is_earlier = dict(chosen.select("load_id", "displaces").distinct().collect())
-        if not is_earlier:
+        """Take in the messages that have arrived. Followers that weren't part of earlier runs first catch up."""
+        if (finished := self._finished.get()) is not None:
+            run_together(self.spark, *[partial(each.catch_up, finished, self._all_articles) for each in followers])
+
+        def handle(chosen: DataFrame, number: int) -> None:
+            self._finished.set(None)
+            update = self._store(chosen, number)
+            run_together(self.spark, *[partial(each.follow, number, update, self._all_articles) for each in followers])
+            self._finished.set(number)
+
+        usable = usable_articles(decode(messages)).select(*MESSAGE_ORDER, *CLEAN_ARTICLE)
+        ids = file_stream(self.spark, {name: _CLEANED[name] for name in (*MESSAGE_ORDER, "article_id", "intake")})
+        chosen = earliest_messages(ids.parquet(self._intake("*")), self.buckets)
+        with running(usable, f"{self.folder}/cleaning", self._keep_cleaned, every, "append") as cleaning:
+            run_stream(chosen, self.folder, handle, every, fed_by=cleaning)
+
+    def _intake(self, number: int | str) -> str:
+        return f"{self.folder}/cleaning/intakes/{number}"
+
+    def _keep_cleaned(self, usable: DataFrame, number: int) -> None:
+        # A replay appends its messages again, and they are then repeats like any others.
+        Table(self.spark, self._intake(number), _CLEANED).append(usable.withColumn("intake", F.lit(number)))
+
+    def _all_articles(self) -> DataFrame:
+        return _in_order(self.articles.read())
+
+    def _store(self, chosen: DataFrame, micro_batch: int) -> SilverUpdate | None:
+        earlier_load = F.when(F.col("displaces"), F.col("load_id"))
+        chosen, (intakes, loads, earlier_loads) = materialize_measured(
+            chosen, F.collect_set("intake"), F.collect_set("load_id"), F.collect_set(earlier_load)
+        )
+        if not loads:
             return None
-        loads, earlier_loads = list(is_earlier), [load for load in is_earlier if is_earlier[load]]
+        order = list(MESSAGE_ORDER)
+        cleaned = self.spark.read.schema(ddl(_CLEANED)).parquet(*map(self._intake, intakes))
+        winners = first_rows(cleaned, order, ["intake"]).join(chosen.select(*order, "load_id"), order)
         rows = winners.withColumn("processed_at", F.current_timestamp()).select(*self.articles.schema)
+
+        ids, is_chosen, removed = chosen.select("chosen_for"), F.col("article_id").eqNullSafe(F.col("chosen_for")), None
         if earlier_loads:
-            rows = rows.unionByName(self._rows_that_stay(earlier_loads, chosen, micro_batch))
-        self.articles.replace_partitions(rows)
-        articles = self.articles.read_partitions(loads).withColumn("ingest_seq", F.struct(*MESSAGE_ORDER))
-        return SilverUpdate(micro_batch, loads, bool(earlier_loads), articles)
-
-    def _rows_that_stay(self, loads: Sequence[str], chosen: DataFrame, micro_batch: int) -> DataFrame:
-        """The loads' undisplaced rows, saved first because a crash amid the rewrite may leave a load empty."""
-        if self._staying.saved_by() == micro_batch and self._staying.table.is_committed():
-            return self._staying.read()
-        displaced = F.col("article_id").eqNullSafe(F.col("chosen_for"))
-        staying = self.articles.read_partitions(loads).join(chosen.select("chosen_for"), displaced, "left_anti")
-        return self._staying.save(staying, micro_batch)
+            before = self._rows_before_rewrite(earlier_loads, micro_batch)
+            rows = rows.unionByName(before.join(ids, is_chosen, "left_anti"))
+            removed = _in_order(before.join(ids, is_chosen, "left_semi"))
+        self.articles.replace_partitions(rows.hint("rebalance", "load_id"))
+        articles = _in_order(self.articles.read_partitions(loads))
+        added = articles.join(ids, is_chosen, "left_semi") if earlier_loads else articles
+        return SilverUpdate(sorted(loads), articles, added, removed)
+
+    def _rows_before_rewrite(self, loads: Sequence[str], micro_batch: int) -> DataFrame:
+        """The loads' rows, saved first because a crash amid the rewrite may leave a load empty."""
+        saved = self._before_rewrite
+        if saved.saved_by() == micro_batch and saved.table.is_committed():
+            return saved.read()
+        return saved.save(self.articles.read_partitions(loads), micro_batch)
+
+
+def _in_order(articles: DataFrame) -> DataFrame:
+    return articles.withColumn("ingest_seq", F.struct(*MESSAGE_ORDER))

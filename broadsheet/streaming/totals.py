@@ -1,6 +1,7 @@
 """Totals that a stream carries from one micro-batch to the next, unharmed by a crash or a replay."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from broadsheet.sources import files
 from broadsheet.sources.table import Table
 
 NEVER = -1
+FOLD_EVERY = 16
 
 
 class SavedRows:
@@ -35,20 +37,28 @@ class SavedRows:
 class RunningTotals:
     """`combine` folds rows of the schema into totals of the same schema.
 
-    The totals alternate between two tables, so a replayed micro-batch still finds those it started from.
+    A micro-batch stores only the keys that it changes. Every `FOLD_EVERY` of them, the changes are folded into
+    the totals, which alternate between two tables so that a replayed micro-batch finds those it started from.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, combine: Callable[[DataFrame], DataFrame]):
         self._copies = [SavedRows(spark, f"{folder}/totals_{side}", schema) for side in "ab"]
+        self._changes = [SavedRows(spark, f"{folder}/changes_{slot}", schema) for slot in range(FOLD_EVERY)]
         self._columns = list(schema)
         self._combine = combine
 
     def add(self, tallies: DataFrame, micro_batch: int) -> DataFrame:
         """Add a micro-batch's tallies to the totals before it and return the new totals."""
         spare, latest = self._spare_and_latest(micro_batch)
-        if NEVER < latest.saved_by() < micro_batch:
-            tallies = latest.read().union(tallies.select(*self._columns))
-        return spare.save(self._combine(tallies), micro_batch)
+        folded_by = latest.saved_by() if latest.saved_by() < micro_batch else NEVER
+        since = range(folded_by + 1, min(micro_batch, folded_by + FOLD_EVERY))
+        earlier = [saved for number in since if (saved := self._changes[number % FOLD_EVERY]).saved_by() == number]
+        parts = [saved.read() for saved in ([latest] if folded_by != NEVER else []) + earlier]
+        tallies = tallies.select(*self._columns)
+        if micro_batch - folded_by >= FOLD_EVERY:
+            return spare.save(self._combine(reduce(DataFrame.union, parts, tallies)), micro_batch)
+        changes = self._changes[micro_batch % FOLD_EVERY].save(self._combine(tallies), micro_batch)
+        return self._combine(reduce(DataFrame.union, parts, changes))
 
     def restart(self, tallies: DataFrame, micro_batch: int) -> DataFrame:
         """Discard the totals for those of these tallies, and return them."""

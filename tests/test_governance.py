@@ -1,13 +1,16 @@
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from broadsheet import schemas
 from broadsheet.queries import governance
-from broadsheet.sources.governance import Catalog, LineageLog, RunJournal, Step
+from broadsheet.sources.governance import Catalog, LineageLog, Step
 from broadsheet.sources.inputs import read_table
-from tests.helpers import NOW, assert_same_rows, expected_rows, input_rows, rows_of, values
+from broadsheet.sources.journal import RunJournal
+from broadsheet.sources.table import Table
+from tests.helpers import NOW, Crash, assert_same_rows, expected_rows, input_rows, rows_of, values
 
 
 def test_later_events_update_the_stored_records(spark, root, awkward_data):
@@ -17,6 +20,30 @@ def test_later_events_update_the_stored_records(spark, root, awkward_data):
     assert_same_rows(journal.runs.read(), expected_rows(awkward_data, "run_status"))
 
 
+def test_one_event_writes_to_one_bucket_and_an_interruption_spoils_no_record(spark, root, awkward_data, monkeypatch):
+    journal, events = RunJournal(spark, root), read_table(spark, awkward_data, "run_events")
+    journal.apply(events)
+    before = set(Path(root).glob("**/*.parquet"))
+    journal.start("new", "manual")
+    after = set(Path(root).glob("**/*.parquet"))
+    assert before < after and len({part for file in after - before for part in file.parts if "bucket=" in part}) == 1
+
+    def empty_the_target_and_crash(table, rows):
+        for bucket, side in rows.select("bucket", "side").distinct().collect():
+            Table(spark, f"{table.path}/bucket={bucket}/side={side}", schemas.RUN).replace(table.literal_rows([]))
+        raise Crash
+
+    records = rows_of(journal.runs.read())
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "replace_partitions", empty_the_target_and_crash)
+        journal.succeed("new", 3, 2, "done")
+    assert_same_rows(journal.runs.read(), records)
+
+    journal.apply(journal.events.read())
+    assert journal.events.read().count() == events.count() + 2
+    assert values(journal.runs.read().where("run_id = 'new'"), "status", "articles_out") == [("success", 2)]
+
+
 def test_the_lineage_of_one_run_keeps_its_order(spark, root):
     lineage = LineageLog(spark, root)
     lineage.log("one", [Step("silver", "a", "b", 5_000_000_000), Step("gold", "b", "c", 7, {"note": "é"})])

@@ -1,6 +1,7 @@
 """The raw lake and the topic. The damaged files are made up for the tests."""
 
 import json
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,14 +9,31 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from broadsheet.plans.compaction import BronzeArchive
 from broadsheet.plans.ingestion import backfill, ingest, replay_bronze
-from broadsheet.schemas import RAW_ARTICLE
+from broadsheet.queries.lake import bronze_round_trip
+from broadsheet.schemas import ARTICLE, RAW_ARTICLE
 from broadsheet.sources import lake_objects
 from broadsheet.sources.inputs import read_table
 from broadsheet.sources.lake import RawLake
+from broadsheet.sources.listing import list_files
+from broadsheet.sources.table import Table
 from broadsheet.sources.topic import FolderTopic, KafkaTopic, decode
 from broadsheet.sources.warehouse import LoadReport, Warehouse
-from tests.helpers import NOW, article, assert_same_rows, frame, rows_of, values, write_lake_file
+from broadsheet.streaming.monitors import BronzeIntake
+from broadsheet.workspace import materialize
+from tests.helpers import (
+    NOW,
+    Crash,
+    article,
+    assert_same_rows,
+    crash_once,
+    frame,
+    input_rows,
+    rows_of,
+    values,
+    write_lake_file,
+)
 
 
 def test_raw_articles_come_back_exactly_as_they_were_stored(spark, root, awkward_data):
@@ -28,8 +46,10 @@ def test_raw_articles_come_back_exactly_as_they_were_stored(spark, root, awkward
 
 def test_batches_accumulate_as_json_in_their_folders(spark, root):
     lake = RawLake(spark, root)
+    paths = {}
     for row in (article(1, source="A B", author=None), article(2, source="24/7", batch_at=NOW)):
-        landing, paths = (store(frame(spark, "raw_articles", [row])) for store in (lake.land, lake.store_bronze))
+        landing, reported = (store(frame(spark, "raw_articles", [row])) for store in (lake.land, lake.store_bronze))
+        paths |= dict(reported.collect())
     assert sorted(paths) == ["24/7", "A_B"]
     for folder in (f"{landing}/year=2026/month=1/day=10/hour=9", f"{paths['A_B']}/year=2026/month=1/day=10"):
         [record] = [json.loads(file.read_text(encoding="utf-8")) for file in Path(folder).iterdir()]
@@ -77,6 +97,78 @@ def test_a_folder_of_files_is_read_by_key_prefix(spark, lake_folder):
     assert values(lake_objects.unreadable_files(objects), "problem") == ["malformed", "not_an_array"]
 
 
+def test_empty_and_hidden_files_are_accounted_for_and_uncommitted_ones_are_not(spark, tmp_path):
+    bodies = {"ok.json": [article(1)], "_b.json": [article(2)], "empty.json": "", "_temporary/0/c.json": [article(3)]}
+    for name, body in bodies.items():
+        write_lake_file(tmp_path, f"bronze/{name}", body)
+    objects = materialize(lake_objects.read_folder(spark, str(tmp_path)))
+    assert values(lake_objects.read_records(objects), "title") == ["Story 1", "Story 2"]
+    assert values(lake_objects.unreadable_files(objects), "object_key", "problem") == [("bronze/empty.json", "empty")]
+    assert values(lake_objects.inventory(objects), "article_count") == [None, 1, 1]
+
+
+def test_a_prefix_or_key_limits_the_listing(spark, lake_folder):
+    # Listing the folder that holds a link to itself would fail.
+    Path(lake_folder, "bronze/source=L'Écho 50%/loop").symlink_to("loop")
+    listed = values(list_files(spark, lake_folder, "bronze/year=2025/c"), "object_key")
+    assert listed == ["bronze/year=2025/c.json.tmp", "bronze/year=2025/cut.json"]
+    assert values(lake_objects.read_object(spark, lake_folder, "bronze/year=2025/single.json"), "body") == ["{}"]
+    for missing in ("bronze/year=2025/c.json", "bronze/year=1999/a.json"):
+        assert lake_objects.read_object(spark, lake_folder, missing).isEmpty()
+
+
+def test_the_written_lake_is_listed_read_and_streamed_like_any_other(spark, root):
+    sources = ["x" * 300, "é/%41+ " * 40, "A B+50%/'[x]'", "__HIVE_DEFAULT_PARTITION__", "a\0b", "007", None]
+    rows = [article(place, source=source, content="a\n\r\u2028b") for place, source in enumerate(sources)]
+    lake = RawLake(spark, root)
+    paths = dict(lake.store_bronze(frame(spark, "raw_articles", rows)).collect())
+    folders = sorted((source or "unknown").replace(" ", "_") for source in sources)
+    assert sorted(paths) == values(lake.read_bronze(), "source_folder") == folders
+    assert all(Path(path).is_dir() for path in paths.values())
+
+    objects = materialize(lake_objects.read_folder(spark, root))
+    assert values(lake_objects.inventory(objects).where("article_count = 1 and day = 10"), "source_folder") == folders
+    assert lake_objects.unreadable_files(objects).isEmpty()
+    intake = BronzeIntake(spark, root)
+    intake.run(lake_objects.stream_folder(spark, root))
+    assert values(intake.totals.read(), "records") == [1] * len(sources)
+
+
+def test_lines_of_json_that_others_wrote_stay_unreadable(spark):
+    objects = frame(spark, "lake_objects", [{"object_key": "bronze/source=x/a.json", "body": "{}\n{}\n"}])
+    assert values(lake_objects.unreadable_files(objects), "problem") == ["not_an_array"]
+
+
+@pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
+def test_the_round_trip_returns_every_record_from_its_folder(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    found = rows_of(bronze_round_trip(spark, data_dir))
+    assert all(re.fullmatch(r"(?s)bronze/.*\.json", row.pop("object_key")) for row in found)
+    expected = [
+        {name: row[name] for name in ARTICLE}
+        | {part: getattr(row["batch_at"], part) for part in ("year", "month", "day")}
+        | {"source_folder": (row["source"] or "unknown").replace(" ", "_")}
+        for row in input_rows(data_dir, "raw_articles")
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_compaction_adds_new_files_once_even_after_a_crash(spark, root, lake_folder, monkeypatch):
+    archive, objects = BronzeArchive(spark, root), lambda: materialize(lake_objects.read_folder(spark, lake_folder))
+    assert archive.compact(objects()) == 2
+    untouched = set(Path(archive.records.path).glob("source_group=L*/**/*.parquet"))
+    write_lake_file(Path(lake_folder), "bronze/year=2025/cut.json", [article(6)])
+    crash_once(monkeypatch, Table, "append", before=lambda table, _: table == archive.merged)
+    with pytest.raises(Crash):
+        archive.compact(objects())
+    assert [archive.compact(objects()) for _ in range(2)] == [1, 0]
+
+    counts = values(archive.summary(), "source_folder", "files_merged", "files_skipped", "record_count", "origin_files")
+    assert counts == [(None, 2, 1, 3, 2), ("L'Écho 50%", 1, 0, 2, 1)]
+    stored = set(Path(archive.records.path).glob("**/*.parquet"))
+    assert len(stored) == 2 and len(untouched & stored) == 1
+
+
 def test_a_backfill_reports_damage_and_a_second_one_adds_nothing(spark, root, lake_folder, caplog):
     objects, warehouse = lake_objects.read_folder(spark, lake_folder), Warehouse(spark, root)
     assert backfill(objects, warehouse, root, NOW) == LoadReport(offered=2, added=2)

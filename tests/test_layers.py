@@ -44,9 +44,17 @@ def test_the_archive_is_replaced_whole_and_aggregates_alike_from_parquet_and_jso
     assert Path(stored.path, "pub_year=2026/pub_month=1/source=Herald").is_dir()
 
     as_json = replace(stored, path=f"{root}/articles.json", format="json", partition_by=())
-    as_json.replace(stored.read())
+    as_json.replace(stored.read().selectExpr("*", "null as full_source"))
     from_parquet = archive.export_aggregates(spark, stored.path, f"{root}/a")
     from_json = archive.export_aggregates(spark, as_json.path, f"{root}/b")
     for name in archive.AGGREGATES:
         assert_same_rows(from_json[name].read(), from_parquet[name].read())
     assert values(from_json["articles_per_day"].read(), "day", "article_count") == [("2026-01-10", 1)]
+
+
+def test_the_archive_takes_a_source_too_long_for_a_folder(spark, root):
+    layers, source = Layers(spark, root, silver_format="json"), "Très/long " * 30
+    layers.write_silver(frame(spark, "raw_articles", [article(1, source=source)]), NOW)
+    stored = archive.build_archive(spark, layers.silver.path, root, NOW)
+    exported = archive.export_aggregates(spark, stored.path, f"{root}/exports")["articles_per_source"]
+    assert values(stored.read(), "source") == values(exported.read(), "source") == [source]

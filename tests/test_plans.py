@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from broadsheet import workspace
 from broadsheet.operators import keywords, scraping
@@ -11,8 +12,9 @@ from broadsheet.operators.silver import first_copies, silver_articles, usable_ar
 from broadsheet.session import prepare, run_together
 from broadsheet.sources import inputs, lake_objects
 from broadsheet.sources.inputs import read_table
+from broadsheet.sources.lake import RawLake
 from broadsheet.sources.topic import decode
-from tests.helpers import Crash, plan_of
+from tests.helpers import Crash, plan_of, values
 
 
 @pytest.fixture
@@ -61,6 +63,32 @@ def test_json_is_parsed_once(spark, sample_data):
     assert [plan_of(result).count("from_json(") for result in (records, articles)] == [1, 1]
 
 
+def test_a_filter_before_cleaning_reaches_the_scan(raw):
+    plan = plan_of(usable_articles(raw, only="source = 'Herald' and batch_at >= '2026-01-10'"))
+    assert "EqualTo(source,Herald)" in plan and "GreaterThanOrEqual(batch_at," in plan
+
+
+def test_records_and_damage_come_from_one_parse(spark, sample_data, root):
+    objects = read_table(spark, sample_data, "lake_objects")
+    readers = (lake_objects.with_records, lake_objects.unreadable_files, lake_objects.inventory)
+    assert [plan_of(read(objects)).count("from_json(") for read in readers] == [1, 1, 1]
+    assert "from_json(" not in plan_of(lake_objects.record_rows(lake_objects.parse_and_report(objects, root)))
+
+
+def test_landing_one_hour_needs_no_shuffle(spark, raw, root, monkeypatch):
+    shuffles, save = [], DataFrameWriter.save
+
+    def save_and_count_shuffles(writer, *arguments, **options):
+        shuffles.append(len(shuffles_of(writer._df)))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_count_shuffles)
+    hours = values(raw.select("batch_at").distinct(), "batch_at")
+    for count in (1, 2):
+        RawLake(spark, root).land(raw.where(raw.batch_at.isin(hours[:count])))
+    assert shuffles == [0, 1]
+
+
 def test_only_a_small_table_is_shuffled_to_spread_it(spark, sample_data, monkeypatch):
     assert len(shuffles_of(inputs.read_text_table(spark, sample_data, "raw_articles"))) == 1
     monkeypatch.setattr(inputs, "SMALL_TABLE_BYTES_PER_CORE", 1000)

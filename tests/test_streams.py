@@ -4,23 +4,27 @@ import os
 import random
 import threading
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from broadsheet.queries import streams
 from broadsheet.queries.common import added_facts, existing_warehouse, read_sites
 from broadsheet.schemas import ARTICLE, CLEAN_ARTICLE, INPUT_TABLES, MESSAGE, MESSAGE_ORDER
 from broadsheet.sources import lake_objects
 from broadsheet.sources.inputs import read_table, stream_parquet
+from broadsheet.sources.journal import RunJournal
 from broadsheet.sources.table import Table
 from broadsheet.sources.topic import FolderTopic
+from broadsheet.streaming import totals
 from broadsheet.streaming.consumer import Consumer, DeliveryStore
-from broadsheet.streaming.followers import LiveCounts, LiveKeywords, warehouse_feed
-from broadsheet.streaming.monitors import BronzeIntake, HourlyQuality, RouteReconciler
+from broadsheet.streaming.followers import LiveCounts, LiveKeywords, WarehouseFeed
+from broadsheet.streaming.monitors import BronzeIntake, HourlyQuality, RouteReconciler, keep_journal
 from broadsheet.streaming.producer import publish_stream
-from broadsheet.streaming.silver import SilverStream
+from broadsheet.streaming.silver import Follower, SilverStream
 from tests.helpers import (
     Crash,
     arrow_table,
@@ -28,6 +32,7 @@ from tests.helpers import (
     assert_same_rows,
     crash_once,
     expected_rows,
+    frame,
     input_rows,
     rows_of,
     values,
@@ -55,6 +60,23 @@ class Feed:
         return self.stream
 
 
+class Witness(Follower):
+    """Notes each update's micro-batch and whether it displaced articles, and crashes in one of them."""
+
+    def __init__(self, spark, root, crash_in):
+        super().__init__(spark, f"{root}/witness")
+        self.updates, self.crash_in = [], crash_in
+
+    def apply(self, update, micro_batch):
+        self.updates.append((micro_batch, update.removed is not None))
+        if len(self.updates) == self.crash_in:
+            raise Crash
+        return True
+
+    def rebuild(self, articles, micro_batch):
+        self.updates.append((micro_batch, "rebuilt"))
+
+
 @pytest.fixture
 def topic(spark, awkward_data, tmp_path):
     return Feed(spark, awkward_data, "topic_messages", tmp_path / "topic")
@@ -82,20 +104,15 @@ def assert_each_message_stored_once(consumer, store, data_dir):
 def test_silver_and_its_followers_survive_late_messages_and_replays(spark, root, awkward_data, topic):
     silver, counts, keywords = SilverStream(spark, root), LiveCounts(spark, root), LiveKeywords(spark, root)
     warehouse = existing_warehouse(spark, awkward_data, root)
-    updates = []
-
-    def crash_in_second_micro_batch(update):
-        updates.append((update.micro_batch, update.changes_earlier_loads))
-        if len(updates) == 2:
-            raise Crash
-
-    followers = [counts, keywords, warehouse_feed(warehouse), crash_in_second_micro_batch]
+    witness = Witness(spark, root, crash_in=2)
+    followers = [counts, keywords, WarehouseFeed(warehouse), witness]
+    silver.run(topic.arrive(0), followers)
     with pytest.raises(StreamingQueryException):
-        silver.run(topic.arrive(0, 1), followers)
+        silver.run(topic.arrive(1), followers)
     members = set(values(warehouse.sources.read(), "source_id", "source_name"))
     silver.run(topic.arrive(2), followers)
 
-    assert updates == [(0, False), (1, True), (1, True), (2, True)]
+    assert witness.updates == [(0, False), (1, True), (1, True), (2, True)]
     stored = silver.articles.read().select(*MESSAGE_ORDER, *CLEAN_ARTICLE)
     assert_same_rows(stored, expected_rows(awkward_data, "stream_silver"))
     assert_same_rows(counts.current.read(), expected_rows(awkward_data, "stream_gold_counts"))
@@ -107,33 +124,84 @@ def test_silver_and_its_followers_survive_late_messages_and_replays(spark, root,
 def test_messages_in_order_only_add_to_the_totals_and_a_replay_adds_nothing(spark, root, awkward_data, topic):
     topic.rows.sort(key=lambda row: (row["msg_offset"], row["topic_partition"]))
     silver, counts, keywords = SilverStream(spark, root), LiveCounts(spark, root), LiveKeywords(spark, root)
-    updates = []
+    witness = Witness(spark, root, crash_in=2)
+    silver.run(topic.arrive(0, 1), [counts, keywords, witness])
+    with pytest.raises(StreamingQueryException):
+        silver.run(topic.arrive(2), [counts, keywords, witness])
+    silver.run(topic.stream, [counts, keywords, witness])
+    assert witness.updates == [(0, False), (1, False), (1, False)]
+    assert_same_rows(counts.current.read(), expected_rows(awkward_data, "stream_gold_counts"))
+    assert_same_rows(keywords.current.read(), expected_rows(awkward_data, "stream_top_keywords"))
 
-    def crash_in_third_micro_batch(update):
-        updates.append(update.changes_earlier_loads)
-        if len(updates) == 3:
-            raise Crash
 
-    with pytest.raises(StreamingQueryException):
-        silver.run(topic.arrive(0, 1, 2), [counts, keywords, crash_in_third_micro_batch])
-    silver.run(topic.stream, [counts, keywords, crash_in_third_micro_batch])
-    assert updates == [False] * 4
+def test_followers_that_join_late_or_pause_reach_the_full_counts(spark, root, awkward_data, topic):
+    silver, counts, keywords = SilverStream(spark, root), LiveCounts(spark, root), LiveKeywords(spark, root)
+    warehouse = existing_warehouse(spark, awkward_data, root)
+    silver.run(topic.arrive(0, 1), [keywords])
+    silver.run(topic.arrive(2), [counts])
+    silver.run(topic.stream, [keywords, WarehouseFeed(warehouse)])
     assert_same_rows(counts.current.read(), expected_rows(awkward_data, "stream_gold_counts"))
     assert_same_rows(keywords.current.read(), expected_rows(awkward_data, "stream_top_keywords"))
+    assert_same_rows(added_facts(warehouse), expected_rows(awkward_data, "stream_to_warehouse"))
+
+
+def test_each_message_is_read_once_and_a_late_one_rewrites_one_bucket(spark, root):
+    sent, silver, read = FolderTopic(spark, root), SilverStream(spark, root), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def deliver(*rows):
+        sent.publish(frame(spark, "raw_articles", rows))
+        silver.run(sent.stream().mapInArrow(counted, sent.stream().schema))
+        return set(Path(silver.articles.path).glob("*/*.parquet"))
+
+    before = deliver(*[article(offset, article_id=str(offset)) for offset in range(10, 110)])
+    after = deliver(article(1, article_id="50", title="The earlier one"))
+    assert read.value == 101
+    assert len({file.parent for file in before}) == silver.buckets and len({f.parent for f in before ^ after}) == 1
+    assert values(silver.articles.read().where("article_id = '50'"), "title") == ["The earlier one"]
+
+
+def test_a_stream_that_keeps_running_hands_messages_on_and_reports_failures(spark, root, topic):
+    witness = Witness(spark, root, crash_in=1)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        SilverStream(spark, root).run(topic.arrive(0), [witness], every="100 milliseconds")
+    failing = topic.stream.where(F.raise_error(F.concat(F.lit("unreadable "), "msg_offset")).isNull())
+    with pytest.raises(StreamingQueryException, match="unreadable"):
+        SilverStream(spark, f"{root}/other").run(failing, every="100 milliseconds")
+
+
+def test_totals_store_only_changes_between_folds_and_survive_replays(spark, root, monkeypatch):
+    monkeypatch.setattr(totals, "FOLD_EVERY", 3)
+
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("count").alias("count"))
+
+    running = totals.RunningTotals(spark, root, {"key": "bigint", "count": "bigint"}, summed)
+    for number in (0, 1, 2, 2, 3, 3, 5, 9):
+        current = running.add(spark.range(number, number + 2).selectExpr("id as key", "1L as count"), number)
+        if number == 3:
+            assert values(spark.read.parquet(f"{root}/changes_0"), "key") == [3, 4]
+    assert dict(current.collect()) == {0: 1, 1: 2, 2: 2, 3: 2, 4: 1, 5: 1, 6: 1, 9: 1, 10: 1}
 
 
 def test_a_crash_that_empties_a_load_amid_its_rewrite_loses_no_article(spark, root, awkward_data, topic, monkeypatch):
     silver = SilverStream(spark, root)
     silver.run(topic.arrive(0))
+    stored_before = silver.articles.read().count()
 
-    def empty_and_crash(table, _):
-        table.replace(table.literal_rows([]))
+    def empty_and_crash(table, rows):
+        for load in values(rows.select("load_id").intersect(table.read().select("load_id")), "load_id"):
+            Table(spark, f"{table.path}/load_id={load}", CLEAN_ARTICLE).replace(table.literal_rows([]))
         raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Table, "replace_partitions", empty_and_crash)
         silver.run(topic.arrive(1, 2))
-    assert silver.articles.read().isEmpty()
+    assert silver.articles.read().count() < stored_before / 2
     silver.run(topic.stream)
     stored = silver.articles.read().select(*MESSAGE_ORDER, *CLEAN_ARTICLE)
     assert_same_rows(stored, expected_rows(awkward_data, "stream_silver"))
@@ -194,8 +262,8 @@ def test_bronze_intake_reads_only_new_files_and_passes_over_damaged_ones(spark,
     write_lake_file(lake, "bronze/day=2/cut.json", '[{"source": "Herald"}, {')
     write_lake_file(lake, "bronze/source=x/day=2/b.json", [article(1)])
     intake.run(lake_objects.stream_folder(spark, str(lake)))
-    totals = values(intake.totals.read(), "source", "files", "records", "usable")
-    assert totals == [("Herald", 2, 3, 2), ("unknown", 1, 1, 1)]
+    counted = values(intake.totals.read(), "source", "files", "records", "usable")
+    assert counted == [("Herald", 2, 3, 2), ("unknown", 1, 1, 1)]
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
@@ -224,3 +292,20 @@ def test_a_restarted_producer_publishes_no_row_twice(spark, root, awkward_data,
     assert publish_stream(feed.arrive(1, 2), topic, root) == len(feed.rows) - 40
     assert publish_stream(feed.stream, topic, root) == 0
     assert values(topic.messages.read(), "msg_offset") == values(feed.rows, "ingest_seq")
+
+
+def test_a_clean_restart_of_the_producer_does_not_scan_the_topic(spark, root, awkward_data, tmp_path, monkeypatch):
+    feed, topic = Feed(spark, awkward_data, "raw_articles", tmp_path / "raw"), FolderTopic(spark, root)
+    monkeypatch.delattr(Table, "read")
+    assert sum(publish_stream(feed.arrive(*parts), topic, root) for parts in ([0], [1, 2])) == len(feed.rows)
+
+
+def test_the_journal_is_the_same_however_events_are_cut_and_replayed(spark, root, awkward_data, tmp_path, monkeypatch):
+    feed, journal = Feed(spark, awkward_data, "run_events", tmp_path / "events"), RunJournal(spark, root)
+    keep_journal(feed.arrive(0), journal)
+    crash_once(monkeypatch, Table, "replace_partitions", before=lambda *_: True)
+    with pytest.raises(StreamingQueryException):
+        keep_journal(feed.arrive(1, 2), journal)
+    keep_journal(feed.stream, journal)
+    assert journal.events.read().count() == len(feed.rows)
+    assert_same_rows(journal.runs.read(), expected_rows(awkward_data, "run_status"))

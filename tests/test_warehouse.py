@@ -1,18 +1,24 @@
 import json
-from datetime import timedelta
+import re
+from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators.enrichment import enrich
 from broadsheet.operators.silver import silver_articles
 from broadsheet.plans.layers import Layers, read_gold_folder
-from broadsheet.schemas import GOLD
+from broadsheet.queries.common import existing_warehouse
+from broadsheet.queries.warehouse import warehouse_incremental_load
+from broadsheet.schemas import FACT, GOLD
+from broadsheet.sources.table import Table
 from broadsheet.sources.warehouse import SNAPSHOT_TABLES, LoadReport, Warehouse
 from broadsheet.workspace import materialize
-from tests.helpers import NOW, article, frame, values
+from tests.helpers import NOW, Crash, article, frame, plan_of, values, write_tables
 
 LATER = NOW + timedelta(hours=1)
+SOURCE_COUNTS = "source string, article_count bigint, position int, computed_at timestamp"
 
 
 def enriched(spark, *rows):
@@ -85,3 +91,78 @@ def test_gold_tables_may_be_json_files(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     warehouse.load_snapshots(read_gold_folder(spark, str(tmp_path)))
     assert values(warehouse.snapshots.read(), "entity", "item_count", "computed_at") == [("Herald", 3, NOW)]
+
+
+def test_orphan_facts_never_take_the_names_of_new_members(spark, root, tmp_path):
+    facts = [
+        {"article_id": "orphan", "title": "Orphan", "source_id": 8, "category_id": 41, "date_id": 20250101},
+        {"article_id": "old", "title": "Old", "source_id": 7, "category_id": 40, "language_id": 9},
+    ]
+    data = write_tables(
+        tmp_path,
+        raw_articles=[article(1, category="Sport"), article(2, article_id="old"), article(3, article_id=None)],
+        stored_facts=facts,
+        stored_sources=[{"source_id": 7, "source_name": "Retired"}],
+        stored_categories=[{"category_id": 40, "category_name": "Politics"}],
+    )
+    loaded = warehouse_incremental_load(spark, data)
+    assert values(loaded, "title", "source_name", "category_name", "language_code", "is_new") == [
+        ("Old", "Retired", "Politics", None, False),
+        ("Orphan", None, None, None, False),
+        ("Story 1", "Herald", "Sport", "en", True),
+    ]
+
+    warehouse = existing_warehouse(spark, data, root)
+    warehouse.load_articles(enriched(spark, article(1, category="Sport")), "a", F.lit(NOW))
+    assert values(warehouse.sources.read(), "source_id") == [7, 8]
+    assert values(warehouse.facts.read().where("title = 'Orphan'"), "source_id", "category_id") == [(8, 41)]
+    assert values(warehouse.sql("TABLE v_articles_daily_by_source"), "full_date") == [date(2026, 1, 10)]
+    integrity = warehouse.star().integrity().where("reference = 'source_id'")
+    assert values(integrity, "null_count", "matched_count", "orphan_count") == [(0, 2, 1)]
+
+
+def test_dated_reads_prune_partitions_and_miss_nothing(spark, root):
+    warehouse = Warehouse(spark, root)
+    days = ["2026-01-10", "2025-12-30", "2019-05-01", "soon"]
+    late = article(9, published_at="2025-12-01T08:00:00", scraped_at="2026-03-01T08:00:00")
+    rows = [article(place, published_at=f"{day}T08:00:00") for place, day in enumerate(days)]
+    warehouse.load_articles(enriched(spark, *rows, late), "a", F.lit(NOW))
+    months = sorted(folder.name for folder in Path(warehouse.facts.path).glob("load_id=a/*"))
+    assert months == ["pub_month=0", "pub_month=202512", "pub_month=202601"]
+    december = warehouse.facts_published(date(2025, 12, 1), date(2025, 12, 31))
+    assert values(december, "date_id") == [20251201, 20251230]
+    assert re.search(r"PartitionFilters: .*pub_month#\d+ >= 202512", plan_of(december))
+
+    gold = spark.createDataFrame([("Herald", 1, 1, NOW), ("Herald", 2, 1, NOW + timedelta(days=1))], SOURCE_COUNTS)
+    adopted = {"gold_table": "articles_per_source", "entity": "Herald", "computed_at": NOW}
+    warehouse.adopt_snapshots(frame(spark, "gold_snapshots", [adopted]))
+    assert warehouse.load_snapshots({"articles_per_source": gold}) == 1
+    assert re.search(r"PartitionFilters: .*computed_day", plan_of(warehouse.snapshots_of_days(NOW.date(), NOW.date())))
+
+
+def test_a_redone_load_leaves_nothing_in_a_month_that_it_left(spark, root):
+    warehouse, stamps = Warehouse(spark, root), {"load_id": F.lit("a"), "loaded_at": F.lit(NOW)}
+    for day in ("2025-12-30", "2026-01-10"):
+        warehouse.redo_loads(enriched(spark, article(1, published_at=f"{day}T08:00:00")).withColumns(stamps), ["a"])
+    assert values(warehouse.facts.read(), "date_id") == [20260110]
+
+
+def test_an_interrupted_language_fill_loses_and_doubles_no_fact(spark, root, tmp_path, monkeypatch):
+    facts = [{"article_id": name, "title": name, "language_id": id_} for name, id_ in zip("abc", [None, 1, None])]
+    warehouse = existing_warehouse(spark, write_tables(tmp_path, stored_facts=facts), root)
+    warehouse.load_articles(enriched(spark, article(1, article_id="d")), "later", F.lit(NOW))
+    copies = enriched(spark, article(1, article_id="a"), article(2, article_id="b"))
+
+    def lose_the_partition_and_crash(table, _):
+        Table(spark, f"{table.path}/load_id=adopted/pub_month=0", FACT).replace(table.literal_rows([]))
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "replace_partitions", lose_the_partition_and_crash)
+        warehouse.fill_languages(copies)
+    expected = [("a", 2), ("b", 1), ("c", None), ("d", 2)]
+    assert values(warehouse.facts.read(), "article_id", "language_id") == expected
+    assert warehouse.fill_languages(copies) == 0
+    assert values(spark.read.parquet(warehouse.facts.path), "article_id", "language_id") == expected
+    languages = warehouse.sql("TABLE v_language_distribution")
+    assert values(languages, "language_code", "article_count") == [("en", 2), ("fr", 1)]
