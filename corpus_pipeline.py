@@ -19,6 +19,7 @@ from broadsheet.llm.piece_model import load_piece_model
 from broadsheet.llm.pieces import encode_documents
 from broadsheet.llm.queries import MAX_DIFFERING_BITS, PIECE_MODEL, SHINGLE_WORDS, tokenizer_file
 from broadsheet.llm.simhash import drop_near_duplicates
+from broadsheet.session import STARTUP_SETTINGS
 from broadsheet.workspace import new_workspace
 
 
@@ -80,5 +81,5 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="a new folder for the output of each stage")
     arguments = parser.parse_args()
-    session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    session = SparkSession.builder.appName("corpus pipeline").config(map=STARTUP_SETTINGS).getOrCreate()
     run(session, arguments.data, arguments.out).agg(F.count("*").alias("documents"), F.sum("n_tokens")).show()
