@@ -23,7 +23,7 @@ CASES = {
     "verbatim": (WALK.format("Tom", 5, "miles", 12, "Tom"), True, 1),
     "other values": (WALK.format("Amara", "3.5", "km", "twenty", "Amara"), True, 1),
     "inconsistent slots": (WALK.format("Amara", 3, "km", 20, "Jonas"), False, None),
-    "a slot of another type": (WALK.format("Amara", "many", "km", "Jonas", "Amara"), False, None),
+    "a slot of another type": (WALK.format("Amara", "many", "km", "Jonas", 7), False, None),
     "upper case": (prose("item", 30).upper(), True, 5),
     "title case and signs": (prose("item", 30).title().replace(" ", " ,\n"), True, 5),
     "one window": (" ".join(prose("item", 30).split()[7 : 7 + WINDOW_WORDS]), True, 5),

@@ -54,7 +54,8 @@ def test_state_outlives_restarts_and_a_crash(spark, root, arrive, tmp_path, monk
 def test_bytes_decide_where_digests_collide(spark, root, arrive):
     ledger = CopyLedger(spark, root, digest=lambda text: F.length(text).cast("string"))
     hot = [(doc_id, "hot") for doc_id in range(100, 400)]
-    ledger.catch_up(arrive([*hot, (500, "cat"), (501, "cat"), (502, "dog"), (1, LONG_TEXT + "a"), (2, LONG_TEXT + "b")]))
+    long = [(1, LONG_TEXT + "a"), (2, LONG_TEXT + "b")]
+    ledger.catch_up(arrive([*hot, (500, "cat"), (501, "cat"), (502, "dog"), *long]))
     expected = [(doc_id, 100, 300, doc_id == 100) for doc_id, _ in hot]
     expected += [(500, 500, 2, True), (501, 500, 2, False), (502, 502, 1, True), (1, 1, 1, True), (2, 2, 1, True)]
     assert verdicts(ledger) == Counter(expected)

@@ -47,7 +47,7 @@ def test_ties_and_long_words_merge_alike_in_rounds_and_heaps(model, library, len
 def test_ids_that_no_text_gives_decode_as_the_library_does(model, library):
     pick = random.Random(2)
     likely = [0, 1, 2, *library.encode("😀 \0 漢  a")]
-    lists = [[pick.choice([*likely, pick.randrange(259), pick.randrange(32000)]) for _ in range(5)] for _ in range(3000)]
+    lists = [pick.choices([*likely, pick.randrange(259), pick.randrange(32000)], k=5) for _ in range(3000)]
     assert pieces.decode(model, pa.array(lists)).to_pylist() == [library.decode(ids) for ids in lists]
 
 
