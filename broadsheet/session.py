@@ -22,6 +22,8 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each partition's store reserves megabytes of local disk before it holds a single key.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # These can be set only before Spark starts. Without the second, an endless stream's checkpoints pile up for ever.
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
