@@ -10,7 +10,7 @@ No link is lost on the way, and a task returns a spanning forest of its links, n
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -129,14 +129,19 @@ def _shelved(nodes: DataFrame, shelves: int, radius: int) -> DataFrame:
 
 
 def _meetings(shelved: DataFrame, radius: int, panel_rows: int) -> DataFrame:
-    """Send each fingerprint to where its panel meets each panel that holds population counts within its reach."""
-    by_ones = Window.partitionBy("shelf").orderBy("ones")
+    """Send each fingerprint to where its panel meets each panel that holds population counts within its reach.
+
+    Only crowded shelves need a layout. Any other is a single panel, which meets itself.
+    """
+    shelf = Window.partitionBy("shelf")
     rows_up_to = {
-        name: F.coalesce(F.sum("count").over(by_ones.rangeBetween(Window.unboundedPreceding, reach)), F.lit(0))
-        for name, reach in (("out_of_reach", -radius - 1), ("lighter", -1), ("in_reach", radius))
+        name: F.sum("count").over(shelf.orderBy("ones").rangeBetween(Window.unboundedPreceding, reach))
+        for name, reach in (("out_of_reach", -radius - 1), ("lighter", -1), ("in_reach", radius), ("on_shelf", BITS))
     }
-    layout = shelved.groupBy("shelf", "ones").count().withColumns(rows_up_to)
-    placed = salted_lookup(shelved, layout, ["shelf", "ones"], "fingerprint", "inner").selectExpr(
+    layout = shelved.groupBy("shelf", "ones").count().withColumns(rows_up_to).where(F.col("on_shelf") > panel_rows)
+    single_panel = {"out_of_reach": 0, "lighter": 0, "in_reach": 1, "count": 1}
+    laid_out = shelved.join(measured_side(layout), ["shelf", "ones"], "left").fillna(single_panel)
+    placed = laid_out.selectExpr(
         "shelf",
         "fingerprint",
         "node",
