@@ -9,8 +9,8 @@ An output folder holds three Parquet tables, so that Spark commits them whole an
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from pathlib import Path
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from broadsheet.llm.batches import binary_values, flat_bytes, flat_lists, map_texts, offsets_of, slices, summed_counts
+from broadsheet.llm.batches import binary_values, flat_bytes, map_texts, offsets_of, slices, summed_counts
 from broadsheet.llm.huffman import HuffmanCode, code_lengths
 from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.operators.ranking import with_running_total
@@ -30,44 +30,55 @@ from broadsheet.workspace import new_workspace
 SHARD_ROW = "doc_id bigint, shard int, offset bigint, n_tokens bigint, checkpoints array<bigint>, payload binary"
 TEXT_SLICE_BYTES = 4 << 20
 PAYLOAD_SLICE_BYTES = 2 << 20
-# A task remembers the ids of this many words, the first it meets and so mostly the frequent ones.
-REMEMBERED_WORDS = 1 << 20
+# A worker remembers the ids of so many words of up to this length: the first it meets, so mostly frequent ones.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1 << 20, 24
+# Packed ids seldom repeat, so Parquet's attempt at a dictionary would be wasted.
+_WITHOUT_DICTIONARY = {"parquet.enable.dictionary": "false"}
 # A tokenizer that gives these texts the same ids as their words one by one ignores white space.
-_SPACING_PROBES = (" Two  words,\tin the\nlines of it.\r\n", "New York's 12 345 ( a\x0bb\x0cc ) e ́ ")
+_SPACING_PROBES = (" Two  words,\tin the\nlines of it.\r\n", "New York's 12 345 ( a\x0bb\x0cc ) e \u0301 ")
 
 
-class _TaskTokenizer:
+class _PackingTokenizer:
     """Turns texts into packed ids. Where white space doesn't matter, each distinct word is tokenized only once."""
 
-    def __init__(self, path: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, spark: SparkSession, path: str, end_id: int):
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._end_id = end_id
-        self.id_count = max(*self._tokenizer.get_vocab().values(), end_id) + 1
-        self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
-        self._by_word = all(
-            self._ids([probe]).flatten() == self._ids(probe.split()).flatten() for probe in _SPACING_PROBES
-        )
-        self._words, self._word_ids = pa.array([], pa.string()), self._ids([])
+        self.id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
+        self.id_type = np.dtype(np.uint16 if self.id_count <= 1 << 16 else np.uint32)
+        pack = self._packer(tokenizer)
+        self._by_word = all(pack(probe) == b"".join(map(pack, probe.split())) for probe in _SPACING_PROBES)
+        # A Python worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
+        self._per_worker = spark.sparkContext.broadcast((tokenizer, {}))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        ids, offsets = flat_lists(self._ids_by_word(texts) if self._by_word else self._ids(texts.to_pylist()))
-        ended = np.insert(ids.astype(self.id_type), offsets[1:], self._end_id)
+        tokenizer, remembered = self._per_worker.value
+        pack = self._packer(tokenizer)
+
+        def learn(word: str) -> bytes:
+            ids = pack(word)
+            if len(remembered) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
+                remembered[word] = ids
+            return ids
+
+        if self._by_word:
+            words = pc.ascii_split_whitespace(texts)
+            uses = words.flatten().dictionary_encode()
+            distinct = uses.dictionary.to_numpy(zero_copy_only=False).tolist()
+            known = [remembered.get(word) or learn(word) for word in distinct]
+            data, offsets = flat_bytes(pa.array(known, pa.binary()).take(uses.indices))
+            offsets = offsets[words.offsets]
+        else:
+            data, offsets = flat_bytes(pa.array(map(pack, texts.to_pylist()), pa.binary()))
+        offsets //= self.id_type.itemsize
+        ended = np.insert(data.view(self.id_type), offsets[1:], self._end_id)
         return [binary_values(ended, offsets + np.arange(len(offsets)))]
 
-    def _ids(self, texts: Iterable[str]) -> pa.Array:
-        encode = self._tokenizer.encode
-        return pa.array([encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.int32()))
-
-    def _ids_by_word(self, texts: pa.Array) -> pa.Array:
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new_words = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        word_ids = pa.concat_arrays([self._word_ids, self._ids(new_words)])
-        self._words, self._word_ids = coded.dictionary[:REMEMBERED_WORDS], word_ids[:REMEMBERED_WORDS]
-        uses = word_ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(uses.offsets.take(words.offsets), uses.values)
+    def _packer(self, tokenizer: Tokenizer) -> Callable[[str], bytes]:
+        encode, kind = tokenizer.encode, self.id_type.char
+        return lambda text: array(kind, encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def write_token_shards(
@@ -85,13 +96,13 @@ def write_token_shards(
     of their tokens. No documents give tables without rows. A folder that holds earlier output is an error.
     """
     spark = docs.sparkSession
-    tokenizer = _TaskTokenizer(tokenizer_path, end_id)
+    tokenizer = _PackingTokenizer(spark, tokenizer_path, end_id)
     id_type = tokenizer.id_type
     # The code depends on all ids, and tokenizing costs far more than storing them once.
     staging = new_workspace(spark, "token-ids")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     tokenized = map_texts(texts, tokenizer, {"ids": "binary"}, ["doc_id"], TEXT_SLICE_BYTES)
-    tokenized.write.parquet(staging, compression="zstd")
+    tokenized.write.options(**_WITHOUT_DICTIONARY).parquet(staging, compression="zstd")
     staged = spark.read.schema(tokenized.schema).parquet(staging)
 
     def count_ids(counts: np.ndarray, packed: pa.Array) -> None:
@@ -117,7 +128,7 @@ def write_token_shards(
     order = ["doc_id", F.xxhash64("ids")]
     in_order = staged.repartitionByRange(math.ceil(max(counts.sum(), 1) / ids_per_shard), *order)
     shards = in_order.sortWithinPartitions(*order).mapInArrow(pack_shard, SHARD_ROW)
-    shards.write.parquet(f"{folder}/shards")
+    shards.write.options(**_WITHOUT_DICTIONARY).parquet(f"{folder}/shards")
 
     sizes = _shard_rows(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     index = with_running_total(sizes, "end", F.col("size"), ["shard"])
