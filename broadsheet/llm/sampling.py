@@ -47,11 +47,17 @@ def with_texts(drawn: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     return first_rows(docs.select(key, "text").join(F.broadcast(drawn), key), [key], ["text"])
 
 
+def described(sample: DataFrame, compute: ComputeColumns, features: Schema, carry: Sequence[str]) -> DataFrame:
+    """A sample's `carry` columns and features, with a `lot` by which content alone puts the examples in order."""
+    columns = list(dict.fromkeys(["text", *carry]))
+    drawn = sample.select(*columns).withColumn("lot", F.xxhash64(*columns))
+    dealt = drawn.repartition(sample.sparkSession.sparkContext.defaultParallelism, "lot")
+    return map_texts(dealt, compute, features, ["lot", *carry])
+
+
 def collect_examples(sample: DataFrame, compute: ComputeColumns, features: Schema, carry: Sequence[str]) -> pa.Table:
-    """Compute a sample's features on the executors and collect them, in an order that depends on content alone."""
-    cores = sample.sparkSession.sparkContext.defaultParallelism
-    dealt = sample.withColumn("_lot", F.xxhash64("text", *carry)).repartition(cores, "_lot")
-    return map_texts(dealt, compute, features, ["_lot", *carry]).toArrow().sort_by("_lot")
+    """The `described` examples of a sample, in order."""
+    return described(sample, compute, features, carry).toArrow().sort_by("lot")
 
 
 def restoring_weights(classes: np.ndarray, sizes: dict) -> np.ndarray:

@@ -18,7 +18,15 @@ from broadsheet.llm.documents import row_key
 from broadsheet.llm.features import SparseRows
 from broadsheet.llm.label_model import LabelModel, fit_label_model
 from broadsheet.llm.linear import Ftrl, LinearModel, softmax
-from broadsheet.llm.sampling import binary_labels, class_sizes, collect_examples, draw, restoring_weights, with_texts
+from broadsheet.llm.sampling import (
+    binary_labels,
+    class_sizes,
+    collect_examples,
+    described,
+    draw,
+    restoring_weights,
+    with_texts,
+)
 from broadsheet.llm.simhash import fingerprints
 from broadsheet.llm.voters import FAVOURS, HOSTILE, TERM_BITS, Voters, has_any, telling_terms, term_counts, unpack_votes
 from broadsheet.operators.joins import salted_lookup
@@ -26,9 +34,9 @@ from broadsheet.workspace import materialize
 
 TRAINING = Ftrl(rate=1.0, smoothing=0.1, l1=0.02, l2=0.01, epochs=5)
 # What a term must show to enter a mined lexicon, to be offered to the classifier, and to count there as certain.
-FOR_LEXICON = {"min_evidence": 6.0, "min_lift": 15.0}
-FOR_CLASSIFIER = {"min_evidence": 5.0, "min_lift": 10.0}
-FOR_CERTAINTY = {"min_evidence": 7.0, "min_lift": 15.0}
+FOR_LEXICON = "evidence >= 6 and lift >= 15"
+FOR_CLASSIFIER = "evidence >= 5 and lift >= 10"
+FOR_CERTAINTY = "evidence >= 7 and lift >= 15"
 # Single terms are played down against the joint count of the certain ones, which says no more beyond its limit.
 TERM_EMPHASIS, MAX_JOINT_COUNT = 0.3, 2.0
 # Examples of one class whose SimHashes differ in no more bits than this count as one.
@@ -44,11 +52,12 @@ class Vocabulary:
     terms: np.ndarray
     certain: np.ndarray
 
-    def features(self, counts: SparseRows, is_hostile: np.ndarray) -> SparseRows:
+    def features(self, texts: pa.Array) -> SparseRows:
         """Counts over the root of the text's length, so that chance hits don't add up in long texts.
 
         Two last columns serve insults too rare to earn a weight: the joint count, and whether any pattern occurs.
         """
+        counts, is_hostile = term_counts(texts), has_any(texts, HOSTILE.values())
         scale = 1 / np.sqrt(1 + counts.sums(counts.values) / 100)
         known = counts.within(self.terms)
         certain = known.within(self.certain)
@@ -69,8 +78,7 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """The probability that each text is toxic."""
-        features = self.vocabulary.features(term_counts(texts), _is_hostile(texts))
-        return [softmax(self.classifier.logits(features))[:, 1]]
+        return [softmax(self.classifier.logits(self.vocabulary.features(texts)))[:, 1]]
 
 
 def fit_toxicity_model(
@@ -86,8 +94,7 @@ def fit_toxicity_model(
     docs = docs.withColumn("row_key", row_key())
     labelled = materialize(binary_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     seeds = with_texts(draw(labelled, class_sizes(labelled), max_examples // 2), docs, "doc_id")
-    terms, examples = _distinct_examples(seeds, ["label"])
-    voters = Voters(telling_terms(terms, examples["label"].to_numpy(), **FOR_LEXICON))
+    voters = Voters(*telling_terms(_distinct_examples(seeds), FOR_LEXICON))
 
     carry = ["doc_id", "row_key", "may_teach"]
     votes = materialize(map_texts(docs, voters.vote, {"pattern": "bigint"}, carry, SLICE_BYTES))
@@ -120,30 +127,28 @@ def _fit_to_patterns(counted: DataFrame) -> LabelModel:
 
 
 def _fit_classifier(sample: DataFrame, sizes: dict) -> tuple[Vocabulary, LinearModel]:
-    terms, examples = _distinct_examples(sample, ["label", "toxic"])
-    toxic = examples["toxic"].to_numpy()
-    vocabulary = Vocabulary(telling_terms(terms, toxic, **FOR_CLASSIFIER), telling_terms(terms, toxic, **FOR_CERTAINTY))
-    features = vocabulary.features(terms, examples["is_hostile"].to_numpy())
+    distinct = _distinct_examples(sample, "toxic")
+    vocabulary = Vocabulary(*telling_terms(distinct, FOR_CLASSIFIER, FOR_CERTAINTY))
+    row = {"columns": "array<bigint>", "values": "array<double>"}
+    examples = collect_examples(distinct, lambda texts: vocabulary.features(texts).to_arrow(), row, ["label", "toxic"])
+    features, toxic = SparseRows.from_arrow(examples["columns"], examples["values"]), examples["toxic"].to_numpy()
     importance = restoring_weights(examples["label"].to_numpy(), sizes)
     return vocabulary, TRAINING.fit(features, np.column_stack([1 - toxic, toxic]), importance)
 
 
-def _distinct_examples(sample: DataFrame, carry: Sequence[str]) -> tuple[SparseRows, pa.Table]:
-    """The term counts and other columns of a sample without its near copies, whose every word would seem telling."""
+def _distinct_examples(sample: DataFrame, *carry: str) -> DataFrame:
+    """A sample with each text's distinct `terms`, and without near copies, whose every word would seem telling."""
 
-    def describe(texts: pa.Array) -> list[pa.Array | np.ndarray]:
-        return [*term_counts(texts).to_arrow(), _is_hostile(texts), fingerprints(texts, shingle_words=3)]
+    def describe(texts: pa.Array) -> list[pa.Array]:
+        return [term_counts(texts).to_arrow()[0], fingerprints(texts, shingle_words=3)]
 
-    schema = {"terms": "array<bigint>", "counts": "array<float>", "is_hostile": "boolean", "fingerprint": "bigint"}
-    examples = collect_examples(sample, describe, schema, carry)
-    prints, labels = examples["fingerprint"].to_numpy().view(np.uint64), examples["label"].to_numpy()
-    is_new = [
-        not ((np.bitwise_count(prints[:row] ^ prints[row]) <= SAME_EXAMPLE_BITS) & (labels[:row] == labels[row])).any()
-        for row in range(len(examples))
+    schema = {"terms": "array<bigint>", "fingerprint": "bigint"}
+    examples = materialize(described(sample, describe, schema, ["text", "label", *carry]))
+    listed = examples.select("lot", "label", "fingerprint").toArrow().sort_by("lot")
+    prints, labels = listed["fingerprint"].to_numpy().view(np.uint64), listed["label"].to_numpy()
+    is_copy = [
+        ((np.bitwise_count(prints[:row] ^ prints[row]) <= SAME_EXAMPLE_BITS) & (labels[:row] == labels[row])).any()
+        for row in range(len(listed))
     ]
-    examples = examples.filter(pa.array(is_new, pa.bool_()))
-    return SparseRows.from_arrow(examples["terms"], examples["counts"]), examples.select([*carry, "is_hostile"])
-
-
-def _is_hostile(texts: pa.Array) -> np.ndarray:
-    return has_any(texts, HOSTILE.values())
+    copies = sample.sparkSession.createDataFrame(listed.filter(pa.array(is_copy, pa.bool_())))
+    return examples.join(F.broadcast(copies), "lot", "left_anti")

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from broadsheet.llm.features import SparseRows, hashed_words, word_counts
 
@@ -88,18 +90,22 @@ def term_counts(texts: pa.Array) -> SparseRows:
     return word_counts(*hashed_words(pc.utf8_lower(texts), STEM_LETTERS), len(texts), TERM_BITS)
 
 
-def telling_terms(terms: SparseRows, toxic: np.ndarray, min_evidence: float, min_lift: float) -> np.ndarray:
-    """The sorted terms that are `min_lift` times as common in toxic texts, with a log-likelihood ratio to show it.
+def telling_terms(examples: DataFrame, *conditions: str) -> list[np.ndarray]:
+    """For each condition, the sorted terms that meet it, among examples with `terms` and a `label`.
 
-    `toxic` holds a probability for each row of `terms`.
+    A condition speaks of a term's `lift`, how many times as common it is in toxic texts as in others, and of the
+    `evidence` for that, a log-likelihood ratio.
     """
-    shares = terms.spread(toxic)
-    if not 0 < shares.sum() < len(shares):
-        return terms.columns[:0]
-    distinct, places, totals = np.unique(terms.columns, return_inverse=True, return_counts=True)
-    in_toxic = np.bincount(places, shares)
-    seen = np.stack([np.maximum(totals - in_toxic, 0), in_toxic])
-    usual = np.array([[1 - shares.mean()], [shares.mean()]])
-    evidence = (seen * np.log(seen / (usual * totals) + 1e-12)).sum(axis=0)
-    lift = seen[1] / usual[1] / ((seen[0] + 0.5) / usual[0])
-    return distinct[(evidence >= min_evidence) & (lift >= min_lift)]
+    uses = examples.select(F.explode("terms").alias("term"), "label")
+    usual = uses.agg(F.avg("label")).first()[0]
+    if usual in (None, 0, 1):
+        return [np.empty(0, np.int64) for _ in conditions]
+
+    total, toxic = F.count("*"), F.sum("label")
+    classes = (toxic, usual), (total - toxic, 1 - usual)
+    evidence = sum(seen * F.log(seen / (share * total) + 1e-12) for seen, share in classes)
+    lift = toxic / usual / ((total - toxic + 0.5) / (1 - usual))
+    measured = uses.groupBy("term").agg(evidence.alias("evidence"), lift.alias("lift"))
+    met = measured.select("term", F.posexplode(F.array(*map(F.expr, conditions))).alias("condition", "is_met"))
+    terms, numbers = (column.to_numpy() for column in met.where("is_met").drop("is_met").toArrow().columns)
+    return [np.sort(terms[numbers == number]) for number in range(len(conditions))]
