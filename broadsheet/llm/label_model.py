@@ -15,6 +15,9 @@ ITERATIONS = 50
 MIN_CORRELATION = 0.2
 # Imagined votes that keep the rates of rare voters away from 0 and 1.
 SMOOTHING = 0.5
+# A document of known class counts as so many others. Where one class has several kinds, the model fits only
+# roughly, and unlabelled documents would otherwise pull a whole kind over to the wrong class.
+KNOWN_WEIGHT = 10
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, fa
     `favours` is the class that each voter speaks for. It needs no known class at all, but any will anchor it.
     """
     belief = np.where(votes @ (2 * favours - 1) > 0, 0.9, 0.01)
+    counts = counts * np.where(np.isnan(known), 1, KNOWN_WEIGHT)
     for _ in range(ITERATIONS):
         belief = np.where(np.isnan(known), belief, known)
         model = _best_model(votes, np.stack([1 - belief, belief]) * counts, favours)

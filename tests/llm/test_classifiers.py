@@ -88,6 +88,18 @@ def test_the_label_model_finds_accuracies_and_copies_without_labels():
     assert model.posterior(np.array([[0, 0, 1, 0, 1, 1]], bool))[0] < 0.2
 
 
+def test_known_labels_keep_a_second_kind_of_abuse_in_its_class():
+    """Only half of the toxic documents make the first four voters fire."""
+    draws = np.random.default_rng(0)
+    kinds = draws.choice(3, 50_000, p=[0.9, 0.05, 0.05])
+    rates = np.array([[0.0] * 4 + [0.001] * 4, [0.8] * 8, [0.0] * 4 + [0.9] * 4])
+    votes = draws.random((50_000, 8)) < rates[kinds]
+    known = np.where(draws.random(50_000) < 0.3, kinds > 0, 2)
+    rows, counts = np.unique(np.column_stack([votes, votes[:, 4:].sum(axis=1) > 1, known]), axis=0, return_counts=True)
+    model = fit_label_model(rows[:, :-1] == 1, counts, np.where(rows[:, -1] < 2, rows[:, -1], np.nan), np.ones(9, int))
+    assert model.posterior(np.array([[0] * 4 + [1] * 5], bool))[0] > 0.99
+
+
 @pytest.mark.parametrize("labelled", [0, 500])
 def test_insults_that_no_voter_knows_are_learned(spark, labelled):
     """With labels they are mined; without, the classifier finds them beside the known ones."""
