@@ -48,10 +48,13 @@ def with_texts(drawn: DataFrame, docs: DataFrame, key: str) -> DataFrame:
 
 
 def described(sample: DataFrame, compute: ComputeColumns, features: Schema, carry: Sequence[str]) -> DataFrame:
-    """A sample's `carry` columns and features, with a `lot` by which content alone puts the examples in order."""
+    """A sample's `carry` columns and features, with a `lot` by which content alone puts the examples in order.
+
+    Copies of a text count once, so that a large group of them neither fills one task nor dominates the fit.
+    """
     columns = list(dict.fromkeys(["text", *carry]))
-    drawn = sample.select(*columns).withColumn("lot", F.xxhash64(*columns))
-    dealt = drawn.repartition(sample.sparkSession.sparkContext.defaultParallelism, "lot")
+    distinct = sample.select(*columns).distinct().withColumn("lot", F.xxhash64(*columns))
+    dealt = distinct.repartition(sample.sparkSession.sparkContext.defaultParallelism, "lot")
     return map_texts(dealt, compute, features, ["lot", *carry])
 
 
