@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from broadsheet.llm.batches import binary_values, flat_bytes, flat_lists, map_texts, offsets_of
 from broadsheet.llm.piece_model import CONTROL_BYTE, SPACE_MARK, PieceModel
 
-# The larger a slice is, the smaller the share of its words that are distinct.
-SLICE_BYTES = 4 << 20
+# The larger a slice is, the smaller the share of its words that are distinct, and the more memory it takes.
+SLICE_BYTES = 2 << 20
 # A word takes a round per merge, which is quadratic in its length. Longer ones keep their pairs in a heap.
 LONGEST_IN_ROUNDS = 512
 _GONE = -1
