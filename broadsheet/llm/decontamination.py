@@ -5,7 +5,7 @@ hash-joined with windows of the benchmark, as words and as templates. Template m
 count only if their slots are consistent: wherever the item repeats a value, the document repeats its replacement.
 
 A Bloom filter of fixed greatest size discards nearly all windows where the text is read, so only likely matches are
-ever shuffled, however large the benchmark is. Each window has one entry, however many items share it.
+ever shuffled, however large the benchmark is. Each window belongs to one template, however many share it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -54,8 +54,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     but fail the slot check and don't contaminate. Case, punctuation and spacing never matter.
 
     An item shorter than a window must match whole; one under `MIN_WORDS` words, or null, matches nothing. A
-    window that items share counts for the one with the fewest repeated slots. Null and empty texts are clean,
-    long ones are searched to their end, and rows with a repeated or null id are each judged by their own text.
+    window that items share counts once, unless they have one template but repeat their values in different ways:
+    then it is checked and counted for each way. Null and empty texts are clean, long ones are searched to their
+    end, and rows with a repeated or null id are each judged by their own text.
     """
     found = docs.select(row_key().alias("row_key")).join(_matches(docs, benchmark, window_words), "row_key", "left")
     counts = ["n_verbatim", "n_reparameterised", "n_inconsistent"]
@@ -116,25 +117,34 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFr
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct `window` of words or of a template, with its `opening` hash and one place where it stands."""
-    slot_words = F.filter("words", lambda _, place: _is_slot(F.col("template")[place]))
-    items = templates(benchmark, "item_id").withColumns(
-        {
-            "length": F.greatest(F.least(F.size("words"), F.lit(window_words)), F.lit(MIN_WORDS)),
-            "repeats": F.size(slot_words) - F.size(F.array_distinct(slot_words)),
-        }
-    )
+    """Each distinct `window` of words or of a template, with its `opening` hash and a place where it stands.
+
+    The items of one template are a family. A window that families share goes to an item that repeats no value,
+    which any filling fits, or else to the shortest, since longer ones have further windows to be found by. It is
+    listed once for each way in which that item's family repeats values.
+    """
+    slots = F.filter("words", lambda _, place: _is_slot(F.col("template")[place]))
+    repeats = F.size("slots") > F.size(F.array_distinct("slots"))
+    traits = {
+        "length": F.greatest(F.least(F.size("words"), F.lit(window_words)), F.lit(MIN_WORDS)),
+        "family": F.xxhash64("template"),
+        "repetition": F.xxhash64(F.transform("slots", lambda word: F.array_position("slots", word))),
+        "claim": F.struct(repeats.alias("repeats"), F.size("words").alias("size"), "item_id"),
+    }
+    items = templates(benchmark, "item_id").withColumn("slots", slots).withColumns(traits)
     windows = _cut_out(items.withColumn("start", _starts(F.col("length"))))
     # A template that is half placeholders would match any list of names or table of numbers.
     is_telling = 2 * F.size(F.filter("template", _is_slot)) < F.col("length")
-    form = F.explode(F.array_compact(F.array("words", F.when(is_telling, F.col("template")))))
-    place = F.struct("repeats", "item_id", F.col("start").alias("item_start"), F.col("words").alias("item_words"))
-    return (
-        windows.withColumn("form", form)
-        .groupBy(F.array_join("form", " ").alias("window"), "length", _opening("form", F.lit(0)).alias("opening"))
-        .agg(F.min(place).alias("place"))
-        .select("window", "length", "opening", "place.item_id", "place.item_start", "place.item_words")
+    forms = F.explode(F.array_compact(F.array("words", F.when(is_telling, F.col("template")))))
+    place = F.struct("item_id", F.col("start").alias("item_start"), F.col("words").alias("item_words"))
+    entries = (
+        windows.withColumn("form", forms)
+        .withColumns({"window": F.array_join("form", " "), "opening": _opening("form", F.lit(0))})
+        .groupBy("window", "length", "opening", "family", "repetition")
+        .agg(F.min(place).alias("place"), F.min("claim").alias("claim"))
     )
+    owners = entries.groupBy("window").agg(F.min(F.struct("claim", "family"))["family"].alias("family"))
+    return entries.join(owners, ["window", "family"]).select("window", "length", "opening", "place.*")
 
 
 def _document_windows(docs: DataFrame, bloom_filter: DataFrame, lengths: list[int]) -> DataFrame:

@@ -58,6 +58,20 @@ def test_a_window_that_many_items_share_matches_once(spark):
     assert Counter(map(tuple, found)) == {(1, True, 0, 1, 0, 0): 2, (1, False, None, 0, 0, 0): 1}
 
 
+def test_no_item_hides_another_that_repeats_its_values_differently(spark):
+    # Questions made up for the test. The second has the template of the first, and the fourth lies inside the third.
+    gift = "{} gives {} a basket of {} ripe pears from the garden. How many pears does {} have now?"
+    loan = "{} lends {} the blue boat and rows with {} across the lake. Where does {} land?"
+    longer = loan.format("Tom", "Ann", "Eve", "Ann") + " Give the name of the nearest village on the shore."
+    items = [gift.format("Tom", "Ann", 9, "Tom"), gift.format("Tom", "Ann", 9, "Ann"), longer]
+    items.append(loan.format("Tom", "Ann", "Ann", "Tom"))
+    texts = [gift.format("Ravi", "Mei", 14, asked) for asked in ("Ravi", "Mei", "Olu")]
+    texts.append(loan.format("Ravi", "Mei", "Mei", "Ravi"))
+
+    found = find_leaks(frame(spark, "documents", enumerate(texts)), frame(spark, "benchmark", enumerate(items)))
+    assert sorted(row[:3] for row in found.collect()) == [(0, True, 0), (1, True, 1), (2, False, None), (3, True, 3)]
+
+
 def test_the_query_finds_just_the_documents_that_share_a_window(spark, sample_data):
     def windows(row):
         words = re.findall(r"\w+", row["text"].casefold())
