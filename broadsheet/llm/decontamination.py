@@ -5,14 +5,16 @@ hash-joined with windows of the benchmark, as words and as templates. Template m
 count only if their slots are consistent: wherever the item repeats a value, the document repeats its replacement.
 
 A Bloom filter of fixed greatest size discards nearly all windows where the text is read, so only likely matches are
-ever shuffled, however large the benchmark is. Each window belongs to one template, however many share it.
+ever shuffled, however large the benchmark is. A window that many templates share, such as an instruction, belongs to
+one of them, and the others are found by their rarer windows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm.documents import as_documents, measured_side, row_key, whole_text, without_keys
-from broadsheet.workspace import materialize_measured
+from broadsheet.operators.joins import salted_lookup
+from broadsheet.workspace import materialize, materialize_measured
 
 WINDOW_WORDS = 10
 # Shorter items would match by chance. The filter knows a window by this many words at its start.
@@ -54,9 +56,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     but fail the slot check and don't contaminate. Case, punctuation and spacing never matter.
 
     An item shorter than a window must match whole; one under `MIN_WORDS` words, or null, matches nothing. A
-    window that items share counts once, unless they have one template but repeat their values in different ways:
-    then it is checked and counted for each way. Null and empty texts are clean, long ones are searched to their
-    end, and rows with a repeated or null id are each judged by their own text.
+    window that items share counts once, unless one of them could be missed that way: then it is checked and
+    counted for that one too. So no item hides a whole copy of another. Null and empty texts are clean, long ones
+    are searched to their end, and rows with a repeated or null id are each judged by their own text.
     """
     found = docs.select(row_key().alias("row_key")).join(_matches(docs, benchmark, window_words), "row_key", "left")
     counts = ["n_verbatim", "n_reparameterised", "n_inconsistent"]
@@ -119,9 +121,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFr
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct `window` of words or of a template, with its `opening` hash and a place where it stands.
 
-    The items of one template are a family. A window that families share goes to an item that repeats no value,
-    which any filling fits, or else to the shortest, since longer ones have further windows to be found by. It is
-    listed once for each way in which that item's family repeats values.
+    The items of one template are a family. A window is listed once for each way in which a family that answers
+    for it repeats values.
     """
     slots = F.filter("words", lambda _, place: _is_slot(F.col("template")[place]))
     repeats = F.size("slots") > F.size(F.array_distinct("slots"))
@@ -141,10 +142,31 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         windows.withColumn("form", forms)
         .withColumns({"window": F.array_join("form", " "), "opening": _opening("form", F.lit(0))})
         .groupBy("window", "length", "opening", "family", "repetition")
-        .agg(F.min(place).alias("place"), F.min("claim").alias("claim"))
+        .agg(
+            F.min(place).alias("place"),
+            F.min("claim").alias("claim"),
+            F.max(F.col("form") == F.col("template")).alias("is_template"),
+        )
     )
-    owners = entries.groupBy("window").agg(F.min(F.struct("claim", "family"))["family"].alias("family"))
-    return entries.join(owners, ["window", "family"]).select("window", "length", "opening", "place.*")
+    return _answering(materialize(entries)).select("window", "length", "opening", "place.*")
+
+
+def _answering(entries: DataFrame) -> DataFrame:
+    """As few of the families' claims to windows as leave every item findable.
+
+    A window's owner is the family of an item that repeats no value, which any filling fits, or else that of the
+    shortest. A family is hidden if each of its template windows has another owner, whose slot check could refuse
+    it. It then answers for those of them that the fewest share.
+    """
+    owner = F.min(F.struct("claim", "family")).alias("owner")
+    shares = entries.groupBy("window").agg(owner, F.count("*").alias("sharers"))
+    owns = F.col("owner.family") == F.col("family")
+    is_sure = owns | ~F.col("owner.claim.repeats") | ~F.col("window").contains("<")
+    # A family has no more template windows than one item has words. Its windows of words may be countless.
+    family = Window.partitionBy("family", "repetition", F.when(~F.col("is_template"), F.col("window")))
+    stands_in = ~F.max(is_sure).over(family) & (F.col("sharers") == F.min("sharers").over(family))
+    claims = salted_lookup(entries, shares, ["window"], "place", "inner")
+    return claims.withColumn("answers", owns | stands_in).where("answers")
 
 
 def _document_windows(docs: DataFrame, bloom_filter: DataFrame, lengths: list[int]) -> DataFrame:

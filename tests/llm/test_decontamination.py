@@ -72,6 +72,19 @@ def test_no_item_hides_another_that_repeats_its_values_differently(spark):
     assert sorted(row[:3] for row in found.collect()) == [(0, True, 0), (1, True, 1), (2, False, None), (3, True, 3)]
 
 
+def test_an_item_is_found_although_others_own_all_its_windows(spark):
+    # Questions made up for the test. Every window of the third stands in one of the first two.
+    head, tail = "{} asks {} to carry the old lamp", "they thank {} too"
+    middle = "up to where {} waits with {} and then"
+    whole = f"{head} {middle} {tail}"
+    items = [f"{head} {middle}".format("Tom", "Ann", "Tom", "Ann"), f"{middle} {tail}".format("Eve", "Joe", "Eve")]
+    items.append(whole.format("Tom", "Ann", "Eve", "Joe", "Tom"))
+    texts = [whole.format("Ravi", "Mei", "Olu", "Kai", thanked) for thanked in ("Ravi", "Zed")]
+
+    found = find_leaks(frame(spark, "documents", enumerate(texts)), frame(spark, "benchmark", enumerate(items)))
+    assert sorted(row[:3] for row in found.collect()) == [(0, True, 2), (1, False, None)]
+
+
 def test_the_query_finds_just_the_documents_that_share_a_window(spark, sample_data):
     def windows(row):
         words = re.findall(r"\w+", row["text"].casefold())
