@@ -68,7 +68,7 @@ def scan_licenses(
     label that each maps to; these are never suppressed. A null or empty text has no words and empty lists.
     """
     signatures = _Signatures(load_rules() if rules is None else rules)
-    literals = _Signatures([Rule(label, text.split()[0], re.escape(text)) for text, label in (phrases or {}).items()])
+    literals = _Signatures([_phrase_rule(phrase, label) for phrase, label in (phrases or {}).items()])
 
     def scan_text(text: bytes) -> tuple[int, list, list]:
         words = text.translate(_TO_WORDS).split()
@@ -89,6 +89,12 @@ def label_list(*labels: str) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(F.concat(*labels))), ",")
 
 
+def _phrase_rule(phrase: str, label: str) -> Rule:
+    """A rule that takes up only the phrase's first word, so that places which overlap are all found."""
+    first = phrase.split()[0]
+    return Rule(label, first, f"{re.escape(first)}(?={re.escape(phrase.removeprefix(first))} )")
+
+
 class _Signatures:
     """Ordered rules behind their keyword prefilter."""
 

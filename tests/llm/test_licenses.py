@@ -44,6 +44,11 @@ def test_containment_comes_before_priority(spark):
     ]
 
 
+def test_a_phrase_is_found_at_places_that_overlap(spark):
+    (row,) = scan_licenses(frame(spark, "documents", [(1, "As is, as is, as is ask")]), [], {"as is as": "x"}).collect()
+    assert [place.start for place in row.phrases] == [0, 2]
+
+
 def test_the_prefilter_hides_no_match():
     rules = load_rules()
     assert len(rules) > 250
