@@ -25,8 +25,16 @@ PREFERRED_SETTINGS = {
     # Otherwise each partition's store reserves megabytes of local disk before it holds a single key.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-# These can be set only before Spark starts. Without the second, an endless stream's checkpoints pile up for ever.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+# These can be set only before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Otherwise an endless stream's checkpoints pile up for ever.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark keeps 100 generated classes. One warehouse load fills that, and a stream that feeds it needs more.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line behind each column expression takes more calls to the JVM than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 MAX_STEPS_AT_ONCE = 32
 
 

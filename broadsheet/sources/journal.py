@@ -35,7 +35,8 @@ class RunRecords:
     def replace_buckets(self, records: DataFrame, buckets: Sequence[int]) -> None:
         """Store all records of these buckets, without reading or writing any other."""
         latest = dict(self.table.read_partitions(buckets).groupBy("bucket").max("revision").collect())
-        revision = F.lit([latest.get(bucket, 0) + 1 for bucket in range(BUCKETS)])[F.col("bucket")]
+        revisions = ", ".join(str(latest.get(bucket, 0) + 1) for bucket in range(BUCKETS))
+        revision = F.expr(f"array({revisions})[bucket]")
         placed = records.withColumn("bucket", _bucket_of(F.col("run_id"))).repartition(len(buckets), "bucket")
         self.table.replace_partitions(placed.withColumns({"revision": revision, "side": revision % 2}))
 

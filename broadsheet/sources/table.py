@@ -52,7 +52,8 @@ class Table:
 
     def read_partitions(self, values: Sequence[object]) -> DataFrame:
         """The rows with these values of the first partition column, found without listing any other folder."""
-        return self._read([f"{self.path}/{self.partition_by[0]}={value}" for value in values], basePath=self.path)
+        folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in values] if self.exists() else []
+        return self._read(folders, basePath=self.path)
 
     def literal_rows(self, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
         """A few rows in this table's schema, such as a log entry; columns that aren't given are null."""
