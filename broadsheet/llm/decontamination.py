@@ -3,6 +3,7 @@
 Texts become templates, in which those three kinds of word are typed placeholders. Windows of a document are
 hash-joined with windows of the benchmark, as words and as templates. Template matches that line up with one item
 count only if their slots are consistent: wherever the item repeats a value, the document repeats its replacement.
+Where slots are dense, a template's window is lengthened until it holds as many fixed words as any other must.
 
 A Bloom filter of fixed greatest size discards nearly all windows where the text is read, so only likely matches are
 ever shuffled, however large the benchmark is. A window that many templates share, such as an instruction, belongs to
@@ -19,7 +20,9 @@ from broadsheet.workspace import materialize, materialize_measured
 WINDOW_WORDS = 10
 # Shorter items would match by chance. The filter knows a window by this many words at its start.
 MIN_WORDS = 6
-# The filter has at most this many cells of 64 bits, which bounds its broadcast.
+# A template with fewer words besides its slots would match any list of names or table of numbers.
+MIN_FIXED_WORDS = 3
+# The filter has at most this many cells, of 64 bits for openings and 64 for lengths, which bounds its broadcast.
 FILTER_CELLS = 1 << 21
 
 WORD = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++)*+|[\p{N}\p{Sc}%°]"
@@ -59,6 +62,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     window that items share counts once, unless one of them could be missed that way: then it is checked and
     counted for that one too. So no item hides a whole copy of another. Null and empty texts are clean, long ones
     are searched to their end, and rows with a repeated or null id are each judged by their own text.
+
+    A window that is half slots or more matches with other values only as part of a longer stretch, at most the whole
+    item. An item with fewer than `MIN_FIXED_WORDS` words besides its slots is a bare list, and matches only verbatim.
     """
     found = docs.select(row_key().alias("row_key")).join(_matches(docs, benchmark, window_words), "row_key", "left")
     counts = ["n_verbatim", "n_reparameterised", "n_inconsistent"]
@@ -128,18 +134,17 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     repeats = F.size("slots") > F.size(F.array_distinct("slots"))
     traits = {
         "length": F.greatest(F.least(F.size("words"), F.lit(window_words)), F.lit(MIN_WORDS)),
+        "fixed": F.array_compact(F.transform("template", lambda word, place: F.when(~_is_slot(word), place))),
         "family": F.xxhash64("template"),
         "repetition": F.xxhash64(F.transform("slots", lambda word: F.array_position("slots", word))),
         "claim": F.struct(repeats.alias("repeats"), F.size("words").alias("size"), "item_id"),
     }
     items = templates(benchmark, "item_id").withColumn("slots", slots).withColumns(traits)
-    windows = _cut_out(items.withColumn("start", _starts(F.col("length"))))
-    # A template that is half placeholders would match any list of names or table of numbers.
-    is_telling = 2 * F.size(F.filter("template", _is_slot)) < F.col("length")
-    forms = F.explode(F.array_compact(F.array("words", F.when(is_telling, F.col("template")))))
+    spans = items.withColumn("start", _starts(F.col("length"))).withColumn("span", _spans())
+    windows = _cut_out(spans.withColumns({"start": F.col("span.start"), "length": F.col("span.length")}))
     place = F.struct("item_id", F.col("start").alias("item_start"), F.col("words").alias("item_words"))
     entries = (
-        windows.withColumn("form", forms)
+        windows.withColumn("form", F.when(F.col("span.of_template"), F.col("template")).otherwise(F.col("words")))
         .withColumns({"window": F.array_join("form", " "), "opening": _opening("form", F.lit(0))})
         .groupBy("window", "length", "opening", "family", "repetition")
         .agg(
@@ -151,6 +156,31 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return _answering(materialize(entries)).select("window", "length", "opening", "place.*")
 
 
+def _spans() -> Column:
+    """One row for the window of words at `start`, and one for the stretch of the template that stands for it.
+
+    A stretch needs more `fixed` words than half a window has. One that lacks them grows to the right, or the last of
+    an item to the left. Between the two ends only those grow whose opening has a fixed word: any other would
+    contain a stretch that is listed anyway, and a table of numbers would be listed once for each of its cells.
+    """
+
+    def span(begin: Column, end: Column, of_template: bool = True) -> Column:
+        return F.struct(begin.alias("start"), (end - begin).alias("length"), F.lit(of_template).alias("of_template"))
+
+    start, end = F.col("start"), F.col("start") + F.col("length")
+    needed = (F.col("length") / 2).cast("int") + 1
+    slots = F.size(F.filter(F.slice("template", start + 1, "length"), _is_slot))
+    ahead = F.filter("fixed", lambda place: place >= start)
+    grown_end = F.when((start == 0) | (F.get(ahead, 0) < start + MIN_WORDS), F.try_element_at(ahead, needed) + 1)
+    grown_start = F.coalesce(F.try_element_at("fixed", -needed), F.lit(0))
+    stretch = (
+        F.when(F.col("length") - slots >= needed, span(start, end))
+        .when(grown_end.isNotNull(), span(start, grown_end))
+        .when((end == F.size("words")) & (F.size("fixed") >= MIN_FIXED_WORDS), span(grown_start, end))
+    )
+    return F.explode(F.array_compact(F.array(span(start, end, of_template=False), stretch)))
+
+
 def _answering(entries: DataFrame) -> DataFrame:
     """As few of the families' claims to windows as leave every item findable.
 
@@ -170,22 +200,28 @@ def _answering(entries: DataFrame) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, bloom_filter: DataFrame, lengths: list[int]) -> DataFrame:
-    """The windows of the given lengths, in either form, whose opening passes the filter."""
+    """The windows of the given lengths, in either form, whose opening and length pass the filter."""
     texts = templates(docs.select(row_key().alias("row_key"), "text"), "row_key")
     openings = F.array(_opening("words", F.col("start")), _opening("template", F.col("start")))
     probes = texts.withColumn("start", _starts(F.lit(MIN_WORDS)))
     probes = probes.select("*", F.posexplode(openings).alias("is_template", "opening"))
     cell, bits = _filter_place()
     passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    likely = probes.join(F.broadcast(bloom_filter), passes, "left_semi").withColumn("length", F.explode(F.lit(lengths)))
-    windows = _cut_out(likely.where(F.col("start") + F.col("length") <= F.size("words")))
+    likely = probes.join(F.broadcast(bloom_filter), passes).withColumn("length", F.explode(F.lit(lengths)))
+    is_listed = F.col("length_bits").bitwiseAND(_length_bit()) != 0
+    windows = _cut_out(likely.where(is_listed & (F.col("start") + F.col("length") <= F.size("words"))))
     form = F.when(F.col("is_template") == 1, F.col("template")).otherwise(F.col("words"))
     return windows.select("row_key", "start", "words", "template", F.array_join(form, " ").alias("window"))
 
 
 def _bloom_filter(windows: DataFrame) -> DataFrame:
     cell, bits = _filter_place()
-    return windows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    cells = windows.groupBy(cell.alias("cell"))
+    return cells.agg(F.bit_or(bits).alias("bits"), F.bit_or(_length_bit()).alias("length_bits"))
+
+
+def _length_bit() -> Column:
+    return F.expr("shiftleft(1L, length % 64)")
 
 
 def _filter_place() -> tuple[Column, Column]:

@@ -85,6 +85,37 @@ def test_an_item_is_found_although_others_own_all_its_windows(spark):
     assert sorted(row[:3] for row in found.collect()) == [(0, True, 2), (1, False, None)]
 
 
+def test_items_dense_in_slots_are_found_with_other_values(spark):
+    # Questions made up for the test. Each of their windows is at least half numbers, names and units.
+    drive = "{0} drives {1} {2} in {3} hours and {4} {2} in {5} hours. Find {6}'s speed in {7}."
+    debts = "{} owes {} $5, {} $6, {} $7 and pays {}"
+    mix = "{0} pours {1} ml, {2} ml into {3} cups, adds {4} kg, {5} oz, stirs {6} min, waits {7} hours then serves {0}"
+    table = "Find the median of {} if any"
+    items = [
+        drive.format("Tom", 60, "miles", 2, 90, 3, "Tom", "mph"),
+        debts.format("Tom", "Ann", "Eve", "Joe", "Ann"),
+        f"{prose('instruction', 20)} {mix.format('Tom', *range(7))}",
+        table.format(list(range(200))),
+    ]
+    cases = [
+        (items[0], 0),
+        (drive.format("Mei", 80, "km", 4, 50, 5, "Mei", "kph"), 0),
+        (drive.format("Mei", 80, "km", 4, 50, 5, "Olu", "kph"), None),
+        (debts.format("Ravi", "Mei", "Olu", "Kai", "Mei"), 1),
+        (debts.format("Ravi", "Mei", "Olu", "Kai", "Zed"), None),
+        (mix.format("Mei", *range(10, 17)), 2),
+        (mix.format("Mei", *range(10, 17)).replace("serves Mei", "serves Olu"), None),
+        (table.format(list(range(300, 500))), 3),
+        (str(list(range(300, 600))), None),
+    ]
+    rows = [(place, f"{prose(place)} so {text} so {prose(-place)}") for place, (text, _) in enumerate(cases)]
+
+    found = find_leaks(frame(spark, "documents", rows), frame(spark, "benchmark", enumerate(items)))
+    found = sorted(found.collect())
+    assert [row[1:3] for row in found] == [(item is not None, item) for _, item in cases]
+    assert found[0][3:] == (10, 0, 0) and found[1].n_reparameterised == found[2].n_inconsistent > 0
+
+
 def test_the_query_finds_just_the_documents_that_share_a_window(spark, sample_data):
     def windows(row):
         words = re.findall(r"\w+", row["text"].casefold())
