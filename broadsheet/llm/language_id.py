@@ -20,7 +20,7 @@ from broadsheet.llm.batches import map_texts, summed_counts
 from broadsheet.llm.documents import DOCUMENT, as_documents, whole_text
 from broadsheet.llm.features import SparseRows, ngram_counts
 from broadsheet.llm.linear import Ftrl, LinearModel, calibration_split, fit_temperature, softmax
-from broadsheet.llm.sampling import class_sizes, collect_examples, draw
+from broadsheet.llm.sampling import collect_examples, draw_evenly
 
 UNDETERMINED = "und"
 FEATURE_BITS = 18
@@ -53,15 +53,14 @@ def fit_language_model(docs: DataFrame, max_examples: int = 4000, training: Ftrl
 
     The weights are fitted on at most `max_examples` distinct texts, shared evenly between the languages so that
     rare ones are learned too. Allow some hundreds per language. Each is shown whole, and once more as an excerpt
-    of a few words, without which the model would be needlessly unsure of all short texts.
+    of a few words, without which the model would be needlessly unsure of all short texts. Copies and letterless
+    texts take nothing from a language's share.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), whole_text().alias("text"))
     labelled = labelled.where(F.col("label") != UNDETERMINED)
-    sizes = class_sizes(labelled)
+    sample = draw_evenly(labelled.where(F.col("text").rlike(_LETTER)), max_examples)
     frequencies = summed_counts(labelled.select("text"), _count_documents, 1 << FEATURE_BITS)
-    rarity = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
-
-    sample = draw(labelled.where(F.col("text").rlike(_LETTER)), sizes, max(max_examples // max(len(sizes), 1), 1))
+    rarity = (1 + np.log((1 + labelled.count()) / (1 + frequencies))).astype(np.float32)
 
     def describe(texts: pa.Array) -> list[pa.Array]:
         excerpts = pa.array(map(_excerpt, texts.to_pylist()))

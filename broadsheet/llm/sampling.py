@@ -23,19 +23,28 @@ def class_sizes(rows: DataFrame) -> dict:
     return dict(sizes)
 
 
-def draw(rows: DataFrame, sizes: dict, per_class: int) -> DataFrame:
+def draw(rows: DataFrame, sizes: dict, per_class: int, spare: float = 0) -> DataFrame:
     """At most `per_class` distinct rows of each `label`, chosen by a hash and so regardless of partitioning.
 
-    A filter first thins each class out to about that many, so only the sample is ever shuffled.
+    A filter first thins each class out to about that many and `spare` more, so only the sample is ever shuffled.
+    Equal rows pass or fail it together; where `sizes` would count many of them, use `draw_evenly`.
     """
     if not sizes:
         return rows
     lot = F.pmod(F.xxhash64(*rows.columns), F.lit(_LOTS))
-    bars = [F.lit(value) for label, size in sizes.items() for value in (label, _LOTS * per_class / size)]
+    bars = [F.lit(value) for label, size in sizes.items() for value in (label, _LOTS * (per_class + spare) / size)]
     thinned = rows.where(lot < F.create_map(*bars)[F.col("label")]).distinct()
     return top_rows(thinned, per_class, [lot, *rows.columns], ["label"]).drop("position")
 
 
+def draw_evenly(rows: DataFrame, total: int) -> DataFrame:
+    """An equal share of `total` distinct rows for each `label`, or all that it has, however often rows repeat."""
+    sizes = class_sizes(rows.select("label", F.xxhash64(*rows.columns)).distinct())
+    per_class = max(total // max(len(sizes), 1), 1)
+    # With this margin, the chance that the filter leaves a class short is below one in a billion.
+    return draw(rows, sizes, per_class, spare=8 * per_class**0.5 + 32)
+
+
 def binary_labels(labels: DataFrame) -> DataFrame:
     """One `label`, 0 or 1, per `doc_id`. Nulls and other values are ignored, and 1 wins where labels disagree."""
     usable = labels.select("doc_id", F.col("label").try_cast("int").alias("label"))

@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from broadsheet.llm import queries
+from broadsheet.llm import language_id, queries
 from broadsheet.llm.label_model import fit_label_model
 from broadsheet.llm.language_id import FEATURE_BITS, fit_language_model, identify_languages, keep_identified
 from broadsheet.llm.quality import fit_quality_model, score_quality
+from broadsheet.llm.sampling import collect_examples
 from broadsheet.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, SYLLABLES, frame, labels_frame, prose, read_rows, write_corpus
 
@@ -60,6 +61,27 @@ def test_without_declared_languages_only_letterless_texts_go(spark):
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [1]
 
 
+def test_copies_and_letterless_texts_take_no_examples_from_a_language(spark, monkeypatch):
+    drawn = Counter()
+
+    def counted(*arguments):
+        examples = collect_examples(*arguments)
+        drawn.update(examples["label"].to_pylist())
+        return examples
+
+    monkeypatch.setattr(language_id, "collect_examples", counted)
+    sizes = {"en": 300, "fr": 40, "de": 40, "ru": 8}
+    texts = [(prose(seed, lang=lang), lang) for lang, size in sizes.items() for seed in range(size)]
+    texts += [(prose("copied", 5, lang), lang) for lang in ("de", "ru")] * 10_000
+    texts += [(str(number), "fr") for number in range(10_000)]
+    docs = frame(spark, "documents", [(doc_id, *row) for doc_id, row in enumerate(texts)])
+    model = fit_language_model(docs, max_examples=120)
+    assert drawn == {"en": 30, "fr": 30, "de": 30, "ru": 9}
+
+    unseen = frame(spark, "documents", [(1, prose("unseen", lang=lang), lang) for lang in sizes])
+    assert all(row.lang == row.lang_pred for row in identify_languages(unseen, model, carry=["lang"]).collect())
+
+
 def test_junk_is_told_from_prose(spark):
     texts = [prose(seed, 20 + seed % 100) if seed % 4 else JUNK[seed % 3](prose(seed)) for seed in range(600)]
     docs = frame(spark, "documents", [*enumerate(texts), *ODD_DOCUMENTS])
