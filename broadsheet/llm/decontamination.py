@@ -25,7 +25,13 @@ MIN_FIXED_WORDS = 3
 # The filter has at most this many cells, of 64 bits for openings and 64 for lengths, which bounds its broadcast.
 FILTER_CELLS = 1 << 21
 
-WORD = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++)*+|[\p{N}\p{Sc}%°]"
+# Scripts without spaces: Thai, Lao, Myanmar, Khmer, the Tai scripts, kana, Bopomofo, Han and Yi.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}"
+    r"\x{3000}-\x{312F}\x{31A0}-\x{A4CF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+# Each of their letters is a word, along with its marks. Naming a-z first spares most letters the other tests.
+WORD = r"[a-z[\p{L}\p{M}&&[^" + _UNSPACED + r"]]]++|\d++(?:[.,]\d++)*+|[\p{N}\p{Sc}%°]|\p{L}\p{M}*+"
 # Numbers that are written as words.
 NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
@@ -65,6 +71,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
 
     A window that is half slots or more matches with other values only as part of a longer stretch, at most the whole
     item. An item with fewer than `MIN_FIXED_WORDS` words besides its slots is a bare list, and matches only verbatim.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each letter counts as a word.
     """
     found = docs.select(row_key().alias("row_key")).join(_matches(docs, benchmark, window_words), "row_key", "left")
     counts = ["n_verbatim", "n_reparameterised", "n_inconsistent"]

@@ -116,6 +116,25 @@ def test_items_dense_in_slots_are_found_with_other_values(spark):
     assert found[0][3:] == (10, 0, 0) and found[1].n_reparameterised == found[2].n_inconsistent > 0
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Questions made up for the test.
+    pears = "果园里的篮子装着{}个梨，分给邻居以后还剩下多少个？"
+    items = [pears.format(12), "どうしてうみのみずはしょっぱいのですか", "ทำไมน้ำทะเลจึงขึ้นวันละสองครั้ง", "为什么？"]
+    cases = [
+        (f"老师问道{items[0]}大家都在想", 0),
+        (f"老师问道{pears.format(30)}大家都在想", 0),
+        (" ".join(items[1]), 1),
+        (f"せんせい{items[1]}とききました", 1),
+        (f"ครูถามว่า{items[2]}ในห้องเรียน", 2),
+        ("为什么？果园里的篮子是空的，邻居也不知道。", None),
+    ]
+    docs = frame(spark, "documents", enumerate(text for text, _ in cases))
+
+    found = sorted(find_leaks(docs, frame(spark, "benchmark", enumerate(items))).collect())
+    assert [row[1:3] for row in found] == [(item is not None, item) for _, item in cases]
+    assert found[0].n_reparameterised == 0 < found[1].n_reparameterised
+
+
 def test_the_query_finds_just_the_documents_that_share_a_window(spark, sample_data):
     def windows(row):
         words = re.findall(r"\w+", row["text"].casefold())
