@@ -18,6 +18,7 @@ from broadsheet.llm.documents import row_key
 from broadsheet.llm.features import SparseRows
 from broadsheet.llm.label_model import LabelModel, fit_label_model
 from broadsheet.llm.linear import Ftrl, LinearModel, softmax
+from broadsheet.llm.originals import labelled_originals
 from broadsheet.llm.sampling import (
     binary_labels,
     class_sizes,
@@ -86,15 +87,15 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`) and from `labels` (`doc_id`, `label` 0 or 1), which may be empty.
 
-    Votes and their statistics cover all documents. Lexicons are mined from at most `max_examples` labelled ones,
-    and the classifier is fitted on at most as many of those for which `may_teach` holds, half from each class. A
-    known label overrides the posterior. With no documents to learn from, every text scores 0.5.
+    Votes and their statistics cover all documents. Telling terms are mined from all labelled ones, copies counting
+    once, and serve both the voters and the classifier. That is fitted on at most `max_examples` of the documents for
+    which `may_teach` holds, half from each class. A known label overrides the posterior. With no documents to learn
+    from, every text scores 0.5.
     """
     docs = docs.select("doc_id", "text", (F.lit(True) if may_teach is None else may_teach).alias("may_teach"))
     docs = docs.withColumn("row_key", row_key())
     labelled = materialize(binary_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    seeds = with_texts(draw(labelled, class_sizes(labelled), max_examples // 2), docs, "doc_id")
-    voters = Voters(*telling_terms(_distinct_examples(seeds), FOR_LEXICON))
+    voters, mined = _mine(docs, labelled)
 
     carry = ["doc_id", "row_key", "may_teach"]
     votes = materialize(map_texts(docs, voters.vote, {"pattern": "bigint"}, carry, SLICE_BYTES))
@@ -109,7 +110,7 @@ def fit_toxicity_model(
     soft = materialize(soft.withColumn("label", (F.col("toxic") >= 0.5).cast("int")))
     sizes = class_sizes(soft)
     sample = with_texts(draw(soft, sizes, max_examples // 2), docs, "row_key")
-    return ToxicityModel(*_fit_classifier(sample, sizes), label_model)
+    return ToxicityModel(*_fit_classifier(sample, sizes, mined), label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -120,15 +121,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: Sequence[str] =
     return map_texts(docs, model.predict, {"score": "double"}, carry, SLICE_BYTES)
 
 
+def _mine(docs: DataFrame, labelled: DataFrame) -> tuple[Voters, Vocabulary]:
+    originals = labelled_originals(docs, labelled, SAME_EXAMPLE_BITS)
+    terms = map_texts(originals, lambda texts: term_counts(texts).to_arrow()[:1], {"terms": "array<bigint>"}, ["label"])
+    lexicon, offered, certain = telling_terms(terms, FOR_LEXICON, FOR_CLASSIFIER, FOR_CERTAINTY)
+    return Voters(lexicon), Vocabulary(offered, certain)
+
+
 def _fit_to_patterns(counted: DataFrame) -> LabelModel:
     patterns, known, counts = counted.toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")]).columns
     known = known.cast(pa.float64()).to_numpy()
     return fit_label_model(unpack_votes(patterns.to_numpy()), counts.to_numpy(), known, FAVOURS)
 
 
-def _fit_classifier(sample: DataFrame, sizes: dict) -> tuple[Vocabulary, LinearModel]:
+def _fit_classifier(sample: DataFrame, sizes: dict, mined: Vocabulary) -> tuple[Vocabulary, LinearModel]:
     distinct = _distinct_examples(sample, "toxic")
-    vocabulary = Vocabulary(*telling_terms(distinct, FOR_CLASSIFIER, FOR_CERTAINTY))
+    offered, certain = telling_terms(distinct, FOR_CLASSIFIER, FOR_CERTAINTY)
+    vocabulary = Vocabulary(np.union1d(offered, mined.terms), np.union1d(certain, mined.certain))
     row = {"columns": "array<bigint>", "values": "array<double>"}
     examples = collect_examples(distinct, lambda texts: vocabulary.features(texts).to_arrow(), row, ["label", "toxic"])
     features, toxic = SparseRows.from_arrow(examples["columns"], examples["values"]), examples["toxic"].to_numpy()

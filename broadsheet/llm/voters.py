@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.features import SparseRows, hashed_words, word_counts
+from broadsheet.workspace import materialize_measured
 
 # Regular expressions for whole words, in any case, that suggest a toxic text.
 HOSTILE = {
@@ -97,15 +98,16 @@ def telling_terms(examples: DataFrame, *conditions: str) -> list[np.ndarray]:
     `evidence` for that, a log-likelihood ratio.
     """
     uses = examples.select(F.explode("terms").alias("term"), "label")
-    usual = uses.agg(F.avg("label")).first()[0]
+    counted = uses.groupBy("term").agg(F.count("*").alias("total"), F.sum("label").alias("toxic"))
+    counted, (usual,) = materialize_measured(counted, F.try_divide(F.sum("toxic"), F.sum("total")))
     if usual in (None, 0, 1):
         return [np.empty(0, np.int64) for _ in conditions]
 
-    total, toxic = F.count("*"), F.sum("label")
+    total, toxic = F.col("total"), F.col("toxic")
     classes = (toxic, usual), (total - toxic, 1 - usual)
     evidence = sum(seen * F.log(seen / (share * total) + 1e-12) for seen, share in classes)
     lift = toxic / usual / ((total - toxic + 0.5) / (1 - usual))
-    measured = uses.groupBy("term").agg(evidence.alias("evidence"), lift.alias("lift"))
+    measured = counted.select("term", evidence.alias("evidence"), lift.alias("lift"))
     met = measured.select("term", F.posexplode(F.array(*map(F.expr, conditions))).alias("condition", "is_met"))
     terms, numbers = (column.to_numpy() for column in met.where("is_met").drop("is_met").toArrow().columns)
     return [np.sort(terms[numbers == number]) for number in range(len(conditions))]

@@ -10,9 +10,10 @@ import pytest
 from broadsheet.llm import language_id, queries
 from broadsheet.llm.label_model import fit_label_model
 from broadsheet.llm.language_id import FEATURE_BITS, fit_language_model, identify_languages, keep_identified
+from broadsheet.llm.originals import labelled_originals
 from broadsheet.llm.quality import fit_quality_model, score_quality
 from broadsheet.llm.sampling import collect_examples
-from broadsheet.llm.toxicity import fit_toxicity_model, score_toxicity
+from broadsheet.llm.toxicity import SAME_EXAMPLE_BITS, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, SYLLABLES, frame, labels_frame, prose, read_rows, write_corpus
 
 # Deliberately corrupted text, made up for the test.
@@ -142,6 +143,32 @@ def test_insults_that_no_voter_knows_are_learned(spark, labelled):
     assert not labelled or min(scores[1]) > 0.5
 
 
+def test_insults_too_rare_for_the_sample_are_mined_from_all_labels(spark):
+    # Insults made up for the test. Each set stands in 10 of 400 toxic texts, of which the sample holds a tenth.
+    pick = random.Random(0)
+    rare = [["".join(pick.choices("bgkqvxz", k=7)) for _ in range(3)] for _ in range(20)]
+    rows = [(seed, abusive(seed, rare[seed % 20] if seed < 200 else UNKNOWN_INSULTS)) for seed in range(400)]
+    rows += [(seed, prose(seed)) for seed in range(400, 2000)]
+    labels = labels_frame(spark, [(seed, int(seed < 400)) for seed in range(2000)])
+    model = fit_toxicity_model(frame(spark, "documents", rows), labels, max_examples=80)
+
+    unseen = [(1, abusive(-seed, insults)) for seed, insults in enumerate(rare, 1)]
+    unseen += [(0, prose(-seed)) for seed in range(1, 21)]
+    found = score_toxicity(frame(spark, "documents", unseen), model).collect()
+    assert Counter((row.doc_id, row.score > 0.5) for row in found) == {(1, True): 20, (0, False): 20}
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    copied = prose("copied", 300)
+    distinct = [(seed, prose(seed)) for seed in range(100)] + [(100, "")]
+    copies = [(seed, f"{copied} {prose(seed, 1)}" if seed % 2 else copied) for seed in range(200, 500)]
+    docs = frame(spark, "documents", [*distinct, *distinct[:5], *copies, (500, copied), (501, prose("unlabelled"))])
+    labels = labels_frame(spark, [(seed, int(seed < 500)) for seed in range(501)])
+    found = labelled_originals(docs, labels, SAME_EXAMPLE_BITS).collect()
+    expected = [*((text, 1) for _, text in distinct), (copied, 0), (copied, 1)]
+    assert Counter((row.text[: len(copied)], row.label) for row in found) == Counter(expected)
+
+
 @pytest.fixture(scope="module")
 def misleading_data(sample_data, tmp_path_factory):
     """The sample tables with false labels and languages in all held-out rows, and other sources in every row."""
