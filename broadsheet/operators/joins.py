@@ -43,8 +43,19 @@ def narrowed_to(table: DataFrame, rows: DataFrame, row_count: int, key: Sequence
     """
     if row_count > MAX_BROADCAST_HASHES:
         return table
+    return _join_by_hash(table, rows, key, "left_semi")
+
+
+def apart_from(table: DataFrame, rows: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame:
+    """The part of `table` that `narrowed_to` leaves out, likewise without a shuffle. It holds no key of `rows`."""
+    if row_count > MAX_BROADCAST_HASHES:
+        return table.limit(0)
+    return _join_by_hash(table, rows, key, "left_anti")
+
+
+def _join_by_hash(table: DataFrame, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
-    return table.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    return table.join(hashes, F.xxhash64(*key) == F.col("_hash"), how)
 
 
 def without_stored(rows: DataFrame, row_count: int, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from broadsheet.schemas import RAW_ARTICLE, SCRAPED
 from broadsheet.session import prepare, run_together
 from broadsheet.sources.governance import Catalog, LineageLog, QualityLog, Step
 from broadsheet.sources.journal import RunJournal
-from broadsheet.sources.lake import RawLake
+from broadsheet.sources.lake import RawLake, arrange
 from broadsheet.sources.table import Table
 from broadsheet.sources.warehouse import Warehouse
 
@@ -114,7 +114,8 @@ class BatchRun:
         return result
 
     def _process(self) -> RunResult:
-        self._stages(ingestion=self._land, bronze=self._store_bronze, silver=self._clean)
+        raw = self._raw() if self._resuming else arrange(self._raw(), self._counts["scraping"])
+        self._stages(ingestion=partial(self._land, raw), bronze=partial(self._store_bronze, raw), silver=self._clean)
         self._stages(transformation=self._enrich)
         self._stages(gold=self._aggregate)
         run_together(self.spark, lambda: self._stages(warehouse=self._load), self._check_quality)
@@ -151,12 +152,12 @@ class BatchRun:
         count = self.scraped.replace(articles.withColumn("batch_at", F.lit(self.run_at)))
         return Step("scraping", WEB_ORIGIN, self._raw_ref, count)
 
-    def _land(self) -> Step:
-        path = self.lake.land(self._raw(), self._resuming)
+    def _land(self, raw: DataFrame) -> Step:
+        path = self.lake.land(raw, self._resuming, arranged=not self._resuming)
         return Step("ingestion", self._raw_ref, path, self._counts["scraping"])
 
-    def _store_bronze(self) -> Step:
-        self.lake.store_bronze(self._raw(), self._resuming)
+    def _store_bronze(self, raw: DataFrame) -> Step:
+        self.lake.store_bronze(raw, self._resuming, arranged=not self._resuming)
         return Step("bronze", self._raw_ref, self.lake.bronze.path, self._counts["scraping"])
 
     def _clean(self) -> Step:

@@ -7,6 +7,7 @@ the same few Spark jobs as one batch, with the outcome of running them one by on
 import logging
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,16 @@ from pyspark.sql import functions as F
 from broadsheet import schemas
 from broadsheet.operators import gold, quality
 from broadsheet.operators.enrichment import enrich
+from broadsheet.operators.joins import apart_from, narrowed_to
 from broadsheet.operators.ranking import with_running_total
-from broadsheet.operators.silver import silver_articles
+from broadsheet.operators.silver import silver_articles, usable_articles
 from broadsheet.plans.layers import compute_gold, gold_tables_in
 from broadsheet.session import prepare, run_together
-from broadsheet.sources.lake import RawLake
+from broadsheet.sources.lake import RawLake, arrange
 from broadsheet.sources.table import Table
 from broadsheet.sources.topic import FolderTopic, Topic
 from broadsheet.sources.warehouse import Warehouse
-from broadsheet.workspace import materialize, materialize_measured
+from broadsheet.workspace import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +48,7 @@ class _Backlog:
 
     batches: DataFrame
     count: int
+    raw_count: int
     first: datetime
     last: datetime
     resuming: bool
@@ -77,8 +80,9 @@ class HourlyBatches:
         self.warehouse = Warehouse(spark, root)
 
         folder, batch = f"{root}/hourly", {"batch_at": "timestamp", "batch_day": "date"}
-        self.silver = Table(spark, f"{folder}/silver", schemas.SILVER | batch, partition_by=["batch_day"])
-        self.enriched = Table(spark, f"{folder}/enriched", schemas.ENRICHED | batch, partition_by=["batch_day"])
+        layer = partial(Table, spark, partition_by=["batch_day"], holds_text=True)
+        self.silver = layer(f"{folder}/silver", schemas.SILVER | batch)
+        self.enriched = layer(f"{folder}/enriched", schemas.ENRICHED | batch)
         self.gold = gold_tables_in(spark, f"{folder}/gold")
         self.started = Table(spark, f"{folder}/started", {"batch_at": "timestamp"})
         self.outcomes = Table(spark, f"{folder}/outcomes", schemas.BATCH_OUTCOME)
@@ -91,11 +95,14 @@ class HourlyBatches:
         in_range = batch_at.between(first or batch_at, last or batch_at)
         if backlog := self._begin(raw.where(in_range)):
             rows = backlog.rows_of(raw)
+            # Joining with what a failed call left may undo any arrangement, so each write then makes its own.
+            is_fresh = not backlog.resuming
+            by_day = arrange(rows, backlog.raw_count) if is_fresh else rows
             scores, *_ = run_together(
                 self.spark,
-                lambda: self._refine(backlog, rows, sites),
-                lambda: self.lake.land(rows, backlog.resuming),
-                lambda: self.lake.store_bronze(rows, backlog.resuming),
+                lambda: self._refine(backlog, self._store_silver(backlog, rows, by_day), sites),
+                lambda: self.lake.land(by_day, backlog.resuming, arranged=is_fresh),
+                lambda: self.lake.store_bronze(by_day, backlog.resuming, arranged=is_fresh),
                 lambda: self.topic.publish(rows, backlog.resuming),
             )
             self._finish(backlog, scores)
@@ -105,18 +112,32 @@ class HourlyBatches:
         sizes = raw.groupBy("batch_at").agg(F.count("*").alias("raw_count"))
         unfinished = sizes.join(self.outcomes.read(), "batch_at", "left_anti")
         span = [F.unix_micros(end("batch_at")) for end in (F.min, F.max)]
-        batches, (count, first, last) = materialize_measured(unfinished, F.count("*"), *span)
+        measures = F.count("*"), F.sum("raw_count"), *span
+        batches, (count, raw_count, first, last) = materialize_measured(unfinished, *measures)
         if count == 0:
             return None
         resuming = self.started.insert_missing(batches, ["batch_at"]) < count
-        return _Backlog(batches, count, _moment(first), _moment(last), resuming)
+        return _Backlog(batches, count, raw_count, _moment(first), _moment(last), resuming)
 
-    def _refine(self, backlog: _Backlog, raw: DataFrame, sites: DataFrame) -> DataFrame:
-        """Write silver, enriched and gold rows, load the warehouse and return each batch's quality summary."""
+    def _store_silver(self, backlog: _Backlog, raw: DataFrame, by_day: DataFrame) -> DataFrame:
+        """Write each batch's silver rows and read them back. `by_day` holds the same articles as `raw`.
+
+        Only the copies of an id that repeats within its batch have to meet. All other text stays where it is.
+        """
+        key = ["batch_at", "article_id"]
         stamps = {"processed_at": F.col("batch_at"), "batch_day": F.to_date("batch_at")}
-        kept = silver_articles(raw, within=["batch_at"]).withColumns(stamps)
-        by_day = replace(self.silver, gather=backlog.last - backlog.first > timedelta(days=1))
-        silver = backlog.store(by_day, kept, "batch_at", "ingest_seq")
+        repeated, count = materialize_counted(raw.groupBy(*key).count().where(F.col("count") > 1))
+        singles = usable_articles(apart_from(by_day, repeated, count, key)).withColumns(stamps)
+        firsts = silver_articles(narrowed_to(raw, repeated, count, key), within=["batch_at"]).withColumns(stamps)
+
+        spans_days = backlog.last - backlog.first > timedelta(days=1)
+        if spans_days and not backlog.resuming:
+            firsts = firsts.hint("rebalance", "batch_day")
+        table = replace(self.silver, gather=spans_days and backlog.resuming)
+        return backlog.store(table, singles.unionByName(firsts), "batch_at", "ingest_seq")
+
+    def _refine(self, backlog: _Backlog, silver: DataFrame, sites: DataFrame) -> DataFrame:
+        """Write enriched and gold rows, load the warehouse and return each batch's quality summary."""
         measured = enrich(silver).withColumn("transformed_at", F.col("batch_at"))
         enriched = backlog.store(self.enriched, measured, "batch_at", "ingest_seq")
 

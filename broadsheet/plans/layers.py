@@ -37,9 +37,9 @@ class Layers:
 
     def __init__(self, spark: SparkSession, folder: str, silver_format: str = "parquet"):
         self.spark = prepare(spark)
-        self.silver = Table(spark, f"{folder}/silver", schemas.SILVER, silver_format)
+        self.silver = Table(spark, f"{folder}/silver", schemas.SILVER, silver_format, holds_text=True)
         self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECT)
-        self.enriched = Table(spark, f"{folder}/enriched", schemas.ENRICHED)
+        self.enriched = Table(spark, f"{folder}/enriched", schemas.ENRICHED, holds_text=True)
         self.gold_folder = f"{folder}/gold"
         self.gold = gold_tables_in(spark, self.gold_folder)
 

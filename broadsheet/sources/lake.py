@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,31 @@ from broadsheet.functions.folders import escaped, fit_for_folder, source_folder
 from broadsheet.schemas import RAW_ARTICLE, Schema
 from broadsheet.session import prepare
 from broadsheet.sources.table import Table
+from broadsheet.workspace import reuse_shuffle
 
 log = logging.getLogger(__name__)
 
+# A slice is worth a task and files of its own, yet at a few KB an article the task can sort it in memory.
+MIN_SLICE_ARTICLES = 1_000
+MAX_SLICE_ARTICLES = 50_000
 _DAY = {"year": "int", "month": "int", "day": "int"}
 
 
+def arrange(raw: DataFrame, count: int) -> DataFrame:
+    """Cut `count` raw articles into even slices by day and source, in one shuffle that any number of writes share.
+
+    A slice spans few folders of any table that lies by day, and a busy day or source is spread over many slices.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    slices = max(ceil(count / MAX_SLICE_ARTICLES), min(cores, count // MIN_SLICE_ARTICLES), 1)
+    return reuse_shuffle(raw.repartitionByRange(slices, F.to_date("batch_at"), "source", "ingest_seq"))
+
+
 class RawLake:
-    """Both areas only ever grow. Pass `resume` after a write that may have stored part of the batch."""
+    """Both areas only ever grow. Pass `resume` after a write that may have stored part of the batch.
+
+    Each write shuffles the articles to their folders, unless they come from `arrange` and are passed as `arranged`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = prepare(spark), root
@@ -27,17 +45,18 @@ class RawLake:
     def _area(self, path: str, folders: Schema) -> Table:
         return Table(self.spark, path, {**RAW_ARTICLE, **folders}, "json", list(folders), gather=True)
 
-    def land(self, raw: DataFrame, resume: bool = False) -> str:
+    def land(self, raw: DataFrame, resume: bool = False, arranged: bool = False) -> str:
         """Store raw articles under the hour of their batch and return the landing path. One hour needs no shuffle."""
         hour = F.date_trunc("hour", "batch_at")
-        area = replace(self.landing, gather=bool(raw.agg(F.min(hour) != F.max(hour)).first()[0]))
+        area = replace(self.landing, gather=not arranged and bool(raw.agg(F.min(hour) != F.max(hour)).first()[0]))
         self._store(area, raw.withColumn("hour", F.hour("batch_at")), resume)
         return self.landing.path
 
-    def store_bronze(self, raw: DataFrame, resume: bool = False) -> DataFrame:
+    def store_bronze(self, raw: DataFrame, resume: bool = False, arranged: bool = False) -> DataFrame:
         """Store raw articles under their source and the day of their batch; return their sources' paths."""
         folder = source_folder(F.col("source"))
-        self._store(self.bronze, raw.withColumn("source_folder", fit_for_folder(folder)), resume)
+        area = replace(self.bronze, gather=not arranged)
+        self._store(area, raw.withColumn("source_folder", fit_for_folder(folder)), resume)
         path = F.concat(F.lit(f"{self.bronze.path}/source_folder="), escaped(fit_for_folder(F.col("source_folder"))))
         return raw.select(folder.alias("source_folder")).distinct().withColumn("path", path)
 

@@ -43,7 +43,7 @@ class FolderTopic:
     """
 
     def __init__(self, spark: SparkSession, root: str, partitions: int = 3):
-        self.messages = Table(prepare(spark), f"{root}/topic", MESSAGE)
+        self.messages = Table(prepare(spark), f"{root}/topic", MESSAGE, holds_text=True)
         self.partitions = partitions
 
     def publish(self, raw: DataFrame, resume: bool = False) -> int:

@@ -36,6 +36,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def reuse_shuffle(frame: DataFrame) -> DataFrame:
+    """Run the shuffle that a frame ends in once, for all the actions that go on to read it.
+
+    Actions share shuffle files only if they share the RDD, which stays in the JVM here. Unlike `materialize` this
+    stores no second copy and keeps the lineage, from which Spark redoes the files of a lost executor.
+    """
+    spark = frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema()), spark)
+
+
 def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list[Any]]:
     """`materialize`, along with the values of aggregates that are taken in the same pass."""
     seen = Observation()

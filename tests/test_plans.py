@@ -1,20 +1,26 @@
 """What keeps the jobs cheap and safe on a cluster, checked on their plans and settings."""
 
 import re
+from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from broadsheet import workspace
-from broadsheet.operators import keywords, scraping
+from broadsheet.operators import joins, keywords, scraping
 from broadsheet.operators.enrichment import enrich
 from broadsheet.operators.silver import first_copies, silver_articles, usable_articles
+from broadsheet.plans import hourly
+from broadsheet.schemas import CLEAN_ARTICLE, RAW_ARTICLE
 from broadsheet.session import prepare, run_together
-from broadsheet.sources import inputs, lake_objects
+from broadsheet.sources import inputs, lake, lake_objects
 from broadsheet.sources.inputs import read_table
 from broadsheet.sources.lake import RawLake
 from broadsheet.sources.topic import decode
-from tests.helpers import Crash, plan_of, values
+from tests.helpers import NOW, Crash, article, assert_same_rows, frame, plan_of, site, values
 
 
 @pytest.fixture
@@ -22,6 +28,15 @@ def raw(spark, sample_data):
     return read_table(spark, sample_data, "raw_articles")
 
 
+@pytest.fixture
+def backlog(spark):
+    """Two batches on different days. Only the first repeats ids: one whose first copy is unusable, and null."""
+    repeats = [article(1, article_id="live", title=None), article(2, article_id="live"), article(3, article_id="live")]
+    without_id = [article(4, article_id=None), article(5, article_id=None)]
+    later = [article(7, article_id="live", batch_at=NOW), article(8, article_id=None, batch_at=NOW)]
+    return frame(spark, "raw_articles", [*repeats, *without_id, article(6, source="Blog"), *later])
+
+
 def shuffles_of(result):
     """The names of the columns that each shuffle carries."""
     listed = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
@@ -89,6 +104,61 @@ def test_landing_one_hour_needs_no_shuffle(spark, raw, root, monkeypatch):
     assert shuffles == [0, 1]
 
 
+def test_a_backlog_is_shuffled_again_only_where_an_id_repeats_in_its_batch(spark, backlog, root, monkeypatch):
+    shuffles, compared, save = {}, [], DataFrameWriter.save
+
+    def save_and_note_shuffles(writer, path, *arguments, **options):
+        shuffles[path] = shuffles_of(writer._df)
+        save(writer, path, *arguments, **options)
+
+    def note_and_deduplicate(rows, within):
+        compared.extend(values(rows, "ingest_seq"))
+        return silver_articles(rows, within)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_note_shuffles)
+    monkeypatch.setattr(hourly, "silver_articles", note_and_deduplicate)
+    job = hourly.HourlyBatches(spark, root)
+    job.run(backlog, frame(spark, "news_sites", [site()]))
+
+    for area in (job.lake.landing, job.lake.bronze):
+        assert shuffles[area.path] == []
+        assert_same_rows(area.read().select(*RAW_ARTICLE), backlog)
+    assert compared == [1, 2, 3, 4, 5]
+    assert values(job.silver.read(), "ingest_seq") == [2, 4, 6, 7, 8]
+    expected = silver_articles(backlog, within=["batch_at"])
+    assert_same_rows(job.silver.read().select(*CLEAN_ARTICLE), expected.select(*CLEAN_ARTICLE))
+    for table in (job.topic.messages, job.silver, job.enriched):
+        footers = [pq.read_metadata(file) for file in Path(table.path).rglob("*.parquet")]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("limit", "rest"), [(2, [6, 7, 8]), (1, [])])
+def test_keys_part_a_table_without_loss_whether_or_not_they_are_broadcast(backlog, monkeypatch, limit, rest):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
+    arguments = backlog, workspace.materialize(backlog.where("ingest_seq in (1, 4)")), 2, ["batch_at", "article_id"]
+    assert values(joins.apart_from(*arguments), "ingest_seq") == rest
+    assert_same_rows(joins.apart_from(*arguments).union(joins.narrowed_to(*arguments)), backlog)
+
+
+def test_arranged_articles_are_read_once_and_a_busy_source_is_spread(spark, root, monkeypatch):
+    monkeypatch.setattr(lake, "MAX_SLICE_ARTICLES", 10)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = [article(number, batch_at=NOW + timedelta(days=number % 2)) for number in range(40)]
+    arranged = lake.arrange(frame(spark, "raw_articles", rows).withColumn("content", counted("content")), len(rows))
+    before, areas = read.value, RawLake(spark, root)
+    areas.land(arranged, arranged=True)
+    areas.store_bronze(arranged, arranged=True)
+    assert read.value == before
+    for area in (areas.landing, areas.bronze):
+        assert [len(file.read_text().splitlines()) for file in Path(area.path).rglob("*.json")] == [10] * 4
+
+
 def test_only_a_small_table_is_shuffled_to_spread_it(spark, sample_data, monkeypatch):
     assert len(shuffles_of(inputs.read_text_table(spark, sample_data, "raw_articles"))) == 1
     monkeypatch.setattr(inputs, "SMALL_TABLE_BYTES_PER_CORE", 1000)
