hourly_batch_runs: reuse what the run has already computed

Symptom: A backlog went back to its input for text it had already shuffled, and redid the same gold work for several tables.
Evidence: On 120,000 articles, raw and enriched rows were each scanned six times, the ranking ran anew for every count table (31 stages), and every read of the job's own output broadcast the batch list again.
Fix: The topic and the repeated ids now use the shared shuffle, without converting its rows; counts and trends share one pass, the count tables one ranking, and stored rows are joined to the batch list only if another batch lies in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1104 -> 1025 s, shuffle 2.06 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 273 -> 239 MB; at 6 GB of input CPU 3556 -> 3294 s, shuffle 11.45 -> 11.35 GB, spill 0.00 -> 0.00 GB, read 26.58 -> 18.48 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 499 -> 499 MB; with hot keys, at 1 GB of input CPU 1141 -> 964 s, shuffle 2.05 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -20,13 +20,16 @@ COUNT_TABLES = (
     "articles_per_country",
     "language_distribution",
 )
+TREND_TABLE = "news_trends"
 LIST_COLUMNS = ("sample_titles", "sources")
 TREND_CATEGORIES = 10
 TREND_TITLES = 3
 
 
 def _entity(table: str) -> Column:
-    """What an article counts under in a table; null leaves it out."""
+    """What an article counts under in a table; null leaves it out of a count table."""
+    if table == TREND_TABLE:
+        return F.col("category")
     if table == "articles_per_day":
         return empty_to_null(F.substring(F.coalesce("published_at", "scraped_at"), 1, 10))
     return or_unknown(entity_column(table))
@@ -45,24 +48,44 @@ def count_column(table: str) -> str:
 def entity_counts(
     articles: DataFrame, tables: Sequence[str] = COUNT_TABLES, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The counts of several tables from one pass, as rows of `gold_table`, `entity` and `article_count`."""
+    """The counts of several tables from one pass, as rows of `gold_table`, `entity` and `article_count`.
+
+    The trend table may be among them. Its categories are counted apart for each `source`, which is then a column too.
+    """
+    carried, group = [*within, "ingest_seq"], [*within, "gold_table", "entity"]
+    is_trend = F.col("gold_table") == TREND_TABLE
+    if TREND_TABLE in tables:
+        carried.append("source")
+        group.append(F.when(is_trend, empty_to_null("source")).alias("source"))
     return (
-        articles.select(*within, "ingest_seq", *[_entity(table).alias(table) for table in tables])
-        .unpivot([*within, "ingest_seq"], list(tables), "gold_table", "entity")
-        .where(F.isnotnull("entity"))
-        .groupBy(*within, "gold_table", "entity")
+        articles.select(*carried, *[_entity(table).alias(table) for table in tables])
+        .unpivot(carried, list(tables), "gold_table", "entity")
+        .where(F.isnotnull("entity") | is_trend)
+        .groupBy(*group)
         .agg(F.count("*").alias("article_count"), F.min("ingest_seq").alias("first_seen"))
     )
 
 
 def count_tables(
-    articles: DataFrame, tables: Sequence[str] = COUNT_TABLES, within: Sequence[str] = ()
+    articles: DataFrame,
+    tables: Sequence[str] = COUNT_TABLES,
+    within: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The count tables by name. Days rank latest first, all else by count and then by first arrival."""
+    """The count tables by name. Days rank latest first, all else by count and then by first arrival.
+
+    Pass the articles' `entity_counts` as `counts` if they are at hand.
+    """
+    if counts is None:
+        counts = entity_counts(articles, tables, within)
     latest_day = F.when(F.col("gold_table") == "articles_per_day", F.col("entity")).desc()
     order = [latest_day, F.desc("article_count"), "first_seen"]
     group = [*within, "gold_table"]
-    ranked = with_position(entity_counts(articles, tables, within), order, group)
+    wanted = counts.where(F.col("gold_table").isin(*tables)).select(*group, "entity", "article_count", "first_seen")
+    ranked = with_position(wanted, order, group)
+    if len(tables) > 1:
+        # Otherwise reading each table would run the ranking again.
+        ranked = materialize(ranked)
 
     def table_of(name: str) -> DataFrame:
         rows, measures = ranked.where(F.col("gold_table") == name), [F.col("article_count")]
@@ -75,15 +98,20 @@ def count_tables(
     return {name: table_of(name) for name in tables}
 
 
-def news_trends(articles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The busiest categories with their first titles and their sources. `articles` is read twice."""
+def news_trends(articles: DataFrame, within: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
+    """The busiest categories with their first titles and their sources.
+
+    `articles` is read twice, or once if `counts` holds their materialized `entity_counts` for the trend table.
+    """
+    if counts is None:
+        counts = materialize(entity_counts(articles, [TREND_TABLE], within))
     group = [*within, "category"]
-    first_seen = F.min("ingest_seq").alias("ingest_seq")
-    by_source = articles.groupBy(*group, empty_to_null("source").alias("source"))
-    per_source = materialize(by_source.agg(F.count("*").alias("articles"), first_seen))
-    categories = per_source.groupBy(*group).agg(F.sum("articles").alias("article_count"), first_seen)
+    per_source = counts.where(F.col("gold_table") == TREND_TABLE).withColumnRenamed("entity", "category")
+    categories = per_source.groupBy(*group).agg(
+        F.sum("article_count").alias("article_count"), F.min("first_seen").alias("first_seen")
+    )
     busiest = (
-        top_rows(categories, TREND_CATEGORIES, [F.desc("article_count"), "ingest_seq"], within)
+        top_rows(categories, TREND_CATEGORIES, [F.desc("article_count"), "first_seen"], within)
         .join(per_source.select(*group, "source"), group)
         .groupBy(*group, "article_count", "position")
         .agg(F.sort_array(F.collect_list("source")).alias("sources"))

@@ -44,7 +44,10 @@ def _load_id(batch_at: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Backlog:
-    """The unfinished batches of one call. `resuming` says that an earlier call began some of them."""
+    """The unfinished batches of one call.
+
+    `resuming` says that an earlier call began some of them, and `has_gaps` that one began others in between them.
+    """
 
     batches: DataFrame
     count: int
@@ -52,22 +55,30 @@ class _Backlog:
     first: datetime
     last: datetime
     resuming: bool
+    has_gaps: bool
 
     def rows_of(self, rows: DataFrame, time: str = "batch_at") -> DataFrame:
         """The rows that belong to these batches, filtered so that a scan skips all older files."""
-        if "batch_day" in rows.columns:
-            rows = rows.where(F.col("batch_day").between(F.to_date(F.lit(self.first)), F.to_date(F.lit(self.last))))
         times = self.batches.select(F.col("batch_at").alias(time))
         if self.count <= MAX_BROADCAST_BATCHES:
             times = F.broadcast(times)
-        return rows.where(F.col(time).between(self.first, self.last)).join(times, time, "left_semi")
+        return self._in_span(rows, time).join(times, time, "left_semi")
+
+    def stored_rows(self, stored: DataFrame, time: str) -> DataFrame:
+        """`rows_of` for the job's own output. Only begun batches have any, so without gaps it needs no join."""
+        return self.rows_of(stored, time) if self.has_gaps else self._in_span(stored, time)
 
     def store(self, table: Table, rows: DataFrame, time: str, key: str) -> DataFrame:
         """Append these batches' rows, without doubling what a failed call left, and read them back."""
         if self.resuming:
-            rows = rows.join(self.rows_of(table.read(), time), [time, key], "left_anti")
+            rows = rows.join(self.stored_rows(table.read(), time), [time, key], "left_anti")
         table.append(rows)
-        return self.rows_of(table.read(), time)
+        return self.stored_rows(table.read(), time)
+
+    def _in_span(self, rows: DataFrame, time: str) -> DataFrame:
+        if "batch_day" in rows.columns:
+            rows = rows.where(F.col("batch_day").between(F.to_date(F.lit(self.first)), F.to_date(F.lit(self.last))))
+        return rows.where(F.col(time).between(self.first, self.last))
 
 
 class HourlyBatches:
@@ -103,7 +114,7 @@ class HourlyBatches:
                 lambda: self._refine(backlog, self._store_silver(backlog, rows, by_day), sites),
                 lambda: self.lake.land(by_day, backlog.resuming, arranged=is_fresh),
                 lambda: self.lake.store_bronze(by_day, backlog.resuming, arranged=is_fresh),
-                lambda: self.topic.publish(rows, backlog.resuming),
+                lambda: self.topic.publish(by_day, backlog.resuming),
             )
             self._finish(backlog, scores)
         return self.outcomes.read().where(in_range)
@@ -116,19 +127,22 @@ class HourlyBatches:
         batches, (count, raw_count, first, last) = materialize_measured(unfinished, *measures)
         if count == 0:
             return None
+        first, last = _moment(first), _moment(last)
         resuming = self.started.insert_missing(batches, ["batch_at"]) < count
-        return _Backlog(batches, count, raw_count, _moment(first), _moment(last), resuming)
+        has_gaps = self.started.read().where(F.col("batch_at").between(first, last)).count() > count
+        return _Backlog(batches, count, raw_count, first, last, resuming, has_gaps)
 
     def _store_silver(self, backlog: _Backlog, raw: DataFrame, by_day: DataFrame) -> DataFrame:
         """Write each batch's silver rows and read them back. `by_day` holds the same articles as `raw`.
 
         Only the copies of an id that repeats within its batch have to meet. All other text stays where it is.
+        Those ids are looked up in `raw`, where a scan can skip the text.
         """
         key = ["batch_at", "article_id"]
         stamps = {"processed_at": F.col("batch_at"), "batch_day": F.to_date("batch_at")}
         repeated, count = materialize_counted(raw.groupBy(*key).count().where(F.col("count") > 1))
         singles = usable_articles(apart_from(by_day, repeated, count, key)).withColumns(stamps)
-        firsts = silver_articles(narrowed_to(raw, repeated, count, key), within=["batch_at"]).withColumns(stamps)
+        firsts = silver_articles(narrowed_to(by_day, repeated, count, key), within=["batch_at"]).withColumns(stamps)
 
         spans_days = backlog.last - backlog.first > timedelta(days=1)
         if spans_days and not backlog.resuming:
@@ -166,7 +180,7 @@ class HourlyBatches:
         facts, load = self.warehouse.facts.read(), F.col("load_id")
         of_these_days = load.between(_load_id(F.lit(backlog.first)), _load_id(F.lit(backlog.last)))
         added = (
-            backlog.rows_of(facts.where(of_these_days), "loaded_at")
+            backlog.stored_rows(facts.where(of_these_days), "loaded_at")
             .groupBy(F.col("loaded_at").alias("batch_at"))
             .agg(F.count("*").alias("new_facts"))
         )

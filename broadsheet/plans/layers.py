@@ -16,6 +16,7 @@ from broadsheet.operators.silver import dropped_articles, silver_articles
 from broadsheet.session import prepare, run_together
 from broadsheet.sources import files
 from broadsheet.sources.table import Table
+from broadsheet.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -71,20 +72,22 @@ def gold_tables_in(spark: SparkSession, folder: str) -> dict[str, Table]:
 def compute_gold(articles: DataFrame, store: Callable[[str, DataFrame], object], within: Sequence[str] = ()) -> None:
     """Compute the seven gold tables side by side and hand each to `store` with its name.
 
-    The articles are read several times, so they should be stored or materialized. Only the keyword ranking
-    reads their text, and not even that if they come with their leading `keywords`.
+    The articles are read for all counts, for sample titles and for keywords, so they should be stored or materialized.
+    Only the keyword ranking reads their text, and not even that if they come with their leading `keywords`.
     """
     spark = articles.sparkSession
 
-    def store_counts() -> None:
-        tables = gold.count_tables(articles, within=within)
+    def store_counts_and_trends() -> None:
+        counts = materialize(gold.entity_counts(articles, [*gold.COUNT_TABLES, gold.TREND_TABLE], within))
+        tables = gold.count_tables(articles, within=within, counts=counts)
+        tables[gold.TREND_TABLE] = gold.news_trends(articles, within, counts)
         run_together(spark, *[partial(store, name, rows) for name, rows in tables.items()])
 
     def store_keywords() -> None:
         leading = articles if "keywords" in articles.columns else keywords.with_keywords(articles)
         store("top_keywords", keywords.rank_keywords(keywords.keyword_frequencies(leading, within), within))
 
-    run_together(spark, store_counts, store_keywords, lambda: store("news_trends", gold.news_trends(articles, within)))
+    run_together(spark, store_counts_and_trends, store_keywords)
 
 
 def read_gold_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -39,11 +39,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 def reuse_shuffle(frame: DataFrame) -> DataFrame:
     """Run the shuffle that a frame ends in once, for all the actions that go on to read it.
 
-    Actions share shuffle files only if they share the RDD, which stays in the JVM here. Unlike `materialize` this
-    stores no second copy and keeps the lineage, from which Spark redoes the files of a lost executor.
+    Actions share shuffle files only if they share the RDD, whose rows are handed on unconverted. Unlike `materialize`
+    this stores no second copy and keeps the lineage, from which Spark redoes the files of a lost executor.
     """
-    spark = frame.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema()), spark)
+    spark, shuffled = frame.sparkSession, frame._jdf
+    # This fetches no row, but runs the shuffle under the session's SQL settings, which `toRdd` alone wouldn't.
+    shuffled.toLocalIterator()
+    rows = shuffled.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, shuffled.schema(), False), spark)
 
 
 def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list[Any]]:

@@ -141,6 +141,18 @@ def plan_of(result):
     return printed.getvalue()
 
 
+def counting_reads(rows, column):
+    """The same rows, and an accumulator that counts each time a value of the column is computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf(rows.schema[column].dataType)
+    def counted(value):
+        reads.add(1)
+        return value
+
+    return rows.withColumn(column, counted(column)), reads
+
+
 def write_lake_file(folder, key, body):
     """Store a list of articles as an indented JSON array, or any text as it is."""
     if isinstance(body, list):

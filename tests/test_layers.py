@@ -1,8 +1,11 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pytest
+
+from broadsheet.operators import gold, ranking
 from broadsheet.plans import archive
-from broadsheet.plans.layers import Layers
+from broadsheet.plans.layers import Layers, compute_gold
 from tests.helpers import NOW, article, assert_same_rows, frame, values
 
 
@@ -35,6 +38,28 @@ def test_a_rerun_replaces_every_layer_and_nothing_else_in_the_folder(spark, tmp_
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("window_rows", [0, 100])
+def test_counts_and_trends_each_keep_their_own_reading_of_null_and_empty_keys(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_WINDOW", window_rows)
+    rows = [article(seq, category=None, published_at=None, scraped_at=None, content=None) for seq in (1, 2, 3)]
+    rows += [article(4, source=None, title=None), *[article(5, source="")] * 2, article(6, category="unknown")]
+    articles, tables = frame(spark, "raw_articles", rows), {}
+    compute_gold(articles, tables.__setitem__)
+
+    def ranked(name):
+        return values(tables[name], "position", gold.entity_column(name), "article_count")
+
+    assert ranked("articles_per_source") == [(1, "Herald", 4), (2, "", 2), (3, "unknown", 1)]
+    assert ranked("articles_per_category") == [(1, "unknown", 4), (2, "Politics", 3)]
+    assert ranked("articles_per_day") == [(1, "2026-01-10", 4)]
+    assert ranked("news_trends") == [(2, "Politics", 3), (3, "unknown", 1)]
+    assert values(tables["news_trends"], "position", "sources", "sample_titles") == [
+        (2, [], [None, "Story 5", "Story 5"]),
+        (3, ["Herald"], ["Story 6"]),
+    ]
+    assert_same_rows(gold.news_trends(articles), tables["news_trends"])
+
+
 def test_the_archive_is_replaced_whole_and_aggregates_alike_from_parquet_and_json(spark, root):
     layers = Layers(spark, root, silver_format="json")
     for rows in ([article(1, source="Old")], [article(2), article(3, published_at="soon", source=None)]):

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from broadsheet import workspace
-from broadsheet.operators import joins, keywords, scraping
+from broadsheet.operators import gold, joins, keywords, scraping
 from broadsheet.operators.enrichment import enrich
 from broadsheet.operators.silver import first_copies, silver_articles, usable_articles
 from broadsheet.plans import hourly
+from broadsheet.plans.layers import compute_gold
 from broadsheet.schemas import CLEAN_ARTICLE, RAW_ARTICLE
 from broadsheet.session import prepare, run_together
 from broadsheet.sources import inputs, lake, lake_objects
 from broadsheet.sources.inputs import read_table
 from broadsheet.sources.lake import RawLake
 from broadsheet.sources.topic import decode
-from tests.helpers import NOW, Crash, article, assert_same_rows, frame, plan_of, site, values
+from tests.helpers import NOW, Crash, article, assert_same_rows, counting_reads, frame, plan_of, rows_of, site, values
 
 
 @pytest.fixture
@@ -132,6 +133,38 @@ def test_a_backlog_is_shuffled_again_only_where_an_id_repeats_in_its_batch(spark
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
 
 
+def test_a_backlog_reads_its_text_only_to_arrange_it_and_its_output_without_a_join(spark, backlog, root, monkeypatch):
+    plans, save = {}, DataFrameWriter.save
+
+    def save_and_note_plan(writer, path, *arguments, **options):
+        plans[path] = plan_of(writer._df)
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_note_plan)
+    counted, reads = counting_reads(backlog, "content")
+    job = hourly.HourlyBatches(spark, root)
+    job.run(counted, frame(spark, "news_sites", [site()]))
+    assert reads.value == backlog.count()
+    assert "Join" not in plans[job.enriched.path] + plans[job.gold["top_keywords"].path]
+    assert values(job.topic.messages.read(), "msg_offset") == values(backlog, "ingest_seq")
+
+
+def test_gold_tables_share_one_count_and_one_ranking(backlog):
+    articles, tables = workspace.materialize(silver_articles(backlog)), {}
+    counted, reads = counting_reads(articles, "source")
+    compute_gold(counted, tables.__setitem__)
+    assert all(rows_of(table) for table in tables.values())
+    assert reads.value == articles.count()
+    assert not any("Window" in plan_of(tables[name]) for name in gold.COUNT_TABLES)
+
+
+def test_a_reused_shuffle_runs_under_the_settings_of_the_session(spark, settings):
+    settings({"spark.sql.mapKeyDedupPolicy": "LAST_WIN"})
+    rows = spark.range(4).selectExpr("id", "to_json(str_to_map(concat('a:x,a:', id))) as text")
+    shared = workspace.reuse_shuffle(rows.repartitionByRange(2, "id"))
+    assert values(shared, "text") == [f'{{"a":"{number}"}}' for number in range(4)]
+
+
 @pytest.mark.parametrize(("limit", "rest"), [(2, [6, 7, 8]), (1, [])])
 def test_keys_part_a_table_without_loss_whether_or_not_they_are_broadcast(backlog, monkeypatch, limit, rest):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)

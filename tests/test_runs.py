@@ -129,6 +129,18 @@ def test_a_backlog_resumed_after_crashes_equals_its_batches_run_one_by_one(spark
         assert_same_rows(one.read(), other.read())
 
 
+def test_a_backlog_leaves_alone_what_a_batch_in_its_midst_has_stored(spark, root, sites, monkeypatch):
+    raw, job = frame(spark, "raw_articles", HOURLY), HourlyBatches(spark, root)
+    crash_once(monkeypatch, Table, "append", before=lambda table, _: table == job.enriched)
+    with pytest.raises(Crash):
+        job.run(raw, sites, HOURS[1], HOURS[1])
+    outcomes = job.run(raw.where(raw.batch_at != HOURS[1]), sites)
+    assert values(outcomes, "batch_at", "silver_count", "total_facts") == [(HOURS[0], 1, 1), (HOURS[2], 0, 1)]
+    assert values(job.silver.read(), "ingest_seq") == [1, 2, 9]
+    assert values(job.enriched.read(), "ingest_seq") == [9]
+    assert values(job.warehouse.facts.read(), "title") == ["Story 9"]
+
+
 def test_commands_take_articles_from_the_topic_to_sql(spark, root, tmp_path, capsys):
     data_dir, saved = write_tables(tmp_path, raw_articles=BATCH, news_sites=[site()]), str(tmp_path / "saved")
     main(["ingest", data_dir, root, "--mode", "streaming"])
