@@ -83,6 +83,7 @@ class BatchRun:
 
         self._raw_ref = self.scraped.path if self.from_pages else f"batch:{self.run_id}"
         self._counts: dict[str, int] = {}
+        self._input_tasks = 0
         self._resuming = False
 
     def run(
@@ -114,8 +115,10 @@ class BatchRun:
         return result
 
     def _process(self) -> RunResult:
-        raw = self._raw() if self._resuming else arrange(self._raw(), self._counts["scraping"])
-        self._stages(ingestion=partial(self._land, raw), bronze=partial(self._store_bronze, raw), silver=self._clean)
+        # Silver sorts each slice, so slices are kept as small as the parts in which the input is read.
+        raw = self._raw() if self._resuming else arrange(self._raw(), self._counts["scraping"], self._input_tasks)
+        land, store_bronze, clean = (partial(stage, raw) for stage in (self._land, self._store_bronze, self._clean))
+        self._stages(ingestion=land, bronze=store_bronze, silver=clean)
         self._stages(transformation=self._enrich)
         self._stages(gold=self._aggregate)
         run_together(self.spark, lambda: self._stages(warehouse=self._load), self._check_quality)
@@ -145,11 +148,14 @@ class BatchRun:
 
     def _scrape(self) -> Step:
         if not self.from_pages:
-            return Step("scraping", WEB_ORIGIN, self._raw_ref, self.batch.count())
+            tasks = self.batch.select(F.spark_partition_id().alias("task"))
+            count, self._input_tasks = tasks.agg(F.count("*"), F.size(F.collect_set("task"))).first()
+            return Step("scraping", WEB_ORIGIN, self._raw_ref, count)
         links = scraping.discover_links(self.batch, self.sites, self.links_per_site)
         arrivals = with_position(links, ["page_id", "link_rank"], name="ingest_seq")
         articles = scraping.follow_links(arrivals, scraping.extract_articles(self.batch, self.sites))
         count = self.scraped.replace(articles.withColumn("batch_at", F.lit(self.run_at)))
+        self._input_tasks = self.scraped.read().rdd.getNumPartitions()
         return Step("scraping", WEB_ORIGIN, self._raw_ref, count)
 
     def _land(self, raw: DataFrame) -> Step:
@@ -160,8 +166,8 @@ class BatchRun:
         self.lake.store_bronze(raw, self._resuming, arranged=not self._resuming)
         return Step("bronze", self._raw_ref, self.lake.bronze.path, self._counts["scraping"])
 
-    def _clean(self) -> Step:
-        report = self.layers.write_silver(self._raw(), self.run_at)
+    def _clean(self, raw: DataFrame) -> Step:
+        report = self.layers.write_silver(raw, self.run_at, self._counts["scraping"])
         return Step("silver", self._raw_ref, self.layers.silver.path, report.kept, {"dropped": report.dropped})
 
     def _enrich(self) -> Step:

@@ -44,10 +44,11 @@ class Layers:
         self.gold_folder = f"{folder}/gold"
         self.gold = gold_tables_in(spark, self.gold_folder)
 
-    def write_silver(self, raw: DataFrame, at: datetime) -> SilverReport:
-        """Store the first valid copy of each raw article in clean form."""
+    def write_silver(self, raw: DataFrame, at: datetime, raw_count: int | None = None) -> SilverReport:
+        """Store the first valid copy of each raw article in clean form. A known `raw_count` saves counting them."""
         articles = silver_articles(raw).withColumn("processed_at", F.lit(at))
-        report = SilverReport(*run_together(self.spark, raw.count, lambda: self.silver.replace(articles)))
+        count_raw = raw.count if raw_count is None else lambda: raw_count
+        report = SilverReport(*run_together(self.spark, count_raw, lambda: self.silver.replace(articles)))
         log.info("Silver read %d rows, kept %d and dropped %d", report.read, report.kept, report.dropped)
         return report
 

@@ -21,13 +21,14 @@ MAX_SLICE_ARTICLES = 50_000
 _DAY = {"year": "int", "month": "int", "day": "int"}
 
 
-def arrange(raw: DataFrame, count: int) -> DataFrame:
+def arrange(raw: DataFrame, count: int, tasks: int = 0) -> DataFrame:
     """Cut `count` raw articles into even slices by day and source, in one shuffle that any number of writes share.
 
     A slice spans few folders of any table that lies by day, and a busy day or source is spread over many slices.
+    Given enough articles there is a slice for each core, or for each of `tasks` if those are more.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    slices = max(ceil(count / MAX_SLICE_ARTICLES), min(cores, count // MIN_SLICE_ARTICLES), 1)
+    tasks = max(tasks, raw.sparkSession.sparkContext.defaultParallelism)
+    slices = max(ceil(count / MAX_SLICE_ARTICLES), min(tasks, count // MIN_SLICE_ARTICLES), 1)
     return reuse_shuffle(raw.repartitionByRange(slices, F.to_date("batch_at"), "source", "ingest_seq"))
 
 

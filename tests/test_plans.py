@@ -1,5 +1,6 @@
 """What keeps the jobs cheap and safe on a cluster, checked on their plans and settings."""
 
+import json
 import re
 from datetime import timedelta
 from pathlib import Path
@@ -14,6 +15,7 @@ from broadsheet.operators import gold, joins, keywords, scraping
 from broadsheet.operators.enrichment import enrich
 from broadsheet.operators.silver import first_copies, silver_articles, usable_articles
 from broadsheet.plans import hourly
+from broadsheet.plans.batch_run import BatchRun
 from broadsheet.plans.layers import compute_gold
 from broadsheet.schemas import CLEAN_ARTICLE, RAW_ARTICLE
 from broadsheet.session import prepare, run_together
@@ -149,6 +151,37 @@ def test_a_backlog_reads_its_text_only_to_arrange_it_and_its_output_without_a_jo
     assert values(job.topic.messages.read(), "msg_offset") == values(backlog, "ingest_seq")
 
 
+def run_up_to_silver(spark, raw, root, on_step=lambda step: None):
+    def stop_after_silver(step):
+        if step == "transformation":
+            raise Crash
+        on_step(step)
+
+    run = BatchRun(raw, frame(spark, "news_sites", [site()]), root, NOW, on_step=stop_after_silver)
+    with pytest.raises(Crash):
+        run.attempt()
+    return run
+
+
+@pytest.mark.parametrize(("wanted", "kept", "dropped"), [("true", [2, 4, 6], 13), ("ingest_seq < 0", [], 0)])
+def test_a_run_cleans_and_counts_silver_without_going_back_to_its_input(spark, backlog, root, wanted, kept, dropped):
+    counted, reads = counting_reads(backlog.union(backlog), "ingest_seq")
+    reads_before = {}
+    raw = counted.where("ingest_seq is not null").where(wanted)
+    run = run_up_to_silver(spark, raw, root, lambda step: reads_before.update({step: reads.value}))
+    assert reads.value == reads_before["silver"] > 0
+    assert values(run.layers.silver.read(), "ingest_seq") == kept
+    assert values(run.lineage.events.read().where("layer = 'silver'"), "metadata") == [json.dumps({"dropped": dropped})]
+
+
+def test_a_run_makes_no_fewer_slices_than_its_input_has_parts(spark, root, monkeypatch):
+    monkeypatch.setattr(lake, "MIN_SLICE_ARTICLES", 1)
+    parts = spark.sparkContext.defaultParallelism + 2
+    fields = {name: F.lit(value) for name, value in article(0).items()} | {"ingest_seq": F.col("id")}
+    run = run_up_to_silver(spark, spark.range(0, 3 * parts, numPartitions=parts).withColumns(fields), root)
+    assert [len(file.read_text().splitlines()) for file in Path(run.lake.bronze.path).rglob("*.json")] == [3] * parts
+
+
 def test_gold_tables_share_one_count_and_one_ranking(backlog):
     articles, tables = workspace.materialize(silver_articles(backlog)), {}
     counted, reads = counting_reads(articles, "source")
