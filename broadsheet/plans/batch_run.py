@@ -4,7 +4,8 @@ Under the output folder, the lake, the warehouse and the governance tables are s
 `runs/<run id>` holds one run's own layers and quality report.
 
 The lineage log doubles as the run's progress: a stage is logged once its output is stored, and a later
-attempt with the same run id starts at the first stage that isn't.
+attempt with the same run id starts at the first stage that isn't. The facts and the quality report have no event
+of their own, so a bookmark in the run's folder tells a later attempt that they are stored.
 """
 
 import logging
@@ -24,6 +25,7 @@ from broadsheet.plans.layers import Layers, read_gold_folder
 from broadsheet.plans.quality_report import QualityReport
 from broadsheet.schemas import RAW_ARTICLE, SCRAPED
 from broadsheet.session import prepare, run_together
+from broadsheet.sources.files import Bookmark
 from broadsheet.sources.governance import Catalog, LineageLog, QualityLog, Step
 from broadsheet.sources.journal import RunJournal
 from broadsheet.sources.lake import RawLake, arrange
@@ -82,6 +84,8 @@ class BatchRun:
         self.catalog = Catalog(spark, root)
 
         self._raw_ref = self.scraped.path if self.from_pages else f"batch:{self.run_id}"
+        self._facts_added = Bookmark(spark, f"{folder}/progress/facts_added")
+        self._checked_at = Bookmark(spark, f"{folder}/progress/checked_at")
         self._counts: dict[str, int] = {}
         self._input_tasks = 0
         self._resuming = False
@@ -171,6 +175,9 @@ class BatchRun:
         return Step("silver", self._raw_ref, self.layers.silver.path, report.kept, {"dropped": report.dropped})
 
     def _enrich(self) -> Step:
+        # The bookmarks hold only for the articles that are about to be replaced.
+        self._facts_added.set(None)
+        self._checked_at.set(None)
         count = self.layers.write_enriched(self.layers.silver.read(), self.run_at)
         return Step("transformation", self.layers.silver.path, self.layers.enriched.path, count)
 
@@ -179,16 +186,25 @@ class BatchRun:
         return Step("gold", self.layers.enriched.path, self.layers.gold_folder, self._counts["transformation"])
 
     def _load(self) -> Step:
-        report = self.warehouse.load_articles(self.layers.enriched.read(), self.run_id, F.lit(self.run_at))
+        added = self._facts_added.get()
+        if added is None:
+            added = self.warehouse.load_articles(self.layers.enriched.read(), self.run_id, F.lit(self.run_at)).added
+            self._facts_added.set(added)
         self.on_step("snapshots")
         self.warehouse.load_snapshots(read_gold_folder(self.spark, self.layers.gold_folder))
         count = self._counts["transformation"]
-        return Step("warehouse", self.layers.gold_folder, self.warehouse.path, count, {"facts_added": report.added})
+        return Step("warehouse", self.layers.gold_folder, self.warehouse.path, count, {"facts_added": added})
 
     def _check_quality(self) -> None:
+        # The checks depend on the run's time, which another attempt under the same run id may change.
+        microseconds = round(self.run_at.timestamp() * 1_000_000)
+        if self._checked_at.get() == microseconds:
+            return
         self.on_step("quality")
+        self._checked_at.set(None)
         checked = quality.with_checks(self.layers.enriched.read(), self.sites, F.lit(self.run_at))
         self.quality.write(checked, self.run_at)
+        self._checked_at.set(microseconds)
 
     def _update_catalog(self) -> None:
         self.catalog.seed(self.run_at)

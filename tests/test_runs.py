@@ -11,6 +11,7 @@ from broadsheet.operators.quality_history import daily_failures
 from broadsheet.operators.runs import STAGES
 from broadsheet.plans.batch_run import BatchRun, RunResult
 from broadsheet.plans.hourly import HourlyBatches
+from broadsheet.plans.quality_report import QualityReport
 from broadsheet.sources.governance import LineageLog
 from broadsheet.sources.table import Table
 from broadsheet.sources.warehouse import Warehouse
@@ -43,6 +44,15 @@ def sites(spark):
     return frame(spark, "news_sites", [site()])
 
 
+def attempt_until(failing_step, *arguments):
+    def fail(step):
+        if step == failing_step:
+            raise Crash
+
+    with pytest.raises(Crash):
+        BatchRun(*arguments, on_step=fail).attempt()
+
+
 def test_a_retry_resumes_at_the_failed_stage_and_leaves_complete_records(spark, root, sites, caplog):
     steps = []
 
@@ -65,6 +75,38 @@ def test_a_retry_resumes_at_the_failed_stage_and_leaves_complete_records(spark,
     assert values(run.quality_log.history(), "run_id", "score") == [(run.run_id, 50.0)]
 
 
+@pytest.mark.parametrize(
+    ("rows", "result", "facts"),
+    [([*BATCH, article(4, article_id=None), article(5, content=None)], (5, 3, 66.7), 2), ([], (0, 0, 0.0), 0)],
+)
+def test_a_retry_keeps_the_stored_facts_and_quality_report(spark, root, sites, monkeypatch, rows, result, facts):
+    arguments = frame(spark, "raw_articles", rows), sites, root, NOW
+    attempt_until("snapshots", *arguments)
+    crash_once(monkeypatch, Warehouse, "load_articles", before=lambda *_: True)
+    crash_once(monkeypatch, QualityReport, "write", before=lambda *_: True)
+
+    run = BatchRun(*arguments)
+    assert run.attempt() == RunResult(*result)
+    assert (run.warehouse.facts.read().count(), run.warehouse.snapshots.read().isEmpty()) == (facts, not rows)
+    assert values(run.quality_log.entries.read(), "total", "score") == [result[1:]]
+    [load] = values(run.lineage.events.read().where("layer = 'warehouse'"), "metadata")
+    assert json.loads(load) == {"facts_added": facts}
+
+
+def test_a_retry_keeps_nothing_made_from_replaced_articles_or_for_another_time(spark, root, sites, monkeypatch):
+    raw = frame(spark, "raw_articles", BATCH)
+    with monkeypatch.context() as patch:
+        patch.setattr(LineageLog, "log", lambda *_: None)
+        attempt_until("snapshots", raw.where("ingest_seq = 1"), sites, root, NOW, "nightly")
+    attempt_until("snapshots", raw, sites, root, NOW, "nightly")
+
+    later = BatchRun(raw, sites, root, HOURS[1], "nightly")
+    assert values(later.warehouse.facts.read(), "title") == ["Story 1", "Story 2"]
+    assert values(later.quality.report.read(), "total", "checked_at") == [(2, NOW)]
+    later.attempt()
+    assert values(later.quality_log.entries.read(), "total", "checked_at") == [(2, HOURS[1])]
+
+
 def test_a_run_that_keeps_failing_records_and_raises_its_error(spark, root, sites):
     attempts = []
 
